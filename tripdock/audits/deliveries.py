@@ -6,7 +6,8 @@ The audits take a table of lines (see :mod:`tripdock.sources.lines`) and look at
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripdock.functions.csv import is_blank
+from tripdock.functions.csv import is_filled
+from tripdock.functions.names import backquoted, sql_texts
 from tripdock.functions.periods import file_fleet, file_period
 from tripdock.functions.values import infer_type, is_missing, null_if_missing
 from tripdock.operators.joins import Lookup
@@ -37,36 +38,33 @@ def first_records(lines: DataFrame, count: int = 5, schema: CsvSchema = TRIP_FIL
     """
     in_order = Window.partitionBy("file_path").orderBy("line_id")
     leading = (
-        lines.where(~is_blank(F.col("line")))
+        lines.where(is_filled("line"))
         .withColumn("place", F.row_number().over(in_order))
         .where(F.col("place") <= count + 1)
         .withColumn("header", F.first("line").over(in_order))
         .where(F.col("place") > 1)
-        .withColumn("names", parsing.header_names(F.col("header")))
+        .selectExpr("*", f"{parsing.header_names('header')} AS names")
+        .selectExpr("file_path", "bigint(place - 2) AS row_index", "line", *parsing.header_layout("names", schema))
     )
-    records = leading.select(
-        "file_path",
-        (F.col("place") - 2).cast("bigint").alias("row_index"),
-        "line",
-        *parsing.header_layout(F.col("names"), schema),
-    )
-    is_good = F.col("fault").isNull()
-    values = [F.when(is_good, parsing.typed_value(n)).alias(name.lower()) for n, name in enumerate(schema.types)]
-    return parsing.with_values(records, schema).select(*POSITION, is_good.alias("is_good"), *values)
+    values = [
+        f"if(fault IS NULL, {value}, NULL) AS {backquoted(name.lower())}"
+        for value, name in zip(parsing.numbered_names(schema), schema.types, strict=True)
+    ]
+    return parsing.with_values(leading, schema).selectExpr(*POSITION, "fault IS NULL AS is_good", *values)
 
 
 def type_profile(lines: DataFrame, schema: CsvSchema = TRIP_FILE) -> DataFrame:
     """Per file and header name: its ``ordinal``, ``null_count``, ``value_count``, declared and inferred type."""
     table = LineTable(lines, schema)
-    cells = _cells(table).withColumn("value", null_if_missing(F.col("field"), schema.missing_tokens))
+    cells = _cells(table).withColumn("value", F.expr(null_if_missing("field", schema.missing_tokens)))
     by_ordinal = cells.groupBy("file_path", "ordinal").agg(
         F.count("field").alias("fields"),
         F.count("value").alias("value_count"),
-        infer_type(F.col("value")).alias("inferred_type"),
+        F.expr(infer_type("value")).alias("inferred_type"),
     )
     # Every unbroken record has a first field, so the fullest column tells how many there are.
     records = F.max("fields").over(Window.partitionBy("file_path"))
-    declared = F.create_map(*(F.lit(text) for pair in schema.types.items() for text in pair))
+    declared = F.expr(f"map_from_arrays({sql_texts(schema.types)}, {sql_texts(schema.types.values())})[column_name]")
     return (
         table.columns()
         .where("is_first")
@@ -78,7 +76,7 @@ def type_profile(lines: DataFrame, schema: CsvSchema = TRIP_FILE) -> DataFrame:
             F.col("ordinal").cast("bigint"),
             (records - F.col("value_count")).alias("null_count"),
             "value_count",
-            declared.cast("map<string,string>")[F.col("column_name")].alias("declared_type"),
+            declared.alias("declared_type"),
             "inferred_type",
         )
     )
@@ -87,7 +85,7 @@ def type_profile(lines: DataFrame, schema: CsvSchema = TRIP_FILE) -> DataFrame:
 def null_token_census(lines: DataFrame, schema: CsvSchema = TRIP_FILE) -> DataFrame:
     """Per fleet, header name and missing-value ``token``: in how many ``fields`` and ``files`` it occurs."""
     table = LineTable(lines, schema)
-    missing = _cells(table).where(is_missing(F.col("field"), schema.missing_tokens))
+    missing = _cells(table).where(is_missing("field", schema.missing_tokens))
     per_file = missing.groupBy("file_path", "ordinal", F.col("field").alias("token")).count()
     return (
         per_file.join(table.columns().where("is_first"), ["file_path", "ordinal"])
@@ -99,7 +97,7 @@ def null_token_census(lines: DataFrame, schema: CsvSchema = TRIP_FILE) -> DataFr
 
 def cast_failures(lines: DataFrame, schema: CsvSchema = TRIP_FILE) -> DataFrame:
     """One row per field that isn't a valid value of its declared type, with its position and raw text."""
-    failures = F.when(F.col("fault") == parsing.INVALID_VALUE, parsing.invalid_fields(schema))
+    failures = F.when(F.col("fault") == parsing.INVALID_VALUE, F.expr(parsing.invalid_fields(schema)))
     # Good records take part in the numbering with their ids only.
     records = LineTable(lines, schema).parsed().select("file_path", "line_id", failures.alias("failures"))
     return with_row_index(records).select(*POSITION, F.inline("failures"))
@@ -123,7 +121,6 @@ def validate_files(lines: DataFrame, schema: CsvSchema = TRIP_FILE) -> DataFrame
         .join(_first_bad_indexes(lines, faults), "file_path", "left")
         .fillna({"broken_records": 0, "invalid_records": 0})
     )
-    bad_records = F.col("broken_records") + F.col("invalid_records")
     return files.select(
         "file_path",
         file_period(F.col("file_path")).alias("period"),
@@ -131,8 +128,8 @@ def validate_files(lines: DataFrame, schema: CsvSchema = TRIP_FILE) -> DataFrame
         "broken_records",
         "invalid_records",
         "first_bad_index",
-        F.size(parsing.absent_names(F.col("names"), schema.types)).cast("bigint").alias("absent_columns"),
-        parsing.file_verdict(F.col("header_fault"), bad_records).alias("verdict"),
+        F.expr(parsing.absent_count("names", schema.types)).alias("absent_columns"),
+        F.expr(parsing.file_verdict("broken_records + invalid_records")).alias("verdict"),
     )
 
 
@@ -140,7 +137,7 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     """The names that each monthly file added, removed or moved, compared with its fleet's previous file."""
     by_period = Window.partitionBy("fleet").orderBy(file_period(F.col("file_path")))
     pairs = (
-        file_headers(lines)
+        file_headers(lines, CsvSchema())
         .withColumn("fleet", file_fleet(F.col("file_path")))
         .where(F.col("fleet").isNotNull())
         .withColumns({"previous_path": F.lag("file_path").over(by_period), "old_names": F.lag("names").over(by_period)})
@@ -163,7 +160,7 @@ def _cells(table: LineTable) -> DataFrame:
 def _first_bad_indexes(lines: DataFrame, faults: DataFrame) -> DataFrame:
     """Count the lines before each file's first bad one, which is much cheaper than numbering all lines."""
     first_bad = Lookup(faults.select("file_path", "first_bad_id").dropna(), ["file_path"])
-    earlier = first_bad.join(lines.where(~is_blank(F.col("line")))).where(F.col("line_id") < F.col("first_bad_id"))
+    earlier = first_bad.join(lines.where(is_filled("line"))).where(F.col("line_id") < F.col("first_bad_id"))
     return earlier.groupBy("file_path").agg((F.count("*") - 1).alias("first_bad_index"))
 
 

@@ -7,7 +7,6 @@ from tripdock.functions.periods import file_fleet, file_period, monthly_path, nu
 from tripdock.operators.windows import BandedWindow
 from tripdock.schema import PICKUP, POSITION, TRIP_COLUMNS, TRIP_FILE
 from tripdock.sources.lines import LineTable, with_row_index
-from tripdock.sources.records import typed_values
 from tripdock.workspace import materialize
 
 _BAND_BITS = 20
@@ -20,8 +19,8 @@ def reconcile(lines: DataFrame, trips: DataFrame) -> DataFrame:
     ``not_loaded``, ``no_source``, ``match`` or ``mismatch``.
     """
     table = LineTable(lines, TRIP_FILE)
-    records = table.parsed().select(
-        "file_path", "line_id", F.col("fault").isNull().cast("int").alias("in_source"), *typed_values(TRIP_COLUMNS)
+    records = table.parsed(TRIP_COLUMNS).selectExpr(
+        "file_path", "line_id", "int(fault IS NULL) AS in_source", *TRIP_COLUMNS
     )
     both_sides = with_row_index(records).unionByName(trips.withColumn("in_table", F.lit(1)), allowMissingColumns=True)
     # Grouping instead of joining merges replayed rows before the shuffle, and treats null as equal to null.

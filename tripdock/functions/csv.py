@@ -1,4 +1,4 @@
-"""CSV syntax.
+"""CSV syntax, as Spark SQL expressions.
 
 Commas separate fields. A field that starts with a quote runs to the closing quote, and two quotes inside it stand
 for one. Any other quote, and any backslash, is plain text. Spark's CSV reader repairs or truncates malformed lines
@@ -7,38 +7,33 @@ without saying so and binds one header to all files, so the loader splits lines
 All quantifiers are possessive: matching is linear and doesn't recurse, however long a field is.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _QUOTED_PART = r'(?:"[^"]*+")'
 _FIELD = rf'(?:{_QUOTED_PART}++|(?!")[^,]*+)'
 _WELL_FORMED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 # Accepts malformed fields too, so that every character of a text ends up in some line.
 _LOOSE_FIELD = rf"{_QUOTED_PART}*+(?:[^,\r\n]++|\r(?!\n))*+"
-_LOGICAL_LINE = rf"(?:\A\uFEFF)?+({_LOOSE_FIELD}(?:,{_LOOSE_FIELD})*+)(?:\r?\n|\z)"
+_LOGICAL_LINE = rf"(?:\A\x{{FEFF}})?+({_LOOSE_FIELD}(?:,{_LOOSE_FIELD})*+)(?:\r?\n|\z)"
 
 
-def is_blank(line: Column) -> Column:
-    """Whether a line is empty or holds only spaces."""
-    return F.ltrim(line) == ""
+def is_filled(line: str) -> str:
+    """Whether a line isn't blank, that is, holds something other than spaces."""
+    return f"(ltrim({line}) != '')"
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: str) -> str:
     """The unquoted fields of a line; null if a quoted field isn't closed right before a comma or the line's end."""
-    raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    without_quotes = F.when(~line.contains('"'), F.split(line, ","))
-    return without_quotes.when(line.rlike(_WELL_FORMED_LINE), F.transform(raw_fields, _unquote))
+    unquoted = """if(startswith(raw, '"'), replace(substring(raw, 2, length(raw) - 2), '""', '"'), raw)"""
+    return f"""
+        CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
+             WHEN {line} RLIKE r'{_WELL_FORMED_LINE}'
+                 THEN transform(regexp_extract_all(concat({line}, ','), r'({_FIELD}),'), raw -> {unquoted})
+        END"""
 
 
-def split_lines(text: Column) -> Column:
+def split_lines(text: str) -> str:
     """The non-blank lines of a whole CSV text, without a leading byte-order mark.
 
     Lines end in LF or CRLF, except inside a quoted field, where the line break is part of the value.
     """
-    return F.filter(F.regexp_extract_all(text, F.lit(_LOGICAL_LINE)), lambda line: ~is_blank(line))
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    return f"filter(regexp_extract_all({text}, r'{_LOGICAL_LINE}'), found -> {is_filled('found')})"

@@ -1,4 +1,4 @@
-"""Column names that come from file headers, and so may hold any character."""
+"""Names and texts that come from files, and so may hold any character."""
 
 from collections.abc import Iterable
 from itertools import chain, count
@@ -12,6 +12,16 @@ def backquoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(text: str) -> str:
+    """A Spark SQL string literal; ``$`` is escaped because Spark would substitute ``${...}`` even inside quotes."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
+def sql_texts(texts: Iterable[str]) -> str:
+    """A Spark SQL array of string literals."""
+    return f"cast(array({', '.join(map(sql_text, texts))}) AS array<string>)"
+
+
 def column(name: str) -> Column:
     """The column of exactly this name; ``F.col`` would read a dot as a step into a struct."""
     return F.col(backquoted(name))

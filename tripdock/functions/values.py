@@ -2,86 +2,74 @@
 
 Spark's casts accept too much on their own: ``1d`` is a double, ``Y`` a boolean and ``2021`` a timestamp. Each
 conversion therefore checks the spelling first.
+
+The functions take and return Spark SQL. They are applied to every column of a file, and a string reaches the JVM in
+one call where the same ``Column`` takes hundreds.
 """
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
+from tripdock.functions.names import sql_text
 from tripdock.schema import MISSING_TOKENS
 
-_BIGINT = r"[+-]?\d++(?:\.0*+)?"
-_DOUBLE = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
-_TIMESTAMP = r"(?!0000)\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
-_BOOLEAN = r"(?i)\A(?:true|false)\z"
+# How a value of each type may be spelled.
+_SPELLINGS = {
+    "bigint": r" *+[+-]?\d++(?:\.0*+)? *+",
+    "double": r" *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+",
+    "timestamp_ntz": r" *+(?!0000)\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})? *+",
+    "boolean": r"(?i:true|false)",
+}
 
 # One bit for each type that can be inferred, in order of preference.
 _TYPE_BITS = {"bigint": 1, "double": 2, "boolean": 4}
 
 
-def is_missing(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
-    """Whether a field is exactly one of the missing-value spellings."""
-    return text.isin(*tokens)
+def is_missing(text: str, tokens: Sequence[str] = MISSING_TOKENS) -> str:
+    """Whether a field is exactly one of the missing-value spellings; null if the field is."""
+    return f"({text} IN ({', '.join(map(sql_text, tokens))}))" if tokens else f"({text} != {text})"
 
 
-def null_if_missing(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
+def null_if_missing(text: str, tokens: Sequence[str] = MISSING_TOKENS) -> str:
     """The field unchanged, or null if it is one of the missing-value spellings."""
-    return F.when(~is_missing(text, tokens), text)
+    return f"if({is_missing(text, tokens)}, NULL, {text})" if tokens else text
 
 
-def parse_bigint(text: Column) -> Column:
-    """An exact 64-bit integer: ``1.0`` is 1, while ``1.5`` and numbers out of range give null."""
-    return F.when(_is_spelled(text, _BIGINT), F.substring_index(text, ".", 1).try_cast("bigint"))
+def parse_as(text: str, data_type: str, tokens: Sequence[str] = ()) -> str:
+    """A field as a value of the named type; null if it is one of the ``tokens``, or isn't a valid value.
 
+    - ``bigint``: exact within 64 bits. ``1.0`` is 1, but ``1.5`` is invalid.
+    - ``double``: a finite number in decimal or scientific notation.
+    - ``timestamp_ntz``: a real ``YYYY-MM-DD HH:MM:SS``, optionally with a ``T`` and up to six decimals.
+    - ``boolean``: ``true`` or ``false`` in any case.
+    - ``string``: any text, unchanged.
 
-def parse_double(text: Column) -> Column:
-    """A finite number in decimal or scientific notation, else null."""
-    number = F.when(_is_spelled(text, _DOUBLE), text.try_cast("double"))
+    Spaces around numbers and times are ignored.
+    """
+    if data_type == "string":
+        return null_if_missing(text, tokens)
+    if data_type not in _SPELLINGS:
+        raise ValueError(f"Unsupported type {data_type!r}; choose from string, {', '.join(_SPELLINGS)}")
+    spelling = _SPELLINGS[data_type]
+    # Most tokens fail the spelling check anyway; only one like -999 has to be looked for.
+    text = null_if_missing(text, [token for token in tokens if re.fullmatch(spelling, token)])
+    digits = f"substring_index({text}, '.', 1)" if data_type == "bigint" else text
+    value = rf"if({text} RLIKE r'\A{spelling}\z', try_cast({digits} AS {data_type}), NULL)"
     # Infinity times zero is NaN. Unlike a conditional, this form lets Spark convert the text only once.
-    return F.nanvl(number + number * 0.0, F.lit(None))
-
-
-def parse_timestamp(text: Column) -> Column:
-    """A wall-clock time written ``YYYY-MM-DD HH:MM:SS``, optionally with a ``T`` and up to six decimals, else null."""
-    return F.when(_is_spelled(text, _TIMESTAMP), text.try_cast("timestamp_ntz"))
-
-
-def parse_boolean(text: Column) -> Column:
-    """``true`` or ``false`` in any case, else null."""
-    return F.when(text.rlike(_BOOLEAN), text.try_cast("boolean"))
-
-
-_PARSERS = {
-    "bigint": parse_bigint,
-    "double": parse_double,
-    "timestamp_ntz": parse_timestamp,
-    "boolean": parse_boolean,
-    "string": lambda text: text,
-}
-
-
-def parse_as(text: Column, data_type: str) -> Column:
-    """Convert a field to the named type; null if it isn't a valid value of that type."""
-    if data_type not in _PARSERS:
-        raise ValueError(f"Unsupported type {data_type!r}; choose from {', '.join(_PARSERS)}")
-    return _PARSERS[data_type](text)
+    return f"nanvl({value} + {value} * 0, NULL)" if data_type == "double" else value
 
 
-def infer_type(text: Column) -> Column:
+def infer_type(text: str) -> str:
     """Aggregate: the first of bigint, double and boolean that fits all non-null values, else string.
 
     Integers written with a point make a column double. Times are never inferred.
     """
-    fitting_types = (
-        F.when(~text.contains(".") & parse_bigint(text).isNotNull(), _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
-        .when(parse_double(text).isNotNull(), _TYPE_BITS["double"])
-        .when(parse_boolean(text).isNotNull(), _TYPE_BITS["boolean"])
-        .when(text.isNotNull(), 0)
-    )
-    shared = F.bit_and(fitting_types)
-    return F.coalesce(*(F.when(shared.bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items()), F.lit("string"))
-
-
-def _is_spelled(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A *+{pattern} *+\z")
+    fitting_types = f"""
+        CASE WHEN NOT contains({text}, '.') AND {parse_as(text, "bigint")} IS NOT NULL
+                 THEN {_TYPE_BITS["bigint"] | _TYPE_BITS["double"]}
+             WHEN {parse_as(text, "double")} IS NOT NULL THEN {_TYPE_BITS["double"]}
+             WHEN {parse_as(text, "boolean")} IS NOT NULL THEN {_TYPE_BITS["boolean"]}
+             WHEN {text} IS NOT NULL THEN 0
+        END"""
+    choices = " ".join(f"WHEN bit_and({fitting_types}) & {bit} != 0 THEN '{name}'" for name, bit in _TYPE_BITS.items())
+    return f"CASE {choices} ELSE 'string' END"

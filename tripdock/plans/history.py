@@ -16,7 +16,6 @@ from tripdock.plans.load import LoadReport
 from tripdock.schema import POSITION, TRIP_COLUMNS, TRIP_TYPES
 from tripdock.sinks.database import Database
 from tripdock.sources.monthly import Deliveries, TripScan
-from tripdock.sources.records import SOUND
 from tripdock.workspace import materialize, stage
 
 HISTORY_TABLE = "trip_history"
@@ -49,7 +48,7 @@ def backfill(
     Rows of other paths stay as they are, also where the new file is unsound. Running it again changes nothing.
     """
     with deliveries.scan(database.spark, periods) as scan:
-        sound = scan.files.where(F.col("verdict") == SOUND).select("file_path")
+        sound = scan.sound.select("file_path")
         known = _stored_files(database, table) if database.exists(table) else sound.limit(0)
         loaded = sound.join(known.withColumn("origin", F.lit("replaced")), "file_path", "left")
         loaded = materialize(loaded.fillna({"origin": "added"}))
@@ -67,7 +66,7 @@ def merge_republished(database: Database, deliveries: Deliveries, table: str = H
         delivered = _stored_files(database, table).where(F.col("file_path").isin(*sizes))
         republished = [row["file_path"] for row in delivered.collect()]
         with TripScan(spark, folder, {path: sizes[path] for path in republished}) as scan:
-            sound = [row["file_path"] for row in scan.files.where(F.col("verdict") == SOUND).collect()]
+            sound = [row["file_path"] for row in scan.sound.collect()]
             stored = distinct_rows(database.read(table).where(F.col("file_path").isin(sound)), *TRIP_COLUMNS)
             changes = stage(row_changes(stored, scan.trips()))
             changed = Lookup.computed(changes.select("file_path").distinct(), ["file_path"])

@@ -5,7 +5,7 @@ from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripdock.functions.names import backquoted, column
+from tripdock.functions.names import backquoted, column, sql_text
 from tripdock.operators.partitions import clustered
 from tripdock.session import settings
 from tripdock.sinks.database import Database, checked_name, staging_name
@@ -23,7 +23,7 @@ class CatalogDatabase(Database):
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
         super().__init__(spark)
         self.name = checked_name(name)
-        place = f"LOCATION {_sql_text(location)}" if location else ""
+        place = f"LOCATION {sql_text(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` {place}")
 
     def exists(self, table: str) -> bool:
@@ -71,7 +71,7 @@ class CatalogDatabase(Database):
         with settings(rows.sparkSession, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
             clustered(rows, key).write.insertInto(self._qualified(table), overwrite=True)
         for values in batched(emptied_values, _PARTITIONS_PER_STATEMENT):
-            specs = ", ".join(f"PARTITION ({backquoted(key)} = {_sql_text(value)})" for value in values)
+            specs = ", ".join(f"PARTITION ({backquoted(key)} = {sql_text(value)})" for value in values)
             self.spark.sql(f"ALTER TABLE {self._qualified(table)} DROP IF EXISTS {specs}")
 
     def _partition_columns(self, table: str) -> list[str]:
@@ -93,8 +93,3 @@ class CatalogDatabase(Database):
 
 def _set_aside(table: str) -> str:
     return f"{table}__replaced"
-
-
-def _sql_text(text: str) -> str:
-    """A string literal; ``$`` is escaped because Spark would substitute ``${...}`` even inside quotes."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

@@ -13,11 +13,11 @@ from typing import Self
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripdock.functions.csv import is_blank, split_lines
-from tripdock.functions.names import free_names
+from tripdock.functions.csv import is_filled, split_lines
+from tripdock.functions.names import backquoted, free_names, sql_texts
 from tripdock.functions.values import infer_type, parse_as
 from tripdock.operators.joins import Lookup
 from tripdock.schema import POSITION, CsvSchema
@@ -35,6 +35,8 @@ _MIN_TASK_BYTES = 1 << 20
 _MAX_TASK_BYTES = 128 << 20
 _RUN_BITS = 10
 
+_IS_SOUND = f"verdict = '{parsing.SOUND}'"
+
 
 class CsvScan:
     """The outcome of reading some CSV files. Use it as a context manager to remove its stage afterwards.
@@ -61,15 +63,14 @@ class CsvScan:
     ):
         self.schema = schema = schema or CsvSchema()
         lines = _read_lines(spark, folder, sizes, multiline)
-        self._headers = materialize(_read_headers(spark, folder, lines.inputFiles(), schema))
-        self._undeclared = _undeclared_names(self._headers.where(F.col("header_fault").isNull()), schema)
-        self._scratch = scratch_folder(spark, "csv")
+        headers = materialize(_read_headers(spark, folder, lines.inputFiles(), schema))
+        self._undeclared = _undeclared_names(headers.where("header_fault IS NULL"), schema)
         all_columns = replace(schema, types={**schema.types, **dict.fromkeys(self._undeclared, "string")})
-        self._lines = stage(_parse(lines, self._headers, all_columns), self._scratch)
-
-        blocks = materialize(_summarize_blocks(self._lines, self._headers))
-        self._blocks = Lookup(blocks.select("file", "block", "file_path", "shift", "verdict"), ["file", "block"])
-        self.files = blocks.where("is_first").select("file_path", "records", "bad_records", "verdict")
+        self._staged_as = dict(zip(all_columns.types, parsing.numbered_names(all_columns), strict=True))
+        self._scratch = scratch_folder(spark, "csv")
+        self._lines = stage(_parse(lines, headers, all_columns), self._scratch)
+        self._blocks = materialize(_summarize_blocks(self._lines, headers))
+        self.files = self._blocks.where("is_first").select("file_path", "records", "bad_records", "verdict")
 
     def __enter__(self) -> Self:
         return self
@@ -77,10 +78,15 @@ class CsvScan:
     def __exit__(self, *error: object) -> None:
         self._scratch.discard()
 
+    @property
+    def sound(self) -> DataFrame:
+        """The rows of :attr:`files` that have a proper header and no bad record."""
+        return self.files.where(_IS_SOUND)
+
     @property
     def refused(self) -> DataFrame:
         """The rows of :attr:`files` that aren't sound."""
-        return self.files.where(F.col("verdict") != parsing.SOUND)
+        return self.files.where(f"NOT {_IS_SOUND}")
 
     def records(self, names: Sequence[str] | None = None) -> DataFrame:
         """Every record of every file.
@@ -89,25 +95,23 @@ class CsvScan:
         ``broken``, ``invalid_value`` or null), its ``raw_line`` if it has a fault, and the declared columns, which
         ``names`` may rename.
         """
-        values = parsing.typed_values(names or self.schema.types)
-        return self._numbered.select(*POSITION, "verdict", "fault", "raw_line", *values)
+        return self._numbered.selectExpr(*POSITION, "verdict", "fault", "raw_line", *self._declared(names))
 
     def rows(self, names: Sequence[str] | None = None, *, whole_files: bool = True) -> DataFrame:
         """``file_path``, ``row_index`` and the declared columns of the accepted records.
 
         With ``whole_files`` these are the records of sound files; without, all records that have no fault.
         """
-        return self._accepted(whole_files).select(*POSITION, *parsing.typed_values(names or self.schema.types))
+        return self._accepted(whole_files).selectExpr(*POSITION, *self._declared(names))
 
     def undeclared_columns(self, *, whole_files: bool = True) -> dict[str, str]:
         """The undeclared names of the accepted files, with the type that all accepted values suggest."""
         names = self._undeclared
         if names and whole_files:
-            sound = self._headers.join(self.refused, "file_path", "left_anti")
-            names = _undeclared_names(sound, self.schema)
+            names = _undeclared_names(self._blocks.where(f"is_first AND {_IS_SOUND}"), self.schema)
         if not names:
             return {}
-        inferred = self._accepted(whole_files).agg(*(infer_type(self._undeclared_text(name)) for name in names))
+        inferred = self._accepted(whole_files).selectExpr(*(infer_type(self._staged_as[name]) for name in names))
         return dict(zip(names, inferred.collect()[0], strict=True))
 
     def table(
@@ -116,30 +120,30 @@ class CsvScan:
         """Like :meth:`rows`, followed by the undeclared columns with inferred types.
 
         ``position`` names the columns for the file and the row index; pass none to leave them out. Tables don't tell
-        case apart, so an undeclared name that is taken or ``reserved`` gets a suffix. The ``header`` metadata of its
-        field has the original.
+        case apart, so an undeclared name that is taken or ``reserved`` gets a suffix.
         """
         undeclared = self.undeclared_columns(whole_files=whole_files)
         stored_as = free_names(undeclared, taken=[*position, *reserved, *self.schema.types])
-        return self._accepted(whole_files).select(
-            *(F.col(column).alias(name) for column, name in zip(POSITION, position, strict=False)),
-            *parsing.typed_values(self.schema.types),
+        return self._accepted(whole_files).selectExpr(
+            *(f"{column} AS {backquoted(name)}" for column, name in zip(POSITION, position, strict=False)),
+            *self._declared(),
             *(
-                parse_as(self._undeclared_text(name), data_type).alias(stored_as[name], metadata={"header": name})
+                f"{parse_as(self._staged_as[name], data_type)} AS {backquoted(stored_as[name])}"
                 for name, data_type in undeclared.items()
             ),
         )
 
     @cached_property
     def _numbered(self) -> DataFrame:
-        placed = self._blocks.join(self._lines).withColumn("row_index", F.col("ordinal") + F.col("shift"))
-        return placed.where(F.col("row_index") >= 0)
+        blocks = Lookup(self._blocks.select("file", "block", "file_path", "shift", "verdict"), ["file", "block"])
+        return blocks.join(self._lines).selectExpr("*", "ordinal + shift AS row_index").where("row_index >= 0")
 
     def _accepted(self, whole_files: bool) -> DataFrame:
-        return self._numbered.where(F.col("verdict") == parsing.SOUND if whole_files else F.col("fault").isNull())
+        return self._numbered.where(_IS_SOUND if whole_files else "fault IS NULL")
 
-    def _undeclared_text(self, name: str) -> Column:
-        return parsing.typed_value(len(self.schema.types) + self._undeclared.index(name))
+    def _declared(self, names: Sequence[str] | None = None) -> list[str]:
+        renamed = zip(self.schema.types, names or self.schema.types, strict=True)
+        return [f"{self._staged_as[header]} AS {backquoted(name)}" for header, name in renamed]
 
 
 def scan_csv(
@@ -163,11 +167,11 @@ def _read_lines(spark: SparkSession, folder: Folder, sizes: Mapping[str, int], m
         locations = [escape_glob(folder.locate(path)) for path in paths]
         texts = spark.read.schema("line string").text(locations, wholetext=multiline, recursiveFileLookup=True)
         if multiline:
-            texts = texts.select(F.explode(split_lines(F.col("line"))).alias("line"))
-        return texts.where(~is_blank(F.col("line"))).select(
-            F.input_file_name().alias("uri"),
-            F.input_file_block_start().alias("block"),
-            F.monotonically_increasing_id().alias("ordinal"),
+            texts = texts.selectExpr(f"explode({split_lines('line')}) AS line")
+        return texts.where(is_filled("line")).selectExpr(
+            "input_file_name() AS uri",
+            "input_file_block_start() AS block",
+            "monotonically_increasing_id() AS ordinal",
             "line",
         )
 
@@ -197,11 +201,7 @@ def _read_headers(spark: SparkSession, folder: Folder, uris: list[str], schema:
         return pa.array([_first_line(folder, path) for path in paths.to_pylist()], pa.string())
 
     headers = spark.createDataFrame(listing).withColumn("header", first_lines("file_path"))
-    return headers.select(
-        *listing.column_names,
-        parsing.header_names(F.col("header")).alias("names"),
-        parsing.header_fault(F.col("header"), schema).alias("header_fault"),
-    )
+    return parsing.with_header_names(headers, schema).drop("header")
 
 
 def _first_line(folder: Folder, path: str) -> str | None:
@@ -211,11 +211,10 @@ def _first_line(folder: Folder, path: str) -> str | None:
 
 def _undeclared_names(headers: DataFrame, schema: CsvSchema) -> list[str]:
     """The distinct undeclared names in these headers, in the order in which they first stand there."""
-    named = headers.select("file", F.posexplode("names").alias("place", "name"))
     found = (
-        named.where(~F.col("name").isin(*schema.types))
+        headers.selectExpr("file", f"posexplode(array_except(names, {sql_texts(schema.types)})) AS (place, name)")
         .groupBy("name")
-        .agg(F.min(F.struct("file", "place")).alias("first_seen"))
+        .agg(F.expr("min(struct(file, place)) AS first_seen"))
         .orderBy("first_seen")
         .take(MAX_COLUMNS + 1)
     )
@@ -225,42 +224,39 @@ def _undeclared_names(headers: DataFrame, schema: CsvSchema) -> list[str]:
 
 
 def _parse(lines: DataFrame, headers: DataFrame, schema: CsvSchema) -> DataFrame:
-    layouts = headers.select("uri", "file", "header_fault", *parsing.header_layout(F.col("names"), schema))
-    parsed = parsing.with_values(Lookup(layouts, ["uri"]).join(lines), schema)
-    fault = F.coalesce("header_fault", "fault")
-    return parsed.select(
+    layouts = headers.selectExpr("uri", "file", "header_fault", *parsing.header_layout("names", schema))
+    return parsing.with_values(Lookup(layouts, ["uri"]).join(lines), schema).selectExpr(
         "file",
         "block",
         "ordinal",
-        fault.alias("fault"),
-        F.when(fault.isNotNull(), F.make_valid_utf8("line")).alias("raw_line"),
-        *(parsing.typed_value(number) for number in range(len(schema.types))),
+        "coalesce(header_fault, fault) AS fault",
+        "if(coalesce(header_fault, fault) IS NULL, NULL, make_valid_utf8(line)) AS raw_line",
+        *parsing.numbered_names(schema),
     )
 
 
 def _summarize_blocks(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """One row per block, or per file without lines, with the ``shift`` from ordinal to row index and file totals."""
-    faulty_ordinal = F.when(F.col("fault").isNotNull(), F.col("ordinal"))
     blocks = lines.groupBy("file", "block").agg(
-        F.count("*").alias("lines"),
-        F.min("ordinal").alias("first_ordinal"),
-        F.count("fault").alias("faults"),
-        F.min(faulty_ordinal).eqNullSafe(F.min("ordinal")).alias("starts_faulty"),
+        F.expr("count(*) AS lines"),
+        F.expr("min(ordinal) AS first_ordinal"),
+        F.expr("count(fault) AS faults"),
+        F.expr("min_by(fault IS NOT NULL, ordinal) AS starts_faulty"),
     )
-    blocks = headers.join(blocks, "file", "left").fillna({"lines": 0, "faults": 0, "starts_faulty": False})
-
-    in_order = Window.partitionBy("file").orderBy("block")
-    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    lines_before = F.sum("lines").over(in_order) - F.col("lines")
     # The header was parsed like any other line, so it is taken off the counts and gets index -1.
-    header_faults = ((lines_before == 0) & F.col("starts_faulty")).cast("int")
-    return blocks.select(
-        "file",
-        "block",
-        "file_path",
-        "header_fault",
-        (lines_before == 0).alias("is_first"),
-        (lines_before - F.col("first_ordinal") - 1).alias("shift"),
-        F.greatest(F.sum("lines").over(whole_file) - 1, F.lit(0)).alias("records"),
-        F.sum(F.col("faults") - header_faults).over(whole_file).alias("bad_records"),
-    ).withColumn("verdict", parsing.file_verdict(F.col("header_fault"), F.col("bad_records")))
+    return (
+        headers.join(blocks, "file", "left")
+        .selectExpr("*", "zeroifnull(sum(lines) OVER (PARTITION BY file ORDER BY block) - lines) AS lines_before")
+        .selectExpr(
+            "file",
+            "block",
+            "file_path",
+            "names",
+            "header_fault",
+            "lines_before = 0 AS is_first",
+            "lines_before - first_ordinal - 1 AS shift",
+            "zeroifnull(sum(lines) OVER (PARTITION BY file) - 1) AS records",
+            "zeroifnull(sum(faults - int(lines_before = 0 AND starts_faulty)) OVER (PARTITION BY file)) AS bad_records",
+        )
+        .selectExpr("*", f"{parsing.file_verdict('bad_records')} AS verdict")
+    )

@@ -64,10 +64,9 @@ def parse_bodies(downloads: DataFrame) -> DataFrame:
     is_large = F.coalesce(F.length("body"), F.lit(0)) > _LARGE_BODY_BYTES
     ordinary = _body_lines(spread(downloads.where(~is_large)))
     large = _body_lines(downloads.where(is_large)).repartition("download_id", F.shiftright("row_index", _RUN_BITS))
-    parsed = parsing.with_values(ordinary.union(large), TRIP_FILE)
-    bad_record = F.col("row_index").isNotNull() & F.col("fault").isNotNull()
-    fault = F.coalesce("body_fault", F.when(bad_record, "unsound"))
-    return parsed.select("download_id", "row_index", fault.alias("fault"), *parsing.typed_values(TRIP_COLUMNS))
+    parsed = parsing.with_values(ordinary.union(large), TRIP_FILE, TRIP_COLUMNS)
+    fault = "coalesce(body_fault, if(row_index IS NOT NULL AND fault IS NOT NULL, 'unsound', NULL)) AS fault"
+    return parsed.selectExpr("download_id", "row_index", fault, *TRIP_COLUMNS)
 
 
 def read_downloaded_trips(downloads: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -117,25 +116,20 @@ def _body_lines(downloads: DataFrame) -> DataFrame:
     def unpack(bodies: pa.Array) -> pa.Array:
         return pa.array([gunzip(body) if body else None for body in bodies.to_pylist()], pa.binary())
 
-    status, body, is_packed = F.col("http_status"), F.col("body"), F.col("url").endswith(".gz")
-    answer = F.when(status == HTTP_OK, body)
-    content = F.when(is_packed, unpack(F.when(is_packed, answer))).otherwise(answer)
-    texts = (
-        downloads.withColumn("content", content)
-        .withColumn("lines", split_lines(F.try_validate_utf8(F.col("content").cast("string"))))
-        .withColumn("names", parsing.header_names(F.get("lines", 0)))
+    body_fault = f"""
+        CASE WHEN http_status IS NULL THEN 'no_answer'
+             WHEN http_status != {HTTP_OK} THEN 'http_error'
+             WHEN body IS NULL OR length(body) = 0 THEN 'empty'
+             WHEN is_packed AND unpacked IS NULL THEN 'bad_gzip'
+             WHEN lines IS NULL THEN 'bad_text'
+             WHEN {parsing.absent_count("names", TRIP_FILE.required)} > 0 THEN 'unsound'
+        END"""
+    return (
+        downloads.selectExpr("*", "endswith(url, '.gz') AS is_packed")
+        .withColumn("unpacked", unpack(F.expr("if(is_packed, body, NULL)")))
+        .selectExpr("*", f"{split_lines('try_validate_utf8(string(if(is_packed, unpacked, body)))')} AS lines")
+        .selectExpr("*", f"{parsing.header_names('get(lines, 0)')} AS names")
+        .selectExpr("download_id", "lines", f"{body_fault} AS body_fault", *parsing.header_layout("names", TRIP_FILE))
+        .selectExpr("*", "posexplode_outer(if(body_fault IS NULL, slice(lines, 2, size(lines)), NULL)) AS (place, line)")
+        .selectExpr("download_id", "body_fault", "width", "slots", "bigint(place) AS row_index", "line")
     )
-    body_fault = (
-        F.when(status.isNull(), "no_answer")
-        .when(status != HTTP_OK, "http_error")
-        .when(body.isNull() | (F.length(body) == 0), "empty")
-        .when(F.col("content").isNull(), "bad_gzip")
-        .when(F.col("lines").isNull(), "bad_text")
-        .when(F.size(parsing.absent_names(F.col("names"), TRIP_FILE.required)) > 0, "unsound")
-    )
-    files = texts.select(
-        "download_id", "lines", body_fault.alias("body_fault"), *parsing.header_layout(F.col("names"), TRIP_FILE)
-    )
-    records = F.when(F.col("body_fault").isNull(), F.slice("lines", 2, F.size("lines")))
-    lines = files.select("download_id", "body_fault", "width", "slots", F.posexplode_outer(records).alias("place", "line"))
-    return lines.withColumn("row_index", F.col("place").cast("bigint")).drop("place")

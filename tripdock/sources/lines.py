@@ -3,33 +3,36 @@
 ``line_id`` is unique and rises along a file, with any gaps. The stored order of the rows means nothing.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripdock.functions.csv import is_blank
+from tripdock.functions.csv import is_filled
 from tripdock.operators.joins import Lookup
+from tripdock.operators.partitions import spread
 from tripdock.operators.windows import BandedWindow
 from tripdock.schema import CsvSchema
-from tripdock.sources.records import header_fault, header_layout, header_names, with_fields, with_values
+from tripdock.sources.records import header_layout, with_fields, with_header_names, with_values
 from tripdock.workspace import materialize
 
 # Ids are unique, so a band never has more than 2**18 lines, however large its file is.
 _BAND_BITS = 18
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file, with ``header_id``, ``header``, its ``names``, ``records`` and ``blank_lines``.
+def file_headers(lines: DataFrame, schema: CsvSchema) -> DataFrame:
+    """One row per file: ``header_id``, ``header``, ``names``, ``header_fault``, ``records`` and ``blank_lines``.
 
     The header is the first line that isn't blank; every later one is a record.
     """
-    filled_id = F.when(~is_blank(F.col("line")), F.col("line_id"))
-    files = lines.groupBy("file_path").agg(
-        F.min(filled_id).alias("header_id"),
-        F.min_by("line", filled_id).alias("header"),
-        F.greatest(F.count(filled_id) - 1, F.lit(0)).alias("records"),
-        F.count_if(filled_id.isNull()).alias("blank_lines"),
+    marked = lines.selectExpr("file_path", "line", f"if({is_filled('line')}, line_id, NULL) AS filled_id")
+    files = marked.groupBy("file_path").agg(
+        F.min("filled_id").alias("header_id"),
+        F.min_by("line", "filled_id").alias("header"),
+        F.expr("greatest(count(filled_id) - 1, 0) AS records"),
+        F.expr("count_if(filled_id IS NULL) AS blank_lines"),
     )
-    return files.withColumn("names", header_names(F.col("header")))
+    return with_header_names(files, schema)
 
 
 def with_row_index(records: DataFrame) -> DataFrame:
@@ -43,8 +46,8 @@ def with_row_index(records: DataFrame) -> DataFrame:
 
 def number_records(lines: DataFrame) -> DataFrame:
     """The lines that are records, unparsed, with their ``row_index``."""
-    numbered = with_row_index(lines.where(~is_blank(F.col("line"))))
-    return numbered.where(F.col("row_index") > 0).withColumn("row_index", F.col("row_index") - 1)
+    numbered = with_row_index(lines.where(is_filled("line")))
+    return numbered.where("row_index > 0").withColumn("row_index", F.col("row_index") - 1)
 
 
 class LineTable:
@@ -56,24 +59,23 @@ class LineTable:
 
     def __init__(self, lines: DataFrame, schema: CsvSchema):
         self.schema = schema
-        self.files = materialize(file_headers(lines).withColumn("header_fault", header_fault(F.col("header"), schema)))
+        self.files = materialize(file_headers(lines, schema))
         self._lines = lines
 
     def split(self) -> DataFrame:
         """Every record with its ``fields``; see :func:`~tripdock.sources.records.with_fields`."""
         return with_fields(self._records())
 
-    def parsed(self) -> DataFrame:
+    def parsed(self, names: Sequence[str] | None = None) -> DataFrame:
         """Every record with its values and ``fault``; see :func:`~tripdock.sources.records.with_values`."""
-        return with_values(self._records(), self.schema)
+        return with_values(self._records(), self.schema, names)
 
     def columns(self) -> DataFrame:
         """One row per file and header field: ``ordinal``, ``column_name`` and ``is_first``, false for a repeat."""
-        named = self.files.select("file_path", "names", F.posexplode("names").alias("ordinal", "column_name"))
-        first_ordinal = F.array_position("names", F.col("column_name")) - 1
-        return named.select("file_path", "ordinal", "column_name", (F.col("ordinal") == first_ordinal).alias("is_first"))
+        named = self.files.selectExpr("file_path", "names", "posexplode(names) AS (ordinal, column_name)")
+        return named.selectExpr("* EXCEPT (names)", "ordinal = array_position(names, column_name) - 1 AS is_first")
 
     def _records(self) -> DataFrame:
-        layouts = self.files.select("file_path", "header_id", *header_layout(F.col("names"), self.schema))
-        filled = Lookup(layouts, ["file_path"]).join(self._lines.where(~is_blank(F.col("line"))))
-        return filled.where(F.col("line_id") > F.col("header_id"))
+        layouts = self.files.selectExpr("file_path", "header_id", *header_layout("names", self.schema))
+        filled = Lookup(layouts, ["file_path"]).join(spread(self._lines).where(is_filled("line")))
+        return filled.where("line_id > header_id")

@@ -9,7 +9,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripdock.functions.names import column
+from tripdock.functions.names import backquoted, sql_text
 from tripdock.functions.periods import FILE_NAME, file_period, period_in_path, period_month, period_year
 from tripdock.schema import POSITION, TRIP_COLUMNS, TRIP_FILE
 from tripdock.sources.csv_files import CsvScan
@@ -20,6 +20,8 @@ from tripdock.storage import Folder
 log = logging.getLogger(__name__)
 
 _VALUE_COLUMNS = {"bigint": "long_value", "double": "double_value", "boolean": "bool_value", "string": "text_value"}
+_VALUE_FIELDS = ", ".join(f"{name} {kind}" for kind, name in _VALUE_COLUMNS.items())
+_CELL = f"struct<column_name string, inferred_type string, {_VALUE_FIELDS}>"
 
 
 class TripScan(CsvScan):
@@ -49,20 +51,14 @@ class TripScan(CsvScan):
 
     def undeclared_values(self) -> DataFrame:
         """The undeclared columns of :meth:`table`, one row per value, in the value column that fits its type."""
-        table = self.table()
-        cells = [
-            F.struct(
-                F.lit(field.metadata["header"]),
-                F.lit(field.dataType.simpleString()),
-                *(column(field.name) if kind == field.dataType.simpleString() else F.lit(None) for kind in _VALUE_COLUMNS),
-            )
-            for field in table.schema
-            if "header" in field.metadata
-        ]
-        value_fields = ", ".join(f"{name} {kind}" for kind, name in _VALUE_COLUMNS.items())
-        cell_type = f"struct<column_name string, inferred_type string, {value_fields}>"
-        unpivoted = F.inline(F.array(*(cell.cast(cell_type) for cell in cells)).cast(f"array<{cell_type}>"))
-        return table.select(*POSITION, unpivoted).dropna(how="all", subset=list(_VALUE_COLUMNS.values()))
+        table, types = self.table(), self.undeclared_columns()
+        stored_names = table.columns[len(table.columns) - len(types) :]
+        cells = []
+        for (name, data_type), stored_as in zip(types.items(), stored_names, strict=True):
+            values = ", ".join(backquoted(stored_as) if kind == data_type else "NULL" for kind in _VALUE_COLUMNS)
+            cells.append(f"cast(struct({sql_text(name)}, '{data_type}', {values}) AS {_CELL})")
+        unpivoted = table.selectExpr(*POSITION, f"inline(cast(array({', '.join(cells)}) AS array<{_CELL}>))")
+        return unpivoted.dropna(how="all", subset=list(_VALUE_COLUMNS.values()))
 
 
 @dataclass(frozen=True)

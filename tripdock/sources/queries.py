@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripdock.functions.values import null_if_missing
 from tripdock.operators import overview
-from tripdock.schema import DEFAULT_CHUNK_SIZE, DROPOFF, PICKUP, POSITION, TRIP_COLUMNS, TRIP_FILE
+from tripdock.schema import DEFAULT_CHUNK_SIZE, DROPOFF, PICKUP, POSITION, TRIP_COLUMNS, TRIP_FILE, CsvSchema
 from tripdock.sources import downloads
 from tripdock.sources.lines import LineTable, number_records
-from tripdock.sources.records import field_texts, typed_values
 from tripdock.tables import read_table
 from tripdock.workspace import scratch_folder
 
@@ -31,19 +29,18 @@ def chunk_row_counts(spark: SparkSession, data_dir: str, chunk_size: int = DEFAU
 
 def null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 18 trip fields of every record as text, with all missing-value spellings turned into null."""
-    texts = _parsed_lines(spark, data_dir).select("line_id", *field_texts(TRIP_COLUMNS))
-    return texts.withColumns({name: null_if_missing(F.col(name)) for name in TRIP_COLUMNS})
+    as_text = CsvSchema(dict.fromkeys(TRIP_FILE.types, "string"))
+    return _parsed_lines(spark, data_dir, as_text).select("line_id", *TRIP_COLUMNS)
 
 
 def cast_declared(spark: SparkSession, data_dir: str) -> DataFrame:
     """The integer, number and text columns of every record, typed by header name, and the record's ``fault``."""
-    return _parsed_lines(spark, data_dir).select("line_id", "fault", *typed_values(TRIP_COLUMNS)).drop(PICKUP, DROPOFF)
+    return _parsed_lines(spark, data_dir, TRIP_FILE).select("line_id", "fault", *TRIP_COLUMNS).drop(PICKUP, DROPOFF)
 
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pickup and dropoff of every record as wall-clock times; null where a field is missing or invalid."""
-    typed = _parsed_lines(spark, data_dir).select("line_id", *typed_values(TRIP_COLUMNS))
-    return typed.select("line_id", PICKUP, DROPOFF)
+    return _parsed_lines(spark, data_dir, TRIP_FILE).select("line_id", PICKUP, DROPOFF)
 
 
 def csv_scan_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,5 +55,5 @@ def fetch_remote_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return downloads.land_downloads(attempts, scratch_folder(spark, "landing").location).drop("landed_path")
 
 
-def _parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return LineTable(read_table(spark, data_dir, "trip_lines"), TRIP_FILE).parsed()
+def _parsed_lines(spark: SparkSession, data_dir: str, schema: CsvSchema) -> DataFrame:
+    return LineTable(read_table(spark, data_dir, "trip_lines"), schema).parsed(TRIP_COLUMNS)

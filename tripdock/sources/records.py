@@ -4,16 +4,18 @@ A header is reduced once per file to a *layout*, which says where each declared
 its file's layout, so one plan reads files whose headers differ, and looks up fields by position instead of by name.
 
 Don't filter on the columns that :func:`with_values` adds before they are stored or shuffled: Spark would push the
-filter down and parse each line once per field.
+filter down and split each line once per field.
+
+Functions that don't return a DataFrame return Spark SQL.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tripdock.functions.csv import split_fields
-from tripdock.functions.values import is_missing, null_if_missing, parse_as
+from tripdock.functions.names import backquoted, sql_text, sql_texts
+from tripdock.functions.values import is_missing, parse_as
 from tripdock.schema import CsvSchema
 
 BROKEN = "broken"
@@ -25,95 +27,82 @@ BAD_RECORDS = "bad_records"
 SOUND = "sound"
 
 
-def header_names(header: Column) -> Column:
+def header_names(header: str) -> str:
     """The names in a header line; none if the line is malformed or null."""
-    return F.coalesce(split_fields(header), F.array())
+    return f"coalesce({split_fields(header)}, array())"
 
 
-def header_layout(names: Column, schema: CsvSchema) -> list[Column]:
+def header_layout(names: str, schema: CsvSchema) -> list[str]:
     """``width``, the number of names, and ``slots``, the first position of each declared name or -1."""
-    slots = F.transform(_text_array(schema.types), lambda name: (F.array_position(names, name) - 1).cast("int"))
-    return [F.size(names).alias("width"), slots.alias("slots")]
+    slots = f"transform({sql_texts(schema.types)}, declared -> int(array_position({names}, declared)) - 1)"
+    return [f"size({names}) AS width", f"{slots} AS slots"]
 
 
-def absent_names(names: Column, wanted: Iterable[str]) -> Column:
-    """Those of the wanted names that a header lacks."""
-    return F.array_except(_text_array(wanted), names)
+def absent_count(names: str, wanted: Iterable[str]) -> str:
+    """How many of the wanted names a header lacks."""
+    return f"bigint(size(array_except({sql_texts(wanted)}, {names})))"
 
 
-def header_fault(header: Column, schema: CsvSchema) -> Column:
-    """``no_header`` for a null line, ``bad_header`` if it lacks a required name, else null."""
-    incomplete = F.size(absent_names(header_names(header), schema.required)) > 0
-    return F.when(header.isNull(), NO_HEADER).when(incomplete, BAD_HEADER)
+def with_header_names(files: DataFrame, schema: CsvSchema) -> DataFrame:
+    """Add the ``names`` in each ``header``, and its ``header_fault``: ``no_header``, ``bad_header`` or null."""
+    fault = f"""
+        CASE WHEN header IS NULL THEN '{NO_HEADER}'
+             WHEN {absent_count("names", schema.required)} > 0 THEN '{BAD_HEADER}'
+        END"""
+    return files.selectExpr("*", f"{header_names('header')} AS names").selectExpr("*", f"{fault} AS header_fault")
 
 
-def file_verdict(fault_in_header: Column, bad_records: Column) -> Column:
-    """A file's header fault if it has one, else ``bad_records`` or ``sound``."""
-    return F.coalesce(fault_in_header, F.when(bad_records > 0, BAD_RECORDS), F.lit(SOUND))
+def file_verdict(bad_records: str) -> str:
+    """A file's ``header_fault`` if it has one, else ``bad_records`` or ``sound``."""
+    return f"coalesce(header_fault, if({bad_records} > 0, '{BAD_RECORDS}', '{SOUND}'))"
 
 
 def with_fields(records: DataFrame) -> DataFrame:
     """Split ``line`` into ``fields``, which is null for a broken line: malformed, longer than ``width`` or not UTF-8."""
-    line, fields = F.col("line"), F.col("fields")
-    split = records.withColumn("fields", F.when(F.is_valid_utf8(line), split_fields(line)))
-    return split.withColumn("fields", F.when(F.size(fields) <= F.col("width"), fields))
+    split = records.selectExpr("*", f"if(is_valid_utf8(line), {split_fields('line')}, NULL) AS parts")
+    return split.selectExpr("* EXCEPT (parts)", "if(size(parts) <= width, parts, NULL) AS fields")
 
 
-def with_values(records: DataFrame, schema: CsvSchema) -> DataFrame:
+def with_values(records: DataFrame, schema: CsvSchema, names: Sequence[str] | None = None) -> DataFrame:
     """Parse records that have ``line``, ``width`` and ``slots``.
 
-    Adds ``fault`` (``broken``, ``invalid_value`` or null) and what :func:`typed_values` and :func:`invalid_fields`
-    read. Declared columns are numbered here, so that no header name can clash with a working column.
+    Adds the declared columns, null where a field is absent, missing or invalid, and ``fault``: ``broken``,
+    ``invalid_value`` or null. The columns get the given ``names``, or else :func:`numbered_names`. Name them here
+    rather than afterwards: each renamed input of ``fault`` doubles the constraints that the optimizer derives.
     """
-    fields, slots = F.col("fields"), F.col("slots")
-    texts, values = {}, {}
-    for number, data_type in enumerate(schema.types.values()):
-        texts[f"text_{number}"] = F.get(fields, slots[number])
-        values[f"value_{number}"] = parse_as(null_if_missing(_text(number), schema.missing_tokens), data_type)
-    fault = F.when(fields.isNull(), BROKEN)
-    for number in range(len(schema.types)):
-        fault = fault.when(_is_invalid(number, schema), INVALID_VALUE)
-    return with_fields(records).withColumns(texts).withColumns(values).withColumn("fault", fault)
-
-
-def typed_values(names: Iterable[str]) -> list[Column]:
-    """The values of the declared columns, in the schema's order, under the given names."""
-    return [typed_value(number).alias(name) for number, name in enumerate(names)]
-
-
-def field_texts(names: Iterable[str]) -> list[Column]:
-    """Like :func:`typed_values`, but the unquoted text of each field; null only if it is absent."""
-    return [_text(number).alias(name) for number, name in enumerate(names)]
+    names = names or numbered_names(schema)
+    texts = [f"get(fields, slots[{number}]) AS {_text(number)}" for number in range(len(names))]
+    values = [
+        f"{parse_as(_text(number), data_type, schema.missing_tokens)} AS {backquoted(names[number])}"
+        for number, data_type in enumerate(schema.types.values())
+    ]
+    invalid = " ".join(f"WHEN {condition} THEN '{INVALID_VALUE}'" for condition in _invalid_conditions(schema, names))
+    fault = f"CASE WHEN fields IS NULL THEN '{BROKEN}' {invalid} END AS fault"
+    return with_fields(records).selectExpr("*", *texts).selectExpr("*", *values).selectExpr("*", fault)
 
 
-def typed_value(number: int) -> Column:
-    """The value of the declared column with this number; null if it is absent, missing or invalid."""
-    return F.col(f"value_{number}")
+def numbered_names(schema: CsvSchema) -> list[str]:
+    """Names for the declared columns that can't clash with a working column or each other, whatever a header says."""
+    return [f"value_{number}" for number in range(len(schema.types))]
 
 
-def invalid_fields(schema: CsvSchema) -> Column:
-    """An array with ``column_name``, ``declared_type`` and ``raw_value`` of each invalid field of a record."""
+def invalid_fields(schema: CsvSchema) -> str:
+    """An array with ``column_name``, ``declared_type`` and ``raw_value`` of each invalid field of a parsed record."""
+    conditions = _invalid_conditions(schema, numbered_names(schema))
     failures = [
-        F.when(
-            _is_invalid(number, schema),
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.lit(data_type).alias("declared_type"),
-                _text(number).alias("raw_value"),
-            ),
-        )
+        f"if({conditions[number]}, "
+        f"struct({sql_text(name)} AS column_name, '{data_type}' AS declared_type, {_text(number)} AS raw_value), NULL)"
         for number, (name, data_type) in enumerate(schema.types.items())
     ]
-    return F.array_compact(F.array(*failures))
-
+    return f"array_compact(array({', '.join(failures)}))"
 
-def _text(number: int) -> Column:
-    return F.col(f"text_{number}")
 
+def _text(number: int) -> str:
+    return f"text_{number}"
 
-def _is_invalid(number: int, schema: CsvSchema) -> Column:
-    return typed_value(number).isNull() & ~is_missing(_text(number), schema.missing_tokens)
 
-
-def _text_array(texts: Iterable[str]) -> Column:
-    return F.lit(list(texts)).cast("array<string>")
+def _invalid_conditions(schema: CsvSchema, names: Sequence[str]) -> list[str]:
+    return [
+        f"{backquoted(name)} IS NULL AND NOT {is_missing(_text(number), schema.missing_tokens)}"
+        for number, name in enumerate(names)
+    ]

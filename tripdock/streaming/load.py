@@ -1,14 +1,12 @@
 """Loading monthly files as they arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripdock.functions.periods import FILE_NAME, period_in_path
 from tripdock.sinks.changes import append_missing
 from tripdock.sinks.database import Database
 from tripdock.sources.monthly import TripScan
-from tripdock.sources.records import SOUND
 from tripdock.storage import Folder, escape_glob
 from tripdock.streaming.runner import StreamRun
 
@@ -47,8 +45,7 @@ def load_arriving_files(
                 database.replace(table, scan.trips(), "file_path")
                 database.replace(refusals_table(table), scan.refused)
             else:
-                sound = scan.files.where(F.col("verdict") == SOUND)
-                database.replace_partitions(table, scan.trips(), sound.select("file_path"))
+                database.replace_partitions(table, scan.trips(), scan.sound.select("file_path"))
                 if scan.refused_count:
                     append_missing(database, refusals_table(table), scan.refused, ["file_path"])
 

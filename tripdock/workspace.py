@@ -5,23 +5,24 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripdock.session import settings
 from tripdock.storage import ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The JVM only interprets longer methods, as Spark generates them for parsing wide rows, at a third of the speed.
+_JIT_METHOD_BYTES = 8000
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
+    """This application's folder under ``spark.checkpoint.dir``. Only a single-machine session may leave that unset."""
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
-    if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
+        if folder is None and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tripdock-")
-    if in_use is None:
-        context.setCheckpointDir(folder)
-    return folder
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tripdock-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> ScratchFolder:
@@ -39,5 +40,6 @@ def stage(rows: DataFrame, folder: ScratchFolder | None = None) -> DataFrame:
     """Like :func:`materialize`, but as Parquet: better for many rows of which later steps read few columns."""
     spark = rows.sparkSession
     folder = folder or scratch_folder(spark, "stage")
-    rows.write.parquet(folder.location)
+    with settings(spark, {"spark.sql.codegen.hugeMethodLimit": str(_JIT_METHOD_BYTES)}):
+        rows.write.parquet(folder.location)
     return spark.read.schema(rows.schema).parquet(folder.location)
