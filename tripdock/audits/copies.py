@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripdock.functions.nulls import all_known
 from tripdock.functions.times import epoch_micros
 from tripdock.operators.components import connected_components
 from tripdock.operators.joins import Lookup
@@ -67,7 +68,7 @@ def resent_trip_groups(trips: DataFrame, drift_seconds: int = 5) -> DataFrame:
     only neighbouring cells can be, so the graph has one node per cell and at most four edges each.
     """
     drift = drift_seconds * 1_000_000
-    timed = trips.dropna(subset=[PICKUP, DROPOFF]).withColumns(
+    timed = trips.where(all_known(PICKUP, DROPOFF)).withColumns(
         {"x": epoch_micros(F.col(PICKUP)), "y": epoch_micros(F.col(DROPOFF))}
     )
     x, y = F.pmod("x", F.lit(drift)), F.pmod("y", F.lit(drift))

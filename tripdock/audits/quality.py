@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripdock.functions.nulls import all_known
 from tripdock.operators.joins import Lookup
 from tripdock.operators.quantiles import exact_percentiles
 from tripdock.operators.replays import distinct_rows
@@ -37,7 +38,7 @@ def orphan_zone_ids(trips: DataFrame, zones: DataFrame) -> DataFrame:
     ends = trips.select(
         "file_path", PICKUP, F.col("pulocationid").alias("pickup"), F.col("dolocationid").alias("dropoff")
     ).unpivot(["file_path", PICKUP], ["pickup", "dropoff"], "side", "locationid")
-    orphans = Lookup(zones.select("locationid"), ["locationid"]).join(ends.dropna(subset="locationid"), "left_anti")
+    orphans = Lookup(zones.select("locationid"), ["locationid"]).join(ends.where(all_known("locationid")), "left_anti")
     return orphans.groupBy("side", "locationid").agg(
         F.count("*").alias("trips"),
         F.count_distinct("file_path").alias("files"),
@@ -49,7 +50,7 @@ def orphan_zone_ids(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def fare_outliers(trips: DataFrame, fence: float = 3.0, min_trips: int = 4) -> DataFrame:
     """Positive fares more than ``fence`` interquartile ranges outside the exact quartiles of their route."""
     fare, q1, q3 = F.col("fare_amount"), F.col("q1"), F.col("q3")
-    fares = trips.dropna(subset=ROUTE).where(fare > 0)
+    fares = trips.where(all_known(*ROUTE)).where(fare > 0)
     quartiles = exact_percentiles(distinct_rows(fares, *ROUTE, "fare_amount"), ROUTE, "fare_amount", {"q1": 25, "q3": 75})
     routes = Lookup.computed(quartiles.where(F.col("count") >= min_trips).drop("count"), ROUTE)
     outliers = routes.join(fares).where((fare > q3 + fence * (q3 - q1)) | (fare < q1 - fence * (q3 - q1)))

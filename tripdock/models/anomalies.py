@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripdock.functions.nulls import all_known
 from tripdock.functions.times import trip_seconds
 from tripdock.operators.joins import Lookup
 from tripdock.operators.replays import distinct_rows
@@ -44,7 +45,7 @@ class _Normal:
     def fit(cls, described: DataFrame) -> "_Normal":
         rows, columns = np.triu_indices(len(FACTORS))
         products = [F.avg(F.col(FACTORS[row]) * F.col(FACTORS[column])) for row, column in zip(rows, columns, strict=True)]
-        moments = described.dropna(subset=FACTORS).agg(F.array(*map(F.avg, FACTORS)), F.array(*products)).collect()[0]
+        moments = described.where(all_known(*FACTORS)).agg(F.array(*map(F.avg, FACTORS)), F.array(*products)).collect()[0]
         mean, mean_products = (np.nan_to_num(np.array(values, float)) for values in moments)
         second_moment = np.zeros((len(FACTORS), len(FACTORS)))
         second_moment[rows, columns] = second_moment[columns, rows] = mean_products

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripdock.functions.nulls import all_known
 from tripdock.functions.times import pickup_date
 from tripdock.operators.replays import count_distinct_rows
 from tripdock.schema import PICKUP
@@ -58,7 +59,7 @@ def forecast_demand(trips: DataFrame, start: date, days: int = 14) -> DataFrame:
     demand of all zones, times the zone's lasting share of it, its own trend, and its share for the weekday. Trend and
     weekday share lean on those of all zones until a zone has enough trips of its own.
     """
-    dated = trips.dropna(subset=["pulocationid", PICKUP]).withColumn("pickup_date", pickup_date())
+    dated = trips.where(all_known("pulocationid", PICKUP)).withColumn("pickup_date", pickup_date())
     daily = materialize(count_distinct_rows(dated, "pulocationid", "pickup_date"))
     weeks_ago = F.floor((F.datediff(F.lit(start), "pickup_date") - 1) / 7)
     lasting = F.col("count") * F.pow(_PATTERN_DECAY, weeks_ago)
@@ -91,7 +92,7 @@ def forecast_demand(trips: DataFrame, start: date, days: int = 14) -> DataFrame:
 
 
 def _hourly_profiles(trips: DataFrame, min_trips: int) -> DataFrame:
-    hourly = trips.dropna(subset=["pulocationid", PICKUP]).groupBy("pulocationid", F.hour(PICKUP).alias("hour")).count()
+    hourly = trips.where(all_known("pulocationid", PICKUP)).groupBy("pulocationid", F.hour(PICKUP).alias("hour")).count()
     counts = [F.sum(F.when(F.col("hour") == hour, F.col("count")).otherwise(0)) for hour in range(_HOURS)]
     zones = hourly.groupBy("pulocationid").agg(F.sum("count").alias("trips"), F.array(*counts).alias("hours"))
     profile = F.transform("hours", lambda count: count / F.col("trips"))

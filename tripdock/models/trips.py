@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripdock.functions.nulls import all_known
 from tripdock.functions.times import pickup_date, trip_seconds
 from tripdock.models.linear import circumstances, predict_class, predict_value
 from tripdock.operators.replays import distinct_rows
@@ -43,7 +44,7 @@ def predict_tipping(trips: DataFrame, cutoff: date) -> DataFrame:
     features = circumstances()
     paid_by_card = (
         trips.where((F.col("payment_type") == CARD) & (F.col("fare_amount") > 0))
-        .dropna(subset=[PICKUP, "tip_amount"])
+        .where(all_known(PICKUP, "tip_amount"))
         .withColumn("tipped", F.col("tip_amount") > 0)
     )
     training, later = _split(paid_by_card, pickup_date() < F.lit(cutoff), features, "tipped")

@@ -11,10 +11,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripdock.operators.joins import Lookup, fits_broadcast
+from tripdock.operators.joins import fits_broadcast
 from tripdock.workspace import materialize
 
 # Far above any cost, yet a weight can be added to it without overflow.
@@ -62,27 +62,25 @@ def _rank_on_arrays(edges: DataFrame, damping: float, tolerance: float, steps: i
 
 
 def _rank_with_joins(edges: DataFrame, damping: float, tolerance: float, steps: int) -> DataFrame:
-    outflow = Lookup.computed(edges.groupBy("source").agg(F.sum("weight").alias("outflow")), ["source"])
-    shares = materialize(outflow.join(edges).withColumn("share", F.col("weight") / F.col("outflow")))
-    nodes = materialize(edges.select(F.explode(F.array("source", "target")).alias("node")).distinct())
+    """Both sides of each join are stored tables, so adaptive execution can split the edges of a hub between tasks."""
+    ends = edges.selectExpr("source AS node", "weight").union(edges.selectExpr("target", "NULL"))
+    nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("outflow")))
     count = max(nodes.count(), 1)
-    scores = nodes.withColumn("score", F.lit(1 / count))
+    scores = nodes.withColumns({"score": F.lit(1 / count), "change": F.lit(1 / count)})
     for _ in range(steps):
-        moves = Lookup(scores, ["node"]).join(shares, names={"node": "source"})
-        arrived = moves.groupBy(F.col("target").alias("node")).agg(
-            (damping * F.sum(F.col("score") * F.col("share"))).alias("passed")
-        )
-        step = materialize(scores.join(arrived, "node", "left").fillna({"passed": 0.0}))
-        # Whatever isn't passed along an edge restarts, evenly.
-        score = F.col("passed") + (1 - _total(step, F.col("passed"))) / count
-        scores = step.select("node", score.alias("score"))
-        if _total(step, F.abs(score - F.col("score"))) < tolerance:
+        totals = scores.selectExpr("sum(change)", "sum(if(outflow IS NULL, 0, score))")
+        change, passable = (total or 0.0 for total in totals.collect()[0])
+        if change < tolerance:
             break
-    return scores
-
-
-def _total(rows: DataFrame, value: Column) -> float:
-    return rows.agg(F.sum(value)).collect()[0][0] or 0.0
+        arrived = (
+            edges.join(scores.withColumnRenamed("node", "source"), "source")
+            .groupBy(F.col("target").alias("node"))
+            .agg(F.expr("sum(score * weight / outflow) AS arrived"))
+        )
+        score = damping * F.zeroifnull("arrived") + (1 - damping * passable) / count
+        step = scores.join(arrived, "node", "left").withColumns({"change": F.abs(score - F.col("score")), "score": score})
+        scores = materialize(step.drop("arrived"))
+    return scores.select("node", "score")
 
 
 def _paths_on_arrays(edges: DataFrame) -> DataFrame:

@@ -18,6 +18,9 @@ _FIELD_OVERHEAD_BYTES = 16
 # A key that is not among this many most frequent ones holds less than that fraction of the rows.
 _HOT_KEYS = 10_000
 
+# A stream can't be counted in advance, so each of its keys is dealt out over this many tasks.
+_STREAM_SALTS = 32
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure rows against ``spark.tripdock.broadcastBytes``. This reads them, so pass a stored table."""
@@ -64,20 +67,20 @@ class Lookup:
 
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    rows_per_task = int(facts.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
-    hot_keys = materialize(
-        facts.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
-        .limit(_HOT_KEYS)
-    )
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
-        return rows.join(F.broadcast(hot_keys), keys, "left").withColumn("_salt", salt).drop("_salts")
-
+    if facts.isStreaming:
+        salts = F.lit(_STREAM_SALTS)
+    else:
+        hot_keys = F.broadcast(_hot_keys(facts, keys))
+        facts, lookup = facts.join(hot_keys, keys, "left"), lookup.join(hot_keys, keys, "left")
+        salts = F.coalesce("_salts", F.lit(1))
     # Salting by input partition also parts rows that are equal in every column, and a retried task salts alike.
-    dealt = with_salt(facts, F.spark_partition_id() % salts)
-    copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    dealt = facts.withColumn("_salt", F.spark_partition_id() % salts)
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt", "_salts")
+
+
+def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
+    """At most ``_HOT_KEYS`` keys that have too many rows for one task, with the number of ``_salts`` each needs."""
+    rows_per_task = int(facts.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
+    needs = facts.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_task).alias("_salts"))
+    return materialize(needs.where("_salts > 1").orderBy(F.desc("_salts")).limit(_HOT_KEYS))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripdock.functions.nulls import all_known
 from tripdock.functions.times import month_label, pickup_date
 from tripdock.operators.replays import count_distinct_rows
 from tripdock.schema import PICKUP
@@ -29,7 +30,7 @@ def export_by_pickup_month(trips: DataFrame, location: str) -> DataFrame:
 
 def daily_rides(trips: DataFrame) -> DataFrame:
     """``year``, ``month``, ``day`` and ``num_rides`` for each pickup date. A replayed row counts once."""
-    days = count_distinct_rows(trips.dropna(subset=PICKUP).withColumn("date", pickup_date()), "date")
+    days = count_distinct_rows(trips.where(all_known(PICKUP)).withColumn("date", pickup_date()), "date")
     columns = {"year": F.year("date"), "month": F.month("date"), "day": F.day("date"), "num_rides": F.col("count")}
     return days.select(*(value.cast("bigint").alias(name) for name, value in columns.items()))
 

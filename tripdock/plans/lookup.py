@@ -22,7 +22,7 @@ def refresh_lookup(database: Database, zone_file: str, table: str = ZONE_TABLE)
     with scan_zone_file(database.spark, zone_file) as scan:
         broken = materialize(scan.records().where(F.col("fault").isNotNull()).select("row_index", "raw_line"))
         report_refusals("broken zone records", broken)
-        zones = scan.table(whole_files=False, position=())
+        zones = scan.table(whole_files=False, position=(), preferred=ZONE_FILE.types)
         if not zones.columns:
             raise ValueError(f"{zone_file} has no usable header")
         database.replace(table, zones)

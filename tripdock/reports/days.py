@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripdock.functions.nulls import all_known
 from tripdock.functions.times import epoch_micros, pickup_date
 from tripdock.operators.joins import Lookup
 from tripdock.operators.replays import distinct_rows
@@ -19,7 +20,7 @@ def longest_trip_per_day(trips: DataFrame) -> DataFrame:
 
     The maxima are found first, so only the rows that reach one are compared in full.
     """
-    dated = trips.dropna(subset=[PICKUP, "trip_distance"]).withColumn("pickup_date", pickup_date())
+    dated = trips.where(all_known(PICKUP, "trip_distance")).withColumn("pickup_date", pickup_date())
     maxima = dated.groupBy("pickup_date").agg(F.max("trip_distance").alias("trip_distance"))
     longest = Lookup.computed(maxima, ["pickup_date", "trip_distance"]).join(dated, "left_semi")
     first = F.min(F.struct(*POSITION, "trip_distance", *ROUTE, "total_amount"))
@@ -32,7 +33,7 @@ def zone_daily_trend(trips: DataFrame) -> DataFrame:
     The windows run over daily counts, so a zone has at most one row per calendar date in them.
     """
     days = (
-        trips.dropna(subset=["pulocationid", PICKUP])
+        trips.where(all_known("pulocationid", PICKUP))
         .groupBy("pulocationid", pickup_date().alias("pickup_date"))
         .agg(F.count("*").alias("trips"))
     )

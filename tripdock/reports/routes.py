@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripdock.functions.nulls import all_known
 from tripdock.functions.times import trip_seconds
 from tripdock.operators.graphs import page_rank, shortest_paths
 from tripdock.operators.quantiles import exact_percentiles
@@ -17,7 +18,7 @@ _SKETCH_ERROR_FACTOR = 3.5
 
 def route_counts(trips: DataFrame) -> DataFrame:
     """The number of ``trips`` on each route."""
-    return trips.dropna(subset=ROUTE).groupBy(*ROUTE).agg(F.count("*").alias("trips"))
+    return trips.where(all_known(*ROUTE)).groupBy(*ROUTE).agg(F.count("*").alias("trips"))
 
 
 def frequent_routes(trips: DataFrame, share: float = 0.002) -> DataFrame:
@@ -27,7 +28,7 @@ def frequent_routes(trips: DataFrame, share: float = 0.002) -> DataFrame:
     less than a quarter of the share; ``total_trips`` is exact.
     """
     tracked = math.ceil(_SKETCH_ERROR_FACTOR / (share / 4))
-    sketch = trips.dropna(subset=ROUTE).agg(
+    sketch = trips.where(all_known(*ROUTE)).agg(
         F.call_function("approx_top_k", F.concat_ws(" ", *ROUTE), F.lit(tracked), F.lit(tracked)).alias("routes"),
         F.count("*").alias("total_trips"),
     )
@@ -71,4 +72,4 @@ def zone_travel_times(trips: DataFrame) -> DataFrame:
 
 
 def _timed_routes(trips: DataFrame) -> DataFrame:
-    return trips.dropna(subset=ROUTE).select(*ROUTE, trip_seconds().alias("seconds")).where(F.col("seconds") >= 1)
+    return trips.where(all_known(*ROUTE)).select(*ROUTE, trip_seconds().alias("seconds")).where(F.col("seconds") >= 1)

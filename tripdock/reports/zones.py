@@ -6,6 +6,7 @@ Trips are added up by zone id first and named afterwards, so the lookup meets on
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripdock.functions.nulls import all_known
 from tripdock.functions.times import month_label, pickup_date
 from tripdock.operators.joins import Lookup
 from tripdock.reports.routes import route_counts
@@ -51,7 +52,7 @@ def zone_revenue(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def zone_monthly_revenue(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Per ``pickup_month`` and pickup zone: trips, revenue, tips, the largest tip and the share of the month's trips."""
     totals = (
-        trips.dropna(subset=PICKUP)
+        trips.where(all_known(PICKUP))
         .groupBy(F.trunc(pickup_date(), "month").alias("month"), "pulocationid")
         .agg(
             F.count("*").alias("trips"),

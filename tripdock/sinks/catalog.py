@@ -86,6 +86,9 @@ class CatalogDatabase(Database):
 
     def _rename(self, table: str, new_name: str) -> None:
         self.spark.sql(f"ALTER TABLE {self._qualified(table)} RENAME TO {self._qualified(new_name)}")
+        if self._partition_columns(new_name):
+            # Spark's in-memory catalog moves the folder but leaves the partitions pointing at the old one.
+            self.spark.sql(f"REPAIR TABLE {self._qualified(new_name)} SYNC PARTITIONS")
 
     def _qualified(self, table: str) -> str:
         return f"`{self.name}`.`{checked_name(table)}`"

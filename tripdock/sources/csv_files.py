@@ -6,11 +6,10 @@ Spark splitting the files the same way twice, and the rows are not shuffled.
 """
 
 import io
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import replace
-from functools import cached_property, reduce
+from functools import cached_property
 from typing import Self
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +21,8 @@ from tripdock.functions.values import infer_type, parse_as
 from tripdock.operators.joins import Lookup
 from tripdock.schema import POSITION, CsvSchema
 from tripdock.sources import records as parsing
-from tripdock.storage import Folder, escape_glob
+from tripdock.sources.text_files import read_text, scanned_files, with_place
+from tripdock.storage import Folder
 from tripdock.workspace import materialize, scratch_folder, stage
 
 # PostgreSQL allows no wider table. More names than this usually means that files lack their header line.
@@ -63,7 +63,7 @@ class CsvScan:
     ):
         self.schema = schema = schema or CsvSchema()
         lines = _read_lines(spark, folder, sizes, multiline)
-        headers = materialize(_read_headers(spark, folder, lines.inputFiles(), schema))
+        headers = materialize(_read_headers(scanned_files(lines, folder), folder, schema))
         self._undeclared = _undeclared_names(headers.where("header_fault IS NULL"), schema)
         all_columns = replace(schema, types={**schema.types, **dict.fromkeys(self._undeclared, "string")})
         self._staged_as = dict(zip(all_columns.types, parsing.numbered_names(all_columns), strict=True))
@@ -71,6 +71,7 @@ class CsvScan:
         self._lines = stage(_parse(lines, headers, all_columns), self._scratch)
         self._blocks = materialize(_summarize_blocks(self._lines, headers))
         self.files = self._blocks.where("is_first").select("file_path", "records", "bad_records", "verdict")
+        self._inferred: dict[bool, dict[str, str]] = {}
 
     def __enter__(self) -> Self:
         return self
@@ -106,24 +107,31 @@ class CsvScan:
 
     def undeclared_columns(self, *, whole_files: bool = True) -> dict[str, str]:
         """The undeclared names of the accepted files, with the type that all accepted values suggest."""
-        names = self._undeclared
-        if names and whole_files:
-            names = _undeclared_names(self._blocks.where(f"is_first AND {_IS_SOUND}"), self.schema)
-        if not names:
-            return {}
-        inferred = self._accepted(whole_files).selectExpr(*(infer_type(self._staged_as[name]) for name in names))
-        return dict(zip(names, inferred.collect()[0], strict=True))
+        if whole_files not in self._inferred:
+            self._inferred[whole_files] = self._infer_types(whole_files)
+        return self._inferred[whole_files]
 
     def table(
-        self, *, whole_files: bool = True, position: Sequence[str] = POSITION, reserved: Sequence[str] = ()
+        self,
+        *,
+        whole_files: bool = True,
+        position: Sequence[str] = POSITION,
+        reserved: Collection[str] = (),
+        preferred: Collection[str] = (),
     ) -> DataFrame:
         """Like :meth:`rows`, followed by the undeclared columns with inferred types.
 
-        ``position`` names the columns for the file and the row index; pass none to leave them out. Tables don't tell
-        case apart, so an undeclared name that is taken or ``reserved`` gets a suffix.
+        Tables don't tell case apart, so an undeclared name that is already taken in any case gets a suffix.
+
+        Args:
+            whole_files: See :meth:`rows`.
+            position: The names for the file and the row index; pass none to leave these columns out.
+            reserved: Names that the caller needs for columns of its own.
+            preferred: Undeclared names that keep their spelling if they clash with another undeclared name.
         """
         undeclared = self.undeclared_columns(whole_files=whole_files)
-        stored_as = free_names(undeclared, taken=[*position, *reserved, *self.schema.types])
+        by_precedence = sorted(undeclared, key=lambda name: name not in preferred)
+        stored_as = free_names(by_precedence, taken=[*position, *reserved, *self.schema.types])
         return self._accepted(whole_files).selectExpr(
             *(f"{column} AS {backquoted(name)}" for column, name in zip(POSITION, position, strict=False)),
             *self._declared(),
@@ -141,6 +149,15 @@ class CsvScan:
     def _accepted(self, whole_files: bool) -> DataFrame:
         return self._numbered.where(_IS_SOUND if whole_files else "fault IS NULL")
 
+    def _infer_types(self, whole_files: bool) -> dict[str, str]:
+        names = self._undeclared
+        if names and whole_files:
+            names = _undeclared_names(self._blocks.where(f"is_first AND {_IS_SOUND}"), self.schema)
+        if not names:
+            return {}
+        inferred = self._accepted(whole_files).selectExpr(*(infer_type(self._staged_as[name]) for name in names))
+        return dict(zip(names, inferred.collect()[0], strict=True))
+
     def _declared(self, names: Sequence[str] | None = None) -> list[str]:
         renamed = zip(self.schema.types, names or self.schema.types, strict=True)
         return [f"{self._staged_as[header]} AS {backquoted(name)}" for header, name in renamed]
@@ -161,47 +178,32 @@ def scan_csv(
 
 
 def _read_lines(spark: SparkSession, folder: Folder, sizes: Mapping[str, int], multiline: bool) -> DataFrame:
-    """The non-blank lines, with their file's ``uri``, their ``block`` and an ``ordinal`` that is dense in a block."""
+    """The non-blank lines, each with its place."""
 
-    def read(paths: list[str]) -> DataFrame:
-        locations = [escape_glob(folder.locate(path)) for path in paths]
-        texts = spark.read.schema("line string").text(locations, wholetext=multiline, recursiveFileLookup=True)
+    def read(paths: Iterable[str]) -> DataFrame:
+        texts = read_text(spark, folder, paths, whole=multiline)
         if multiline:
             texts = texts.selectExpr(f"explode({split_lines('line')}) AS line")
-        return texts.where(is_filled("line")).selectExpr(
-            "input_file_name() AS uri",
-            "input_file_block_start() AS block",
-            "monotonically_increasing_id() AS ordinal",
-            "line",
-        )
+        return with_place(texts.where(is_filled("line")))
 
     fair_share = sum(sizes.values()) // spark.sparkContext.defaultParallelism
     task_bytes = min(max(fair_share, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
-    oversized = {path for path, size in sizes.items() if path.endswith(_UNSPLITTABLE_SUFFIXES) and size > 2 * task_bytes}
-    parts = [read(sorted(sizes.keys() - oversized))]
-    if oversized:
-        tasks = 2 * sum(sizes[path] for path in oversized) // task_bytes
-        parts.append(read(sorted(oversized)).repartition(tasks, "uri", F.shiftright("ordinal", _RUN_BITS)))
-    return reduce(DataFrame.union, parts)
-
-
-def _read_headers(spark: SparkSession, folder: Folder, uris: list[str], schema: CsvSchema) -> DataFrame:
-    """One row per file, with a number for it. Executors read just the start of each file."""
-    uris = sorted(uris)
-    listing = pa.table(
-        {
-            "file": pa.array(range(len(uris)), pa.int32()),
-            "uri": pa.array(uris, pa.string()),
-            "file_path": pa.array([folder.relative(unquote(uri)) for uri in uris], pa.string()),
-        }
-    )
+    oversized = {path for path in sizes if path.endswith(_UNSPLITTABLE_SUFFIXES) and sizes[path] > 2 * task_bytes}
+    lines = read(sizes.keys() - oversized)
+    if not oversized:
+        return lines
+    tasks = 2 * sum(sizes[path] for path in oversized) // task_bytes
+    return lines.union(read(oversized).repartition(tasks, "uri", F.shiftright("ordinal", _RUN_BITS)))
+
+
+def _read_headers(files: DataFrame, folder: Folder, schema: CsvSchema) -> DataFrame:
+    """Add each file's header ``names`` and ``header_fault``. Executors read just the start of each file."""
 
     @F.arrow_udf("string")
     def first_lines(paths: pa.Array) -> pa.Array:
         return pa.array([_first_line(folder, path) for path in paths.to_pylist()], pa.string())
 
-    headers = spark.createDataFrame(listing).withColumn("header", first_lines("file_path"))
-    return parsing.with_header_names(headers, schema).drop("header")
+    return parsing.with_header_names(files.withColumn("header", first_lines("file_path")), schema).drop("header")
 
 
 def _first_line(folder: Folder, path: str) -> str | None:
@@ -229,6 +231,7 @@ def _parse(lines: DataFrame, headers: DataFrame, schema: CsvSchema) -> DataFrame
         "file",
         "block",
         "ordinal",
+        "fault IS NOT NULL AS is_bad",
         "coalesce(header_fault, fault) AS fault",
         "if(coalesce(header_fault, fault) IS NULL, NULL, make_valid_utf8(line)) AS raw_line",
         *parsing.numbered_names(schema),
@@ -240,8 +243,8 @@ def _summarize_blocks(lines: DataFrame, headers: DataFrame) -> DataFrame:
     blocks = lines.groupBy("file", "block").agg(
         F.expr("count(*) AS lines"),
         F.expr("min(ordinal) AS first_ordinal"),
-        F.expr("count(fault) AS faults"),
-        F.expr("min_by(fault IS NOT NULL, ordinal) AS starts_faulty"),
+        F.expr("count_if(is_bad) AS bad"),
+        F.expr("min_by(is_bad, ordinal) AS starts_bad"),
     )
     # The header was parsed like any other line, so it is taken off the counts and gets index -1.
     return (
@@ -256,7 +259,7 @@ def _summarize_blocks(lines: DataFrame, headers: DataFrame) -> DataFrame:
             "lines_before = 0 AS is_first",
             "lines_before - first_ordinal - 1 AS shift",
             "zeroifnull(sum(lines) OVER (PARTITION BY file) - 1) AS records",
-            "zeroifnull(sum(faults - int(lines_before = 0 AND starts_faulty)) OVER (PARTITION BY file)) AS bad_records",
+            "zeroifnull(sum(bad - int(lines_before = 0 AND starts_bad)) OVER (PARTITION BY file)) AS bad_records",
         )
         .selectExpr("*", f"{parsing.file_verdict('bad_records')} AS verdict")
     )

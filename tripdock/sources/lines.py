@@ -1,6 +1,6 @@
 """CSV files held as a table with one row per line: ``file_path``, ``line_id`` and ``line``.
 
-``line_id`` is unique and rises along a file, with any gaps. The stored order of the rows means nothing.
+``line_id`` rises along a file, with any gaps. The stored order of the rows means nothing.
 """
 
 from collections.abc import Sequence
@@ -16,7 +16,7 @@ from tripdock.schema import CsvSchema
 from tripdock.sources.records import header_layout, with_fields, with_header_names, with_values
 from tripdock.workspace import materialize
 
-# Ids are unique, so a band never has more than 2**18 lines, however large its file is.
+# No id occurs twice in a file, so a band never has more than 2**18 lines, however large its file is.
 _BAND_BITS = 18
 
 

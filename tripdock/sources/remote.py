@@ -62,7 +62,7 @@ def fetch_urls(urls: DataFrame, landing: str, patience: Patience | None = None)
     def fetch(place: _Landing, request: dict) -> dict:
         for attempt in range(1, patience.attempts + 1):
             try:
-                return place.put(request["landed_path"], _download(request["url"], patience.timeout_seconds))
+                return place.put(request["landed_path"], download(request["url"], patience.timeout_seconds))
             except FetchError as error:
                 if str(error) == NOT_FOUND or attempt == patience.attempts:
                     return {"error": str(error)}
@@ -137,7 +137,7 @@ def _with_landed_path(requests: DataFrame) -> DataFrame:
     return requests.withColumn("landed_path", path)
 
 
-def _download(url: str, timeout_seconds: float) -> Iterator[bytes]:
+def download(url: str, timeout_seconds: float) -> Iterator[bytes]:
     """Stream a URL. Faults of the source become ``FetchError``; those of the landing folder still fail the task."""
     try:
         with urllib.request.urlopen(url, timeout=timeout_seconds) as response:

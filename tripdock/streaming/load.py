@@ -25,6 +25,8 @@ def load_arriving_files(
 
     The first batch of a new run recreates the table, and every batch adds the records of its sound files. A file's
     rows are written as its own partition, so a batch that is delivered again stores nothing twice.
+
+    Hadoop can't match folder names that hold a colon, so the stream fails if ``base`` has such a folder.
     """
     spark = database.spark
     folder = Folder(spark, base)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripdock.functions.nulls import all_known
 from tripdock.functions.times import hour_start, month_label, pickup_date
 from tripdock.reports.zones import ZoneNames
 from tripdock.schema import PICKUP, POSITION
@@ -26,7 +27,7 @@ PARTITION = "pickup_month"
 def keep_hourly_zone_counts(trips: DataFrame, database: Database, table: str, run: StreamRun) -> StreamingQuery:
     """Keep ``trips`` and ``revenue`` per ``hour_start`` and pickup zone up to date in ``table``."""
     totals = (
-        trips.dropna(subset=PICKUP)
+        trips.where(all_known(PICKUP))
         .groupBy(hour_start(F.col(PICKUP)).alias("hour_start"), "pulocationid")
         .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"))
     )
@@ -40,7 +41,7 @@ def keep_borough_daily_totals(
 
     A replayed row counts once, even across batches, which takes one entry of state per position.
     """
-    dated = trips.dropna(subset=PICKUP).select(*POSITION, PICKUP, "pulocationid", "total_amount")
+    dated = trips.where(all_known(PICKUP)).select(*POSITION, PICKUP, "pulocationid", "total_amount")
     totals = (
         ZoneNames(zones)
         .of_pickup(first_sightings(dated, POSITION))
@@ -60,7 +61,7 @@ def keep_busy_spells(
     zone has at most one per ``gap`` of calendar time.
     """
     spells = (
-        trips.dropna(subset=[PICKUP, "pulocationid"])
+        trips.where(all_known(PICKUP, "pulocationid"))
         .groupBy("pulocationid", F.session_window(PICKUP, gap))
         .agg(F.min(PICKUP).alias("first_pickup"), F.max(PICKUP).alias("last_pickup"), F.count("*").alias("trips"))
         .drop("session_window")
