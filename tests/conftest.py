@@ -15,6 +15,9 @@ from tripdock.sinks.catalog import CatalogDatabase
 from tripdock.sinks.database import Database
 from tripdock.sinks.jdbc import JdbcDatabase, JdbcSettings
 
+# Tests run many tiny jobs, for which the optimizing compiler costs more time than it saves.
+SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -25,11 +28,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(home / "warehouse"))
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={home}")
+        .config("spark.driver.extraJavaOptions", f"{SHORT_RUN_JVM} -Dderby.system.home={home}")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

@@ -1,4 +1,4 @@
-"""Small tables full of edge cases. All content, the damaged files and broken text included, is made up for the tests."""
+"""Small tables full of edge cases. All content, damaged files and broken text included, is made up for the tests."""
 
 import gzip
 import random
@@ -14,7 +14,20 @@ from tripdock.tables import SCHEMAS
 TIMES_HEADER = f"{PICKUP},{DROPOFF}"
 TIMES = "2021-01-05 10:00:00,2021-01-05 10:20:00"
 
-FLEETS = ("plain", "a b", "ü+%20", "[x]*{y}", "_hidden", ".dot", "key=value", "co:lon", "it's ${x}\\", "Plain", "𝄞", "ｚ")
+FLEETS = (
+    "plain",
+    "a b",
+    "ü+%20",
+    "[x]*{y}",
+    "_hidden",
+    ".dot",
+    "key=value",
+    "co:lon",
+    "it's ${x}\\",
+    "Plain",
+    "𝄞",
+    "ｚ",
+)
 
 VALID = {
     "bigint": ["1", "2", "1.0", "3.", " +4 ", "-007", "9007199254740993", "-9223372036854775808", '"5"'],
@@ -26,7 +39,7 @@ VALID = {
         '"1969-12-31 23:59:59.000001"',
         "9999-12-31 23:59:59",
     ],
-    "string": ["N", "y ", " ", "none", "Null", '"a ""q"", c"', 'say "hi"', "back\\", '""""', "é ", "\t"],
+    "string": ["N", "y ", " ", "none", "Null", '"a ""q"", c"', 'say "hi"', "back\\", '""""', "é\u2028", "\t"],
 }
 INVALID = {
     "bigint": ["1.5", "9223372036854775808", "１２", "1e3", "\t1", "1 2", "+", " ", "1\u0085", " NA", ".0"],
@@ -221,8 +234,11 @@ def _trip_downloads(dice: random.Random) -> list[tuple]:
         b"\n \n",
         b"\xef\xbb\xbf" + good,
         b"\xef\xbb\xbf\xef\xbb\xbf" + good,
-        f'﻿"{PICKUP}",{DROPOFF}\r\n\r\n  \r\n{TIMES}'.encode(),
-        f'{header},"two\nlines"\r\n{TIMES},"a\r\n\n""b"",c"\r\n{TIMES},5" wide\n{TIMES},lone\rCR\n{TIMES},last\r'.encode(),
+        f'\ufeff"{PICKUP}",{DROPOFF}\r\n\r\n  \r\n{TIMES}'.encode(),
+        (
+            f'{header},"two\nlines"\r\n{TIMES},"a\r\n\n""b"",c"\r\n'
+            f'{TIMES},5" wide\n{TIMES},lone\rCR\n{TIMES},last\r'
+        ).encode(),
         f'{header}\n{TIMES},"never closed\n{TIMES},N\n'.encode(),
         f"{header}\n{TIMES},N\n{TIMES},N,surplus\n".encode(),
         f"{header}\n{TIMES},N\nsoon,later,N".encode(),
@@ -243,7 +259,8 @@ def _trip_downloads(dice: random.Random) -> list[tuple]:
     ]
     hosts = ["https://a.example/x/trips", "https://b.example/x/trips", "https://a.example/../ü " + "long" * 80]
     attempts = [(dice.choice(hosts) + suffix, 200, body) for suffix, body in bodies * 2]
-    attempts += [(dice.choice(hosts) + ".csv", dice.choice([None, 404, 500]), dice.choice([None, good])) for _ in range(30)]
+    for _ in range(30):
+        attempts.append((dice.choice(hosts) + ".csv", dice.choice([None, 404, 500]), dice.choice([None, good])))
     attempts += [("https://down.example/", 503, None), ("https://down.example/", None, None)]
     dice.shuffle(attempts)
     return [
@@ -260,7 +277,7 @@ _ZONE_LINES = [
     "Same, 2 ,N/A,None",
     "Same, 2 ,N/A,None",
     "",
-    "Café,3,South ",
+    "Cafe\u0301,3,South ",
     "Nowhere,,South,Ring",
     "Too,4,Many,Fields,In,This,Line",
     '"Unclosed,5,South,Ring',
@@ -286,7 +303,7 @@ _DIR_ENTRIES = [
     ("a/bc", False, None),
     ("a/line\nbreak", False, None),
     ("a/line\nbreak/surrogate", True, b"\xed\xa0\x80"),
-    ("a/replacement", True, "�\0".encode()),
+    ("a/replacement", True, "\ufffd\0".encode()),
     ("a_", False, None),
     ("a_/large", True, b"x" * 300_000),
 ]

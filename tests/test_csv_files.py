@@ -107,7 +107,8 @@ def test_long_fields_with_many_quotes_are_read_whole(spark, tmp_path):
 def test_line_breaks_in_quotes_need_multiline(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv.gz": ["note,n", '"two', 'lines",1', "plain,2"]})
     assert scan_csv(spark, folder).sound.isEmpty()
-    assert_rows(scan_csv(spark, folder, multiline=True).table().drop("file_path"), [(0, "two\nlines", 1), (1, "plain", 2)])
+    table = scan_csv(spark, folder, multiline=True).table()
+    assert_rows(table.drop("file_path"), [(0, "two\nlines", 1), (1, "plain", 2)])
 
 
 @pytest.mark.parametrize("name", ["split.csv", "dealt_out.csv.gz"])

@@ -5,7 +5,7 @@ from tripdock.sources.folders import filter_entries, list_entries, list_folder_t
 
 CONTENTS = {
     "note.txt": b"one\r\ntwo\rthree\n",
-    ".hidden": "﻿é".encode(),
+    ".hidden": "\ufeffé".encode(),
     "_empty": b"",
     "wide [1].txt": b"\xff\xfea\x00",
     "skip.py": b"",
@@ -20,7 +20,7 @@ def test_a_folder_is_listed_whole_but_not_recursively(spark, tmp_path):
         texts.select("name", "is_file", "content", "undecodable"),
         [
             ("note.txt", True, "one\ntwo\nthree\n", False),
-            (".hidden", True, "﻿é", False),
+            (".hidden", True, "\ufeffé", False),
             ("_empty", True, "", False),
             ("wide [1].txt", True, None, True),
             ("Skip.py", True, "kept", False),

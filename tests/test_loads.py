@@ -19,14 +19,20 @@ A_FEBRUARY, B_FEBRUARY = monthly("a", "2021-02"), monthly("b", "2021-02")
 A_MARCH = monthly("a", "2021-03")
 
 FILES = {
-    A_JANUARY: [f"{TIMES_HEADER},total_amount,PULocationID,fee", f"{TIMES},10,1,2", f"{TIMES},10,1,2", "", f"{TIMES},5"],
+    A_JANUARY: [f"{TIMES_HEADER},total_amount,PULocationID,fee", *[f"{TIMES},10,1,2"] * 2, "", f"{TIMES},5"],
     B_JANUARY: [f"total_amount,PULocationID,{TIMES_HEADER}", f"7,9.0,{TIMES}"],
     A_FEBRUARY: [f"{TIMES_HEADER},total_amount", f"{TIMES},1"],
     B_FEBRUARY: [f"{TIMES_HEADER},total_amount,extra,unseen", f"{TIMES},2,0", f"{TIMES},3,oops"],
     A_MARCH: [TIMES_HEADER],
     A_JANUARY + ".bak": [TIMES_HEADER, TIMES],
 }
-ZONES = ["LocationID,Borough,Zone,service_zone", "1,North,Old,N/A", '1,North,"Quay, East",Ring', '2,"open', ",South,Lost"]
+ZONES = [
+    "LocationID,Borough,Zone,service_zone",
+    "1,North,Old,N/A",
+    '1,North,"Quay, East",Ring',
+    '2,"open',
+    ",South,Lost",
+]
 JANUARY_TOTALS = [(A_JANUARY, 0, 10.0), (A_JANUARY, 1, 10.0), (A_JANUARY, 2, 5.0), (B_JANUARY, 0, 7.0)]
 
 
@@ -117,7 +123,8 @@ def test_exploring_reports_chunks_and_spares_an_existing_table(database, deliver
     assert found.types["total_amount"] == ("bigint", "double")
     assert found.types[PICKUP] == ("string", "timestamp_ntz")
     assert found.types["fee"] == ("bigint", None)
-    assert_rows(found.chunks, [(2, A_JANUARY, 0, 2, 2, 0, 1), (2, A_JANUARY, 1, 1, 1, 2, 2), (2, B_JANUARY, 0, 1, 1, 0, 0)])
+    chunks = [(2, A_JANUARY, 0, 2, 2, 0, 1), (2, A_JANUARY, 1, 1, 1, 2, 2), (2, B_JANUARY, 0, 1, 1, 0, 0)]
+    assert_rows(found.chunks, chunks)
     with pytest.raises(TableExistsError):
         explore_and_load(database, deliveries)
 
@@ -134,7 +141,8 @@ def test_refreshing_keeps_repeated_ids_and_reports_broken_records(database, zone
 
 
 def test_zone_columns_of_another_name_or_type_are_null(catalog, tmp_path):
-    folder = write_files(tmp_path, {"odd.csv": ["zone,LocationID,Borough,Zone", "lower,1.0,7,upper"], "blank.csv": [""]})
+    contents = {"odd.csv": ["zone,LocationID,Borough,Zone", "lower,1.0,7,upper"], "blank.csv": [""]}
+    folder = write_files(tmp_path, contents)
     lookup.refresh_lookup(catalog, f"{folder}/odd.csv")
     with pytest.raises(ValueError, match="no usable header"):
         lookup.refresh_lookup(catalog, f"{folder}/blank.csv")
@@ -145,7 +153,8 @@ def test_merging_zones_keeps_retired_ones(spark, database, zone_file):
     old = [(1, "North", "Old", None), (5, "West", "Gone", None)]
     database.create(lookup.LOOKUP_TABLE, spark.createDataFrame(old, SCHEMAS["zone_lookup"]))
     for action in ("changed", "unchanged"):
-        assert_rows(lookup.merge_lookup(database, zone_file).select("locationid", "action"), [(1, action), (5, "retired")])
+        merged = lookup.merge_lookup(database, zone_file)
+        assert_rows(merged.select("locationid", "action"), [(1, action), (5, "retired")])
     assert_rows(database.read(lookup.LOOKUP_TABLE), [(1, "North", "Quay, East", "Ring"), old[1]])
 
 

@@ -43,7 +43,8 @@ def test_durations_beat_the_median(spark, data_dir):
 
 
 def test_tipped_trips_score_higher(spark, data_dir):
-    trips = distinct_trips(data_dir).query("payment_type == 1 and fare_amount > 0").dropna(subset=[PICKUP, "tip_amount"])
+    trips = distinct_trips(data_dir).dropna(subset=[PICKUP, "tip_amount"])
+    trips = trips.query("payment_type == 1 and fare_amount > 0")
     later = trips[trips[PICKUP] >= CUTOFF]
     result = by_position(queries.tip_likelihood_model(spark, data_dir))
     assert result.index.equals(later.index)

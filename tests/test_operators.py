@@ -2,7 +2,7 @@
 
 import math
 import random
-from itertools import accumulate, groupby
+from itertools import accumulate, batched, groupby, pairwise
 from operator import itemgetter
 
 import pytest
@@ -26,7 +26,8 @@ def largest_task_share(rows) -> float:
 @pytest.mark.parametrize("band_width", [1, 7, 10**6])
 def test_banded_windows_do_not_depend_on_the_bands(spark, band_width):
     dice = random.Random(0)
-    rows = [(key, place, dice.randint(-5, 5)) for key in ("a", None) for place in sorted(dice.sample(range(-99, 99), 40))]
+    places = sorted(dice.sample(range(-99, 99), 40))
+    rows = [(key, place, dice.randint(-5, 5)) for key in ("a", None) for place in places]
     rows.append(("alone", 0, 3))
     expected = []
     for _, group in groupby(rows, itemgetter(0)):
@@ -39,8 +40,8 @@ def test_banded_windows_do_not_depend_on_the_bands(spark, band_width):
     window = BandedWindow(["key"], ["place"], F.floor(F.col("place") / band_width))
     frame = spark.createDataFrame(rows, "key string, place bigint, value bigint")
     assert_rows(window.with_index(frame, "index"), [row[:4] for row in expected])
-    assert_rows(window.with_running_sum(frame, "sum", F.col("value"), total="total").select(*frame.columns, "sum", "total"),
-                [row[:3] + row[4:6] for row in expected])
+    summed = window.with_running_sum(frame, "sum", F.col("value"), total="total")
+    assert_rows(summed.select(*frame.columns, "sum", "total"), [row[:3] + row[4:6] for row in expected])
     assert_rows(window.with_next(frame, "next", F.col("value")), [row[:3] + row[6:7] for row in expected])
     summary = window.with_group_summary(frame, first="first", size="size").withColumn("first", F.col("first.place"))
     assert_rows(summary, [row[:3] + row[7:] for row in expected])
@@ -76,8 +77,10 @@ def test_a_lookup_is_measured_by_its_bytes(spark):
 def test_percentiles_are_values_at_exact_ranks(spark):
     dice = random.Random(0)
     choices = [-1e300, -2.5, -1e-300, 0.0, 1e-300, 1.0, 1.0, 1.01, 1e300]
-    groups = {size: sorted(dice.choice([*choices, dice.uniform(-9, 9)]) for _ in range(size)) for size in (1, 2, 7, 300)}
-    frame = spark.createDataFrame([(size, value) for size in groups for value in [*groups[size], None]], "key int, x double")
+    choices += [dice.uniform(-9, 9) for _ in range(20)]
+    groups = {size: sorted(dice.choices(choices, k=size)) for size in (1, 2, 7, 300)}
+    rows = [(size, value) for size in groups for value in [*groups[size], None]]
+    frame = spark.createDataFrame(rows, "key int, x double")
     percentiles = {f"p{percent}": percent for percent in (1, 25, 50, 99, 100)}
     expected = [
         (size, size, *(values[math.ceil(percent * size / 100) - 1] for percent in percentiles.values()))
@@ -89,8 +92,8 @@ def test_percentiles_are_values_at_exact_ranks(spark):
 def test_components_are_joined_across_batches(spark):
     nodes = random.Random(0).sample(range(10**6), 900)
     chain, star, pairs = nodes[:600], nodes[600:800], nodes[800:]
-    edges = [*zip(chain, chain[1:], strict=False), *((star[0], node) for node in star), *zip(pairs[::2], pairs[1::2], strict=True)]
-    components = [chain, star, *(pairs[start : start + 2] for start in range(0, len(pairs), 2))]
+    edges = [*pairwise(chain), *((star[0], node) for node in star), *batched(pairs, 2)]
+    components = [chain, star, *batched(pairs, 2)]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "25"}):
         labels = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
     assert_rows(labels, [(node, min(component)) for component in components for node in component])

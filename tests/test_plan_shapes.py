@@ -26,7 +26,13 @@ def shuffles(frame) -> int:
 
 @pytest.mark.parametrize(
     "query",
-    [sources.cast_declared, audits.cast_failure_report, audits.type_profile, audits.null_token_census, audits.table_shape],
+    [
+        sources.cast_declared,
+        audits.cast_failure_report,
+        audits.type_profile,
+        audits.null_token_census,
+        audits.table_shape,
+    ],
 )
 def test_lines_are_split_once_and_in_the_jvm(spark, sample_dir, query):
     plan = plan_of(query(spark, sample_dir))

@@ -22,7 +22,8 @@ def host(tmp_path, monkeypatch):
     """Serve https://host.example/ from a folder."""
 
     def mirror(spark, urls):
-        return remote.mirror(spark, {path: url.replace("https://host.example", tmp_path.as_uri()) for path, url in urls.items()})
+        served = {path: url.replace("https://host.example", tmp_path.as_uri()) for path, url in urls.items()}
+        return remote.mirror(spark, served)
 
     monkeypatch.setattr(monthly_source, "mirror", mirror)
     monkeypatch.setattr(zones, "mirror", mirror)
@@ -43,7 +44,7 @@ def test_failing_urls_do_not_stop_the_others(spark, tmp_path):
 
 
 def test_months_are_fetched_from_under_a_base_url(spark, host):
-    write_files(host, {monthly("north side", "2021-01"): [TIMES_HEADER, TIMES], monthly("south", "2021-01"): [TIMES_HEADER]})
+    write_files(host, {monthly(fleet, "2021-01"): [TIMES_HEADER, TIMES] for fleet in ("north side", "south")})
     one_fleet = Deliveries("https://host.example/north%20side/").scan(spark, ["2021-01", "2021-02"])
     assert_rows(one_fleet.trips().select("file_path"), [(monthly("north side", "2021-01"),)])
     assert one_fleet.missing_periods == ["2021-02"]

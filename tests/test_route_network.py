@@ -15,7 +15,8 @@ from tripdock.schema import DROPOFF, PICKUP, ROUTE
 @pytest.fixture(scope="module")
 def chain_dir(tmp_path_factory):
     """A long one-way chain that ends in a dead end, with a slow shortcut, an equally quick one and a far island."""
-    routes = [*((zone, zone + 1, 10) for zone in range(6)), (0, 2, 20), (0, 5, 999), (3, 3, 5), (50, 51, 1), (51, 50, 1)]
+    chain = [(zone, zone + 1, 10) for zone in range(6)]
+    routes = [*chain, (0, 2, 20), (0, 5, 999), (3, 3, 5), (50, 51, 1), (51, 50, 1)]
     start = datetime(2020, 1, 1)
     rows = [
         trip("file", index, pulocationid=a, dolocationid=b, **{PICKUP: start, DROPOFF: start + timedelta(seconds=cost)})

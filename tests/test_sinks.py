@@ -71,7 +71,7 @@ def test_a_write_whose_input_fails_changes_nothing(spark, database, pairs):
     for write in (
         database.replace,
         database.append,
-        lambda table, rows: database.replace_partitions(table, rows, pairs((0, "a")).select("part")),
+        lambda table, rows: database.replace_partitions(table, rows, "part"),
     ):
         with pytest.raises(Exception, match="bad row"):
             write("t", failing)
@@ -81,9 +81,8 @@ def test_a_write_whose_input_fails_changes_nothing(spark, database, pairs):
 @pytest.mark.parametrize("partition_by", [None, "part"])
 def test_partitions_are_replaced_emptied_or_left_alone(database, pairs, partition_by):
     database.create("t", pairs((1, "kept"), (1, "kept"), (2, "a/b=c"), (3, "it's ${gone}")), partition_by)
-    partitions = pairs((0, "a/b=c"), (0, "it's ${gone}"), (0, "new"), (0, "never")).select("part")
     for _ in range(2):
-        database.replace_partitions("t", pairs((4, "a/b=c"), (5, "new")), partitions)
+        database.replace_partitions("t", pairs((4, "a/b=c"), (5, "new")), "part", ["it's ${gone}", "never"])
         assert_rows(database.read("t"), [(1, "kept"), (1, "kept"), (4, "a/b=c"), (5, "new")])
 
 

@@ -25,11 +25,13 @@ _BAND_BITS = 18
 
 # The steps from a grid cell to half of its neighbours; the other half take these steps to it.
 _NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
-_CELLS_PER_SPAN = 12
+
+# Shorter spans of time rule out more rows at the outset, but have more rows near their ends to be counted twice.
+_CELLS_PER_SPAN = 4
 
 
 def duplicate_trips(trips: DataFrame) -> DataFrame:
-    """Each row that equals an earlier one in all 18 trip columns, with ``first_path``, ``first_index`` and ``group_size``.
+    """Each row equal to an earlier one in all trip columns, with ``first_path``, ``first_index`` and ``group_size``.
 
     Rows are ordered by file, then position; replays of one position count once.
     """

@@ -107,7 +107,9 @@ def validate_files(lines: DataFrame, schema: CsvSchema = TRIP_FILE) -> DataFrame
     """Per file: its period, its counts of records and faults, where it first goes wrong, and a ``verdict``."""
     table = LineTable(lines, schema)
     by_fault = (
-        table.parsed().groupBy("file_path", "fault").agg(F.count("*").alias("count"), F.min("line_id").alias("first_id"))
+        table.parsed()
+        .groupBy("file_path", "fault")
+        .agg(F.count("*").alias("count"), F.min("line_id").alias("first_id"))
     )
     faults = materialize(
         by_fault.groupBy("file_path").agg(

@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripdock.functions.periods import file_fleet, file_period, monthly_path, numbered_period, period_number, with_period
+from tripdock.functions.periods import (
+    file_fleet,
+    file_period,
+    monthly_path,
+    numbered_period,
+    period_number,
+    with_period,
+)
 from tripdock.operators.windows import BandedWindow
 from tripdock.schema import PICKUP, POSITION, TRIP_COLUMNS, TRIP_FILE
 from tripdock.sources.lines import LineTable, with_row_index

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tripdock.functions.periods import with_period
 from tripdock.schema import TRIP_COLUMNS, TRIP_TYPES
+from tripdock.session import local_table
 from tripdock.workspace import materialize
 
 ALL_PERIODS = "all"
@@ -110,7 +111,8 @@ def value_drift(trips: DataFrame, columns: Sequence[str] = CODE_COLUMNS) -> Data
     )
     # One row per calendar month at most.
     sizes = dict(counts.where(F.col("column_name") == columns[0]).groupBy("period").sum("count").collect())
-    roles = trips.sparkSession.createDataFrame(
+    roles = local_table(
+        trips.sparkSession,
         [
             (period, later, earlier, period == later, sizes[period])
             for earlier, later in pairwise(sorted(sizes))
@@ -136,4 +138,4 @@ def value_drift(trips: DataFrame, columns: Sequence[str] = CODE_COLUMNS) -> Data
 
 def _column_names(trips: DataFrame) -> DataFrame:
     """One row per trip column, so that a table without rows still gets a full profile."""
-    return trips.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(TRIP_COLUMNS))).alias("column_name"))
+    return local_table(trips.sparkSession, [(name,) for name in TRIP_COLUMNS], "column_name string")

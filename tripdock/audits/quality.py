@@ -51,7 +51,8 @@ def fare_outliers(trips: DataFrame, fence: float = 3.0, min_trips: int = 4) -> D
     """Positive fares more than ``fence`` interquartile ranges outside the exact quartiles of their route."""
     fare, q1, q3 = F.col("fare_amount"), F.col("q1"), F.col("q3")
     fares = trips.where(all_known(*ROUTE)).where(fare > 0)
-    quartiles = exact_percentiles(distinct_rows(fares, *ROUTE, "fare_amount"), ROUTE, "fare_amount", {"q1": 25, "q3": 75})
+    distinct_fares = distinct_rows(fares, *ROUTE, "fare_amount")
+    quartiles = exact_percentiles(distinct_fares, ROUTE, "fare_amount", {"q1": 25, "q3": 75})
     routes = Lookup.computed(quartiles.where(F.col("count") >= min_trips).drop("count"), ROUTE)
     outliers = routes.join(fares).where((fare > q3 + fence * (q3 - q1)) | (fare < q1 - fence * (q3 - q1)))
     return distinct_rows(outliers, *ROUTE, "fare_amount", "q1", "q3")

@@ -22,6 +22,12 @@ def sql_texts(texts: Iterable[str]) -> str:
     return f"cast(array({', '.join(map(sql_text, texts))}) AS array<string>)"
 
 
+def is_one_of(text: str, choices: Iterable[str]) -> str:
+    """SQL for: the ``text`` expression equals one of the choices. For long lists it is far quicker than ``isin``."""
+    listed = ", ".join(map(sql_text, choices))
+    return f"({text} IN ({listed}))" if listed else f"({text} != {text})"
+
+
 def column(name: str) -> Column:
     """The column of exactly this name; ``F.col`` would read a dot as a step into a struct."""
     return F.col(backquoted(name))

@@ -10,7 +10,7 @@ one call where the same ``Column`` takes hundreds.
 import re
 from collections.abc import Sequence
 
-from tripdock.functions.names import sql_text
+from tripdock.functions.names import is_one_of, sql_text
 from tripdock.schema import MISSING_TOKENS
 
 # How a value of each type may be spelled.
@@ -27,7 +27,7 @@ _TYPE_BITS = {"bigint": 1, "double": 2, "boolean": 4}
 
 def is_missing(text: str, tokens: Sequence[str] = MISSING_TOKENS) -> str:
     """Whether a field is exactly one of the missing-value spellings; null if the field is."""
-    return f"({text} IN ({', '.join(map(sql_text, tokens))}))" if tokens else f"({text} != {text})"
+    return is_one_of(text, tokens)
 
 
 def null_if_missing(text: str, tokens: Sequence[str] = MISSING_TOKENS) -> str:
@@ -35,12 +35,13 @@ def null_if_missing(text: str, tokens: Sequence[str] = MISSING_TOKENS) -> str:
     return f"if({is_missing(text, tokens)}, NULL, {text})" if tokens else text
 
 
-def parse_as(text: str, data_type: str, tokens: Sequence[str] = ()) -> str:
+def parse_as(text: str, data_type: str, tokens: Sequence[str] = (), time_format: str | None = None) -> str:
     """A field as a value of the named type; null if it is one of the ``tokens``, or isn't a valid value.
 
     - ``bigint``: exact within 64 bits. ``1.0`` is 1, but ``1.5`` is invalid.
     - ``double``: a finite number in decimal or scientific notation.
-    - ``timestamp_ntz``: a real ``YYYY-MM-DD HH:MM:SS``, optionally with a ``T`` and up to six decimals.
+    - ``timestamp_ntz``: a real ``YYYY-MM-DD HH:MM:SS``, optionally with a ``T`` and up to six decimals; or
+      whatever matches ``time_format``, if that is given.
     - ``boolean``: ``true`` or ``false`` in any case.
     - ``string``: any text, unchanged.
 
@@ -50,11 +51,13 @@ def parse_as(text: str, data_type: str, tokens: Sequence[str] = ()) -> str:
         return null_if_missing(text, tokens)
     if data_type not in _SPELLINGS:
         raise ValueError(f"Unsupported type {data_type!r}; choose from string, {', '.join(_SPELLINGS)}")
-    spelling = _SPELLINGS[data_type]
+    if data_type == "timestamp_ntz" and time_format:
+        arguments = f"trim({null_if_missing(text, tokens)}), {sql_text(time_format)}"
+        return f"if(try_to_timestamp({arguments}) IS NULL, NULL, to_timestamp_ntz({arguments}))"
     # Most tokens fail the spelling check anyway; only one like -999 has to be looked for.
-    text = null_if_missing(text, [token for token in tokens if re.fullmatch(spelling, token)])
+    text = null_if_missing(text, [token for token in tokens if re.fullmatch(_SPELLINGS[data_type], token)])
     digits = f"substring_index({text}, '.', 1)" if data_type == "bigint" else text
-    value = rf"if({text} RLIKE r'\A{spelling}\z', try_cast({digits} AS {data_type}), NULL)"
+    value = f"if({_is_spelled(text, data_type)}, try_cast({digits} AS {data_type}), NULL)"
     # Infinity times zero is NaN. Unlike a conditional, this form lets Spark convert the text only once.
     return f"nanvl({value} + {value} * 0, NULL)" if data_type == "double" else value
 
@@ -67,9 +70,14 @@ def infer_type(text: str) -> str:
     fitting_types = f"""
         CASE WHEN NOT contains({text}, '.') AND {parse_as(text, "bigint")} IS NOT NULL
                  THEN {_TYPE_BITS["bigint"] | _TYPE_BITS["double"]}
-             WHEN {parse_as(text, "double")} IS NOT NULL THEN {_TYPE_BITS["double"]}
-             WHEN {parse_as(text, "boolean")} IS NOT NULL THEN {_TYPE_BITS["boolean"]}
+             WHEN {_is_spelled(text, "double")} AND abs(try_cast({text} AS double)) < double('Infinity')
+                 THEN {_TYPE_BITS["double"]}
+             WHEN {_is_spelled(text, "boolean")} THEN {_TYPE_BITS["boolean"]}
              WHEN {text} IS NOT NULL THEN 0
         END"""
     choices = " ".join(f"WHEN bit_and({fitting_types}) & {bit} != 0 THEN '{name}'" for name, bit in _TYPE_BITS.items())
     return f"CASE {choices} ELSE 'string' END"
+
+
+def _is_spelled(text: str, data_type: str) -> str:
+    return rf"{text} RLIKE r'\A{_SPELLINGS[data_type]}\z'"

@@ -32,46 +32,46 @@ def score_anomalies(trips: DataFrame) -> DataFrame:
     """
     described = _with_factors(trips)
     normal = _Normal.fit(described)
-    normal = _Normal.fit(normal.score(described).where(F.col("anomaly_score") <= _TYPICAL_SCORE))
+    normal = _Normal.fit(normal.score(described), f"anomaly_score <= {_TYPICAL_SCORE}")
     return normal.score(described).select(*POSITION, "anomaly_score", "main_factor")
 
 
 @dataclass(frozen=True)
 class _Normal:
+    """The mean of the factors, and the inverse of their covariance."""
+
     mean: np.ndarray
     precision: np.ndarray
 
     @classmethod
-    def fit(cls, described: DataFrame) -> "_Normal":
-        rows, columns = np.triu_indices(len(FACTORS))
-        products = [F.avg(F.col(FACTORS[row]) * F.col(FACTORS[column])) for row, column in zip(rows, columns, strict=True)]
-        moments = described.where(all_known(*FACTORS)).agg(F.array(*map(F.avg, FACTORS)), F.array(*products)).collect()[0]
-        mean, mean_products = (np.nan_to_num(np.array(values, float)) for values in moments)
-        second_moment = np.zeros((len(FACTORS), len(FACTORS)))
-        second_moment[rows, columns] = second_moment[columns, rows] = mean_products
-        return cls(mean, np.linalg.inv(second_moment - np.outer(mean, mean) + _VARIANCE_FLOOR * np.eye(len(FACTORS))))
+    def fit(cls, described: DataFrame, is_typical: str = "true") -> "_Normal":
+        """Estimate from the trips that have all factors and meet a condition, in one pass."""
+        size = len(FACTORS)
+        rows, columns = np.triu_indices(size)
+        products = [f"{FACTORS[row]} * {FACTORS[column]}" for row, column in zip(rows, columns, strict=True)]
+        averages = ", ".join(f"avg({term})" for term in [*FACTORS, *products])
+        # As a filter, the condition would be pushed down and repeat every term of the score many times.
+        groups = described.where(all_known(*FACTORS)).groupBy(F.expr(is_typical)).agg(F.expr(f"array({averages})"))
+        moments = np.array(dict(groups.collect()).get(True, [0.0] * (size + len(products))))
+        mean, second = moments[:size], np.zeros((size, size))
+        second[rows, columns] = second[columns, rows] = moments[size:]
+        return cls(mean, np.linalg.inv(second - np.outer(mean, mean) + _VARIANCE_FLOOR * np.eye(size)))
 
     def score(self, described: DataFrame) -> DataFrame:
-        offsets = [f"{name}_offset" for name in FACTORS]
-        pulls = [f"{name}_pull" for name in FACTORS]
-        centred = described.withColumns(
-            {
-                offset: F.coalesce(F.col(name) - mean, F.lit(0.0))
-                for offset, name, mean in zip(offsets, FACTORS, self.mean.tolist(), strict=True)
-            }
-        )
-        pulled = centred.withColumns(
-            {pull: _dot(offsets, weights) for pull, weights in zip(pulls, self.precision.tolist(), strict=True)}
-        )
-        # How many standard deviations each factor lies from what the other factors would suggest.
-        scales = np.sqrt(np.diag(self.precision)).tolist()
-        surprises = F.array(*(F.abs(pull) / scale for pull, scale in zip(pulls, scales, strict=True)))
-        worst = F.array_position(surprises, F.array_max(surprises)).cast("int")
-        return pulled.withColumns(
-            {
-                "anomaly_score": F.sqrt(F.abs(_dot(offsets, [F.col(pull) for pull in pulls]))),
-                "main_factor": F.element_at(F.lit(list(FACTORS)), worst),
-            }
+        """Add ``anomaly_score`` and ``main_factor``."""
+        offsets, pulls, surprises = [], [], []
+        for number, name in enumerate(FACTORS):
+            weights = zip(FACTORS, self.precision[number], strict=True)
+            offsets.append(f"zeroifnull({name} - {self.mean[number]}D) AS {name}_offset")
+            pulls.append(" + ".join(f"{other}_offset * {weight}D" for other, weight in weights) + f" AS {name}_pull")
+            # How many standard deviations the factor lies from what the other factors would suggest.
+            surprises.append(f"struct(abs({name}_pull) / sqrt({self.precision[number, number]}D), '{name}' AS factor)")
+        squared = " + ".join(f"{name}_offset * {name}_pull" for name in FACTORS)
+        return (
+            described.selectExpr("*", *offsets)
+            .selectExpr("*", *pulls)
+            .selectExpr("*", f"sqrt(abs({squared})) AS anomaly_score")
+            .selectExpr("*", f"greatest({', '.join(surprises)}).factor AS main_factor")
         )
 
 
@@ -100,5 +100,9 @@ def _signed_log(value: Column) -> Column:
     return F.signum(value) * F.log1p(F.least(F.abs(value), F.lit(1e300)))
 
 
-def _dot(names: list[str], weights: list[float] | list[Column]) -> Column:
-    return sum(F.col(name) * weight for name, weight in zip(names, weights, strict=True))
+def _literals(numbers: np.ndarray) -> list[str]:
+    return [f"{number}D" for number in numbers]
+
+
+def _dot(left: list[str], right: list[str]) -> str:
+    return " + ".join(f"{a} * {b}" for a, b in zip(left, right, strict=True))

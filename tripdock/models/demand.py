@@ -1,6 +1,5 @@
 """Demand per pickup zone: which zones share a daily rhythm, and how many pickups to expect."""
 
-import json
 from datetime import date, timedelta
 
 import numpy as np
@@ -33,9 +32,8 @@ def cluster_zones(trips: DataFrame, clusters: int = 4, min_trips: int = 20) -> D
     """
     zones = materialize(_hourly_profiles(trips, min_trips))
     wanted = min(clusters, zones.select("profile").distinct().count())
-    parts_of_day = F.array(
-        *(sum(F.col("hours")[hour] for hour in range(_HOURS) if hour * clusters // _HOURS == part) for part in range(min(clusters, _HOURS)))
-    )
+    parts = np.array_split(range(_HOURS), min(clusters, _HOURS))
+    parts_of_day = F.array(*(F.expr(" + ".join(f"hours[{hour}]" for hour in part)) for part in parts))
     label = F.array_position(parts_of_day, F.array_max(parts_of_day))
     means, refinements = _cluster_means(zones, label), 0
     while means:
@@ -49,7 +47,8 @@ def cluster_zones(trips: DataFrame, clusters: int = 4, min_trips: int = 20) -> D
 
     cluster_id = F.array_position(F.lit(list(means)).cast("array<bigint>"), label) - 1
     distance = F.get(_distances(list(means.values())), F.col("cluster_id").cast("int"))
-    return zones.withColumn("cluster_id", cluster_id).select("pulocationid", "trips", "cluster_id", distance.alias("distance"))
+    clustered = zones.withColumn("cluster_id", cluster_id)
+    return clustered.select("pulocationid", "trips", "cluster_id", distance.alias("distance"))
 
 
 def forecast_demand(trips: DataFrame, start: date, days: int = 14) -> DataFrame:
@@ -86,14 +85,18 @@ def forecast_demand(trips: DataFrame, start: date, days: int = 14) -> DataFrame:
         .withColumn("pickup_date", F.explode(F.sequence(F.lit(start), F.lit(start + timedelta(days - 1)))))
         .join(daily.where(F.col("pickup_date") >= F.lit(start)), ["pulocationid", "pickup_date"], "left")
         .select(
-            "pulocationid", "pickup_date", F.zeroifnull("count").alias("actual_trips"), forecast.alias("predicted_trips")
+            "pulocationid",
+            "pickup_date",
+            F.zeroifnull("count").alias("actual_trips"),
+            forecast.alias("predicted_trips"),
         )
     )
 
 
 def _hourly_profiles(trips: DataFrame, min_trips: int) -> DataFrame:
-    hourly = trips.where(all_known("pulocationid", PICKUP)).groupBy("pulocationid", F.hour(PICKUP).alias("hour")).count()
-    counts = [F.sum(F.when(F.col("hour") == hour, F.col("count")).otherwise(0)) for hour in range(_HOURS)]
+    timed = trips.where(all_known("pulocationid", PICKUP))
+    hourly = timed.groupBy("pulocationid", F.hour(PICKUP).alias("hour")).count()
+    counts = [F.expr(f"sum(if(hour = {hour}, count, 0))") for hour in range(_HOURS)]
     zones = hourly.groupBy("pulocationid").agg(F.sum("count").alias("trips"), F.array(*counts).alias("hours"))
     profile = F.transform("hours", lambda count: count / F.col("trips"))
     return zones.where(F.col("trips") >= min_trips).withColumn("profile", profile)
@@ -101,16 +104,14 @@ def _hourly_profiles(trips: DataFrame, min_trips: int) -> DataFrame:
 
 def _cluster_means(zones: DataFrame, label: Column) -> dict[int, list[float]]:
     """The mean profile for each label that some zone has, in order of the clusters' smallest zones."""
-    mean = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(_HOURS)))
+    mean = F.array(*(F.expr(f"avg(profile[{hour}])") for hour in range(_HOURS)))
     found = zones.groupBy(label.alias("label")).agg(mean.alias("mean"), F.min("pulocationid").alias("first")).collect()
     return {row["label"]: row["mean"] for row in sorted(found, key=lambda row: row["first"])}
 
 
 def _distances(centres: list[list[float]]) -> Column:
     """The Euclidean distance from a zone's profile to each centre."""
-
-    def distance(centre: Column) -> Column:
-        squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) * (share - mean))
-        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-
-    return F.transform(F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"), distance)
+    listed = ", ".join(f"array({', '.join(f'{share}D' for share in centre)})" for centre in centres)
+    squares = "zip_with(profile, centre, (share, mean) -> pow(share - mean, 2))"
+    distance = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))"
+    return F.expr(f"transform(cast(array({listed}) AS array<array<double>>), centre -> {distance})")

@@ -27,10 +27,10 @@ def circumstances() -> dict[str, Column]:
     hour = F.hour(PICKUP)
     is_weekend = F.weekday(PICKUP) >= 5
     return {
-        "zone": F.col("pulocationid").cast("string"),
-        "hour": hour.cast("string"),
-        "weekend_hour": F.when(is_weekend, hour).cast("string"),
-        "vendor": F.col("vendorid").cast("string"),
+        "zone": F.col("pulocationid"),
+        "hour": hour,
+        "weekend_hour": F.when(is_weekend, hour),
+        "vendor": F.col("vendorid"),
         "log_miles": F.round(F.log(F.least(F.greatest("trip_distance", F.lit(0.1)), F.lit(100.0))), 1),
     }
 
@@ -44,7 +44,7 @@ def predict_value(training: DataFrame, rows: DataFrame, features: Sequence[str],
     total, lowest, highest = cells.agg(F.sum("weight"), F.min("label"), F.max("label")).collect()[0]
     if lowest == highest:
         return rows.withColumn("prediction", F.lit(lowest).cast("double"))
-    hasher = _hasher(features)
+    hasher = _hasher(cells, features)
     model = LinearRegression(solver="l-bfgs", **_fit_options(ridge / total)).fit(hasher.transform(cells))
     return model.transform(hasher.transform(rows))
 
@@ -58,13 +58,17 @@ def predict_class(training: DataFrame, rows: DataFrame, features: Sequence[str],
     total, highest = cells.agg(F.sum("weight"), F.max("label")).collect()[0]
     if not highest:
         return rows.withColumn("probabilities", F.array(F.lit(1.0)))
-    hasher = _hasher(features)
+    hasher = _hasher(cells, features)
     model = LogisticRegression(**_fit_options(ridge / total)).fit(hasher.transform(cells))
     return model.transform(hasher.transform(rows)).withColumn("probabilities", vector_to_array(F.col("probability")))
 
 
-def _hasher(features: Sequence[str]) -> FeatureHasher:
-    return FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASH_WIDTH)
+def _hasher(cells: DataFrame, features: Sequence[str]) -> FeatureHasher:
+    """Doubles are taken as quantities, and everything else as a category."""
+    categories = [name for name, data_type in cells.dtypes if name in features and data_type != "double"]
+    return FeatureHasher(
+        inputCols=list(features), categoricalCols=categories, outputCol="features", numFeatures=_HASH_WIDTH
+    )
 
 
 def _fit_options(penalty: float) -> dict:

@@ -28,7 +28,7 @@ def predict_durations(trips: DataFrame, cutoff: date) -> DataFrame:
     The model is of the logarithm of the pace, so that zone, hour, tariff and trip length act as factors on it.
     """
     miles, seconds = F.col("trip_distance"), F.col("actual_seconds")
-    features = circumstances() | {"tariff": F.col("ratecodeid").cast("string")}
+    features = circumstances() | {"tariff": F.col("ratecodeid")}
     plausible = trips.withColumn("actual_seconds", trip_seconds()).where(
         (miles > 0) & (miles <= MAX_MILES) & seconds.between(MIN_SECONDS, MAX_SECONDS)
     )
@@ -58,9 +58,10 @@ def impute_payment_types(trips: DataFrame, held_out: Column) -> DataFrame:
     The prediction is always a code seen in training, and null only if there are no training rows.
     """
     # Meters record tips only for card payments, which makes the tip the strongest hint.
-    features = circumstances() | {"tip": (F.col("tip_amount") != 0).cast("string")}
-    training, wanted = _split(trips, F.col("payment_type").isNotNull() & ~held_out, features, "payment_type")
-    by_frequency = training.groupBy("payment_type").count().orderBy(F.desc("count"), "payment_type")
+    features = circumstances() | {"tip": F.col("tip_amount") != 0}
+    is_training = F.col("payment_type").isNotNull() & ~held_out
+    training, wanted = _split(trips, is_training, features, "payment_type")
+    by_frequency = trips.where(is_training).groupBy("payment_type").count().orderBy(F.desc("count"), "payment_type")
     common = [row["payment_type"] for row in by_frequency.take(_PAYMENT_CLASSES)]
     codes = F.lit(common).cast("array<bigint>")
     label = F.coalesce(F.nullifzero(F.array_position(codes, F.col("payment_type"))) - 1, F.lit(len(common)))

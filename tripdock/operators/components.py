@@ -20,7 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     passes = []
     while not passes or not edges.isEmpty():
-        roots = edges.select("a", "b").orderBy("a").mapInArrow(_contract, "node bigint, root bigint")
+        # The order is total, so that a retried task cuts the same batches as the lost one.
+        roots = edges.select("a", "b").orderBy("a", "b").mapInArrow(_contract, "node bigint, root bigint")
         labelled = materialize(roots.withColumn("component", F.min("root").over(Window.partitionBy("node"))))
         passes.append(labelled.select("node", "component").distinct())
         ties = labelled.where(F.col("root") != F.col("component"))

@@ -1,4 +1,4 @@
-"""Algorithms on directed graphs, given as one row per edge: bigint ``source`` and ``target``, and a positive ``weight``.
+"""Algorithms on directed graphs with one row per edge: bigint ``source`` and ``target``, and a positive ``weight``.
 
 A graph aggregated from trips has at most one edge per pair of zones, however many trips there are. Each algorithm
 therefore measures the edges first. If they are small enough to broadcast it iterates on arrays, which spares dozens
@@ -78,7 +78,8 @@ def _rank_with_joins(edges: DataFrame, damping: float, tolerance: float, steps:
             .agg(F.expr("sum(score * weight / outflow) AS arrived"))
         )
         score = damping * F.zeroifnull("arrived") + (1 - damping * passable) / count
-        step = scores.join(arrived, "node", "left").withColumns({"change": F.abs(score - F.col("score")), "score": score})
+        moved = {"change": F.abs(score - F.col("score")), "score": score}
+        step = scores.join(arrived, "node", "left").withColumns(moved)
         scores = materialize(step.drop("arrived"))
     return scores.select("node", "score")
 
@@ -123,4 +124,5 @@ def _paths_with_joins(edges: DataFrame) -> DataFrame:
             return best
         longer = improved.join(onward, "target").where(F.col("source") != F.col("next"))
         offers = best.union(longer.select("source", "next", F.col("cost") + F.col("weight"), F.col("legs") + 1))
-        best = materialize(offers.groupBy(*pair).agg(F.min(F.struct("cost", "legs")).alias("path")).select(*pair, "path.*"))
+        cheapest = offers.groupBy(*pair).agg(F.min(F.struct("cost", "legs")).alias("path"))
+        best = materialize(cheapest.select(*pair, "path.*"))

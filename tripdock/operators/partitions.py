@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a file scan out to all cores if it has fewer splits than that. A large input is left as it is."""
+    """Deal a file scan out to all cores if its splits would leave most of them idle. A large scan is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores / 2 else scan
 
 
 def clustered(rows: DataFrame, *columns: str) -> DataFrame:

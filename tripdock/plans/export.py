@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tripdock.functions.nulls import all_known
 from tripdock.functions.times import month_label, pickup_date
+from tripdock.operators.columns import with_constant
 from tripdock.operators.replays import count_distinct_rows
 from tripdock.schema import PICKUP
 from tripdock.sinks.parquet import write_parquet
@@ -12,11 +13,6 @@ from tripdock.sinks.parquet import write_parquet
 UNKNOWN_MONTH = "unknown"
 
 
-def with_constant(rows: DataFrame, name: str, value: int) -> DataFrame:
-    """Add a run parameter as a 64-bit column."""
-    return rows.withColumn(name, F.lit(value).cast("bigint"))
-
-
 def stamp_and_export(rows: DataFrame, month: int, location: str) -> DataFrame:
     """Write any table with the run's ``month`` on every row. The month's range isn't checked."""
     return write_parquet(with_constant(rows, "month", month), location)

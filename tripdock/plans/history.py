@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripdock.functions.names import column
+from tripdock.functions.names import column, is_one_of
 from tripdock.operators.joins import Lookup
 from tripdock.operators.replays import distinct_rows
 from tripdock.plans.load import LoadReport
@@ -52,7 +52,7 @@ def backfill(
         known = _stored_files(database, table) if database.exists(table) else sound.limit(0)
         loaded = sound.join(known.withColumn("origin", F.lit("replaced")), "file_path", "left")
         loaded = materialize(loaded.fillna({"origin": "added"}))
-        database.replace_partitions(table, scan.trips(), sound)
+        database.replace_partitions(table, scan.trips(), "file_path", scan.files_without_trips())
         return Backfill(LoadReport.of(scan), loaded)
 
 
@@ -63,15 +63,16 @@ def merge_republished(database: Database, deliveries: Deliveries, table: str = H
     """
     spark = database.spark
     with deliveries.files(spark) as (folder, sizes):
-        delivered = _stored_files(database, table).where(F.col("file_path").isin(*sizes))
+        delivered = _stored_files(database, table).where(is_one_of("file_path", sizes))
         republished = [row["file_path"] for row in delivered.collect()]
         with TripScan(spark, folder, {path: sizes[path] for path in republished}) as scan:
             sound = [row["file_path"] for row in scan.sound.collect()]
-            stored = distinct_rows(database.read(table).where(F.col("file_path").isin(sound)), *TRIP_COLUMNS)
+            stored = distinct_rows(database.read(table).where(is_one_of("file_path", sound)), *TRIP_COLUMNS)
             changes = stage(row_changes(stored, scan.trips()))
             changed = Lookup.computed(changes.select("file_path").distinct(), ["file_path"])
             # With all of its changes applied, a file's stored rows are exactly its new records.
-            database.replace_partitions(table, changed.join(scan.trips(), "left_semi"), changed.rows)
+            merged = changed.join(scan.trips(), "left_semi")
+            database.replace_partitions(table, merged, "file_path", scan.files_without_trips())
             return changes
 
 
@@ -91,7 +92,8 @@ def row_changes(stored: DataFrame, records: DataFrame) -> DataFrame:
     return (
         both.where(~old.eqNullSafe(new))
         .withColumns({"action": action, "trip": F.coalesce(new, old)})
-        .select(*POSITION, "action", F.when(F.col("action") == "update", differences).alias("changed_columns"), "trip.*")
+        .withColumn("changed_columns", F.when(F.col("action") == "update", differences))
+        .select(*POSITION, "action", "changed_columns", "trip.*")
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tripdock.functions.periods import file_period, format_period
 from tripdock.schema import DEFAULT_CHUNK_SIZE, TRIP_FILE
+from tripdock.session import local_table
 from tripdock.sinks.changes import append_missing
 from tripdock.sinks.database import Database
 from tripdock.sources.monthly import Deliveries, TripScan
@@ -104,7 +105,8 @@ def reload_months_strictly(database: Database, deliveries: Deliveries, table: st
             log.error("The load of %s failed: %s", period, error)
             outcome = ("failed", error.count)
         runs.append((period, *outcome, *_contents(database, table)))
-    return database.spark.createDataFrame(
+    return local_table(
+        database.spark,
         runs,
         "period string, outcome string, unsound_files bigint, "
         "target_rows bigint, target_period string, target_total double",

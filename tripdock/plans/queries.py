@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripdock.operators.columns import with_constant
 from tripdock.plans import export
 from tripdock.tables import read_table
 from tripdock.workspace import scratch_folder
@@ -9,7 +10,7 @@ from tripdock.workspace import scratch_folder
 
 def constant_column(spark: SparkSession, data_dir: str, month: int = 12) -> DataFrame:
     """The daily ride tallies with the run's month on every row."""
-    return export.with_constant(read_table(spark, data_dir, "daily_rides"), "month", month)
+    return with_constant(read_table(spark, data_dir, "daily_rides"), "month", month)
 
 
 def parquet_export(spark: SparkSession, data_dir: str) -> DataFrame:

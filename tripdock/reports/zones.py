@@ -50,7 +50,7 @@ def zone_revenue(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def zone_monthly_revenue(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Per ``pickup_month`` and pickup zone: trips, revenue, tips, the largest tip and the share of the month's trips."""
+    """Per ``pickup_month`` and pickup zone: trips, revenue, tips, largest tip and share of the month's trips."""
     totals = (
         trips.where(all_known(PICKUP))
         .groupBy(F.trunc(pickup_date(), "month").alias("month"), "pulocationid")

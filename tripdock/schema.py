@@ -36,11 +36,13 @@ class CsvSchema:
             exact name, never by position. Other names in a header are *undeclared*.
         required: Names without which a header is not accepted.
         missing_tokens: Field values that are read as null.
+        time_format: A Spark datetime pattern, for times that aren't written as ``YYYY-MM-DD HH:MM:SS``.
     """
 
     types: Mapping[str, str] = field(default_factory=dict)
     required: tuple[str, ...] = ()
     missing_tokens: tuple[str, ...] = MISSING_TOKENS
+    time_format: str | None = None
 
 
 PICKUP = "tpep_pickup_datetime"

@@ -1,11 +1,13 @@
 """Tables in a database of the Spark catalog. Writes scale with the cluster, so this is the target for large loads."""
 
 import json
+from collections.abc import Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripdock.functions.names import backquoted, column, sql_text
+from tripdock.functions.names import backquoted, sql_text
+from tripdock.operators.joins import Lookup
 from tripdock.operators.partitions import clustered
 from tripdock.session import settings
 from tripdock.sinks.database import Database, checked_name, staging_name
@@ -59,19 +61,17 @@ class CatalogDatabase(Database):
         partition_columns = self._partition_columns(table)
         (clustered(rows, *partition_columns) if partition_columns else rows).write.insertInto(self._qualified(table))
 
-    def _overwrite(self, table: str, rows: DataFrame, partitions: DataFrame) -> None:
-        key = partitions.columns[0]
-        if self._partition_columns(table) != [key]:
-            # Rewritten once, partitioned, so that later calls touch only their own partitions.
-            self.replace(table, self.read(table).join(partitions, key, "left_anti").unionByName(rows), key)
-            return
-        # Partition values are catalog entries, which the application holds in any case.
-        emptied = partitions.join(rows.select(key).distinct(), key, "left_anti")
-        emptied_values = [row[0] for row in emptied.select(column(key).cast("string")).collect()]
-        with settings(rows.sparkSession, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-            clustered(rows, key).write.insertInto(self._qualified(table), overwrite=True)
-        for values in batched(emptied_values, _PARTITIONS_PER_STATEMENT):
-            specs = ", ".join(f"PARTITION ({backquoted(key)} = {sql_text(value)})" for value in values)
+    def _overwrite(self, table: str, rows: DataFrame, partition_by: str, emptied: Sequence[str]) -> None:
+        key = backquoted(partition_by)
+        if self._partition_columns(table) != [partition_by]:
+            # Rewritten once, so that later calls touch only their own partitions.
+            others = Lookup.computed(rows.select(key).distinct(), [partition_by]).join(self.read(table), "left_anti")
+            self.replace(table, others.unionByName(rows), partition_by)
+        else:
+            with settings(rows.sparkSession, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+                clustered(rows, partition_by).write.insertInto(self._qualified(table), overwrite=True)
+        for values in batched(emptied, _PARTITIONS_PER_STATEMENT):
+            specs = ", ".join(f"PARTITION ({key} = {sql_text(value)})" for value in values)
             self.spark.sql(f"ALTER TABLE {self._qualified(table)} DROP IF EXISTS {specs}")
 
     def _partition_columns(self, table: str) -> list[str]:
@@ -87,7 +87,8 @@ class CatalogDatabase(Database):
     def _rename(self, table: str, new_name: str) -> None:
         self.spark.sql(f"ALTER TABLE {self._qualified(table)} RENAME TO {self._qualified(new_name)}")
         if self._partition_columns(new_name):
-            # Spark's in-memory catalog moves the folder but leaves the partitions pointing at the old one.
+            # Spark's in-memory catalog moves the folder but leaves the partitions pointing at the old one. They would
+            # read as empty, and dropping this table would delete the files of the next table with the old name.
             self.spark.sql(f"REPAIR TABLE {self._qualified(new_name)} SYNC PARTITIONS")
 
     def _qualified(self, table: str) -> str:

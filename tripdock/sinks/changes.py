@@ -21,15 +21,13 @@ def upsert(database: Database, table: str, rows: DataFrame, keys: Sequence[str],
     Only the partitions that the rows fall into are read and rewritten. ``partition_by`` must follow from the keys and
     have few enough values to list. The rows are read several times, so pass stored ones.
     """
-    if not database.exists(table):
-        database.replace(table, rows, partition_by)
-        return
-    touched = rows.select(partition_by).distinct().toArrow()
-    stored = database.read(table).where(F.col(partition_by).isin(touched[partition_by].to_pylist()))
-    merged = _without_keys(stored, rows, keys).unionByName(rows)
-    database.replace_partitions(table, merged, database.spark.createDataFrame(touched))
+    if database.exists(table):
+        touched = [row[0] for row in rows.select(partition_by).distinct().collect()]
+        stored = database.read(table).where(F.col(partition_by).isin(touched))
+        rows = _without_keys(stored, rows, keys).unionByName(rows)
+    database.replace_partitions(table, rows, partition_by)
 
 
 def _without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    taken = others.select(F.struct(*keys).alias("_key"))
+    taken = others.select(F.struct(*keys).alias("_key")).distinct()
     return rows.withColumn("_key", F.struct(*keys)).join(taken, "_key", "left_anti").drop("_key")

@@ -13,5 +13,6 @@ JDBC_PASSWORD_SETTING = "spark.tripdock.jdbc.password"
 
 def open_database(spark: SparkSession, name: str, location: str | None = None) -> Database:
     """The database at ``spark.tripdock.jdbc.url`` if that is set, else the catalog database ``name``."""
-    url, user, password = (spark.conf.get(key, None) for key in (JDBC_URL_SETTING, JDBC_USER_SETTING, JDBC_PASSWORD_SETTING))
+    keys = (JDBC_URL_SETTING, JDBC_USER_SETTING, JDBC_PASSWORD_SETTING)
+    url, user, password = (spark.conf.get(key, None) for key in keys)
     return JdbcDatabase(spark, JdbcSettings(url, user, password)) if url else CatalogDatabase(spark, name, location)

@@ -3,12 +3,12 @@
 import re
 import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripdock.functions.names import column
+from tripdock.functions.names import backquoted, sql_text
 
 _MAX_NAME_LENGTH = 63
 
@@ -48,8 +48,8 @@ class Database(ABC):
         """Add rows that have the table's schema."""
 
     @abstractmethod
-    def _overwrite(self, table: str, rows: DataFrame, partitions: DataFrame) -> None:
-        """Put rows that have the table's schema in the place of the stored rows of these partitions."""
+    def _overwrite(self, table: str, rows: DataFrame, partition_by: str, emptied: Sequence[str]) -> None:
+        """:meth:`replace_partitions` for a table that exists, and rows that have its schema."""
 
     def in_chunks_of(self, rows: int) -> "Database":
         """This database, sending at most so many rows at a time. What gets stored doesn't depend on it."""
@@ -65,8 +65,8 @@ class Database(ABC):
 
     def create_empty(self, table: str, schema: StructType, partition_by: str | None = None) -> None:
         """Drop the table if it exists, and create it anew without rows."""
-        nothing = self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
-        self.replace(table, nothing, partition_by)
+        columns = [f"cast(NULL AS {field.dataType.simpleString()}) AS {backquoted(field.name)}" for field in schema]
+        self.replace(table, self.spark.range(0).selectExpr(*columns), partition_by)
 
     def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add rows, repeated or not, creating the table if needed.
@@ -78,32 +78,28 @@ class Database(ABC):
         else:
             self.replace(table, rows, partition_by)
 
-    def replace_partitions(self, table: str, rows: DataFrame, partitions: DataFrame) -> None:
+    def replace_partitions(self, table: str, rows: DataFrame, partition_by: str, emptied: Sequence[str] = ()) -> None:
         """Replace some partitions of the table, each wholly, and leave the others alone.
 
         Args:
             table: Created if it doesn't exist.
-            rows: The new content of the partitions.
-            partitions: One column of the table with the distinct, non-null values to replace. A value without
-                new rows is emptied.
+            rows: The new content of the partitions that they fall into.
+            partition_by: The column, never null, whose values are the partitions.
+            emptied: Further partitions, of a text column, that are to be left without rows.
         """
         if self.exists(table):
-            self._overwrite(table, self._fitted(table, rows), partitions)
+            self._overwrite(table, self._fitted(table, rows), partition_by, emptied)
         else:
-            self.replace(table, rows, partitions.columns[0])
+            self.replace(table, rows, partition_by)
 
     def describe(self, table: str) -> DataFrame:
         """One row per stored column: ``ordinal``, ``column_name``, ``data_type`` and the table's ``row_count``."""
         stored = self.read(table)
-        columns = [
-            F.struct(
-                F.lit(ordinal).cast("bigint").alias("ordinal"),
-                F.lit(field.name).alias("column_name"),
-                F.lit(field.dataType.simpleString()).alias("data_type"),
-            )
-            for ordinal, field in enumerate(stored.schema)
-        ]
-        return stored.agg(F.count("*").alias("row_count")).select(F.inline(F.array(*columns)), "row_count")
+        columns = ", ".join(
+            f"struct({ordinal}L AS ordinal, {sql_text(name)} AS column_name, {sql_text(data_type)} AS data_type)"
+            for ordinal, (name, data_type) in enumerate(stored.dtypes)
+        )
+        return stored.selectExpr("count(*) AS row_count").selectExpr(f"inline(array({columns}))", "row_count")
 
     def schema(self, table: str) -> StructType:
         """The table's columns."""
@@ -114,10 +110,9 @@ class Database(ABC):
         given = {name.lower(): name for name in rows.columns}
         if unknown := given.keys() - {field.name.lower() for field in stored}:
             raise ValueError(f"Table {table} has no column {', '.join(sorted(given[name] for name in unknown))}")
-        values = {name: column(spelling) for name, spelling in given.items()}
-        return rows.select(
-            *(values.get(field.name.lower(), F.lit(None)).cast(field.dataType).alias(field.name) for field in stored)
-        )
+        values = {name: backquoted(spelling) for name, spelling in given.items()}
+        ordered = [f"{values.get(field.name.lower(), 'NULL')} AS {backquoted(field.name)}" for field in stored]
+        return rows.selectExpr(*ordered).to(stored)
 
 
 def checked_name(name: str) -> str:

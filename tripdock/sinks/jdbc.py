@@ -1,7 +1,7 @@
 """Tables in a relational database with transactional DDL, such as PostgreSQL, reached over JDBC."""
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field, replace
 from urllib.parse import quote
@@ -10,8 +10,11 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import LongType, StringType, StructType
 
+from tripdock.functions.names import backquoted
 from tripdock.schema import DEFAULT_CHUNK_SIZE
+from tripdock.session import local_table
 from tripdock.sinks.database import Database, checked_name, staging_name
+from tripdock.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -109,12 +112,15 @@ class JdbcDatabase(Database):
         with self._staged(rows) as staging:
             self._transaction(f"INSERT INTO {_table(table)} SELECT * FROM {staging}")
 
-    def _overwrite(self, table: str, rows: DataFrame, partitions: DataFrame) -> None:
-        key = '"' + partitions.columns[0].replace('"', '""') + '"'
-        if self._is_derby and partitions.schema[0].dataType == StringType():
+    def _overwrite(self, table: str, rows: DataFrame, partition_by: str, emptied: Sequence[str]) -> None:
+        key = '"' + partition_by.replace('"', '""') + '"'
+        if self._is_derby and rows.schema[partition_by].dataType == StringType():
             # Spark stores text in Derby as CLOB, which can't be compared.
             key = f"CAST({key} AS VARCHAR(32672))"
-        with self._staged(rows) as staging, self._staged(partitions) as replaced:
+        values = rows.select(backquoted(partition_by))
+        if emptied:
+            values = values.union(local_table(self.spark, [(value,) for value in emptied], "value string"))
+        with self._staged(rows) as staging, self._staged(materialize(values.distinct())) as replaced:
             self._transaction(
                 f"DELETE FROM {_table(table)} WHERE {key} IN (SELECT {key} FROM {replaced})",
                 f"INSERT INTO {_table(table)} SELECT * FROM {staging}",

@@ -1,3 +1,3 @@
 WITH ${tripdock.sources/trip_files}
-SELECT line_id, fault, typed.* EXCLUDE (file_path, row_index, tpep_pickup_datetime, tpep_dropoff_datetime)
-FROM checked JOIN typed USING (file_path, row_index)
+SELECT line_id, typed.* EXCLUDE (file_path, row_index, tpep_pickup_datetime, tpep_dropoff_datetime)
+FROM records JOIN typed USING (file_path, row_index)

@@ -68,8 +68,12 @@ class CsvScan:
         all_columns = replace(schema, types={**schema.types, **dict.fromkeys(self._undeclared, "string")})
         self._staged_as = dict(zip(all_columns.types, parsing.numbered_names(all_columns), strict=True))
         self._scratch = scratch_folder(spark, "csv")
-        self._lines = stage(_parse(lines, headers, all_columns), self._scratch)
-        self._blocks = materialize(_summarize_blocks(self._lines, headers))
+        try:
+            self._lines = stage(_parse(lines, headers, all_columns), self._scratch)
+            self._blocks = materialize(_summarize_blocks(self._lines, headers))
+        except Exception:
+            self._scratch.discard()
+            raise
         self.files = self._blocks.where("is_first").select("file_path", "records", "bad_records", "verdict")
         self._inferred: dict[bool, dict[str, str]] = {}
 

@@ -130,6 +130,7 @@ def _body_lines(downloads: DataFrame) -> DataFrame:
         .selectExpr("*", f"{split_lines('try_validate_utf8(string(if(is_packed, unpacked, body)))')} AS lines")
         .selectExpr("*", f"{parsing.header_names('get(lines, 0)')} AS names")
         .selectExpr("download_id", "lines", f"{body_fault} AS body_fault", *parsing.header_layout("names", TRIP_FILE))
-        .selectExpr("*", "posexplode_outer(if(body_fault IS NULL, slice(lines, 2, size(lines)), NULL)) AS (place, line)")
+        .selectExpr("*", "if(body_fault IS NULL, slice(lines, 2, size(lines)), NULL) AS records")
+        .selectExpr("*", "posexplode_outer(records) AS (place, line)")
         .selectExpr("download_id", "body_fault", "width", "slots", "bigint(place) AS row_index", "line")
     )

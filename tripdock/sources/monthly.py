@@ -43,6 +43,10 @@ class TripScan(CsvScan):
         """``file_path``, ``row_index`` and the 18 trip columns in lower case."""
         return self.rows(TRIP_COLUMNS, whole_files=whole_files)
 
+    def files_without_trips(self) -> list[str]:
+        """The paths of the sound files that hold just a header."""
+        return [row["file_path"] for row in self.sound.where("records = 0").collect()]
+
     def trips_with_period(self) -> DataFrame:
         """:meth:`trips` with the ``year`` and ``month`` in each file's name."""
         dated = self.trips().withColumn("period", file_period(F.col("file_path")))
@@ -75,7 +79,9 @@ class Deliveries:
     fleets: Sequence[str] = ()
 
     @contextmanager
-    def files(self, spark: SparkSession, periods: Sequence[str] | None = None) -> Iterator[tuple[Folder, dict[str, int]]]:
+    def files(
+        self, spark: SparkSession, periods: Sequence[str] | None = None
+    ) -> Iterator[tuple[Folder, dict[str, int]]]:
         """Yield a folder, and the size by path of its monthly files of these ``YYYY-MM`` periods, or of all.
 
         Files of a web host are fetched first, and the copies last until the end of the ``with`` block.

@@ -4,7 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripdock.operators import overview
-from tripdock.schema import DEFAULT_CHUNK_SIZE, DROPOFF, PICKUP, POSITION, TRIP_COLUMNS, TRIP_FILE, CsvSchema
+from tripdock.operators.columns import cast_columns, null_missing
+from tripdock.schema import (
+    DEFAULT_CHUNK_SIZE,
+    DROPOFF,
+    PICKUP,
+    POSITION,
+    TRIP_COLUMNS,
+    TRIP_FILE,
+    TRIP_TYPES,
+    CsvSchema,
+)
 from tripdock.sources import downloads
 from tripdock.sources.lines import LineTable, number_records
 from tripdock.tables import read_table
@@ -29,18 +39,19 @@ def chunk_row_counts(spark: SparkSession, data_dir: str, chunk_size: int = DEFAU
 
 def null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 18 trip fields of every record as text, with all missing-value spellings turned into null."""
-    as_text = CsvSchema(dict.fromkeys(TRIP_FILE.types, "string"))
-    return _parsed_lines(spark, data_dir, as_text).select("line_id", *TRIP_COLUMNS)
+    return null_missing(_trip_fields(spark, data_dir))
 
 
 def cast_declared(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The integer, number and text columns of every record, typed by header name, and the record's ``fault``."""
-    return _parsed_lines(spark, data_dir, TRIP_FILE).select("line_id", "fault", *TRIP_COLUMNS).drop(PICKUP, DROPOFF)
+    """The integer, number and text fields of every record, typed by header name; null where missing or invalid."""
+    types = {name: data_type for name, data_type in TRIP_TYPES.items() if name not in (PICKUP, DROPOFF)}
+    return cast_columns(_trip_fields(spark, data_dir).select("line_id", *types), CsvSchema(types), strict=False)
 
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pickup and dropoff of every record as wall-clock times; null where a field is missing or invalid."""
-    return _parsed_lines(spark, data_dir, TRIP_FILE).select("line_id", PICKUP, DROPOFF)
+    """The pickup and dropoff of every record as wall-clock times; null where missing or invalid."""
+    types = dict.fromkeys((PICKUP, DROPOFF), "timestamp_ntz")
+    return cast_columns(_trip_fields(spark, data_dir).select("line_id", *types), CsvSchema(types), strict=False)
 
 
 def csv_scan_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,5 +66,8 @@ def fetch_remote_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return downloads.land_downloads(attempts, scratch_folder(spark, "landing").location).drop("landed_path")
 
 
-def _parsed_lines(spark: SparkSession, data_dir: str, schema: CsvSchema) -> DataFrame:
-    return LineTable(read_table(spark, data_dir, "trip_lines"), schema).parsed(TRIP_COLUMNS)
+def _trip_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's ``line_id``, and its 18 trip fields as they are written."""
+    verbatim = CsvSchema(dict.fromkeys(TRIP_FILE.types, "string"), missing_tokens=())
+    records = LineTable(read_table(spark, data_dir, "trip_lines"), verbatim).parsed(TRIP_COLUMNS)
+    return records.select("line_id", *TRIP_COLUMNS)

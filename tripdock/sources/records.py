@@ -13,6 +13,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
+from tripdock.functions.codegen import unfused
 from tripdock.functions.csv import split_fields
 from tripdock.functions.names import backquoted, sql_text, sql_texts
 from tripdock.functions.values import is_missing, parse_as
@@ -58,7 +59,7 @@ def file_verdict(bad_records: str) -> str:
 
 
 def with_fields(records: DataFrame) -> DataFrame:
-    """Split ``line`` into ``fields``, which is null for a broken line: malformed, longer than ``width`` or not UTF-8."""
+    """Split ``line`` into ``fields``; null for a broken line: malformed, longer than ``width`` or not UTF-8."""
     split = records.selectExpr("*", f"if(is_valid_utf8(line), {split_fields('line')}, NULL) AS parts")
     return split.selectExpr("* EXCEPT (parts)", "if(size(parts) <= width, parts, NULL) AS fields")
 
@@ -72,12 +73,13 @@ def with_values(records: DataFrame, schema: CsvSchema, names: Sequence[str] | No
     """
     names = names or numbered_names(schema)
     texts = [f"get(fields, slots[{number}]) AS {_text(number)}" for number in range(len(names))]
-    values = [
-        f"{parse_as(_text(number), data_type, schema.missing_tokens)} AS {backquoted(names[number])}"
+    conversions = [
+        parse_as(_text(number), data_type, schema.missing_tokens, schema.time_format)
         for number, data_type in enumerate(schema.types.values())
     ]
+    values = [f"{unfused(value)} AS {backquoted(name)}" for value, name in zip(conversions, names, strict=True)]
     invalid = " ".join(f"WHEN {condition} THEN '{INVALID_VALUE}'" for condition in _invalid_conditions(schema, names))
-    fault = f"CASE WHEN fields IS NULL THEN '{BROKEN}' {invalid} END AS fault"
+    fault = unfused(f"CASE WHEN fields IS NULL THEN '{BROKEN}' {invalid} END") + " AS fault"
     return with_fields(records).selectExpr("*", *texts).selectExpr("*", *values).selectExpr("*", fault)
 
 

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripdock.session import local_table
 from tripdock.storage import Folder, ScratchFolder
 from tripdock.workspace import materialize, scratch_folder
 
@@ -85,7 +86,7 @@ def mirror(spark: SparkSession, urls: Mapping[str, str]) -> ScratchFolder:
     an unreachable file for one that was never delivered.
     """
     folder = scratch_folder(spark, "mirror")
-    requests = spark.createDataFrame(list(urls.items()), "landed_path string, url string")
+    requests = local_table(spark, list(urls.items()), "landed_path string, url string")
     failed = fetch_urls(requests, folder.location).where(F.col("error") != NOT_FOUND).first()
     if failed:
         folder.discard()

@@ -34,7 +34,7 @@ def with_place(lines: DataFrame) -> DataFrame:
 
 
 def scanned_files(lines: DataFrame, folder: Folder) -> DataFrame:
-    """One row per file that ``lines`` reads, even an empty one: a ``file`` number, its ``uri`` and its ``file_path``."""
+    """One row per file that ``lines`` reads, even an empty one: a ``file`` number, ``uri`` and ``file_path``."""
     uris = sorted(lines.inputFiles())
     listing = {
         "file": pa.array(range(len(uris)), pa.int32()),

@@ -10,7 +10,9 @@ from tripdock.sources.remote import Patience, fetch_urls
 from tripdock.workspace import scratch_folder
 
 
-def scan_urls(urls: DataFrame, schema: CsvSchema | None = None, patience: Patience | None = None) -> tuple[CsvScan, DataFrame]:
+def scan_urls(
+    urls: DataFrame, schema: CsvSchema | None = None, patience: Patience | None = None
+) -> tuple[CsvScan, DataFrame]:
     """Fetch and read each ``url``.
 
     Returns the scan and the manifest of :func:`~tripdock.sources.remote.fetch_urls`, whose ``landed_path`` is the

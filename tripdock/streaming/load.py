@@ -47,7 +47,7 @@ def load_arriving_files(
                 database.replace(table, scan.trips(), "file_path")
                 database.replace(refusals_table(table), scan.refused)
             else:
-                database.replace_partitions(table, scan.trips(), scan.sound.select("file_path"))
+                database.replace_partitions(table, scan.trips(), "file_path")
                 if scan.refused_count:
                     append_missing(database, refusals_table(table), scan.refused, ["file_path"])
 
