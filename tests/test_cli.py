@@ -1,5 +1,7 @@
 """Each command, run in the test session against embedded Derby."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.odd_tables import TIMES, TIMES_HEADER, monthly
@@ -15,10 +17,11 @@ def trips(tmp_path):
 
 
 @pytest.fixture
-def run(spark, tmp_path):
+def run(spark, tmp_path_factory):
     def run_command(*arguments: str):
-        main([*arguments, "--output", str(tmp_path / "output")])
-        return spark.read.parquet(str(tmp_path / "output"))
+        output = str(tmp_path_factory.mktemp("command") / "output")
+        main([*arguments, "--output", output])
+        return spark.read.parquet(output)
 
     return run_command
 
@@ -52,6 +55,12 @@ def test_a_query_is_shown_by_default(spark, odd_dir, capsys):
     assert "tipped_trips" in capsys.readouterr().out
 
 
+def test_output_never_replaces_an_existing_folder(spark, trips):
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        main(["texts", trips, "--output", trips])
+    assert Path(trips, JANUARY).is_file()
+
+
 def test_there_is_no_default_database(trips):
     with pytest.raises(SystemExit):
         main(["backfill", "--trips", trips])

@@ -15,7 +15,7 @@ from tripdock.definitions import definition
 from tripdock.operators.overview import chunk_row_counts, head, shape
 from tripdock.schema import MISSING_TOKENS, TRIP_COLUMNS, TRIP_FILE, CsvSchema
 from tripdock.session import settings
-from tripdock.sources.csv_files import scan_csv
+from tripdock.sources.csv_files import MAX_COLUMNS, scan_csv
 from tripdock.sources.text_files import read_lines
 from tripdock.workspace import shared_folder
 
@@ -80,6 +80,24 @@ def test_clashing_names_are_kept_apart(spark, tmp_path):
     assert_rows(table, [("a.csv", 0, 2, 1, 3, 4, 5)])
 
 
+def test_only_accepted_records_shape_the_undeclared_columns(spark, tmp_path):
+    contents = {"1.csv": ["n,z,a", "1,2,3"], "2.csv": ["n,unused"], "3.csv": ["n,a,late", "bad,text,1", "1,2.5,1"]}
+    scan = scan_csv(spark, write_files(tmp_path, contents), schema=CsvSchema({"n": "bigint"}))
+    assert list(scan.undeclared_columns().items()) == [("z", "bigint"), ("a", "bigint"), ("unused", "string")]
+    by_record = scan.undeclared_columns(whole_files=False)
+    assert by_record == {"z": "bigint", "a": "double", "unused": "string", "late": "bigint"}
+
+
+def test_more_names_than_a_table_takes_can_be_read_as_values(spark, tmp_path):
+    numbers = range(MAX_COLUMNS + 1)
+    lines = [",".join(f"c{number}" for number in numbers), ",".join(map(str, numbers))]
+    scan = scan_csv(spark, write_files(tmp_path, {"a.csv": lines}))
+    with pytest.raises(ValueError, match="too many for one table"):
+        scan.table()
+    values = scan.undeclared_values().select("column_name", "long_value")
+    assert_rows(values, [(f"c{number}", number) for number in numbers])
+
+
 def test_codecs_line_ends_and_encodings(spark, tmp_path):
     contents = {
         "crlf.csv.gz": b"\xef\xbb\xbfa\r\n1\r\n\r\n2",

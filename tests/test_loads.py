@@ -190,6 +190,16 @@ def test_a_second_repair_removes_nothing(database, stored_history):
         assert stored_history().count() == 4
 
 
+def test_a_repair_rewrites_only_files_with_replays(spark, catalog):
+    rows = [trip(A_JANUARY, 0), trip(A_MARCH, 0, extra=-0.0), trip(A_MARCH, 0, extra=-0.0), trip(A_MARCH, 1)]
+    catalog.create("trips", spark.createDataFrame(rows, SCHEMAS["trip_history"]), "file_path")
+    before = set(catalog.read("trips").inputFiles())
+    repaired = history.remove_replayed_rows(catalog, "trips").selectExpr(*POSITION, "string(extra)", "copies")
+    assert_rows(repaired, [(A_JANUARY, 0, None, 1), (A_MARCH, 0, "-0.0", 2), (A_MARCH, 1, None, 1)])
+    (untouched,) = before & set(catalog.read("trips").inputFiles())
+    assert "2021-01" in untouched
+
+
 def test_quarantine_keeps_the_good_records_of_a_bad_file(database, deliveries):
     for _ in range(2):
         assert history.load_with_quarantine(database, deliveries, "trips").count() == 7

@@ -12,6 +12,7 @@ from tests.support import assert_rows
 from tripdock.operators.components import connected_components
 from tripdock.operators.joins import BROADCAST_BYTES_SETTING, Lookup
 from tripdock.operators.quantiles import exact_percentiles
+from tripdock.operators.replays import count_distinct_rows, files_with_replays, without_positions
 from tripdock.operators.windows import BandedWindow
 from tripdock.session import settings
 
@@ -67,11 +68,33 @@ def test_identical_rows_of_a_hot_key_are_joined_by_many_tasks(spark, no_broadcas
         assert largest_task_share(Lookup(spark.range(5).toDF("key"), ["key"]).join(facts)) < 0.34
 
 
-def test_a_lookup_is_measured_by_its_bytes(spark):
+@pytest.mark.parametrize("lookup", [Lookup, Lookup.computed])
+def test_a_lookup_is_measured_by_its_bytes(spark, lookup):
     with settings(spark, {BROADCAST_BYTES_SETTING: "10000"}):
-        assert Lookup(spark.range(100), ["id"]).is_small
-        assert not Lookup(spark.range(1000), ["id"]).is_small
-        assert not Lookup(spark.range(1).selectExpr("id", "repeat('x', 10000)"), ["id"]).is_small
+        assert lookup(spark.range(0), ["id"]).is_small
+        assert lookup(spark.range(100), ["id"]).is_small
+        assert not lookup(spark.range(1000), ["id"]).is_small
+        assert not lookup(spark.range(1).selectExpr("id", "repeat('x', 10000)"), ["id"]).is_small
+        assert not lookup(spark.range(1).selectExpr("id", "array_repeat(1, 5000)"), ["id"]).is_small
+
+
+def test_a_part_of_a_large_lookup_is_measured_on_its_own(spark):
+    with settings(spark, {BROADCAST_BYTES_SETTING: "10000"}):
+        whole = Lookup.computed(spark.range(20).selectExpr("id", "repeat('x', 1000) AS note"), ["id"])
+        assert not whole.part("note").is_small
+        assert whole.part().is_small
+        assert whole.part("note", where="id < 3").is_small
+
+
+def test_masks_tell_positions_apart_at_word_borders(spark):
+    indexes = [0, 1, 62, 63, 64, 127, 128, 2**63 - 1]
+    rows = [(path, index, "kept") for path in "abc" for index in indexes]
+    stored = [*(("a", index) for index in indexes[::2]), *(("b", index) for index in [63, *indexes[1::2]])]
+    frame = spark.createDataFrame(stored, "file_path string, row_index bigint")
+    assert_rows(count_distinct_rows(frame), [(len(indexes),)])
+    assert_rows(files_with_replays(frame), [("b",)])
+    lacking = without_positions(spark.createDataFrame(rows, [*frame.columns, "mask"]), frame)
+    assert_rows(lacking, [row for row in rows if row[:2] not in stored])
 
 
 def test_percentiles_are_values_at_exact_ranks(spark):

@@ -10,7 +10,7 @@ from tests.odd_tables import TIMES, TIMES_HEADER, monthly, trip
 from tests.support import assert_rows, write_files
 from tripdock.schema import PICKUP, POSITION
 from tripdock.streaming import summaries
-from tripdock.streaming.distinct import store_distinct_trips
+from tripdock.streaming.distinct import store_distinct_trips, without_replays
 from tripdock.streaming.downloads import STATUS_COLUMNS, keep_download_status
 from tripdock.streaming.load import load_arriving_files, refusals_table
 from tripdock.streaming.runner import StreamRun, read_arrivals
@@ -85,6 +85,17 @@ def test_a_trip_is_stored_once_however_late_its_copy(spark, feed, run, tmp_path)
     assert_rows(spark.read.parquet(target).select(PICKUP, "total_amount"), expected)
 
 
+def test_replays_are_recognised_on_every_page_of_positions(spark, feed, run, tmp_path):
+    target, indexes = str(tmp_path / "once"), [0, 7, 8, 2**14 - 1, 2**14, 2**40, 2**63 - 1]
+
+    def start(trips):
+        once = without_replays(trips.selectExpr(*POSITION, "row_index AS place", "total_amount"))
+        return run.start(spark, once.writeStream.option("path", target))
+
+    feed(start, [ride(index, None) for index in indexes[::2] * 3], [ride(index, None) for index in indexes * 2])
+    assert_rows(spark.read.parquet(target), [(index, None) for index in indexes])
+
+
 def test_a_late_trip_updates_its_own_hour(database, feed, run):
     feed(
         lambda trips: summaries.keep_hourly_zone_counts(trips, database, "hours", run),

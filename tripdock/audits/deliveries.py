@@ -14,7 +14,6 @@ from tripdock.operators.joins import Lookup
 from tripdock.schema import POSITION, TRIP_FILE, CsvSchema
 from tripdock.sources import records as parsing
 from tripdock.sources.lines import LineTable, file_headers, with_row_index
-from tripdock.workspace import materialize
 
 
 def file_shapes(lines: DataFrame) -> DataFrame:
@@ -111,15 +110,16 @@ def validate_files(lines: DataFrame, schema: CsvSchema = TRIP_FILE) -> DataFrame
         .groupBy("file_path", "fault")
         .agg(F.count("*").alias("count"), F.min("line_id").alias("first_id"))
     )
-    faults = materialize(
+    faults = Lookup.computed(
         by_fault.groupBy("file_path").agg(
             F.sum(F.when(F.col("fault") == parsing.BROKEN, F.col("count"))).alias("broken_records"),
             F.sum(F.when(F.col("fault") == parsing.INVALID_VALUE, F.col("count"))).alias("invalid_records"),
             F.min(F.when(F.col("fault").isNotNull(), F.col("first_id"))).alias("first_bad_id"),
-        )
+        ),
+        ["file_path"],
     )
     files = (
-        table.files.join(faults, "file_path", "left")
+        table.files.join(faults.rows, "file_path", "left")
         .join(_first_bad_indexes(lines, faults), "file_path", "left")
         .fillna({"broken_records": 0, "invalid_records": 0})
     )
@@ -159,9 +159,9 @@ def _cells(table: LineTable) -> DataFrame:
     return table.split().select("file_path", F.posexplode_outer("fields").alias("ordinal", "field"))
 
 
-def _first_bad_indexes(lines: DataFrame, faults: DataFrame) -> DataFrame:
+def _first_bad_indexes(lines: DataFrame, faults: Lookup) -> DataFrame:
     """Count the lines before each file's first bad one, which is much cheaper than numbering all lines."""
-    first_bad = Lookup(faults.select("file_path", "first_bad_id").dropna(), ["file_path"])
+    first_bad = faults.part("first_bad_id", where="first_bad_id IS NOT NULL")
     earlier = first_bad.join(lines.where(is_filled("line"))).where(F.col("line_id") < F.col("first_bad_id"))
     return earlier.groupBy("file_path").agg((F.count("*") - 1).alias("first_bad_index"))
 

@@ -38,7 +38,8 @@ def orphan_zone_ids(trips: DataFrame, zones: DataFrame) -> DataFrame:
     ends = trips.select(
         "file_path", PICKUP, F.col("pulocationid").alias("pickup"), F.col("dolocationid").alias("dropoff")
     ).unpivot(["file_path", PICKUP], ["pickup", "dropoff"], "side", "locationid")
-    orphans = Lookup(zones.select("locationid"), ["locationid"]).join(ends.where(all_known("locationid")), "left_anti")
+    known = Lookup.computed(zones.select("locationid"), ["locationid"])
+    orphans = known.join(ends.where(all_known("locationid")), "left_anti")
     return orphans.groupBy("side", "locationid").agg(
         F.count("*").alias("trips"),
         F.count_distinct("file_path").alias("files"),

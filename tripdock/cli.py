@@ -18,7 +18,6 @@ from tripdock.schema import DEFAULT_CHUNK_SIZE
 from tripdock.sinks.connect import open_database
 from tripdock.sinks.database import Database
 from tripdock.sinks.jdbc import JdbcDatabase, JdbcSettings
-from tripdock.sinks.parquet import write_parquet
 from tripdock.sources import queries as source_queries
 from tripdock.sources.folders import list_folder_texts
 from tripdock.sources.monthly import Deliveries
@@ -45,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         builder = builder.enableHiveSupport()
     result = args.run(SparkSession.getActiveSession() or builder.getOrCreate(), args)
     if args.output:
-        write_parquet(result, args.output)
+        result.write.parquet(args.output)
     else:
         result.show(args.rows, truncate=80)
 
@@ -127,7 +126,7 @@ def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
 
 def _parser() -> argparse.ArgumentParser:
     result, target, source, month, history_table = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    result.add_argument("--output", help="write the result to this Parquet folder instead of showing it")
+    result.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     result.add_argument("--rows", type=int, default=20, help="rows to show")
 
     kind = target.add_mutually_exclusive_group(required=True)

@@ -11,6 +11,9 @@ _QUOTED_PART = r'(?:"[^"]*+")'
 _FIELD = rf'(?:{_QUOTED_PART}++|(?!")[^,]*+)'
 _WELL_FORMED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
+# Many writers quote fields that hold neither commas nor quotes. Such quotes can simply be dropped.
+_NEEDLESSLY_QUOTED_LINE = r'\A[^"]*+(?:(?<![^,])"[^",]*+"(?![^,])[^"]*+)*+\z'
+
 # Accepts malformed fields too, so that every character of a text ends up in some line.
 _LOOSE_FIELD = rf"{_QUOTED_PART}*+(?:[^,\r\n]++|\r(?!\n))*+"
 _LOGICAL_LINE = rf"(?:\A\x{{FEFF}})?+({_LOOSE_FIELD}(?:,{_LOOSE_FIELD})*+)(?:\r?\n|\z)"
@@ -26,6 +29,7 @@ def split_fields(line: str) -> str:
     unquoted = """if(startswith(raw, '"'), replace(substring(raw, 2, length(raw) - 2), '""', '"'), raw)"""
     return f"""
         CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
+             WHEN {line} RLIKE r'{_NEEDLESSLY_QUOTED_LINE}' THEN split(replace({line}, '"', ''), ',')
              WHEN {line} RLIKE r'{_WELL_FORMED_LINE}'
                  THEN transform(regexp_extract_all(concat({line}, ','), r'({_FIELD}),'), raw -> {unquoted})
         END"""

@@ -8,6 +8,7 @@ one call where the same ``Column`` takes hundreds.
 """
 
 import re
+import string
 from collections.abc import Sequence
 
 from tripdock.functions.names import is_one_of, sql_text
@@ -21,6 +22,13 @@ _SPELLINGS = {
     "boolean": r"(?i:true|false)",
 }
 
+# The characters of ordinary numbers, times and flags. No number that a cast wrongly accepts can be written with them,
+# nor can any of the usual missing-value spellings, which a cast would be very slow to reject.
+_PLAIN_CHARACTERS = string.digits + ' ",.:NTY-'
+
+# Any number with so few characters fits into 64 bits.
+_SHORT_NUMBER_LENGTH = 18
+
 # One bit for each type that can be inferred, in order of preference.
 _TYPE_BITS = {"bigint": 1, "double": 2, "boolean": 4}
 
@@ -35,7 +43,14 @@ def null_if_missing(text: str, tokens: Sequence[str] = MISSING_TOKENS) -> str:
     return f"if({is_missing(text, tokens)}, NULL, {text})" if tokens else text
 
 
-def parse_as(text: str, data_type: str, tokens: Sequence[str] = (), time_format: str | None = None) -> str:
+def is_plain(line: str) -> str:
+    """Whether casts can be trusted to judge the numbers in a line, without a look at their spelling."""
+    return rf"({line} RLIKE r'\A[{_PLAIN_CHARACTERS}]*\z' AND NOT contains({line}, ' .'))"
+
+
+def parse_as(
+    text: str, data_type: str, tokens: Sequence[str] = (), time_format: str | None = None, *, plain: str | None = None
+) -> str:
     """A field as a value of the named type; null if it is one of the ``tokens``, or isn't a valid value.
 
     - ``bigint``: exact within 64 bits. ``1.0`` is 1, but ``1.5`` is invalid.
@@ -45,7 +60,8 @@ def parse_as(text: str, data_type: str, tokens: Sequence[str] = (), time_format:
     - ``boolean``: ``true`` or ``false`` in any case.
     - ``string``: any text, unchanged.
 
-    Spaces around numbers and times are ignored.
+    Spaces around numbers and times are ignored. ``plain`` may give :func:`is_plain` of the field's line. That doesn't
+    change the result, but one pattern for a whole line is much quicker than one for each of its numbers.
     """
     if data_type == "string":
         return null_if_missing(text, tokens)
@@ -57,7 +73,11 @@ def parse_as(text: str, data_type: str, tokens: Sequence[str] = (), time_format:
     # Most tokens fail the spelling check anyway; only one like -999 has to be looked for.
     text = null_if_missing(text, [token for token in tokens if re.fullmatch(_SPELLINGS[data_type], token)])
     digits = f"substring_index({text}, '.', 1)" if data_type == "bigint" else text
-    value = f"if({_is_spelled(text, data_type)}, try_cast({digits} AS {data_type}), NULL)"
+    may_cast = _is_spelled(text, data_type)
+    if plain and data_type in ("bigint", "double"):
+        is_whole = f"NOT contains({text}, '.') OR {text} = concat({digits}, '.0')" if data_type == "bigint" else "true"
+        may_cast = f"{plain} AND {text} != '' AND ({is_whole}) OR {may_cast}"
+    value = f"if({may_cast}, try_cast({digits} AS {data_type}), NULL)"
     # Infinity times zero is NaN. Unlike a conditional, this form lets Spark convert the text only once.
     return f"nanvl({value} + {value} * 0, NULL)" if data_type == "double" else value
 
@@ -67,11 +87,13 @@ def infer_type(text: str) -> str:
 
     Integers written with a point make a column double. Times are never inferred.
     """
+    whole, fractional = _TYPE_BITS["bigint"] | _TYPE_BITS["double"], _TYPE_BITS["double"]
+    is_short = f"octet_length({text}) <= {_SHORT_NUMBER_LENGTH} AND {text} BETWEEN '0' AND ':'"
     fitting_types = f"""
-        CASE WHEN NOT contains({text}, '.') AND {parse_as(text, "bigint")} IS NOT NULL
-                 THEN {_TYPE_BITS["bigint"] | _TYPE_BITS["double"]}
+        CASE WHEN {is_short} AND btrim({text}, '{string.digits}') IN ('', '.')
+                 THEN if(contains({text}, '.'), {fractional}, {whole})
              WHEN {_is_spelled(text, "double")} AND abs(try_cast({text} AS double)) < double('Infinity')
-                 THEN {_TYPE_BITS["double"]}
+                 THEN if(contains({text}, '.') OR {parse_as(text, "bigint")} IS NULL, {fractional}, {whole})
              WHEN {_is_spelled(text, "boolean")} THEN {_TYPE_BITS["boolean"]}
              WHEN {text} IS NOT NULL THEN 0
         END"""

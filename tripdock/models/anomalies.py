@@ -98,11 +98,3 @@ def _with_factors(trips: DataFrame) -> DataFrame:
 
 def _signed_log(value: Column) -> Column:
     return F.signum(value) * F.log1p(F.least(F.abs(value), F.lit(1e300)))
-
-
-def _literals(numbers: np.ndarray) -> list[str]:
-    return [f"{number}D" for number in numbers]
-
-
-def _dot(left: list[str], right: list[str]) -> str:
-    return " + ".join(f"{a} * {b}" for a, b in zip(left, right, strict=True))

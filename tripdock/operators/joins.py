@@ -5,15 +5,17 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from tripdock.workspace import materialize
+from tripdock.functions.names import backquoted
+from tripdock.workspace import materialize, materialize_with_totals
 
 BROADCAST_BYTES_SETTING = "spark.tripdock.broadcastBytes"
 ROWS_PER_TASK_SETTING = "spark.tripdock.rowsPerTask"
 
 _DEFAULT_BROADCAST_BYTES = 64 << 20
 _DEFAULT_ROWS_PER_TASK = 250_000
-_FIELD_OVERHEAD_BYTES = 16
+_FIELD_BYTES = 16
 
 # A key that is not among this many most frequent ones holds less than that fraction of the rows.
 _HOT_KEYS = 10_000
@@ -22,33 +24,47 @@ _HOT_KEYS = 10_000
 _STREAM_SALTS = 32
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure rows against ``spark.tripdock.broadcastBytes``. This reads them, so pass a stored table."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _FIELD_OVERHEAD_BYTES * len(rows.columns)
-    return (rows.agg(F.sum(row_bytes)).collect()[0][0] or 0) < limit
+def total_bytes(rows: DataFrame) -> str:
+    """A SQL aggregate for the size of these rows in memory."""
+    texts = [backquoted(field.name) for field in rows.schema if not isinstance(field.dataType, NumericType)]
+    lengths = "".join(f" + zeroifnull(octet_length(string({name})))" for name in texts)
+    return f"zeroifnull(sum({_FIELD_BYTES * len(rows.columns)}L{lengths}))"
+
+
+def fits_broadcast(rows: DataFrame, size_bytes: int | None = None) -> bool:
+    """Compare rows with ``spark.tripdock.broadcastBytes``. Without their size this reads them, so pass stored ones."""
+    if size_bytes is None:
+        size_bytes = rows.selectExpr(total_bytes(rows)).collect()[0][0]
+    return size_bytes < int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
 class Lookup:
     """A stored table with one row per key, to be joined to larger ones.
 
-    It is measured once and broadcast if it is small. Otherwise it is joined by shuffle, with the rows of frequent
-    keys dealt out over as many tasks as their number calls for.
+    It is measured once, unless ``size_bytes`` is given, and broadcast if it is small. Otherwise it is joined by
+    shuffle, with the rows of frequent keys dealt out over as many tasks as their number calls for.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], size_bytes: int | None = None):
         self.rows = rows
         self.keys = list(keys)
+        self._size_bytes = size_bytes
 
     @classmethod
     def computed(cls, rows: DataFrame, keys: Sequence[str]) -> "Lookup":
-        """A lookup over derived rows, which are stored first so that measuring and joining don't repeat the work."""
-        return cls(materialize(rows), keys)
+        """A lookup over any rows, which are stored and measured in one pass."""
+        stored, totals = materialize_with_totals(rows, size_bytes=total_bytes(rows))
+        return cls(stored, keys, totals["size_bytes"])
 
     @cached_property
     def is_small(self) -> bool:
         """Whether the lookup may be broadcast."""
-        return fits_broadcast(self.rows)
+        return fits_broadcast(self.rows, self._size_bytes)
+
+    def part(self, *columns: str, where: str | None = None) -> "Lookup":
+        """The keys and these columns, of the rows that meet a condition. A part of a large lookup may be small."""
+        rows = self.rows.where(where) if where else self.rows
+        return Lookup(rows.select(*self.keys, *columns), self.keys, self._size_bytes if self.is_small else None)
 
     def join(self, facts: DataFrame, how: str = "inner", *, names: dict[str, str] | None = None) -> DataFrame:
         """Join ``facts`` (on the left) to the lookup on its keys.

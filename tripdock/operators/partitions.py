@@ -9,6 +9,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores / 2 else scan
 
 
+def dealt_out(rows: DataFrame, key: str, at_least: int = 1) -> DataFrame:
+    """Shuffle rows to all cores, however few bytes they are: for rows that each stand for a whole file or request."""
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, at_least), key)
+
+
 def clustered(rows: DataFrame, *columns: str) -> DataFrame:
     """Bring rows of one output folder together. Spark splits large folders over tasks and merges small ones."""
     return rows.hint("rebalance", *columns)

@@ -1,8 +1,14 @@
-"""Counting a replayed row once. Rows at one position are equal throughout, so any of them stands for all."""
+"""Rows known by their position. Rows at one position are equal throughout, so any of them stands for all.
 
-from pyspark.sql import DataFrame
+Where only the positions matter, each is one bit of a 64-bit mask, and up to 64 neighbours cross a shuffle as one row.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripdock.operators.joins import Lookup
 from tripdock.schema import POSITION
 
 
@@ -12,10 +18,31 @@ def distinct_rows(trips: DataFrame, *columns: str) -> DataFrame:
 
 
 def count_distinct_rows(trips: DataFrame, *by: str) -> DataFrame:
-    """The ``count`` of distinct positions per group.
+    """The ``count`` of distinct positions per group."""
+    return _masks(trips, *by).groupBy(*by).agg(F.sum(F.bit_count("mask")).alias("count"))
+
+
+def files_with_replays(trips: DataFrame) -> DataFrame:
+    """Each ``file_path`` that has some position more than once."""
+    return _masks(trips).where(F.col("row_count") > F.bit_count("mask")).select("file_path").distinct()
+
+
+def without_positions(rows: DataFrame, others: DataFrame, position: Sequence[str] = POSITION) -> DataFrame:
+    """The rows at positions that ``others`` lacks. ``position`` names the file and the row index on both sides."""
+    path, index = position
+    taken = Lookup.computed(_masks(others.select(*position).toDF(*POSITION)).drop("row_count"), ["file_path", "word"])
+    placed = rows.select(F.col(path).alias("file_path"), _word(index), _bit(index), F.struct("*").alias("row"))
+    return taken.join(placed, "left").where("zeroifnull(mask) & bit = 0").select("row.*")
+
+
+def _masks(trips: DataFrame, *by: str) -> DataFrame:
+    groups = trips.groupBy(*by, "file_path", _word("row_index"))
+    return groups.agg(F.bit_or(_bit("row_index")).alias("mask"), F.count("*").alias("row_count"))
+
+
+def _word(index: str) -> Column:
+    return F.shiftright(index, 6).alias("word")
+
 
-    Each position is one bit of a 64-bit mask, so up to 64 neighbouring rows cross the shuffle as one.
-    """
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("row_index") % 64).cast("int"))
-    masks = trips.groupBy(*by, "file_path", F.shiftright("row_index", 6)).agg(F.bit_or(bit).alias("mask"))
-    return masks.groupBy(*by).agg(F.sum(F.bit_count("mask")).alias("count"))
+def _bit(index: str) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col(index) % 64).cast("int")).alias("bit")

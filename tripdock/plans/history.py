@@ -4,6 +4,7 @@ A *history table* has ``file_path``, ``row_index`` and the 18 declared columns i
 the headers. It is partitioned by ``file_path``, so a job rewrites only the files that it changes.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tripdock.functions.names import column, is_one_of
 from tripdock.operators.joins import Lookup
-from tripdock.operators.replays import distinct_rows
+from tripdock.operators.partitions import clustered
+from tripdock.operators.replays import distinct_rows, files_with_replays
 from tripdock.plans.load import LoadReport
 from tripdock.schema import POSITION, TRIP_COLUMNS, TRIP_TYPES
 from tripdock.sinks.database import Database
@@ -49,7 +51,7 @@ def backfill(
     """
     with deliveries.scan(database.spark, periods) as scan:
         sound = scan.sound.select("file_path")
-        known = _stored_files(database, table) if database.exists(table) else sound.limit(0)
+        known = _stored_files(database, table, scan.paths) if database.exists(table) else sound.limit(0)
         loaded = sound.join(known.withColumn("origin", F.lit("replaced")), "file_path", "left")
         loaded = materialize(loaded.fillna({"origin": "added"}))
         database.replace_partitions(table, scan.trips(), "file_path", scan.files_without_trips())
@@ -63,8 +65,7 @@ def merge_republished(database: Database, deliveries: Deliveries, table: str = H
     """
     spark = database.spark
     with deliveries.files(spark) as (folder, sizes):
-        delivered = _stored_files(database, table).where(is_one_of("file_path", sizes))
-        republished = [row["file_path"] for row in delivered.collect()]
+        republished = [row["file_path"] for row in _stored_files(database, table, sizes).collect()]
         with TripScan(spark, folder, {path: sizes[path] for path in republished}) as scan:
             sound = [row["file_path"] for row in scan.sound.collect()]
             stored = distinct_rows(database.read(table).where(is_one_of("file_path", sound)), *TRIP_COLUMNS)
@@ -98,16 +99,16 @@ def row_changes(stored: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def remove_replayed_rows(database: Database, table: str = HISTORY_TABLE) -> DataFrame:
-    """Rewrite the table with one row per position. Returns those rows, with the number of ``copies`` that each had."""
-    numbers = [name for name, data_type in TRIP_TYPES.items() if data_type == "double"]
+    """Leave the table with one row per position. Returns its rows, with the number of ``copies`` that each had.
+
+    The positions alone show which files have replays; only those are read in full and rewritten.
+    """
     stored = database.read(table)
-    # Grouping would turn -0.0 into 0.0, so doubles are carried along instead.
-    counted = stored.groupBy(*(column(name) for name in stored.columns if name not in numbers)).agg(
-        *(F.first(name).alias(name) for name in numbers), F.count("*").alias("copies")
-    )
-    repaired = stage(counted.select(*(column(name) for name in stored.columns), "copies"))
-    database.replace(table, repaired.drop("copies"), "file_path")
-    return repaired.select(*POSITION, *TRIP_COLUMNS, "copies")
+    affected = Lookup.computed(files_with_replays(stored), ["file_path"])
+    repaired = stage(_count_copies(affected.join(stored, "left_semi")))
+    database.replace_partitions(table, clustered(repaired.drop("copies"), "file_path"), "file_path")
+    intact = affected.join(database.read(table), "left_anti").withColumn("copies", F.lit(1))
+    return repaired.unionByName(intact).select(*POSITION, *TRIP_COLUMNS, "copies")
 
 
 def load_with_quarantine(
@@ -125,5 +126,13 @@ def load_with_quarantine(
     return database.read(quarantine).unionByName(database.read(table), allowMissingColumns=True)
 
 
-def _stored_files(database: Database, table: str) -> DataFrame:
-    return database.read(table).select("file_path").distinct()
+def _count_copies(stored: DataFrame) -> DataFrame:
+    """Grouping would turn -0.0 into 0.0, so doubles are carried along instead."""
+    numbers = [name for name, data_type in TRIP_TYPES.items() if data_type == "double"]
+    groups = stored.groupBy(*(column(name) for name in stored.columns if name not in numbers))
+    return groups.agg(*(F.first(name).alias(name) for name in numbers), F.count("*").alias("copies"))
+
+
+def _stored_files(database: Database, table: str, paths: Iterable[str]) -> DataFrame:
+    """Those of the paths that the table has. No other partition is read."""
+    return database.read(table).where(is_one_of("file_path", paths)).select("file_path").distinct()

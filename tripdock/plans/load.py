@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripdock.functions.periods import file_period, format_period
+from tripdock.operators.replays import without_positions
 from tripdock.schema import DEFAULT_CHUNK_SIZE, TRIP_FILE
 from tripdock.session import local_table
-from tripdock.sinks.changes import append_missing
 from tripdock.sinks.database import Database
 from tripdock.sources.monthly import Deliveries, TripScan
 
@@ -130,7 +130,9 @@ def resume_month(
         rows = scan.table(position=STORED_POSITION, reserved=() if attempt is None else ["attempt"])
         if attempt is not None:
             rows = rows.withColumn("attempt", F.lit(attempt).cast("bigint"))
-        append_missing(database, table, rows, STORED_POSITION)
+        if database.exists(table):
+            rows = without_positions(rows, database.read(table), STORED_POSITION)
+        database.append(table, rows)
         return LoadReport.of(scan)
 
 

@@ -20,7 +20,8 @@ def refresh_lookup(database: Database, zone_file: str, table: str = ZONE_TABLE)
     Returns ``row_index`` and ``raw_line`` of the broken records, which are also logged.
     """
     with scan_zone_file(database.spark, zone_file) as scan:
-        broken = materialize(scan.records().where(F.col("fault").isNotNull()).select("row_index", "raw_line"))
+        broken = scan.records().where("fault IS NOT NULL").select("row_index", "raw_line")
+        broken = materialize(broken) if scan.refused_count else broken.limit(0)
         report_refusals("broken zone records", broken)
         zones = scan.table(whole_files=False, position=(), preferred=ZONE_FILE.types)
         if not zones.columns:

@@ -20,7 +20,7 @@ class ZoneNames:
     """Adds borough and zone name to rows with zone ids. Both are null for an id that is null or not in the lookup."""
 
     def __init__(self, zones: DataFrame):
-        self._lookup = Lookup(zones.select("locationid", "borough", "zone_name"), ["locationid"])
+        self._lookup = Lookup.computed(zones.select("locationid", "borough", "zone_name"), ["locationid"])
 
     def of_pickup(self, rows: DataFrame) -> DataFrame:
         """Add ``pickup_borough`` and ``pickup_zone``."""

@@ -20,6 +20,9 @@ class CatalogDatabase(Database):
 
     A table is replaced by filling a staging table and renaming it. The old table is set aside until that has worked,
     and is taken back into use if the application died between the two renames.
+
+    Rows are written by the tasks that hold them, without a shuffle. If those of a partition are scattered over many
+    tasks, pass them through :func:`~tripdock.operators.partitions.clustered` first.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
@@ -49,27 +52,27 @@ class CatalogDatabase(Database):
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
         had_table, staging = self.exists(table), staging_name()
-        writer = clustered(rows, partition_by).write.partitionBy(partition_by) if partition_by else rows.write
-        writer.saveAsTable(self._qualified(staging), format="parquet")
-        if had_table:
-            self._drop(_set_aside(table))
-            self._rename(table, _set_aside(table))
+        rows.write.saveAsTable(self._qualified(staging), format="parquet", partitionBy=partition_by)
+        if not had_table:
+            self._rename(staging, table)
+            return
+        self._drop(_set_aside(table))
+        self._rename(table, _set_aside(table))
         self._rename(staging, table)
         self._drop(_set_aside(table))
 
     def _insert(self, table: str, rows: DataFrame) -> None:
-        partition_columns = self._partition_columns(table)
-        (clustered(rows, *partition_columns) if partition_columns else rows).write.insertInto(self._qualified(table))
+        rows.write.insertInto(self._qualified(table))
 
     def _overwrite(self, table: str, rows: DataFrame, partition_by: str, emptied: Sequence[str]) -> None:
         key = backquoted(partition_by)
         if self._partition_columns(table) != [partition_by]:
             # Rewritten once, so that later calls touch only their own partitions.
             others = Lookup.computed(rows.select(key).distinct(), [partition_by]).join(self.read(table), "left_anti")
-            self.replace(table, others.unionByName(rows), partition_by)
+            self.replace(table, clustered(others.unionByName(rows), partition_by), partition_by)
         else:
             with settings(rows.sparkSession, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-                clustered(rows, partition_by).write.insertInto(self._qualified(table), overwrite=True)
+                rows.write.insertInto(self._qualified(table), overwrite=True)
         for values in batched(emptied, _PARTITIONS_PER_STATEMENT):
             specs = ", ".join(f"PARTITION ({key} = {sql_text(value)})" for value in values)
             self.spark.sql(f"ALTER TABLE {self._qualified(table)} DROP IF EXISTS {specs}")

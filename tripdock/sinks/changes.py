@@ -1,10 +1,11 @@
-"""Keyed writes that can be repeated without harm, for resumed loads and replayed batches."""
+"""Keyed writes that can be repeated without harm, as they must be for replayed batches."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripdock.operators.partitions import clustered
 from tripdock.sinks.database import Database
 
 
@@ -25,7 +26,7 @@ def upsert(database: Database, table: str, rows: DataFrame, keys: Sequence[str],
         touched = [row[0] for row in rows.select(partition_by).distinct().collect()]
         stored = database.read(table).where(F.col(partition_by).isin(touched))
         rows = _without_keys(stored, rows, keys).unionByName(rows)
-    database.replace_partitions(table, rows, partition_by)
+    database.replace_partitions(table, clustered(rows, partition_by), partition_by)
 
 
 def _without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

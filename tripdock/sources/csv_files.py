@@ -7,8 +7,6 @@ Spark splitting the files the same way twice, and the rows are not shuffled.
 
 import io
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import replace
-from functools import cached_property
 from typing import Self
 
 import pyarrow as pa
@@ -17,13 +15,14 @@ from pyspark.sql import functions as F
 
 from tripdock.functions.csv import is_filled, split_lines
 from tripdock.functions.names import backquoted, free_names, sql_texts
-from tripdock.functions.values import infer_type, parse_as
-from tripdock.operators.joins import Lookup
+from tripdock.functions.values import infer_type, null_if_missing, parse_as
+from tripdock.operators.joins import Lookup, total_bytes
 from tripdock.schema import POSITION, CsvSchema
+from tripdock.session import settings
 from tripdock.sources import records as parsing
 from tripdock.sources.text_files import read_text, scanned_files, with_place
 from tripdock.storage import Folder
-from tripdock.workspace import materialize, scratch_folder, stage
+from tripdock.workspace import materialize_with_totals, scratch_folder, stage
 
 # PostgreSQL allows no wider table. More names than this usually means that files lack their header line.
 MAX_COLUMNS = 1600
@@ -35,8 +34,14 @@ _MIN_TASK_BYTES = 1 << 20
 _MAX_TASK_BYTES = 128 << 20
 _RUN_BITS = 10
 
+# Spark assumes that opening a file costs as much as reading 4 MB, and so would pack the largest files into one task.
+_FILE_PACKING = {"spark.sql.files.openCostInBytes": "64k"}
+
 _IS_SOUND = f"verdict = '{parsing.SOUND}'"
 
+# The column of :meth:`CsvScan.undeclared_values` that holds each type.
+_VALUE_COLUMNS = {"bigint": "long_value", "double": "double_value", "boolean": "bool_value", "string": "text_value"}
+
 
 class CsvScan:
     """The outcome of reading some CSV files. Use it as a context manager to remove its stage afterwards.
@@ -49,7 +54,9 @@ class CsvScan:
         multiline: Allow line breaks in quoted fields. Each file must then fit into one task's memory.
 
     Attributes:
+        paths: The paths of the files.
         files: One row per file: ``file_path``, ``records``, ``bad_records`` and ``verdict``.
+        refused_count: The number of files that aren't sound.
     """
 
     def __init__(
@@ -62,19 +69,27 @@ class CsvScan:
         multiline: bool = False,
     ):
         self.schema = schema = schema or CsvSchema()
+        self.paths = list(sizes)
         lines = _read_lines(spark, folder, sizes, multiline)
-        headers = materialize(_read_headers(scanned_files(lines, folder), folder, schema))
-        self._undeclared = _undeclared_names(headers.where("header_fault IS NULL"), schema)
-        all_columns = replace(schema, types={**schema.types, **dict.fromkeys(self._undeclared, "string")})
-        self._staged_as = dict(zip(all_columns.types, parsing.numbered_names(all_columns), strict=True))
+        headers = Lookup.computed(_read_headers(scanned_files(lines, folder), folder, schema), ["uri"])
         self._scratch = scratch_folder(spark, "csv")
         try:
-            self._lines = stage(_parse(lines, headers, all_columns), self._scratch)
-            self._blocks = materialize(_summarize_blocks(self._lines, headers))
+            with settings(spark, _FILE_PACKING):
+                self._lines = stage(_parse(lines, headers, schema), self._scratch)
+            blocks = _summarize_blocks(self._lines, headers.rows)
+            blocks, totals = materialize_with_totals(
+                blocks,
+                size_bytes=total_bytes(blocks),
+                refused=f"count_if(is_first AND NOT {_IS_SOUND})",
+                has_undeclared="bool_or(size(undeclared_names) > 0)",
+            )
         except Exception:
             self._scratch.discard()
             raise
-        self.files = self._blocks.where("is_first").select("file_path", "records", "bad_records", "verdict")
+        self.files = blocks.where("is_first").select("file_path", "records", "bad_records", "verdict")
+        self.refused_count: int = totals["refused"]
+        self._blocks = Lookup(blocks, ["file", "block"], totals["size_bytes"])
+        self._has_undeclared = totals["has_undeclared"]
         self._inferred: dict[bool, dict[str, str]] = {}
 
     def __enter__(self) -> Self:
@@ -100,7 +115,8 @@ class CsvScan:
         ``broken``, ``invalid_value`` or null), its ``raw_line`` if it has a fault, and the declared columns, which
         ``names`` may rename.
         """
-        return self._numbered.selectExpr(*POSITION, "verdict", "fault", "raw_line", *self._declared(names))
+        records = self._numbered().where("row_index >= 0")
+        return records.selectExpr(*POSITION, "verdict", "fault", "raw_line", *self._declared(names))
 
     def rows(self, names: Sequence[str] | None = None, *, whole_files: bool = True) -> DataFrame:
         """``file_path``, ``row_index`` and the declared columns of the accepted records.
@@ -111,10 +127,29 @@ class CsvScan:
 
     def undeclared_columns(self, *, whole_files: bool = True) -> dict[str, str]:
         """The undeclared names of the accepted files, with the type that all accepted values suggest."""
+        if not self._has_undeclared:
+            return {}
         if whole_files not in self._inferred:
-            self._inferred[whole_files] = self._infer_types(whole_files)
+            found = self._undeclared_types(whole_files).orderBy("first_seen").take(MAX_COLUMNS + 1)
+            if len(found) > MAX_COLUMNS:
+                raise ValueError(f"The headers hold more than {MAX_COLUMNS} undeclared names, too many for one table")
+            self._inferred[whole_files] = {row["column_name"]: row["inferred_type"] for row in found}
         return self._inferred[whole_files]
 
+    def undeclared_values(self) -> DataFrame:
+        """The undeclared fields of the sound files, one row per value, however many names there are.
+
+        Each has its position, ``column_name`` and ``inferred_type``, and stands in the one of ``long_value``,
+        ``double_value``, ``bool_value`` and ``text_value`` that fits this type.
+        """
+        types = Lookup.computed(self._undeclared_types(True).drop("first_seen"), ["column_name"])
+        values = [
+            f"if(inferred_type = '{data_type}', {parse_as('text', data_type)}, NULL) AS {name}"
+            for data_type, name in _VALUE_COLUMNS.items()
+        ]
+        filled = types.join(self._undeclared_fields(True).where("text IS NOT NULL"))
+        return filled.selectExpr(*POSITION, "column_name", "inferred_type", *values)
+
     def table(
         self,
         *,
@@ -136,35 +171,43 @@ class CsvScan:
         undeclared = self.undeclared_columns(whole_files=whole_files)
         by_precedence = sorted(undeclared, key=lambda name: name not in preferred)
         stored_as = free_names(by_precedence, taken=[*position, *reserved, *self.schema.types])
-        return self._accepted(whole_files).selectExpr(
+        blocks = None
+        if undeclared:
+            places = parsing.positions("undeclared_names", sql_texts(undeclared))
+            columns = [*self._blocks.keys, "file_path", "shift", "verdict", f"{places} AS places"]
+            blocks = Lookup.computed(self._blocks.rows.selectExpr(*columns), self._blocks.keys)
+        return self._accepted(whole_files, blocks).selectExpr(
             *(f"{column} AS {backquoted(name)}" for column, name in zip(POSITION, position, strict=False)),
             *self._declared(),
             *(
-                f"{parse_as(self._staged_as[name], data_type)} AS {backquoted(stored_as[name])}"
-                for name, data_type in undeclared.items()
+                f"{parse_as(f'get(undeclared, places[{number}])', data_type)} AS {backquoted(stored_as[name])}"
+                for number, (name, data_type) in enumerate(undeclared.items())
             ),
         )
 
-    @cached_property
-    def _numbered(self) -> DataFrame:
-        blocks = Lookup(self._blocks.select("file", "block", "file_path", "shift", "verdict"), ["file", "block"])
-        return blocks.join(self._lines).selectExpr("*", "ordinal + shift AS row_index").where("row_index >= 0")
+    def _numbered(self, blocks: Lookup | None = None) -> DataFrame:
+        """The staged lines with the columns of their block and their ``row_index``, which is -1 for a header."""
+        blocks = blocks or self._blocks.part("file_path", "shift", "verdict")
+        return blocks.join(self._lines).selectExpr("*", "ordinal + shift AS row_index")
 
-    def _accepted(self, whole_files: bool) -> DataFrame:
-        return self._numbered.where(_IS_SOUND if whole_files else "fault IS NULL")
+    def _accepted(self, whole_files: bool, blocks: Lookup | None = None) -> DataFrame:
+        return self._numbered(blocks).where(f"row_index >= 0 AND {_IS_SOUND if whole_files else 'fault IS NULL'}")
 
-    def _infer_types(self, whole_files: bool) -> dict[str, str]:
-        names = self._undeclared
-        if names and whole_files:
-            names = _undeclared_names(self._blocks.where(f"is_first AND {_IS_SOUND}"), self.schema)
-        if not names:
-            return {}
-        inferred = self._accepted(whole_files).selectExpr(*(infer_type(self._staged_as[name]) for name in names))
-        return dict(zip(names, inferred.collect()[0], strict=True))
+    def _undeclared_fields(self, whole_files: bool) -> DataFrame:
+        """One row per undeclared name and line of the accepted files. ``text`` is null outside accepted records."""
+        is_accepted = _IS_SOUND if whole_files else "header_fault IS NULL"
+        blocks = self._blocks.part("file_path", "shift", "undeclared_names", where=is_accepted)
+        named = self._numbered(blocks).selectExpr("*", "posexplode(undeclared_names) AS (place, column_name)")
+        return named.selectExpr("*", "if(row_index >= 0 AND fault IS NULL, undeclared[place], NULL) AS text")
+
+    def _undeclared_types(self, whole_files: bool) -> DataFrame:
+        first_seen = F.expr("min(shiftleft(bigint(file), 32) + place) AS first_seen")
+        inferred = F.expr(infer_type("text")).alias("inferred_type")
+        return self._undeclared_fields(whole_files).groupBy("column_name").agg(inferred, first_seen)
 
     def _declared(self, names: Sequence[str] | None = None) -> list[str]:
-        renamed = zip(self.schema.types, names or self.schema.types, strict=True)
-        return [f"{self._staged_as[header]} AS {backquoted(name)}" for header, name in renamed]
+        renamed = zip(parsing.numbered_names(self.schema), names or self.schema.types, strict=True)
+        return [f"{staged} AS {backquoted(name)}" for staged, name in renamed]
 
 
 def scan_csv(
@@ -201,13 +244,18 @@ def _read_lines(spark: SparkSession, folder: Folder, sizes: Mapping[str, int], m
 
 
 def _read_headers(files: DataFrame, folder: Folder, schema: CsvSchema) -> DataFrame:
-    """Add each file's header ``names`` and ``header_fault``. Executors read just the start of each file."""
+    """Add each file's ``header_fault``, layout and undeclared names. Executors read just the start of each file."""
 
     @F.arrow_udf("string")
     def first_lines(paths: pa.Array) -> pa.Array:
         return pa.array([_first_line(folder, path) for path in paths.to_pylist()], pa.string())
 
-    return parsing.with_header_names(files.withColumn("header", first_lines("file_path")), schema).drop("header")
+    named = parsing.with_header_names(files.withColumn("header", first_lines("file_path")), schema)
+    return named.selectExpr("*", f"array_except(names, {sql_texts(schema.types)}) AS undeclared_names").selectExpr(
+        "* EXCEPT (header, names)",
+        *parsing.header_layout("names", schema),
+        f"{parsing.positions('names', 'undeclared_names')} AS undeclared_slots",
+    )
 
 
 def _first_line(folder: Folder, path: str) -> str | None:
@@ -215,23 +263,11 @@ def _first_line(folder: Folder, path: str) -> str | None:
         return next((line.removesuffix("\n") for line in text if line.strip(" \n")), None)
 
 
-def _undeclared_names(headers: DataFrame, schema: CsvSchema) -> list[str]:
-    """The distinct undeclared names in these headers, in the order in which they first stand there."""
-    found = (
-        headers.selectExpr("file", f"posexplode(array_except(names, {sql_texts(schema.types)})) AS (place, name)")
-        .groupBy("name")
-        .agg(F.expr("min(struct(file, place)) AS first_seen"))
-        .orderBy("first_seen")
-        .take(MAX_COLUMNS + 1)
-    )
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The headers hold more than {MAX_COLUMNS} undeclared names, too many for one table")
-    return [row["name"] for row in found]
-
-
-def _parse(lines: DataFrame, headers: DataFrame, schema: CsvSchema) -> DataFrame:
-    layouts = headers.selectExpr("uri", "file", "header_fault", *parsing.header_layout("names", schema))
-    return parsing.with_values(Lookup(layouts, ["uri"]).join(lines), schema).selectExpr(
+def _parse(lines: DataFrame, headers: Lookup, schema: CsvSchema) -> DataFrame:
+    """Undeclared fields stay text, in one array, so the plan is the same whatever the headers add."""
+    layouts = headers.part("file", "header_fault", "width", "slots", "undeclared_slots")
+    undeclared_text = null_if_missing("get(fields, slot)", schema.missing_tokens)
+    return parsing.with_values(layouts.join(lines), schema).selectExpr(
         "file",
         "block",
         "ordinal",
@@ -239,6 +275,7 @@ def _parse(lines: DataFrame, headers: DataFrame, schema: CsvSchema) -> DataFrame
         "coalesce(header_fault, fault) AS fault",
         "if(coalesce(header_fault, fault) IS NULL, NULL, make_valid_utf8(line)) AS raw_line",
         *parsing.numbered_names(schema),
+        f"transform(undeclared_slots, slot -> {undeclared_text}) AS undeclared",
     )
 
 
@@ -258,7 +295,7 @@ def _summarize_blocks(lines: DataFrame, headers: DataFrame) -> DataFrame:
             "file",
             "block",
             "file_path",
-            "names",
+            "undeclared_names",
             "header_fault",
             "lines_before = 0 AS is_first",
             "lines_before - first_ordinal - 1 AS shift",

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from tripdock.functions.csv import split_lines
 from tripdock.operators.joins import Lookup
-from tripdock.operators.partitions import spread
+from tripdock.operators.partitions import dealt_out
 from tripdock.schema import TRIP_COLUMNS, TRIP_FILE
 from tripdock.sources import records as parsing
 from tripdock.sources.refusals import report_refusals
 from tripdock.sources.remote import land_bodies
-from tripdock.workspace import materialize, stage
+from tripdock.workspace import stage
 
 HTTP_OK = 200
 
@@ -62,7 +62,7 @@ def parse_bodies(downloads: DataFrame) -> DataFrame:
     ``empty``, ``bad_gzip``, ``bad_text`` and ``unsound``. An attempt is loadable if none of its rows has a fault.
     """
     is_large = F.coalesce(F.length("body"), F.lit(0)) > _LARGE_BODY_BYTES
-    ordinary = _body_lines(spread(downloads.where(~is_large)))
+    ordinary = _body_lines(_balanced(downloads.where(~is_large)))
     large = _body_lines(downloads.where(is_large)).repartition("download_id", F.shiftright("row_index", _RUN_BITS))
     parsed = parsing.with_values(ordinary.union(large), TRIP_FILE, TRIP_COLUMNS)
     fault = "coalesce(body_fault, if(row_index IS NOT NULL AND fault IS NOT NULL, 'unsound', NULL)) AS fault"
@@ -75,10 +75,11 @@ def read_downloaded_trips(downloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns the trips, and ``download_id`` and ``fault`` of each refused body. Such a body gives no trips at all.
     """
     parsed = stage(parse_bodies(downloads.where(F.col("http_status") == HTTP_OK)))
-    refused = materialize(parsed.where(F.col("fault").isNotNull()).select("download_id", "fault").distinct())
-    report_refusals("downloads", refused)
+    faults = parsed.where(F.col("fault").isNotNull()).select("download_id", "fault")
+    refused = Lookup.computed(faults.distinct(), ["download_id"])
+    report_refusals("downloads", refused.rows)
     records = parsed.where(F.col("row_index").isNotNull()).drop("fault")
-    return Lookup(refused, ["download_id"]).join(records, "left_anti"), refused
+    return refused.join(records, "left_anti"), refused.rows
 
 
 def land_downloads(downloads: DataFrame, landing: str) -> DataFrame:
@@ -87,17 +88,18 @@ def land_downloads(downloads: DataFrame, landing: str) -> DataFrame:
     Returns one row per ``url``: ``attempts``, ``failed_attempts``, ``landed`` and, if it is, the ``download_id`` that
     was copied with the ``size_bytes``, ``sha256`` and ``landed_path`` of the copy.
     """
-    urls = materialize(
+    urls = Lookup.computed(
         downloads.groupBy("url").agg(
             F.count("*").alias("attempts"),
             F.count_if(~succeeded()).alias("failed_attempts"),
             F.max(F.when(succeeded(), attempt_order()))["download_id"].alias("download_id"),
-        )
+        ),
+        ["download_id"],
     )
-    served = Lookup(urls.select("download_id").dropna(), ["download_id"])
-    bodies = served.join(spread(downloads.select("download_id", "url", "body")), "left_semi")
+    served = urls.part(where="download_id IS NOT NULL")
+    bodies = served.join(_balanced(downloads.select("download_id", "url", "body")), "left_semi")
     manifest = land_bodies(bodies.select("url", "body"), landing)
-    return urls.join(manifest, "url", "left").select(
+    return urls.rows.join(manifest, "url", "left").select(
         "url",
         "attempts",
         "failed_attempts",
@@ -109,6 +111,11 @@ def land_downloads(downloads: DataFrame, landing: str) -> DataFrame:
     )
 
 
+def _balanced(downloads: DataFrame) -> DataFrame:
+    """A row group can hold so many packed bodies that a task of its own would take far longer than moving them."""
+    return dealt_out(downloads, "download_id", at_least=downloads.rdd.getNumPartitions())
+
+
 def _body_lines(downloads: DataFrame) -> DataFrame:
     """The record lines of each attempt, with the layout of its header and any fault of the body as a whole."""
 

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripdock.operators.partitions import dealt_out
 from tripdock.storage import Folder
 
 _BATCH_ENTRIES = 10_000
@@ -31,7 +32,7 @@ def list_entries(root: str, folders: DataFrame) -> DataFrame:
                     names, are_files = zip(*entries, strict=True)
                     yield pa.record_batch({"folder": [folder] * len(names), "name": names, "is_file": are_files})
 
-    found = _dealt_out(folders.select("folder"), "folder").mapInArrow(
+    found = dealt_out(folders.select("folder"), "folder").mapInArrow(
         list_all, "folder string, name string, is_file boolean"
     )
     entry_path = F.concat_ws("/", F.nullif("folder", F.lit("")), "name")
@@ -66,7 +67,7 @@ def read_texts(root: str, entries: DataFrame) -> DataFrame:
                     start, held_bytes, contents = end, 0, []
 
     # A folder is listed by one task, but its files are read by all.
-    files = _dealt_out(entries, "entry_path").mapInArrow(read_all, f"{entries.schema.toDDL()}, content binary")
+    files = dealt_out(entries, "entry_path").mapInArrow(read_all, f"{entries.schema.toDDL()}, content binary")
     texts = files.withColumn("content", _as_text(F.col("content")))
     return texts.withColumn("undecodable", F.col("is_file") & F.col("content").isNull())
 
@@ -78,8 +79,3 @@ def list_folder_texts(root: str, folders: DataFrame, exclude: Sequence[str] = ()
 
 def _as_text(content: Column) -> Column:
     return F.regexp_replace(F.try_validate_utf8(content.cast("string")), r"\r\n?", "\n")
-
-
-def _dealt_out(rows: DataFrame, key: str) -> DataFrame:
-    """A path is a few bytes but a call to storage, so the number of tasks must not follow from the size of the rows."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)

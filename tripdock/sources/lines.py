@@ -14,7 +14,6 @@ from tripdock.operators.partitions import spread
 from tripdock.operators.windows import BandedWindow
 from tripdock.schema import CsvSchema
 from tripdock.sources.records import header_layout, with_fields, with_header_names, with_values
-from tripdock.workspace import materialize
 
 # No id occurs twice in a file, so a band never has more than 2**18 lines, however large its file is.
 _BAND_BITS = 18
@@ -54,12 +53,14 @@ class LineTable:
     """The records of a table of lines, each read by the header of its own file.
 
     Attributes:
-        files: The result of :func:`file_headers`, with ``header_fault``.
+        files: The result of :func:`file_headers`, with each file's layout.
     """
 
     def __init__(self, lines: DataFrame, schema: CsvSchema):
         self.schema = schema
-        self.files = materialize(file_headers(lines, schema))
+        headers = file_headers(lines, schema).selectExpr("* EXCEPT (header)", *header_layout("names", schema))
+        self._headers = Lookup.computed(headers, ["file_path"])
+        self.files = self._headers.rows
         self._lines = lines
 
     def split(self) -> DataFrame:
@@ -76,6 +77,5 @@ class LineTable:
         return named.selectExpr("* EXCEPT (names)", "ordinal = array_position(names, column_name) - 1 AS is_first")
 
     def _records(self) -> DataFrame:
-        layouts = self.files.selectExpr("file_path", "header_id", *header_layout("names", self.schema))
-        filled = Lookup(layouts, ["file_path"]).join(spread(self._lines).where(is_filled("line")))
-        return filled.where("line_id > header_id")
+        layouts = self._headers.part("header_id", "width", "slots")
+        return layouts.join(spread(self._lines).where(is_filled("line"))).where("line_id > header_id")

@@ -9,7 +9,6 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripdock.functions.names import backquoted, sql_text
 from tripdock.functions.periods import FILE_NAME, file_period, period_in_path, period_month, period_year
 from tripdock.schema import POSITION, TRIP_COLUMNS, TRIP_FILE
 from tripdock.sources.csv_files import CsvScan
@@ -19,17 +18,12 @@ from tripdock.storage import Folder
 
 log = logging.getLogger(__name__)
 
-_VALUE_COLUMNS = {"bigint": "long_value", "double": "double_value", "boolean": "bool_value", "string": "text_value"}
-_VALUE_FIELDS = ", ".join(f"{name} {kind}" for kind, name in _VALUE_COLUMNS.items())
-_CELL = f"struct<column_name string, inferred_type string, {_VALUE_FIELDS}>"
-
 
 class TripScan(CsvScan):
     """A scan of trip files. Files that aren't sound are logged, and listed in ``refused``.
 
     Attributes:
         missing_periods: The periods that were asked for but have no file.
-        refused_count: The number of files that aren't sound.
     """
 
     def __init__(self, spark: SparkSession, folder: Folder, sizes: Mapping[str, int], periods: Iterable[str] = ()):
@@ -37,7 +31,8 @@ class TripScan(CsvScan):
         self.missing_periods = sorted(set(periods) - {period_in_path(path) for path in sizes})
         if self.missing_periods:
             log.warning("No trip files for %s", ", ".join(self.missing_periods))
-        self.refused_count = report_refusals("trip files", self.refused)
+        if self.refused_count:
+            report_refusals("trip files", self.refused)
 
     def trips(self, *, whole_files: bool = True) -> DataFrame:
         """``file_path``, ``row_index`` and the 18 trip columns in lower case."""
@@ -53,17 +48,6 @@ class TripScan(CsvScan):
         year, month = period_year(F.col("period")), period_month(F.col("period"))
         return dated.select(*POSITION, year.alias("year"), month.alias("month"), *TRIP_COLUMNS)
 
-    def undeclared_values(self) -> DataFrame:
-        """The undeclared columns of :meth:`table`, one row per value, in the value column that fits its type."""
-        table, types = self.table(), self.undeclared_columns()
-        stored_names = table.columns[len(table.columns) - len(types) :]
-        cells = []
-        for (name, data_type), stored_as in zip(types.items(), stored_names, strict=True):
-            values = ", ".join(backquoted(stored_as) if kind == data_type else "NULL" for kind in _VALUE_COLUMNS)
-            cells.append(f"cast(struct({sql_text(name)}, '{data_type}', {values}) AS {_CELL})")
-        unpivoted = table.selectExpr(*POSITION, f"inline(cast(array({', '.join(cells)}) AS array<{_CELL}>))")
-        return unpivoted.dropna(how="all", subset=list(_VALUE_COLUMNS.values()))
-
 
 @dataclass(frozen=True)
 class Deliveries:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from tripdock.functions.codegen import unfused
 from tripdock.functions.csv import split_fields
 from tripdock.functions.names import backquoted, sql_text, sql_texts
-from tripdock.functions.values import is_missing, parse_as
+from tripdock.functions.values import is_missing, is_plain, parse_as
 from tripdock.schema import CsvSchema
 
 BROKEN = "broken"
@@ -34,9 +34,13 @@ def header_names(header: str) -> str:
 
 
 def header_layout(names: str, schema: CsvSchema) -> list[str]:
-    """``width``, the number of names, and ``slots``, the first position of each declared name or -1."""
-    slots = f"transform({sql_texts(schema.types)}, declared -> int(array_position({names}, declared)) - 1)"
-    return [f"size({names}) AS width", f"{slots} AS slots"]
+    """``width``, the number of names, and ``slots``, the :func:`positions` of the declared names."""
+    return [f"size({names}) AS width", f"{positions(names, sql_texts(schema.types))} AS slots"]
+
+
+def positions(names: str, wanted: str) -> str:
+    """The first position, from 0, of each of the ``wanted`` names among ``names``; -1 for one that isn't there."""
+    return f"transform({wanted}, wanted_name -> int(array_position({names}, wanted_name)) - 1)"
 
 
 def absent_count(names: str, wanted: Iterable[str]) -> str:
@@ -72,15 +76,16 @@ def with_values(records: DataFrame, schema: CsvSchema, names: Sequence[str] | No
     rather than afterwards: each renamed input of ``fault`` doubles the constraints that the optimizer derives.
     """
     names = names or numbered_names(schema)
-    texts = [f"get(fields, slots[{number}]) AS {_text(number)}" for number in range(len(names))]
+    texts = [f"{_field(number)} AS text_{number}" for number in range(len(names))]
     conversions = [
-        parse_as(_text(number), data_type, schema.missing_tokens, schema.time_format)
+        parse_as(f"text_{number}", data_type, schema.missing_tokens, schema.time_format, plain="is_plain")
         for number, data_type in enumerate(schema.types.values())
     ]
     values = [f"{unfused(value)} AS {backquoted(name)}" for value, name in zip(conversions, names, strict=True)]
     invalid = " ".join(f"WHEN {condition} THEN '{INVALID_VALUE}'" for condition in _invalid_conditions(schema, names))
     fault = unfused(f"CASE WHEN fields IS NULL THEN '{BROKEN}' {invalid} END") + " AS fault"
-    return with_fields(records).selectExpr("*", *texts).selectExpr("*", *values).selectExpr("*", fault)
+    split = with_fields(records.selectExpr("*", f"{is_plain('line')} AS is_plain"))
+    return split.selectExpr("*", *texts).selectExpr("*", *values).selectExpr("*", fault)
 
 
 def numbered_names(schema: CsvSchema) -> list[str]:
@@ -92,19 +97,19 @@ def invalid_fields(schema: CsvSchema) -> str:
     """An array with ``column_name``, ``declared_type`` and ``raw_value`` of each invalid field of a parsed record."""
     conditions = _invalid_conditions(schema, numbered_names(schema))
     failures = [
-        f"if({conditions[number]}, "
-        f"struct({sql_text(name)} AS column_name, '{data_type}' AS declared_type, {_text(number)} AS raw_value), NULL)"
+        f"if({conditions[number]}, struct("
+        f"{sql_text(name)} AS column_name, '{data_type}' AS declared_type, {_field(number)} AS raw_value), NULL)"
         for number, (name, data_type) in enumerate(schema.types.items())
     ]
     return f"array_compact(array({', '.join(failures)}))"
 
 
-def _text(number: int) -> str:
-    return f"text_{number}"
+def _field(number: int) -> str:
+    return f"get(fields, slots[{number}])"
 
 
 def _invalid_conditions(schema: CsvSchema, names: Sequence[str]) -> list[str]:
     return [
-        f"{backquoted(name)} IS NULL AND NOT {is_missing(_text(number), schema.missing_tokens)}"
+        f"{backquoted(name)} IS NULL AND NOT {is_missing(_field(number), schema.missing_tokens)}"
         for number, name in enumerate(names)
     ]

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripdock.operators.partitions import dealt_out
 from tripdock.session import local_table
 from tripdock.storage import Folder, ScratchFolder
 from tripdock.workspace import materialize, scratch_folder
@@ -69,9 +70,7 @@ def fetch_urls(urls: DataFrame, landing: str, patience: Patience | None = None)
                     return {"error": str(error)}
                 time.sleep(patience.pause_seconds * 2 ** (attempt - 1))
 
-    # A request is a few bytes but a long wait, so the number of tasks must not follow from the size of the rows.
-    requests = urls.distinct().repartition(urls.sparkSession.sparkContext.defaultParallelism, "url")
-    return _land(requests, landing, fetch)
+    return _land(dealt_out(urls.distinct(), "url"), landing, fetch)
 
 
 def land_bodies(bodies: DataFrame, landing: str) -> DataFrame:

@@ -1,35 +1,55 @@
 """Letting each row of a stream through once, however late its copies come."""
 
+import warnings
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tripdock.schema import TRIP_COLUMNS
+from tripdock.schema import POSITION, TRIP_COLUMNS
 from tripdock.streaming.runner import StreamRun
 
+# The positions of a file are remembered in pages of 2**14 bits.
+_PAGE_BITS = 14
+_PAGE_SIZE = 1 << _PAGE_BITS
+
 
 def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first row for each value of the keys. Null equals null, and 0.0 equals -0.0.
+    """The first row for each value of the keys. Null equals null, and 0.0 equals -0.0."""
+    # The state store compares bytes; adding zero turns -0.0 into 0.0.
+    types = dict(stream.dtypes)
+    identity = {f"_{key}": F.col(key) + 0.0 for key in keys if types[key] == "double"}
+    compared = [key for key in keys if types[key] != "double"] + list(identity)
+    return _thinned(stream, keys).withColumns(identity).dropDuplicates(compared).drop(*identity)
+
+
+def without_replays(stream: DataFrame) -> DataFrame:
+    """The first row at each ``file_path`` and ``row_index``, without these two columns.
 
-    A streaming ``dropDuplicates`` sends every copy to the one task that holds its key. Copies are therefore thinned
-    out within each Arrow batch first, so that a much-repeated row can't swamp that task.
+    The state is one bit per position rather than one entry. The other columns pass through pandas, so they should be
+    text, doubles, or integers without nulls.
     """
+    kept = stream.drop(*POSITION).schema
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def unseen(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        # PySpark pads the output of every group in a way that pandas warns about.
+        warnings.filterwarnings("ignore", "The behavior of DataFrame concatenation", FutureWarning)
+        seen = np.unpackbits(np.frombuffer(state.get[0] if state.exists else bytes(_PAGE_SIZE // 8), np.uint8))
         for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(batch.num_rows)])
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
+            bits, firsts = np.unique(batch["row_index"].to_numpy() % _PAGE_SIZE, return_index=True)
+            yield batch[kept.names].iloc[firsts[seen[bits] == 0]]
+            seen[bits] = 1
+        state.update((np.packbits(seen).tobytes(),))
 
-    # The state store compares bytes; adding zero turns -0.0 into 0.0.
-    types = dict(stream.dtypes)
-    identity = {f"_{key}": F.col(key) + 0.0 if types[key] == "double" else F.col(key) for key in keys}
-    thinned = stream.mapInArrow(thin_out, stream.schema)
-    return thinned.withColumns(identity).dropDuplicates(list(identity)).drop(*identity)
+    paged = _thinned(stream, POSITION).withColumn("page", F.shiftright("row_index", _PAGE_BITS))
+    return paged.groupBy("file_path", "page").applyInPandasWithState(
+        unseen, kept, "seen binary", "append", GroupStateTimeout.NoTimeout
+    )
 
 
 def store_distinct_trips(trips: DataFrame, location: str, run: StreamRun) -> StreamingQuery:
@@ -39,3 +59,15 @@ def store_distinct_trips(trips: DataFrame, location: str, run: StreamRun) -> Str
     """
     new_trips = first_sightings(trips.select(*TRIP_COLUMNS), TRIP_COLUMNS)
     return run.start(trips.sparkSession, new_trips.writeStream.format("parquet").option("path", location))
+
+
+def _thinned(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the copies within each Arrow batch, so that a much-repeated row can't swamp the task with its state."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(batch.num_rows)])
+            firsts = numbered.group_by(list(keys), use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return stream.mapInArrow(thin_out, stream.schema)

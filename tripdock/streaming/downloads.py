@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripdock.operators.joins import Lookup
+from tripdock.operators.partitions import clustered
 from tripdock.sinks.changes import upsert
 from tripdock.sinks.database import Database
 from tripdock.sources.downloads import attempt_order, succeeded
@@ -30,7 +31,7 @@ def keep_download_status(
             database.drop(log_table)
             database.drop(table)
         logged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        database.replace_partitions(log_table, logged, "batch_id")
+        database.replace_partitions(log_table, clustered(logged), "batch_id")
         known = Lookup.computed(batch.select("url").distinct(), ["url"]).join(database.read(log_table), "left_semi")
         status = download_status(known).withColumn("url_bucket", F.pmod(F.xxhash64("url"), F.lit(buckets)))
         upsert(database, table, materialize(status), ["url"], "url_bucket")

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripdock.functions.nulls import all_known
-from tripdock.functions.times import hour_start, month_label, pickup_date
+from tripdock.functions.times import epoch_micros, from_epoch_micros, hour_start, month_label, pickup_date
+from tripdock.operators.partitions import clustered
 from tripdock.reports.zones import ZoneNames
 from tripdock.schema import PICKUP, POSITION
 from tripdock.sinks.changes import upsert
 from tripdock.sinks.database import Database
-from tripdock.streaming.distinct import first_sightings
+from tripdock.streaming.distinct import without_replays
 from tripdock.streaming.runner import StreamRun
 
 # The totals are partitioned by this extra column, so that a batch rewrites only the months that it touches.
@@ -39,12 +40,13 @@ def keep_borough_daily_totals(
 ) -> StreamingQuery:
     """Keep ``trips``, ``revenue`` and ``last_pickup`` per ``pickup_date`` and ``borough`` up to date in ``table``.
 
-    A replayed row counts once, even across batches, which takes one entry of state per position.
+    A replayed row counts once, even across batches, which takes one bit of state per position.
     """
-    dated = trips.where(all_known(PICKUP)).select(*POSITION, PICKUP, "pulocationid", "total_amount")
+    named = ZoneNames(zones).of_pickup(trips.where(all_known(PICKUP)))
+    narrow = named.select(*POSITION, epoch_micros(F.col(PICKUP)).alias("micros"), "pickup_borough", "total_amount")
     totals = (
-        ZoneNames(zones)
-        .of_pickup(first_sightings(dated, POSITION))
+        without_replays(narrow)
+        .withColumn(PICKUP, from_epoch_micros(F.col("micros")))
         .groupBy(pickup_date().alias("pickup_date"), F.col("pickup_borough").alias("borough"))
         .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"), F.max(PICKUP).alias("last_pickup"))
     )
@@ -76,7 +78,7 @@ def _upsert_changes(
 
     def store(changed: DataFrame, batch_id: int) -> None:
         if batch_id == 0:
-            database.replace(table, changed, PARTITION)
+            database.replace(table, clustered(changed, PARTITION), PARTITION)
         else:
             upsert(database, table, changed, keys, PARTITION)
 

@@ -2,8 +2,10 @@
 
 import re
 import tempfile
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tripdock.storage import ScratchFolder
 
@@ -32,6 +34,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_with_totals(rows: DataFrame, **totals: str) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`materialize`, with the values of some SQL aggregates over all rows, taken in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(F.expr(total).alias(name) for name, total in totals.items())))
+    return stored, observation.get
+
+
 def stage(rows: DataFrame, folder: ScratchFolder | None = None) -> DataFrame:
     """Like :func:`materialize`, but as Parquet: better for many rows of which later steps read few columns."""
     spark = rows.sparkSession
