@@ -1,5 +1,6 @@
 """Each command, run in the test session against embedded Derby."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from tests.odd_tables import TIMES, TIMES_HEADER, monthly
 from tests.support import assert_rows, write_files
 from tripdock.cli import main
+from tripdock.schema import DROPOFF, PICKUP
 
 JANUARY, FEBRUARY = monthly("a", "2021-01"), monthly("a", "2021-02")
 
@@ -43,6 +45,14 @@ def test_history_commands(run, jdbc, trips, tmp_path):
     assert_rows(streamed, [("live", 3, 20, 48)])
 
 
+def test_quarantine_commands(run, jdbc, tmp_path):
+    trips = write_files(tmp_path, {JANUARY: [f"start,{DROPOFF}", "05.01.2021 10:00,unknown"]})
+    target = ["--jdbc-url", jdbc.settings.url, "--target-table", "trips"]
+    assert_rows(run("quarantine", "--trips", trips, *target).select("reason"), [("bad_header",)])
+    spelling = ["--alias", "start", PICKUP, "--time-format", "dd.MM.yyyy HH:mm", "--missing", "unknown"]
+    assert_rows(run("release", *spelling, *target).select(PICKUP, DROPOFF), [(datetime(2021, 1, 5, 10), None)])
+
+
 def test_file_commands(run, trips, odd_dir, tmp_path):
     assert_rows(run("validate", trips).select("file_path", "verdict"), [(JANUARY, "sound"), (FEBRUARY, "sound")])
     assert_rows(run("texts", trips).select("name", "is_file"), [("a", False)])

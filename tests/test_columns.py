@@ -40,6 +40,13 @@ def test_times_may_have_another_format(texts):
     assert_rows(converted, enumerate([datetime(2021, 3, 14, 2, 30), None, None]))
 
 
+def test_near_misses_of_a_time_format_are_invalid_and_the_usual_form_stays_valid(texts):
+    schema = CsvSchema({"a.b": "timestamp_ntz"}, time_format="MM/dd/yyyy HH:mm:ss")
+    near_misses = ["3/4/2021 10:00:00", "02/30/2021 10:00:00", "03/04/2021 10:00:00 or so"]
+    converted = cast_columns(texts("2021-03-04 10:00:00", *near_misses), schema, strict=False)
+    assert_rows(converted, enumerate([datetime(2021, 3, 4, 10), None, None, None]))
+
+
 def test_an_unknown_type_is_refused(texts):
     with pytest.raises(ValueError, match="Unsupported type"):
         cast_columns(texts("1"), CsvSchema({"a.b": "money"}))

@@ -1,15 +1,20 @@
 """The load jobs, against both kinds of database. The files and their faults are made up for the tests."""
 
+import gzip
+from dataclasses import replace
+from datetime import datetime
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import TIMES, TIMES_HEADER, monthly, trip
 from tests.support import assert_rows, rows_of, write_files
-from tripdock.plans import history, lookup
+from tripdock.plans import history, lookup, quarantine
 from tripdock.plans.explore import explore_and_load
 from tripdock.plans.ingest import ingest, load_and_report
 from tripdock.plans.load import TRIP_TABLE, UnsoundFilesError, load_month, reload_months_strictly, resume_month
-from tripdock.schema import PICKUP, POSITION, TRIP_FILE
+from tripdock.schema import DROPOFF, PICKUP, POSITION, TRIP_FILE
 from tripdock.sinks.database import TableExistsError
 from tripdock.sources.monthly import Deliveries
 from tripdock.tables import SCHEMAS
@@ -33,6 +38,11 @@ ZONES = [
     '2,"open',
     ",South,Lost",
 ]
+MISSPELLED = {
+    A_JANUARY: ["start,end,total_amount", f"{TIMES},1", f"{TIMES},oops"],
+    B_JANUARY: [f"{TIMES_HEADER},total_amount", "03/14/2021 02:30:00,,2", f"{TIMES},3", '"open', "soon,,4"],
+}
+LENIENT = replace(TRIP_FILE, aliases={"start": PICKUP, "end": DROPOFF}, time_format="MM/dd/yyyy HH:mm:ss")
 JANUARY_TOTALS = [(A_JANUARY, 0, 10.0), (A_JANUARY, 1, 10.0), (A_JANUARY, 2, 5.0), (B_JANUARY, 0, 7.0)]
 
 
@@ -89,6 +99,23 @@ def test_failed_loads_leave_the_table_alone(database, deliveries):
     assert database.read(TRIP_TABLE).count() == 0
 
 
+@pytest.mark.parametrize("damage", ["cut_off", "wrong_checksum", "not_gzip"])
+def test_a_file_that_cannot_be_unpacked_is_refused_and_the_others_load(catalog, deliveries, damage):
+    text = "\n".join([f"{TIMES_HEADER},extra", *(f"{TIMES},{number}" for number in range(50_000))]).encode()
+    packed = gzip.compress(text)
+    contents = {"cut_off": packed[:-100], "wrong_checksum": packed[:-8] + bytes(4) + packed[-4:], "not_gzip": text}
+    Path(deliveries.base, B_JANUARY).write_bytes(contents[damage])
+    assert_rows(load_month(catalog, deliveries).refused, [(B_JANUARY, 0, 0, "damaged")])
+    assert_rows(catalog.read(TRIP_TABLE).select("file_path", "index", "total_amount"), JANUARY_TOTALS[:3])
+
+
+def test_a_damaged_file_fails_a_strict_load(catalog, deliveries):
+    Path(deliveries.base, A_MARCH).write_bytes(b"<html>Try again later</html>")
+    with pytest.raises(UnsoundFilesError, match="damaged"):
+        load_month(catalog, deliveries, 2021, 3, strict=True)
+    assert not catalog.exists(TRIP_TABLE)
+
+
 def test_strict_reloads_report_what_the_table_held_after_each_run(catalog, deliveries):
     assert_rows(
         reload_months_strictly(catalog, deliveries),
@@ -190,6 +217,15 @@ def test_a_second_repair_removes_nothing(database, stored_history):
         assert stored_history().count() == 4
 
 
+def test_repairs_and_resumed_loads_need_no_broadcast(catalog, deliveries, no_broadcasts):
+    history.backfill(catalog, deliveries, periods=["2021-01"])
+    catalog.append(history.HISTORY_TABLE, catalog.read(history.HISTORY_TABLE).where("row_index = 1"))
+    assert_rows(history.remove_replayed_rows(catalog).select(*POSITION, "total_amount"), JANUARY_TOTALS)
+    for _ in range(2):
+        resume_month(catalog, deliveries)
+    assert_rows(catalog.read(TRIP_TABLE).select("file_path", "index", "total_amount"), JANUARY_TOTALS)
+
+
 def test_a_repair_rewrites_only_files_with_replays(spark, catalog):
     rows = [trip(A_JANUARY, 0), trip(A_MARCH, 0, extra=-0.0), trip(A_MARCH, 0, extra=-0.0), trip(A_MARCH, 1)]
     catalog.create("trips", spark.createDataFrame(rows, SCHEMAS["trip_history"]), "file_path")
@@ -202,7 +238,23 @@ def test_a_repair_rewrites_only_files_with_replays(spark, catalog):
 
 def test_quarantine_keeps_the_good_records_of_a_bad_file(database, deliveries):
     for _ in range(2):
-        assert history.load_with_quarantine(database, deliveries, "trips").count() == 7
-    assert_rows(database.read(history.QUARANTINE_TABLE), [(B_FEBRUARY, 1, "invalid_value", f"{TIMES},3,oops")])
+        assert quarantine.load_with_quarantine(database, deliveries, "trips").count() == 7
+    held = (B_FEBRUARY, 1, "invalid_value", f"{TIMES},3,oops", FILES[B_FEBRUARY][0])
+    assert_rows(database.read(quarantine.QUARANTINE_TABLE), [held])
     expected = [*JANUARY_TOTALS, (A_FEBRUARY, 0, 1.0), (B_FEBRUARY, 0, 2.0)]
     assert_rows(database.read("trips").select(*POSITION, "total_amount"), expected)
+
+
+def test_quarantined_records_are_released_once_even_after_an_interruption(database, tmp_path):
+    quarantine.load_with_quarantine(database, Deliveries(write_files(tmp_path / "trips", MISSPELLED)), "trips", "held")
+    database.create("still_held", database.read("held"))
+    released = [(A_JANUARY, 0, datetime(2021, 1, 5, 10)), (B_JANUARY, 0, datetime(2021, 3, 14, 2, 30))]
+    for held in ("held", "still_held"):
+        assert_rows(quarantine.release_quarantine(database, LENIENT, "trips", held).select(*POSITION, PICKUP), released)
+        assert_rows(database.read(held).select(*POSITION), [(A_JANUARY, 1), (B_JANUARY, 2), (B_JANUARY, 3)])
+        assert_rows(database.read("trips").select("total_amount"), [(1.0,), (2.0,), (3.0,)])
+
+
+def test_deliveries_can_be_read_leniently_from_the_start(spark, tmp_path):
+    scan = Deliveries(write_files(tmp_path, MISSPELLED), schema=LENIENT).scan(spark)
+    assert_rows(scan.files, [(A_JANUARY, 2, 1, "bad_records"), (B_JANUARY, 4, 2, "bad_records")])

@@ -5,6 +5,7 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows
@@ -86,6 +87,12 @@ def test_models_cope_with_no_training_rows_or_a_single_class(spark, odd_dir):
     assert by_position(impute_payment_types(cash, F.lit(False))).predicted_type.eq(2).all()
 
 
+def test_scoring_works_in_a_session_that_has_observed_metrics(spark, odd_dir):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    assert by_position(queries.tip_likelihood_model(session, odd_dir)).probability.between(0, 1).all()
+
+
 def test_clusters_are_tighter_than_busiest_parts_of_the_day(spark, data_dir):
     trips = pd.read_parquet(f"{data_dir}/trip_history.parquet").dropna(subset=[PICKUP, "pulocationid"])
     hours = pd.crosstab(trips.pulocationid, trips[PICKUP].dt.hour).reindex(columns=range(24), fill_value=0)

@@ -12,7 +12,7 @@ from tests.support import assert_rows
 from tripdock.operators.components import connected_components
 from tripdock.operators.joins import BROADCAST_BYTES_SETTING, Lookup
 from tripdock.operators.quantiles import exact_percentiles
-from tripdock.operators.replays import count_distinct_rows, files_with_replays, without_positions
+from tripdock.operators.replays import Replays, count_distinct_rows, without_positions
 from tripdock.operators.windows import BandedWindow
 from tripdock.session import settings
 
@@ -92,7 +92,10 @@ def test_masks_tell_positions_apart_at_word_borders(spark):
     stored = [*(("a", index) for index in indexes[::2]), *(("b", index) for index in [63, *indexes[1::2]])]
     frame = spark.createDataFrame(stored, "file_path string, row_index bigint")
     assert_rows(count_distinct_rows(frame), [(len(indexes),)])
-    assert_rows(files_with_replays(frame), [("b",)])
+    replays, suspects = Replays(frame), [("b", 1), ("b", 63), ("b", 63)]
+    assert_rows(replays.files(), [("b",)])
+    assert_rows(replays.suspects(frame), suspects)
+    assert_rows(replays.others(frame), [row for row in stored if row not in suspects])
     lacking = without_positions(spark.createDataFrame(rows, [*frame.columns, "mask"]), frame)
     assert_rows(lacking, [row for row in rows if row[:2] not in stored])
 

@@ -107,6 +107,20 @@ def test_a_table_set_aside_by_an_interrupted_swap_comes_back(spark, catalog, pai
     assert_rows(catalog.read("t"), [(1, "a")])
 
 
+def test_a_crash_between_deleting_and_moving_a_partition_loses_nothing(spark, catalog, pairs, monkeypatch):
+    def die_after_deleting(*_, **__):
+        spark.sql(f"ALTER TABLE {catalog.name}.t DROP PARTITION (part = 'a')")
+        raise SystemError("crash")
+
+    catalog.create("t", pairs((1, "a"), (2, "b")), "part")
+    with monkeypatch.context() as patch, pytest.raises(SystemError):
+        patch.setattr(DataFrameWriter, "insertInto", die_after_deleting)
+        upsert(catalog, "t", pairs((3, "a")), ["n"], "part")
+    upsert(catalog, "t", pairs((3, "a")), ["n"], "part")
+    assert_rows(catalog.read("t"), [(1, "a"), (2, "b"), (3, "a")])
+    assert not catalog.recover("t")
+
+
 def test_a_task_that_commits_twice_does_not_double_rows(jdbc, pairs, monkeypatch):
     save, saves = DataFrameWriter.save, []
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripdock.functions.csv import is_filled
-from tripdock.functions.names import backquoted, sql_texts
+from tripdock.functions.names import backquoted, sql_map
 from tripdock.functions.periods import file_fleet, file_period
 from tripdock.functions.values import infer_type, is_missing, null_if_missing
 from tripdock.operators.joins import Lookup
@@ -42,7 +42,7 @@ def first_records(lines: DataFrame, count: int = 5, schema: CsvSchema = TRIP_FIL
         .where(F.col("place") <= count + 1)
         .withColumn("header", F.first("line").over(in_order))
         .where(F.col("place") > 1)
-        .selectExpr("*", f"{parsing.header_names('header')} AS names")
+        .selectExpr("*", f"{parsing.header_names('header', schema)} AS names")
         .selectExpr("file_path", "bigint(place - 2) AS row_index", "line", *parsing.header_layout("names", schema))
     )
     values = [
@@ -63,7 +63,7 @@ def type_profile(lines: DataFrame, schema: CsvSchema = TRIP_FILE) -> DataFrame:
     )
     # Every unbroken record has a first field, so the fullest column tells how many there are.
     records = F.max("fields").over(Window.partitionBy("file_path"))
-    declared = F.expr(f"map_from_arrays({sql_texts(schema.types)}, {sql_texts(schema.types.values())})[column_name]")
+    declared = F.expr(f"{sql_map(schema.types)}[column_name]")
     return (
         table.columns()
         .where("is_first")

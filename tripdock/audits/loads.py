@@ -13,7 +13,7 @@ from tripdock.functions.periods import (
 )
 from tripdock.operators.windows import BandedWindow
 from tripdock.schema import PICKUP, POSITION, TRIP_COLUMNS, TRIP_FILE
-from tripdock.sources.lines import LineTable, with_row_index
+from tripdock.sources.lines import LineTable, file_headers, with_row_index
 from tripdock.workspace import materialize
 
 _BAND_BITS = 20
@@ -23,32 +23,36 @@ def reconcile(lines: DataFrame, trips: DataFrame) -> DataFrame:
     """Compare the good records of delivered files with the stored rows, by position and by all 18 values.
 
     Per file on either side: ``source_rows``, ``stored_rows``, ``not_stored``, ``surplus`` and a ``status`` of
-    ``not_loaded``, ``no_source``, ``match`` or ``mismatch``.
+    ``not_loaded``, ``no_source``, ``match`` or ``mismatch``. The rows of a file that only one side has are just
+    counted, so checking a few deliveries against a long history doesn't shuffle that history.
     """
-    table = LineTable(lines, TRIP_FILE)
-    records = table.parsed(TRIP_COLUMNS).selectExpr(
-        "file_path", "line_id", "int(fault IS NULL) AS in_source", *TRIP_COLUMNS
+    stored = trips.groupBy("file_path").agg(F.count("*").alias("stored_rows"))
+    table = LineTable(lines, TRIP_FILE, file_headers(lines, TRIP_FILE).join(stored, "file_path", "full"))
+    unloaded = (
+        table.parsed(where="stored_rows IS NULL")
+        .groupBy("file_path", "fault")
+        .count()
+        .selectExpr("file_path", "if(fault IS NULL, count, 0) AS in_source", "0 AS in_table")
     )
-    both_sides = with_row_index(records).unionByName(trips.withColumn("in_table", F.lit(1)), allowMissingColumns=True)
-    # Grouping instead of joining merges replayed rows before the shuffle, and treats null as equal to null.
-    versions = both_sides.groupBy(*POSITION, *TRIP_COLUMNS).agg(
-        F.zeroifnull(F.sum("in_source")).alias("in_source"), F.count("in_table").alias("in_table")
+    on_both_sides = "records > 0 AND stored_rows > 0"
+    compared = _count_versions(
+        table.parsed(TRIP_COLUMNS, where=on_both_sides),
+        table.headers.part(where=on_both_sides).join(trips, "left_semi"),
     )
-    counts = versions.groupBy("file_path").agg(
-        F.sum("in_source").alias("source_rows"),
-        F.sum("in_table").alias("stored_rows"),
-        F.sum(F.least("in_source", "in_table")).alias("matched"),
+    counts = (
+        compared.union(unloaded)
+        .groupBy("file_path")
+        .agg(F.sum("in_source").alias("source_rows"), F.sum(F.least("in_source", "in_table")).alias("matched"))
     )
-    delivered = table.files.select("file_path", F.lit(True).alias("delivered"))
     status = (
         F.when(F.col("stored_rows") == 0, "not_loaded")
-        .when(F.col("delivered").isNull(), "no_source")
+        .when(F.col("records").isNull(), "no_source")
         .when((F.col("not_stored") == 0) & (F.col("surplus") == 0), "match")
         .otherwise("mismatch")
     )
     return (
-        counts.join(delivered, "file_path", "full")
-        .fillna(0)
+        table.files.join(counts, "file_path", "left")
+        .fillna(0, ["source_rows", "stored_rows", "matched"])
         .withColumn("not_stored", F.col("source_rows") - F.col("matched"))
         .withColumn("surplus", F.col("stored_rows") - F.col("matched"))
         .select("file_path", "source_rows", "stored_rows", "not_stored", "surplus", status.alias("status"))
@@ -130,3 +134,15 @@ def out_of_month(trips: DataFrame) -> DataFrame:
             F.max("latest").alias("latest_pickup"),
         )
     )
+
+
+def _count_versions(records: DataFrame, trips: DataFrame) -> DataFrame:
+    """For each distinct position and trip: its ``file_path``, and how often it is ``in_source`` and ``in_table``."""
+    source = with_row_index(records.selectExpr("file_path", "line_id", "int(fault IS NULL) AS good", *TRIP_COLUMNS))
+    # Grouping instead of joining merges replayed rows before the shuffle, and treats null as equal to null.
+    return (
+        source.unionByName(trips.withColumn("stored", F.lit(1)), allowMissingColumns=True)
+        .groupBy(*POSITION, *TRIP_COLUMNS)
+        .agg(F.zeroifnull(F.sum("good")).alias("in_source"), F.count("stored").alias("in_table"))
+        .select("file_path", "in_source", "in_table")
+    )

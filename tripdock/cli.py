@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tripdock.audits import deliveries as delivery_audits
 from tripdock.audits import queries as audit_queries
 from tripdock.models import queries as model_queries
-from tripdock.plans import explore, export, history, ingest, load
+from tripdock.plans import explore, export, history, ingest, load, quarantine
 from tripdock.reports import queries as report_queries
-from tripdock.schema import DEFAULT_CHUNK_SIZE
+from tripdock.schema import DEFAULT_CHUNK_SIZE, TRIP_FILE, CsvSchema
 from tripdock.sinks.connect import open_database
 from tripdock.sinks.database import Database
 from tripdock.sinks.jdbc import JdbcDatabase, JdbcSettings
@@ -81,16 +81,29 @@ def _repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return history.remove_replayed_rows(_database(spark, args), args.target_table).where("copies > 1")
 
 
+def _quarantine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load all months record by record, and give the records that were set aside."""
+    database = _database(spark, args)
+    quarantine.load_with_quarantine(database, _deliveries(args), args.target_table, args.quarantine_table)
+    return database.read(args.quarantine_table)
+
+
+def _release(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load the quarantined records that can be read with the given aliases and formats."""
+    database = _database(spark, args)
+    return quarantine.release_quarantine(database, _schema(args), args.target_table, args.quarantine_table)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load monthly files into a history table as they arrive."""
     database, run = _database(spark, args), StreamRun(args.checkpoint, args.interval)
-    load_arriving_files(database, args.folder, args.target_table, run).awaitTermination()
+    load_arriving_files(database, args.folder, args.target_table, run, schema=_schema(args)).awaitTermination()
     return ingest.table_summary(database, args.target_table)
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Check every file below a folder without loading it."""
-    return delivery_audits.validate_files(read_lines(spark, args.folder))
+    return delivery_audits.validate_files(read_lines(spark, args.folder), _schema(args))
 
 
 def _stamp(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -110,7 +123,12 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _deliveries(args: argparse.Namespace) -> Deliveries:
-    return Deliveries(args.trips, args.fleet)
+    return Deliveries(args.trips, args.fleet, _schema(args))
+
+
+def _schema(args: argparse.Namespace) -> CsvSchema:
+    tokens = (*TRIP_FILE.missing_tokens, *args.missing)
+    return replace(TRIP_FILE, missing_tokens=tokens, time_format=args.time_format, aliases=dict(args.alias))
 
 
 def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
@@ -125,7 +143,7 @@ def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
 
 
 def _parser() -> argparse.ArgumentParser:
-    result, target, source, month, history_table = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    result, target, spelling, month, history_table, tables = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     result.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     result.add_argument("--rows", type=int, default=20, help="rows to show")
 
@@ -139,6 +157,13 @@ def _parser() -> argparse.ArgumentParser:
     target.add_argument("--pg-pass", help="defaults to the environment variable PGPASSWORD")
     target.add_argument("--connections", type=int, default=JdbcSettings.connections, help="parallel JDBC writers")
 
+    spelling.add_argument(
+        "--alias", action="append", default=[], nargs=2, metavar=("OTHER", "NAME"), help="read header OTHER as NAME"
+    )
+    spelling.add_argument("--time-format", help='also accept times like this, such as "MM/dd/yyyy HH:mm:ss"')
+    spelling.add_argument("--missing", action="append", default=[], help="also read this as null; may be repeated")
+
+    source = argparse.ArgumentParser(add_help=False, parents=[spelling])
     source.add_argument("--trips", required=True, help="the folder or URL under which the fleets' folders lie")
     source.add_argument("--fleet", action="append", default=[], help="read only this fleet; may be repeated")
 
@@ -147,6 +172,8 @@ def _parser() -> argparse.ArgumentParser:
     month.add_argument("--target-table", default=load.TRIP_TABLE)
     month.add_argument("--chunksize", type=int, default=DEFAULT_CHUNK_SIZE, help="rows per batch of inserts")
     history_table.add_argument("--target-table", default=history.HISTORY_TABLE)
+    tables.add_argument("--target-table", required=True, help="the table for good records")
+    tables.add_argument("--quarantine-table", default=quarantine.QUARANTINE_TABLE)
 
     parser = argparse.ArgumentParser(prog="tripdock", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -168,14 +195,16 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_merge, source, history_table, target)
     add(_repair, history_table, target)
+    add(_quarantine, source, tables, target)
+    add(_release, spelling, tables, target)
 
-    command = add(_stream, target)
+    command = add(_stream, spelling, target)
     command.add_argument("folder", help="the folder under which the fleets' folders lie")
     command.add_argument("--target-table", required=True, help="a new checkpoint starts this table afresh")
     command.add_argument("--checkpoint", required=True, help="a shared folder for the stream's progress")
     command.add_argument("--interval", help='keep running, with a batch every so often, such as "1 minute"')
 
-    add(_validate).add_argument("folder")
+    add(_validate, spelling).add_argument("folder")
 
     command = add(_stamp)
     command.add_argument("month", type=int)

@@ -1,6 +1,6 @@
 """Names and texts that come from files, and so may hold any character."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from itertools import chain, count
 
 from pyspark.sql import Column
@@ -22,6 +22,11 @@ def sql_texts(texts: Iterable[str]) -> str:
     return f"cast(array({', '.join(map(sql_text, texts))}) AS array<string>)"
 
 
+def sql_map(texts: Mapping[str, str]) -> str:
+    """A Spark SQL map of string literals."""
+    return f"map_from_arrays({sql_texts(texts)}, {sql_texts(texts.values())})"
+
+
 def is_one_of(text: str, choices: Iterable[str]) -> str:
     """SQL for: the ``text`` expression equals one of the choices. For long lists it is far quicker than ``isin``."""
     listed = ", ".join(map(sql_text, choices))

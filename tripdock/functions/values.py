@@ -56,7 +56,7 @@ def parse_as(
     - ``bigint``: exact within 64 bits. ``1.0`` is 1, but ``1.5`` is invalid.
     - ``double``: a finite number in decimal or scientific notation.
     - ``timestamp_ntz``: a real ``YYYY-MM-DD HH:MM:SS``, optionally with a ``T`` and up to six decimals; or
-      whatever matches ``time_format``, if that is given.
+      else whatever matches ``time_format``, if that is given.
     - ``boolean``: ``true`` or ``false`` in any case.
     - ``string``: any text, unchanged.
 
@@ -69,7 +69,8 @@ def parse_as(
         raise ValueError(f"Unsupported type {data_type!r}; choose from string, {', '.join(_SPELLINGS)}")
     if data_type == "timestamp_ntz" and time_format:
         arguments = f"trim({null_if_missing(text, tokens)}), {sql_text(time_format)}"
-        return f"if(try_to_timestamp({arguments}) IS NULL, NULL, to_timestamp_ntz({arguments}))"
+        formatted = f"if(try_to_timestamp({arguments}) IS NULL, NULL, to_timestamp_ntz({arguments}))"
+        return f"coalesce({parse_as(text, data_type, tokens)}, {formatted})"
     # Most tokens fail the spelling check anyway; only one like -999 has to be looked for.
     text = null_if_missing(text, [token for token in tokens if re.fullmatch(_SPELLINGS[data_type], token)])
     digits = f"substring_index({text}, '.', 1)" if data_type == "bigint" else text

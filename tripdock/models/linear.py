@@ -60,6 +60,8 @@ def predict_class(training: DataFrame, rows: DataFrame, features: Sequence[str],
         return rows.withColumn("probabilities", F.array(F.lit(1.0)))
     hasher = _hasher(cells, features)
     model = LogisticRegression(**_fit_options(ridge / total)).fit(hasher.transform(cells))
+    # The training summary would take the whole session along to every task, and a session can't always be serialized.
+    model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
     return model.transform(hasher.transform(rows)).withColumn("probabilities", vector_to_array(F.col("probability")))
 
 

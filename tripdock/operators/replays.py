@@ -22,9 +22,36 @@ def count_distinct_rows(trips: DataFrame, *by: str) -> DataFrame:
     return _masks(trips, *by).groupBy(*by).agg(F.sum(F.bit_count("mask")).alias("count"))
 
 
-def files_with_replays(trips: DataFrame) -> DataFrame:
-    """Each ``file_path`` that has some position more than once."""
-    return _masks(trips).where(F.col("row_count") > F.bit_count("mask")).select("file_path").distinct()
+class Replays:
+    """Where a table has some position more than once, to the nearest 64 positions.
+
+    Replays come in runs, so this sets apart the few rows that need comparing from the many that don't.
+    """
+
+    def __init__(self, trips: DataFrame):
+        crowded = _masks(trips).where(F.col("row_count") > F.bit_count("mask"))
+        self._words = Lookup.computed(crowded.select("file_path", "word"), ["file_path", "word"])
+
+    @property
+    def are_few(self) -> bool:
+        """Whether rows are told apart where they lie, without a shuffle."""
+        return self._words.is_small
+
+    def files(self) -> DataFrame:
+        """Each ``file_path`` with a replay."""
+        return self._words.rows.select("file_path").distinct()
+
+    def suspects(self, trips: DataFrame) -> DataFrame:
+        """The rows that are replayed, with some of their neighbours."""
+        return self._select(trips, "left_semi")
+
+    def others(self, trips: DataFrame) -> DataFrame:
+        """The rows that aren't :meth:`suspects`."""
+        return self._select(trips, "left_anti")
+
+    def _select(self, trips: DataFrame, how: str) -> DataFrame:
+        placed = trips.withColumn("_word", _word("row_index"))
+        return self._words.join(placed, how, names={"word": "_word"}).drop("_word")
 
 
 def without_positions(rows: DataFrame, others: DataFrame, position: Sequence[str] = POSITION) -> DataFrame:

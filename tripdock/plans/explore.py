@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripdock.functions.periods import format_period
 from tripdock.operators.overview import chunk_row_counts, head, shape
 from tripdock.plans.load import DEFAULT_MONTH, DEFAULT_YEAR, STORED_POSITION, TRIP_TABLE, stored_trips
-from tripdock.schema import DEFAULT_CHUNK_SIZE, TRIP_FILE
+from tripdock.schema import DEFAULT_CHUNK_SIZE
 from tripdock.sinks.database import Database
 from tripdock.sources.csv_files import CsvScan
 from tripdock.sources.monthly import Deliveries, TripScan
@@ -49,11 +49,12 @@ def explore_and_load(
     The table must not exist, so that exploring can't wipe out a real load. Chunks are appended in parallel, at the
     first of the ``chunk_sizes``; the report has all of them.
     """
-    spark, periods = database.spark, [format_period(year, month)]
-    with deliveries.files(spark, periods) as (folder, sizes), TripScan(spark, folder, sizes, periods) as scan:
+    spark, schema, periods = database.spark, deliveries.schema, [format_period(year, month)]
+    with deliveries.files(spark, periods) as (folder, sizes), TripScan(spark, folder, sizes, schema, periods) as scan:
         refused = {row["file_path"] for row in scan.refused.select("file_path").collect()}
-        with CsvScan(spark, folder, {path: sizes[path] for path in sizes.keys() - refused}) as untyped:
-            types = {name: (found, TRIP_FILE.types.get(name)) for name, found in untyped.undeclared_columns().items()}
+        sound = {path: sizes[path] for path in sizes.keys() - refused}
+        with CsvScan(spark, folder, sound, replace(schema, types={})) as untyped:
+            types = {name: (found, schema.types.get(name)) for name, found in untyped.undeclared_columns().items()}
         rows = scan.table(position=STORED_POSITION)
         first_rows, size = head(rows, order=STORED_POSITION).collect(), shape(rows.drop(*STORED_POSITION)).first()
         log.info("First rows: %s\nShape: %s\nInferred and declared types: %s", first_rows, size, types)

@@ -1,7 +1,8 @@
 """Maintaining a table that keeps all months.
 
 A *history table* has ``file_path``, ``row_index`` and the 18 declared columns in lower case; its schema doesn't follow
-the headers. It is partitioned by ``file_path``, so a job rewrites only the files that it changes.
+the headers. It is partitioned by ``file_path``, so a job reads and rewrites only the files that it changes. Jobs
+name those partitions in a list, which is never longer than the one that the catalog keeps.
 """
 
 from collections.abc import Iterable
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tripdock.functions.names import column, is_one_of
 from tripdock.operators.joins import Lookup
 from tripdock.operators.partitions import clustered
-from tripdock.operators.replays import distinct_rows, files_with_replays
+from tripdock.operators.replays import Replays, distinct_rows
 from tripdock.plans.load import LoadReport
 from tripdock.schema import POSITION, TRIP_COLUMNS, TRIP_TYPES
 from tripdock.sinks.database import Database
@@ -21,7 +22,6 @@ from tripdock.sources.monthly import Deliveries, TripScan
 from tripdock.workspace import materialize, stage
 
 HISTORY_TABLE = "trip_history"
-QUARANTINE_TABLE = "trip_quarantine"
 
 
 @dataclass(frozen=True)
@@ -64,16 +64,17 @@ def merge_republished(database: Database, deliveries: Deliveries, table: str = H
     Other files aren't opened, and only the partitions of files with a change are rewritten.
     """
     spark = database.spark
+    database.recover(table)
     with deliveries.files(spark) as (folder, sizes):
         republished = [row["file_path"] for row in _stored_files(database, table, sizes).collect()]
-        with TripScan(spark, folder, {path: sizes[path] for path in republished}) as scan:
+        with TripScan(spark, folder, {path: sizes[path] for path in republished}, deliveries.schema) as scan:
             sound = [row["file_path"] for row in scan.sound.collect()]
             stored = distinct_rows(database.read(table).where(is_one_of("file_path", sound)), *TRIP_COLUMNS)
             changes = stage(row_changes(stored, scan.trips()))
             changed = Lookup.computed(changes.select("file_path").distinct(), ["file_path"])
             # With all of its changes applied, a file's stored rows are exactly its new records.
             merged = changed.join(scan.trips(), "left_semi")
-            database.replace_partitions(table, merged, "file_path", scan.files_without_trips())
+            database.rewrite_partitions(table, merged, "file_path", scan.files_without_trips())
             return changes
 
 
@@ -101,31 +102,20 @@ def row_changes(stored: DataFrame, records: DataFrame) -> DataFrame:
 def remove_replayed_rows(database: Database, table: str = HISTORY_TABLE) -> DataFrame:
     """Leave the table with one row per position. Returns its rows, with the number of ``copies`` that each had.
 
-    The positions alone show which files have replays; only those are read in full and rewritten.
+    The positions alone show where the replays are. Only the rows there are shuffled, and only their files rewritten.
     """
+    database.recover(table)
     stored = database.read(table)
-    affected = Lookup.computed(files_with_replays(stored), ["file_path"])
-    repaired = stage(_count_copies(affected.join(stored, "left_semi")))
-    database.replace_partitions(table, clustered(repaired.drop("copies"), "file_path"), "file_path")
-    intact = affected.join(database.read(table), "left_anti").withColumn("copies", F.lit(1))
+    replays = Replays(stored)
+    affected = stored.where(is_one_of("file_path", (row["file_path"] for row in replays.files().collect())))
+    repaired = stage(clustered(_count_copies(replays.suspects(affected)), "file_path"))
+    others = replays.others(affected)
+    others = others if replays.are_few else clustered(others, "file_path")
+    database.rewrite_partitions(table, others.unionByName(repaired.drop("copies")), "file_path")
+    intact = replays.others(database.read(table)).withColumn("copies", F.lit(1))
     return repaired.unionByName(intact).select(*POSITION, *TRIP_COLUMNS, "copies")
 
 
-def load_with_quarantine(
-    database: Database, deliveries: Deliveries, table: str, quarantine: str = QUARANTINE_TABLE
-) -> DataFrame:
-    """Load all monthly files record by record, replacing both tables.
-
-    A good record goes to ``table``. Any other goes to ``quarantine``, with its ``reason`` and ``raw_line``, and keeps
-    its position. Returns the rows of both tables together.
-    """
-    with deliveries.scan(database.spark) as scan:
-        bad = scan.records().where(F.col("fault").isNotNull())
-        database.replace(quarantine, bad.select(*POSITION, F.col("fault").alias("reason"), "raw_line"))
-        database.replace(table, scan.trips(whole_files=False))
-    return database.read(quarantine).unionByName(database.read(table), allowMissingColumns=True)
-
-
 def _count_copies(stored: DataFrame) -> DataFrame:
     """Grouping would turn -0.0 into 0.0, so doubles are carried along instead."""
     numbers = [name for name, data_type in TRIP_TYPES.items() if data_type == "double"]

@@ -37,12 +37,14 @@ class CsvSchema:
         required: Names without which a header is not accepted.
         missing_tokens: Field values that are read as null.
         time_format: A Spark datetime pattern, for times that aren't written as ``YYYY-MM-DD HH:MM:SS``.
+        aliases: Other spellings of header names, each with the name that it stands for.
     """
 
     types: Mapping[str, str] = field(default_factory=dict)
     required: tuple[str, ...] = ()
     missing_tokens: tuple[str, ...] = MISSING_TOKENS
     time_format: str | None = None
+    aliases: Mapping[str, str] = field(default_factory=dict)
 
 
 PICKUP = "tpep_pickup_datetime"

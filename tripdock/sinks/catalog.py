@@ -19,7 +19,8 @@ class CatalogDatabase(Database):
     """Managed Parquet tables in the catalog database ``name``, which is created at ``location`` if it is missing.
 
     A table is replaced by filling a staging table and renaming it. The old table is set aside until that has worked,
-    and is taken back into use if the application died between the two renames.
+    and is taken back into use if the application died between the two renames. Spark replaces a partition by
+    deleting it first, so rewritten rows are kept in a side table until all of them are in place.
 
     Rows are written by the tasks that hold them, without a shuffle. If those of a partition are scattered over many
     tasks, pass them through :func:`~tripdock.operators.partitions.clustered` first.
@@ -46,13 +47,21 @@ class CatalogDatabase(Database):
         self.spark.catalog.refreshTable(self._qualified(table))
         return self.spark.table(self._qualified(table))
 
+    def recover(self, table: str) -> bool:
+        if not self._has(_pending(table)):
+            return False
+        self._swap_partitions(table, self.read(_pending(table)))
+        self._drop(_pending(table))
+        return True
+
     def drop(self, table: str) -> None:
+        self._drop(_pending(table))
         self._drop(_set_aside(table))
         self._drop(table)
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        had_table, staging = self.exists(table), staging_name()
-        rows.write.saveAsTable(self._qualified(staging), format="parquet", partitionBy=partition_by)
+        self.recover(table)
+        had_table, staging = self.exists(table), self._stage(rows, partition_by)
         if not had_table:
             self._rename(staging, table)
             return
@@ -61,20 +70,43 @@ class CatalogDatabase(Database):
         self._rename(staging, table)
         self._drop(_set_aside(table))
 
+    def rewrite_partitions(self, table: str, rows: DataFrame, partition_by: str, emptied: Sequence[str] = ()) -> None:
+        if not self.exists(table) or self._partition_columns(table) != [partition_by]:
+            # The table is then swapped as a whole, which is safe as it is.
+            self.replace_partitions(table, rows, partition_by, emptied)
+            return
+        self.recover(table)
+        self._rename(self._stage(self._fitted(table, rows)), _pending(table))
+        self.recover(table)
+        self._drop_partitions(table, partition_by, emptied)
+
     def _insert(self, table: str, rows: DataFrame) -> None:
+        self.recover(table)
         rows.write.insertInto(self._qualified(table))
 
     def _overwrite(self, table: str, rows: DataFrame, partition_by: str, emptied: Sequence[str]) -> None:
-        key = backquoted(partition_by)
-        if self._partition_columns(table) != [partition_by]:
+        self.recover(table)
+        if self._partition_columns(table) == [partition_by]:
+            self._swap_partitions(table, rows)
+        else:
             # Rewritten once, so that later calls touch only their own partitions.
-            others = Lookup.computed(rows.select(key).distinct(), [partition_by]).join(self.read(table), "left_anti")
+            replaced = Lookup.computed(rows.select(backquoted(partition_by)).distinct(), [partition_by])
+            others = replaced.join(self.read(table), "left_anti")
             self.replace(table, clustered(others.unionByName(rows), partition_by), partition_by)
-        else:
-            with settings(rows.sparkSession, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-                rows.write.insertInto(self._qualified(table), overwrite=True)
+        self._drop_partitions(table, partition_by, emptied)
+
+    def _stage(self, rows: DataFrame, partition_by: str | None = None) -> str:
+        name = staging_name()
+        rows.write.saveAsTable(self._qualified(name), format="parquet", partitionBy=partition_by)
+        return name
+
+    def _swap_partitions(self, table: str, rows: DataFrame) -> None:
+        with settings(rows.sparkSession, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+            rows.write.insertInto(self._qualified(table), overwrite=True)
+
+    def _drop_partitions(self, table: str, partition_by: str, emptied: Sequence[str]) -> None:
         for values in batched(emptied, _PARTITIONS_PER_STATEMENT):
-            specs = ", ".join(f"PARTITION ({key} = {sql_text(value)})" for value in values)
+            specs = ", ".join(f"PARTITION ({backquoted(partition_by)} = {sql_text(value)})" for value in values)
             self.spark.sql(f"ALTER TABLE {self._qualified(table)} DROP IF EXISTS {specs}")
 
     def _partition_columns(self, table: str) -> list[str]:
@@ -100,3 +132,7 @@ class CatalogDatabase(Database):
 
 def _set_aside(table: str) -> str:
     return f"{table}__replaced"
+
+
+def _pending(table: str) -> str:
+    return f"{table}__pending"

@@ -22,11 +22,12 @@ def upsert(database: Database, table: str, rows: DataFrame, keys: Sequence[str],
     Only the partitions that the rows fall into are read and rewritten. ``partition_by`` must follow from the keys and
     have few enough values to list. The rows are read several times, so pass stored ones.
     """
+    database.recover(table)
     if database.exists(table):
         touched = [row[0] for row in rows.select(partition_by).distinct().collect()]
         stored = database.read(table).where(F.col(partition_by).isin(touched))
         rows = _without_keys(stored, rows, keys).unionByName(rows)
-    database.replace_partitions(table, clustered(rows, partition_by), partition_by)
+    database.rewrite_partitions(table, clustered(rows, partition_by), partition_by)
 
 
 def _without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -51,6 +51,13 @@ class Database(ABC):
     def _overwrite(self, table: str, rows: DataFrame, partition_by: str, emptied: Sequence[str]) -> None:
         """:meth:`replace_partitions` for a table that exists, and rows that have its schema."""
 
+    def recover(self, table: str) -> bool:
+        """Complete a :meth:`rewrite_partitions` that a crash cut short, and tell whether there was one.
+
+        Writes do this by themselves. A job that derives its rows from the table calls it before reading.
+        """
+        return False
+
     def in_chunks_of(self, rows: int) -> "Database":
         """This database, sending at most so many rows at a time. What gets stored doesn't depend on it."""
         if rows < 1:
@@ -92,6 +99,13 @@ class Database(ABC):
         else:
             self.replace(table, rows, partition_by)
 
+    def rewrite_partitions(self, table: str, rows: DataFrame, partition_by: str, emptied: Sequence[str] = ()) -> None:
+        """:meth:`replace_partitions` for rows that depend on what the table holds, so that no rerun could restore it.
+
+        No partition is lost, at whatever moment the application dies.
+        """
+        self.replace_partitions(table, rows, partition_by, emptied)
+
     def describe(self, table: str) -> DataFrame:
         """One row per stored column: ``ordinal``, ``column_name``, ``data_type`` and the table's ``row_count``."""
         stored = self.read(table)

@@ -54,8 +54,9 @@ class CsvScan:
         multiline: Allow line breaks in quoted fields. Each file must then fit into one task's memory.
 
     Attributes:
-        paths: The paths of the files.
+        paths: The paths of the files that were read.
         files: One row per file: ``file_path``, ``records``, ``bad_records`` and ``verdict``.
+        headers: One row per file: ``file_path`` and its ``header`` line.
         refused_count: The number of files that aren't sound.
     """
 
@@ -87,6 +88,7 @@ class CsvScan:
             self._scratch.discard()
             raise
         self.files = blocks.where("is_first").select("file_path", "records", "bad_records", "verdict")
+        self.headers = headers.rows.select("file_path", "header")
         self.refused_count: int = totals["refused"]
         self._blocks = Lookup(blocks, ["file", "block"], totals["size_bytes"])
         self._has_undeclared = totals["has_undeclared"]
@@ -252,7 +254,7 @@ def _read_headers(files: DataFrame, folder: Folder, schema: CsvSchema) -> DataFr
 
     named = parsing.with_header_names(files.withColumn("header", first_lines("file_path")), schema)
     return named.selectExpr("*", f"array_except(names, {sql_texts(schema.types)}) AS undeclared_names").selectExpr(
-        "* EXCEPT (header, names)",
+        "* EXCEPT (names)",
         *parsing.header_layout("names", schema),
         f"{parsing.positions('names', 'undeclared_names')} AS undeclared_slots",
     )

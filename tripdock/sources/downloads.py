@@ -88,14 +88,13 @@ def land_downloads(downloads: DataFrame, landing: str) -> DataFrame:
     Returns one row per ``url``: ``attempts``, ``failed_attempts``, ``landed`` and, if it is, the ``download_id`` that
     was copied with the ``size_bytes``, ``sha256`` and ``landed_path`` of the copy.
     """
-    urls = Lookup.computed(
-        downloads.groupBy("url").agg(
-            F.count("*").alias("attempts"),
-            F.count_if(~succeeded()).alias("failed_attempts"),
-            F.max(F.when(succeeded(), attempt_order()))["download_id"].alias("download_id"),
-        ),
-        ["download_id"],
+    attempts = downloads.select("url", F.when(succeeded(), attempt_order()).alias("success"))
+    per_url = attempts.groupBy("url").agg(
+        F.count("*").alias("attempts"),
+        F.count_if(F.col("success").isNull()).alias("failed_attempts"),
+        F.max("success")["download_id"].alias("download_id"),
     )
+    urls = Lookup.computed(per_url, ["download_id"])
     served = urls.part(where="download_id IS NOT NULL")
     bodies = served.join(_balanced(downloads.select("download_id", "url", "body")), "left_semi")
     manifest = land_bodies(bodies.select("url", "body"), landing)
@@ -135,7 +134,7 @@ def _body_lines(downloads: DataFrame) -> DataFrame:
         downloads.selectExpr("*", "endswith(url, '.gz') AS is_packed")
         .withColumn("unpacked", unpack(F.expr("if(is_packed, body, NULL)")))
         .selectExpr("*", f"{split_lines('try_validate_utf8(string(if(is_packed, unpacked, body)))')} AS lines")
-        .selectExpr("*", f"{parsing.header_names('get(lines, 0)')} AS names")
+        .selectExpr("*", f"{parsing.header_names('get(lines, 0)', TRIP_FILE)} AS names")
         .selectExpr("download_id", "lines", f"{body_fault} AS body_fault", *parsing.header_layout("names", TRIP_FILE))
         .selectExpr("*", "if(body_fault IS NULL, slice(lines, 2, size(lines)), NULL) AS records")
         .selectExpr("*", "posexplode_outer(records) AS (place, line)")

@@ -52,30 +52,43 @@ def number_records(lines: DataFrame) -> DataFrame:
 class LineTable:
     """The records of a table of lines, each read by the header of its own file.
 
+    Args:
+        lines: The table of lines.
+        schema: The declared columns.
+        files: The result of :func:`file_headers`, for a caller that has joined facts of its own to it.
+
     Attributes:
-        files: The result of :func:`file_headers`, with each file's layout.
+        headers: ``files`` as a stored lookup, with each file's layout.
     """
 
-    def __init__(self, lines: DataFrame, schema: CsvSchema):
+    def __init__(self, lines: DataFrame, schema: CsvSchema, files: DataFrame | None = None):
         self.schema = schema
-        headers = file_headers(lines, schema).selectExpr("* EXCEPT (header)", *header_layout("names", schema))
-        self._headers = Lookup.computed(headers, ["file_path"])
-        self.files = self._headers.rows
-        self._lines = lines
+        files = file_headers(lines, schema) if files is None else files
+        layouts = files.selectExpr("* EXCEPT (header)", *header_layout("names", schema))
+        self.headers = Lookup.computed(layouts, ["file_path"])
+        self._lines = spread(lines)
+
+    @property
+    def files(self) -> DataFrame:
+        """The rows of :attr:`headers`."""
+        return self.headers.rows
 
     def split(self) -> DataFrame:
         """Every record with its ``fields``; see :func:`~tripdock.sources.records.with_fields`."""
         return with_fields(self._records())
 
-    def parsed(self, names: Sequence[str] | None = None) -> DataFrame:
-        """Every record with its values and ``fault``; see :func:`~tripdock.sources.records.with_values`."""
-        return with_values(self._records(), self.schema, names)
+    def parsed(self, names: Sequence[str] | None = None, *, where: str | None = None) -> DataFrame:
+        """Every record with its values and ``fault``; see :func:`~tripdock.sources.records.with_values`.
+
+        ``where``, a condition on :attr:`files`, leaves the other files out.
+        """
+        return with_values(self._records(where), self.schema, names)
 
     def columns(self) -> DataFrame:
         """One row per file and header field: ``ordinal``, ``column_name`` and ``is_first``, false for a repeat."""
         named = self.files.selectExpr("file_path", "names", "posexplode(names) AS (ordinal, column_name)")
         return named.selectExpr("* EXCEPT (names)", "ordinal = array_position(names, column_name) - 1 AS is_first")
 
-    def _records(self) -> DataFrame:
-        layouts = self._headers.part("header_id", "width", "slots")
-        return layouts.join(spread(self._lines).where(is_filled("line"))).where("line_id > header_id")
+    def _records(self, where: str | None = None) -> DataFrame:
+        layouts = self.headers.part("header_id", "width", "slots", where=where)
+        return layouts.join(self._lines.where(is_filled("line"))).where("line_id > header_id")

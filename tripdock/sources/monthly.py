@@ -6,14 +6,19 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripdock.functions.periods import FILE_NAME, file_period, period_in_path, period_month, period_year
-from tripdock.schema import POSITION, TRIP_COLUMNS, TRIP_FILE
+from tripdock.schema import POSITION, TRIP_COLUMNS, TRIP_FILE, CsvSchema
+from tripdock.session import local_table
 from tripdock.sources.csv_files import CsvScan
+from tripdock.sources.records import DAMAGED
 from tripdock.sources.refusals import report_refusals
 from tripdock.sources.remote import is_web_url, mirror
+from tripdock.sources.text_files import damaged_gzip_files
 from tripdock.storage import Folder
 
 log = logging.getLogger(__name__)
@@ -22,12 +27,31 @@ log = logging.getLogger(__name__)
 class TripScan(CsvScan):
     """A scan of trip files. Files that aren't sound are logged, and listed in ``refused``.
 
+    A file that can't be unpacked is refused as ``damaged``, so that it holds up neither a month nor a stream. Such
+    files are rare, and are only looked for once reading has failed.
+
     Attributes:
         missing_periods: The periods that were asked for but have no file.
     """
 
-    def __init__(self, spark: SparkSession, folder: Folder, sizes: Mapping[str, int], periods: Iterable[str] = ()):
-        super().__init__(spark, folder, sizes, TRIP_FILE)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: Folder,
+        sizes: Mapping[str, int],
+        schema: CsvSchema = TRIP_FILE,
+        periods: Iterable[str] = (),
+    ):
+        try:
+            super().__init__(spark, folder, sizes, schema)
+        except (Py4JJavaError, PySparkException):
+            damaged = damaged_gzip_files(spark, folder, sizes)
+            if not damaged:
+                raise
+            super().__init__(spark, folder, {path: sizes[path] for path in sizes.keys() - damaged}, schema)
+            verdicts = [(path, 0, 0, DAMAGED) for path in damaged]
+            self.files = self.files.union(local_table(spark, verdicts, self.files.schema.toDDL()))
+            self.refused_count += len(damaged)
         self.missing_periods = sorted(set(periods) - {period_in_path(path) for path in sizes})
         if self.missing_periods:
             log.warning("No trip files for %s", ", ".join(self.missing_periods))
@@ -57,10 +81,12 @@ class Deliveries:
         base: A folder that Spark can read, or an HTTP(S) URL.
         fleets: Read only these fleets. A web host can't be listed, so without fleets a URL is taken to be the folder
             of a single fleet.
+        schema: ``TRIP_FILE``, or a copy of it with aliases, a time format or other missing-value spellings.
     """
 
     base: str
     fleets: Sequence[str] = ()
+    schema: CsvSchema = TRIP_FILE
 
     @contextmanager
     def files(
@@ -87,7 +113,7 @@ class Deliveries:
     def scan(self, spark: SparkSession, periods: Sequence[str] | None = None) -> TripScan:
         """Read and validate the files of these periods, or of all. No other file is opened."""
         with self.files(spark, periods) as (folder, sizes):
-            return TripScan(spark, folder, sizes, periods or ())
+            return TripScan(spark, folder, sizes, self.schema, periods or ())
 
     def _monthly_files(self, folder: Folder, periods: Sequence[str] | None) -> dict[str, int]:
         def is_wanted(path: str) -> bool:

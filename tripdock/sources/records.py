@@ -15,22 +15,26 @@ from pyspark.sql import DataFrame
 
 from tripdock.functions.codegen import unfused
 from tripdock.functions.csv import split_fields
-from tripdock.functions.names import backquoted, sql_text, sql_texts
+from tripdock.functions.names import backquoted, sql_map, sql_text, sql_texts
 from tripdock.functions.values import is_missing, is_plain, parse_as
 from tripdock.schema import CsvSchema
 
 BROKEN = "broken"
 INVALID_VALUE = "invalid_value"
 
+DAMAGED = "damaged"
 NO_HEADER = "no_header"
 BAD_HEADER = "bad_header"
 BAD_RECORDS = "bad_records"
 SOUND = "sound"
 
 
-def header_names(header: str) -> str:
-    """The names in a header line; none if the line is malformed or null."""
-    return f"coalesce({split_fields(header)}, array())"
+def header_names(header: str, schema: CsvSchema) -> str:
+    """The names in a header line, with aliases resolved; none if the line is malformed or null."""
+    names = f"coalesce({split_fields(header)}, array())"
+    if not schema.aliases:
+        return names
+    return f"transform({names}, spelled -> coalesce({sql_map(schema.aliases)}[spelled], spelled))"
 
 
 def header_layout(names: str, schema: CsvSchema) -> list[str]:
@@ -54,7 +58,8 @@ def with_header_names(files: DataFrame, schema: CsvSchema) -> DataFrame:
         CASE WHEN header IS NULL THEN '{NO_HEADER}'
              WHEN {absent_count("names", schema.required)} > 0 THEN '{BAD_HEADER}'
         END"""
-    return files.selectExpr("*", f"{header_names('header')} AS names").selectExpr("*", f"{fault} AS header_fault")
+    named = files.selectExpr("*", f"{header_names('header', schema)} AS names")
+    return named.selectExpr("*", f"{fault} AS header_fault")
 
 
 def file_verdict(bad_records: str) -> str:

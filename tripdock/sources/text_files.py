@@ -1,5 +1,7 @@
 """The lines of text files, with enough about their place to restore file order."""
 
+import gzip
+import zlib
 from collections.abc import Iterable
 from urllib.parse import unquote
 
@@ -8,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripdock.operators.joins import Lookup
+from tripdock.session import local_table
 from tripdock.storage import Folder, escape_glob
 from tripdock.workspace import stage
 
 # Spark numbers at most 2**33 rows in one task.
 _ORDINAL_BITS = 33
 
+_BLOCK_BYTES = 1 << 20
+
 
 def read_text(spark: SparkSession, folder: Folder, paths: Iterable[str], *, whole: bool = False) -> DataFrame:
     """One ``line`` per row or, with ``whole``, one file per row. The suffix of a path picks its codec."""
@@ -44,6 +49,26 @@ def scanned_files(lines: DataFrame, folder: Folder) -> DataFrame:
     return lines.sparkSession.createDataFrame(pa.table(listing))
 
 
+def damaged_gzip_files(spark: SparkSession, folder: Folder, paths: Iterable[str]) -> list[str]:
+    """Those of the paths that are cut off, fail their checksum or aren't gzip at all. Executors unpack each whole."""
+
+    def is_damaged(path: str) -> bool:
+        try:
+            with folder.open(path) as packed, gzip.open(packed) as unpacked:
+                while unpacked.read(_BLOCK_BYTES):
+                    pass
+        except (EOFError, gzip.BadGzipFile, zlib.error):
+            return True
+        return False
+
+    @F.arrow_udf("boolean")
+    def are_damaged(batch: pa.Array) -> pa.Array:
+        return pa.array([is_damaged(path) for path in batch.to_pylist()], pa.bool_())
+
+    files = local_table(spark, [(path,) for path in paths], "path string")
+    return [row["path"] for row in files.where(are_damaged("path")).collect()]
+
+
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """All files below a folder as a table of lines, which is what the audits of deliveries take."""
     folder = Folder(spark, location)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tripdock.functions.periods import FILE_NAME, period_in_path
+from tripdock.schema import TRIP_FILE, CsvSchema
 from tripdock.sinks.changes import append_missing
 from tripdock.sinks.database import Database
 from tripdock.sources.monthly import TripScan
@@ -19,7 +20,12 @@ def refusals_table(table: str) -> str:
 
 
 def load_arriving_files(
-    database: Database, base: str, table: str, run: StreamRun, files_per_batch: int = 1000
+    database: Database,
+    base: str,
+    table: str,
+    run: StreamRun,
+    files_per_batch: int = 1000,
+    schema: CsvSchema = TRIP_FILE,
 ) -> StreamingQuery:
     """Stream the monthly files that appear in the fleet folders under ``base`` into a history table.
 
@@ -42,7 +48,8 @@ def load_arriving_files(
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = {folder.relative(location): size for location, size in batch.collect()}
-        with TripScan(spark, folder, {path: size for path, size in arrived.items() if period_in_path(path)}) as scan:
+        monthly = {path: size for path, size in arrived.items() if period_in_path(path)}
+        with TripScan(spark, folder, monthly, schema) as scan:
             if batch_id == 0:
                 database.replace(table, scan.trips(), "file_path")
                 database.replace(refusals_table(table), scan.refused)

@@ -1,10 +1,11 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import json
 import re
 import tempfile
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripdock.storage import ScratchFolder
@@ -36,9 +37,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_with_totals(rows: DataFrame, **totals: str) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`materialize`, with the values of some SQL aggregates over all rows, taken in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(F.expr(total).alias(name) for name, total in totals.items())))
-    return stored, observation.get
+    observed = rows.observe("totals", *(F.expr(total).alias(name) for name, total in totals.items()))
+    stored = materialize(observed)
+    # In Spark 4.1 an Observation object leaves the session unserializable, which breaks MLlib models afterwards.
+    values = observed._jdf.queryExecution().observedMetrics().apply("totals")
+    return stored, json.loads(values.json())
 
 
 def stage(rows: DataFrame, folder: ScratchFolder | None = None) -> DataFrame:
