@@ -56,7 +56,7 @@ def type_profile(lines: DataFrame, schema: CsvSchema = TRIP_FILE) -> DataFrame:
     """Per file and header name: its ``ordinal``, ``null_count``, ``value_count``, declared and inferred type."""
     table = LineTable(lines, schema)
     cells = _cells(table).withColumn("value", F.expr(null_if_missing("field", schema.missing_tokens)))
-    by_ordinal = cells.groupBy("file_path", "ordinal").agg(
+    by_ordinal = cells.groupBy("file", "ordinal").agg(
         F.count("field").alias("fields"),
         F.count("value").alias("value_count"),
         F.expr(infer_type("value")).alias("inferred_type"),
@@ -67,7 +67,7 @@ def type_profile(lines: DataFrame, schema: CsvSchema = TRIP_FILE) -> DataFrame:
     return (
         table.columns()
         .where("is_first")
-        .join(by_ordinal, ["file_path", "ordinal"], "left")
+        .join(by_ordinal, ["file", "ordinal"], "left")
         .fillna({"fields": 0, "value_count": 0, "inferred_type": "string"})
         .select(
             "file_path",
@@ -85,9 +85,9 @@ def null_token_census(lines: DataFrame, schema: CsvSchema = TRIP_FILE) -> DataFr
     """Per fleet, header name and missing-value ``token``: in how many ``fields`` and ``files`` it occurs."""
     table = LineTable(lines, schema)
     missing = _cells(table).where(is_missing("field", schema.missing_tokens))
-    per_file = missing.groupBy("file_path", "ordinal", F.col("field").alias("token")).count()
+    per_file = missing.groupBy("file", "ordinal", F.col("field").alias("token")).count()
     return (
-        per_file.join(table.columns().where("is_first"), ["file_path", "ordinal"])
+        per_file.join(table.columns().where("is_first"), ["file", "ordinal"])
         .groupBy(file_fleet(F.col("file_path")).alias("fleet"), "column_name", "token")
         .agg(F.sum("count").alias("fields"), F.count("*").alias("files"))
         .where(F.col("fleet").isNotNull())
@@ -156,7 +156,7 @@ def schema_drift(lines: DataFrame) -> DataFrame:
 
 def _cells(table: LineTable) -> DataFrame:
     # With an inner explode, Spark would add a filter that splits every line twice more.
-    return table.split().select("file_path", F.posexplode_outer("fields").alias("ordinal", "field"))
+    return table.split().select("file", F.posexplode_outer("fields").alias("ordinal", "field"))
 
 
 def _first_bad_indexes(lines: DataFrame, faults: Lookup) -> DataFrame:

@@ -23,6 +23,7 @@ CODE_COLUMNS = (
 )
 AMOUNT_COLUMNS = ("trip_distance", "fare_amount", "tip_amount", "total_amount")
 
+# Values of unlike columns share one table by standing in the slot for their type.
 _SLOTS = {"bigint": "whole", "double": "number", "timestamp_ntz": "time", "string": "text"}
 
 
@@ -31,14 +32,7 @@ def column_profile(trips: DataFrame) -> DataFrame:
 
     One scan counts each distinct value of each column, and all measures are taken from those counts.
     """
-    cells = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            *((F.col(name) if kind == own else F.lit(None).cast(kind)).alias(slot) for kind, slot in _SLOTS.items()),
-        )
-        for name, own in TRIP_TYPES.items()
-    ]
-    values = trips.select(F.inline(F.array(*cells))).groupBy("column_name", *_SLOTS.values()).count()
+    values = _value_counts(trips, TRIP_COLUMNS)
     number, count = F.coalesce("number", F.col("whole").cast("double")), F.col("count")
     is_null = number.isNull() & F.col("time").isNull() & F.col("text").isNull()
     measured = values.groupBy("column_name").agg(
@@ -105,10 +99,7 @@ def value_drift(trips: DataFrame, columns: Sequence[str] = CODE_COLUMNS) -> Data
     ``distance`` is the total variation between the two distributions, from 0 to 1; ``new_values`` and ``lost_values``
     count the codes on one side only. Null is a code of its own.
     """
-    codes = with_period(trips).select("period", *(F.col(name).cast("string") for name in columns))
-    counts = materialize(
-        codes.unpivot("period", None, "column_name", "value").groupBy("period", "column_name", "value").count()
-    )
+    counts = materialize(_value_counts(with_period(trips), columns, "period"))
     # One row per calendar month at most.
     sizes = dict(counts.where(F.col("column_name") == columns[0]).groupBy("period").sum("count").collect())
     roles = local_table(
@@ -123,7 +114,7 @@ def value_drift(trips: DataFrame, columns: Sequence[str] = CODE_COLUMNS) -> Data
     share = F.col("count") / F.col("period_rows")
     compared = (
         counts.join(F.broadcast(roles), "period")
-        .groupBy(F.col("later").alias("period"), "column_name", "previous_period", "value")
+        .groupBy(F.col("later").alias("period"), "column_name", "previous_period", *_SLOTS.values())
         .agg(
             F.sum(F.when(F.col("is_later"), share).otherwise(0)).alias("now"),
             F.sum(F.when(~F.col("is_later"), share).otherwise(0)).alias("before"),
@@ -136,6 +127,16 @@ def value_drift(trips: DataFrame, columns: Sequence[str] = CODE_COLUMNS) -> Data
     )
 
 
+def _value_counts(trips: DataFrame, columns: Sequence[str], *by: str) -> DataFrame:
+    """Per group, ``column_name`` and value, which stands in one of the ``_SLOTS``: its ``count``."""
+    cells = []
+    for number, name in enumerate(columns):
+        slots = (f"cast({name if kind == TRIP_TYPES[name] else 'NULL'} AS {kind}) AS {_SLOTS[kind]}" for kind in _SLOTS)
+        cells.append(f"struct({number} AS ordinal, {', '.join(slots)})")
+    values = trips.selectExpr(*by, f"inline(array({', '.join(cells)}))").groupBy(*by, "ordinal", *_SLOTS.values())
+    return values.count().withColumn("column_name", F.lit(list(columns))[F.col("ordinal")])
+
+
 def _column_names(trips: DataFrame) -> DataFrame:
     """One row per trip column, so that a table without rows still gets a full profile."""
     return local_table(trips.sparkSession, [(name,) for name in TRIP_COLUMNS], "column_name string")

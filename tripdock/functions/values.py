@@ -26,8 +26,9 @@ _SPELLINGS = {
 # nor can any of the usual missing-value spellings, which a cast would be very slow to reject.
 _PLAIN_CHARACTERS = string.digits + ' ",.:NTY-'
 
-# Any number with so few characters fits into 64 bits.
-_SHORT_NUMBER_LENGTH = 18
+# So many digits always fit into a bigint, and into a double.
+_BIGINT_DIGITS = 18
+_DOUBLE_DIGITS = 308
 
 # One bit for each type that can be inferred, in order of preference.
 _TYPE_BITS = {"bigint": 1, "double": 2, "boolean": 4}
@@ -45,11 +46,12 @@ def null_if_missing(text: str, tokens: Sequence[str] = MISSING_TOKENS) -> str:
 
 def is_plain(line: str) -> str:
     """Whether casts can be trusted to judge the numbers in a line, without a look at their spelling."""
-    return rf"({line} RLIKE r'\A[{_PLAIN_CHARACTERS}]*\z' AND NOT contains({line}, ' .'))"
+    has_plain_characters = rf"{line} RLIKE r'\A[{_PLAIN_CHARACTERS}]*\z'"
+    return f"(octet_length({line}) <= {_DOUBLE_DIGITS} AND {has_plain_characters} AND NOT contains({line}, ' .'))"
 
 
 def parse_as(
-    text: str, data_type: str, tokens: Sequence[str] = (), time_format: str | None = None, *, plain: str | None = None
+    text: str, data_type: str, tokens: Sequence[str] = (), time_format: str | None = None, *, plain: str = "false"
 ) -> str:
     """A field as a value of the named type; null if it is one of the ``tokens``, or isn't a valid value.
 
@@ -73,14 +75,15 @@ def parse_as(
         return f"coalesce({parse_as(text, data_type, tokens)}, {formatted})"
     # Most tokens fail the spelling check anyway; only one like -999 has to be looked for.
     text = null_if_missing(text, [token for token in tokens if re.fullmatch(_SPELLINGS[data_type], token)])
-    digits = f"substring_index({text}, '.', 1)" if data_type == "bigint" else text
-    may_cast = _is_spelled(text, data_type)
-    if plain and data_type in ("bigint", "double"):
-        is_whole = f"NOT contains({text}, '.') OR {text} = concat({digits}, '.0')" if data_type == "bigint" else "true"
-        may_cast = f"{plain} AND {text} != '' AND ({is_whole}) OR {may_cast}"
-    value = f"if({may_cast}, try_cast({digits} AS {data_type}), NULL)"
-    # Infinity times zero is NaN. Unlike a conditional, this form lets Spark convert the text only once.
-    return f"nanvl({value} + {value} * 0, NULL)" if data_type == "double" else value
+    is_spelled, is_filled_and_plain = _is_spelled(text, data_type), f"{plain} AND {text} != ''"
+    value = f"try_cast({text} AS {data_type})"
+    if data_type == "double":
+        return f"if({is_filled_and_plain} OR {_is_double(text)}, {value}, NULL)"
+    if data_type == "bigint":
+        digits = f"substring_index({text}, '.', 1)"
+        is_whole = f"(NOT contains({text}, '.') OR {text} = concat({digits}, '.0'))"
+        return f"if({is_filled_and_plain} AND {is_whole} OR {is_spelled}, try_cast({digits} AS bigint), NULL)"
+    return f"if({is_spelled}, {value}, NULL)"
 
 
 def infer_type(text: str) -> str:
@@ -89,11 +92,11 @@ def infer_type(text: str) -> str:
     Integers written with a point make a column double. Times are never inferred.
     """
     whole, fractional = _TYPE_BITS["bigint"] | _TYPE_BITS["double"], _TYPE_BITS["double"]
-    is_short = f"octet_length({text}) <= {_SHORT_NUMBER_LENGTH} AND {text} BETWEEN '0' AND ':'"
+    is_short = f"octet_length({text}) <= {_BIGINT_DIGITS} AND {text} BETWEEN '0' AND ':'"
     fitting_types = f"""
         CASE WHEN {is_short} AND btrim({text}, '{string.digits}') IN ('', '.')
                  THEN if(contains({text}, '.'), {fractional}, {whole})
-             WHEN {_is_spelled(text, "double")} AND abs(try_cast({text} AS double)) < double('Infinity')
+             WHEN {_is_double(text)}
                  THEN if(contains({text}, '.') OR {parse_as(text, "bigint")} IS NULL, {fractional}, {whole})
              WHEN {_is_spelled(text, "boolean")} THEN {_TYPE_BITS["boolean"]}
              WHEN {text} IS NOT NULL THEN 0
@@ -102,5 +105,9 @@ def infer_type(text: str) -> str:
     return f"CASE {choices} ELSE 'string' END"
 
 
+def _is_double(text: str) -> str:
+    return f"{_is_spelled(text, 'double')} AND abs(try_cast({text} AS double)) < double('Infinity')"
+
+
 def _is_spelled(text: str, data_type: str) -> str:
     return rf"{text} RLIKE r'\A{_SPELLINGS[data_type]}\z'"

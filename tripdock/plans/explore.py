@@ -18,6 +18,8 @@ from tripdock.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+_FIRST_ROWS = 5
+
 
 @dataclass(frozen=True)
 class Exploration:
@@ -56,7 +58,8 @@ def explore_and_load(
         with CsvScan(spark, folder, sound, replace(schema, types={})) as untyped:
             types = {name: (found, schema.types.get(name)) for name, found in untyped.undeclared_columns().items()}
         rows = scan.table(position=STORED_POSITION)
-        first_rows, size = head(rows, order=STORED_POSITION).collect(), shape(rows.drop(*STORED_POSITION)).first()
+        first_rows = head(rows.where(F.col("index") < _FIRST_ROWS), _FIRST_ROWS, STORED_POSITION).collect()
+        size = shape(rows.drop(*STORED_POSITION)).first()
         log.info("First rows: %s\nShape: %s\nInferred and declared types: %s", first_rows, size, types)
 
         database.create(table, rows)

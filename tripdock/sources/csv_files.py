@@ -28,11 +28,14 @@ from tripdock.workspace import materialize_with_totals, scratch_folder, stage
 MAX_COLUMNS = 1600
 
 # These codecs can't be split. A file above its fair share of the input, kept within these bounds, is only unpacked
-# by its one task; its lines are then dealt out, in runs of 2**_RUN_BITS, for the far costlier parsing.
+# by its one task; its lines are then dealt out for the far costlier parsing.
 _UNSPLITTABLE_SUFFIXES = (".gz", ".zst")
 _MIN_TASK_BYTES = 1 << 20
 _MAX_TASK_BYTES = 128 << 20
-_RUN_BITS = 10
+
+# Lines are dealt out in runs, of one line per so many bytes of a task. With shorter runs, each task would hold a little
+# of every file, and would write as many small files to a partitioned table.
+_TASK_BYTES_PER_RUN_LINE = 512
 
 # Spark assumes that opening a file costs as much as reading 4 MB, and so would pack the largest files into one task.
 _FILE_PACKING = {"spark.sql.files.openCostInBytes": "64k"}
@@ -242,7 +245,8 @@ def _read_lines(spark: SparkSession, folder: Folder, sizes: Mapping[str, int], m
     if not oversized:
         return lines
     tasks = 2 * sum(sizes[path] for path in oversized) // task_bytes
-    return lines.union(read(oversized).repartition(tasks, "uri", F.shiftright("ordinal", _RUN_BITS)))
+    run = F.expr(f"ordinal div {task_bytes // _TASK_BYTES_PER_RUN_LINE}")
+    return lines.union(read(oversized).repartition(tasks, "uri", run))
 
 
 def _read_headers(files: DataFrame, folder: Folder, schema: CsvSchema) -> DataFrame:

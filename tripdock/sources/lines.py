@@ -58,13 +58,15 @@ class LineTable:
         files: The result of :func:`file_headers`, for a caller that has joined facts of its own to it.
 
     Attributes:
-        headers: ``files`` as a stored lookup, with each file's layout.
+        headers: ``files`` as a stored lookup, with each file's layout and a ``file`` number, which is quicker to group
+            by than a path.
     """
 
     def __init__(self, lines: DataFrame, schema: CsvSchema, files: DataFrame | None = None):
         self.schema = schema
         files = file_headers(lines, schema) if files is None else files
-        layouts = files.selectExpr("* EXCEPT (header)", *header_layout("names", schema))
+        numbered = files.withColumn("file", F.monotonically_increasing_id())
+        layouts = numbered.selectExpr("* EXCEPT (header)", *header_layout("names", schema))
         self.headers = Lookup.computed(layouts, ["file_path"])
         self._lines = spread(lines)
 
@@ -86,9 +88,9 @@ class LineTable:
 
     def columns(self) -> DataFrame:
         """One row per file and header field: ``ordinal``, ``column_name`` and ``is_first``, false for a repeat."""
-        named = self.files.selectExpr("file_path", "names", "posexplode(names) AS (ordinal, column_name)")
+        named = self.files.selectExpr("file", "file_path", "names", "posexplode(names) AS (ordinal, column_name)")
         return named.selectExpr("* EXCEPT (names)", "ordinal = array_position(names, column_name) - 1 AS is_first")
 
     def _records(self, where: str | None = None) -> DataFrame:
-        layouts = self.headers.part("header_id", "width", "slots", where=where)
+        layouts = self.headers.part("file", "header_id", "width", "slots", where=where)
         return layouts.join(self._lines.where(is_filled("line"))).where("line_id > header_id")
