@@ -5,16 +5,31 @@ Tokenizer files are looked for in ``tokenizer_dir``, or else in the folder that
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripdock.llm import bpe, packing
+from tripdock.llm.exact_dedup import exact_duplicates
+from tripdock.llm.multi_index import nearest_neighbours
+from tripdock.llm.near_dedup import near_duplicate_groups
+from tripdock.llm.quality import quality_scores
+from tripdock.llm.secret_scan import KINDS, find_secrets
+from tripdock.llm.substring_dedup import remove_repeated_passages
 from tripdock.llm.token_counts import count_tokens
+from tripdock.llm.url_filter import Rule, fit_url_model, judge_urls, label_by_host_words
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 END_OF_DOCUMENT_ID = 1
 
+URL_RULES = (
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``documents``, ``labels``, ``pages`` or ``embeddings``."""
@@ -52,3 +67,55 @@ def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """Where each piece of each document lies in the sequences of 2,048 tokens."""
     documents = read_corpus_table(spark, data_dir, "documents")
     return packing.pack_pieces(checksummed_pieces(documents, tokenizer_dir).drop("ids"))
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat 50 words of an earlier one, with a digest of the words that stay."""
+    cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
+    kept_words = F.trim(F.regexp_replace("text", r"[\t-\r][\t-\r ]*| [\t-\r ]+", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the one that stays of those that equal it apart from white space."""
+    decisions = exact_duplicates(spark, f"{data_dir}/documents.parquet")
+    return decisions.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, at a similarity of 0.75 over shingles of five words."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+
+
+def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's importance weight towards those labelled good, and whether it is drawn."""
+    return quality_scores(read_corpus_table(spark, data_dir, "documents"), read_corpus_table(spark, data_dir, "labels"))
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's strong findings, counted by kind and digested, and all its spans as ``kind:start:end``."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return find_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(counted(kind.name) for kind in KINDS if kind.is_strong),
+        F.sha2(listed(F.filter("spans", lambda span: span.is_strong)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A verdict on each page's URL, by ``URL_RULES`` or else by a model of the hosts that are unwanted."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return judge_urls(pages, fit_url_model(label_by_host_words(pages)), URL_RULES)
+
+
+def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings for every twentieth one."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), k=20)
