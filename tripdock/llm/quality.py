@@ -23,8 +23,17 @@ BUCKETS = 1 << 14
 # Stand-ins for the hash of a word: the start of a text, and a word that repeats the one before it.
 _START, _DITTO = 1, 2
 
-# Where labels are few, the share of good documents is uncertain. This many standard errors are added to it.
-_SHARE_MARGIN = 3.0
+# In a shape, all digits are alike, as are all capitals, and all small letters and non-ASCII bytes.
+_BYTE_CLASSES = np.arange(256, dtype=np.uint64)
+_BYTE_CLASSES[ord("0") : ord("9") + 1] = ord("0")
+_BYTE_CLASSES[ord("A") : ord("Z") + 1] = ord("A")
+_BYTE_CLASSES[ord("a") : ord("z") + 1] = _BYTE_CLASSES[0x80:] = ord("a")
+
+# A bucket that the target is expected to hit this often has its own count and the raw model weigh the same.
+_PRIOR_COUNT = 32
+
+# A quotation or a line of boilerplate can cost a good document this much log weight.
+_DOUBT = 30
 
 _SEARCH_BINS = 4096
 
@@ -52,8 +61,8 @@ def resample(
     Args:
         texts: Rows with ``doc_id`` and ``text``. Other columns are handed on.
         labels: ``doc_id`` and ``quality``. Documents with a 1 are the target.
-        share: The share to keep. By default it is a generous estimate of the share of good documents, from the
-            labels, or the share that is likelier under the target than under all text, whichever is larger.
+        share: The share to keep. By default it is the share of labels that are good, or that of documents whose
+            weight doesn't clearly speak against them, whichever is larger.
         max_labels: The target model is fitted on at most this many labelled documents, chosen by hash, which bounds
             what is broadcast. The model of raw text always counts every document.
         seed: Varies the draw.
@@ -64,18 +73,17 @@ def resample(
     labelled = texts.join(F.broadcast(store(sample)), "doc_id", "left")
 
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / 2**52
-    weighed = labelled.withColumn("log_weight", _log_weight(_log_ratios(labelled)))
+    weighed = labelled.withColumn("log_weight", _log_weight(log_ratios(*_bucket_counts(labelled))))
     weighed = store(weighed.withColumn("sample_key", F.col("log_weight") - F.log(-F.log(uniform))).drop("text"))
     totals = weighed.selectExpr(
         "count(*) AS documents",
-        "count(is_good) AS labelled",
-        "count_if(is_good) AS good",
-        "count_if(log_weight >= 0) AS likely",
+        "zeroifnull(avg(int(is_good))) AS good_share",
+        f"count_if(log_weight >= -{_DOUBT}) AS plausible",
         "min(sample_key) AS low",
         "max(sample_key) AS high",
     ).first()
     if share is None:
-        k = max(math.ceil(_upper_share(totals.good, totals.labelled) * totals.documents), totals.likely)
+        k = max(math.ceil(totals.good_share * totals.documents), totals.plausible)
     else:
         k = round(share * totals.documents)
     cut = _kth_largest(weighed, min(k, totals.documents), totals.low, totals.high) if k > 0 else math.inf
@@ -83,30 +91,44 @@ def resample(
 
 
 def hashed_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of the unigram and of the bigram that end at each word, as two rows, and the words per text.
+    """The buckets of the n-grams that end at each word, one row per kind, and the number of words in each text.
 
-    Case and punctuation are kept. Stuttering is the same n-gram whichever word is repeated, so that it can be learnt.
+    The kinds are the word, the pair of words, and the pair of their shapes. A shape is how a word begins and ends,
+    which even a small target shows often enough. Stuttering is the same n-gram whichever word is repeated.
     """
     words = Words(texts)
     tokens, firsts = words.hashes(), words.offsets[:-1][words.counts > 0]
+    shapes = _BYTE_CLASSES[words.data[words.starts]] << 8 | _BYTE_CLASSES[words.data[words.ends - 1]]
     is_repeat = tokens == np.roll(tokens, 1)
     is_repeat[firsts] = False
-    tokens[is_repeat] = _DITTO
-    before = np.roll(tokens, 1)
-    before[firsts] = _START
-    return (np.stack([tokens, chain(before, tokens)]) & (BUCKETS - 1)).view(np.int64), words.counts
-
-
-def _log_ratios(labelled: DataFrame) -> np.ndarray:
-    """For each bucket, the log of its probability in the target over that in all text."""
-    counts = labelled.select("text", "is_good").mapInArrow(_count_buckets, "bucket bigint, raw bigint, target bigint")
-    raw, target = np.zeros((2, BUCKETS))
-    for bucket, raw_count, target_count in counts.groupBy("bucket").sum("raw", "target").collect():
-        raw[bucket], target[bucket] = raw_count, target_count
+    tokens[is_repeat] = shapes[is_repeat] = _DITTO
+
+    def pairs(values: np.ndarray) -> np.ndarray:
+        before = np.roll(values, 1)
+        before[firsts] = _START
+        return chain(before, values)
+
+    return (np.stack([tokens, pairs(tokens), pairs(shapes)]) & (BUCKETS - 1)).view(np.int64), words.counts
+
+
+def log_ratios(raw: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """From the counts of each bucket, the log of its probability in the target over that in all text.
+
+    The target model departs from the raw one only as far as its counts bear out, so an n-gram that a small target
+    merely hasn't met costs next to nothing.
+    """
     raw_model = (raw + 1) / (raw.sum() + BUCKETS)
-    # Smoothed towards the raw model, a small target says little about n-grams that it merely hasn't met.
-    target_model = (target + BUCKETS * raw_model) / (target.sum() + BUCKETS)
-    return np.log(target_model / raw_model)
+    lift = (target + _PRIOR_COUNT) / (target.sum() * raw_model + _PRIOR_COUNT)
+    return np.log(lift / np.average(lift, weights=raw_model))
+
+
+def _bucket_counts(labelled: DataFrame) -> np.ndarray:
+    """The counts of each bucket in all text and in the target, as two rows."""
+    partial = labelled.select("text", "is_good").mapInArrow(_count_buckets, "bucket bigint, raw bigint, target bigint")
+    buckets, *sums = (column.to_numpy() for column in partial.groupBy("bucket").sum("raw", "target").toArrow())
+    counts = np.zeros((2, BUCKETS))
+    counts[:, buckets] = sums
+    return counts
 
 
 def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,25 +143,18 @@ def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.record_batch({"bucket": seen, "raw": raw[seen], "target": target[seen]})
 
 
-def _log_weight(log_ratios: np.ndarray) -> Column:
+def _log_weight(ratios: np.ndarray) -> Column:
     @F.arrow_udf("double")
     def weigh(texts: pa.Array) -> pa.Array:
         weights = [np.zeros(0)]
         for part in slices([pa.record_batch({"text": texts})]):
             buckets, n_words = hashed_ngrams(part["text"])
-            weights.append(np.bincount(owners(n_words), log_ratios[buckets].sum(axis=0), len(part)))
+            weights.append(np.bincount(owners(n_words), ratios[buckets].sum(axis=0), len(part)))
         return pa.array(np.concatenate(weights))
 
     return weigh("text")
 
 
-def _upper_share(good: int, labelled: int) -> float:
-    """The upper end of Wilson's interval for the share of good documents; 1 without labels."""
-    square = _SHARE_MARGIN**2
-    spread = math.sqrt(good * (labelled - good) / max(labelled, 1) + square / 4)
-    return (good + square / 2 + _SHARE_MARGIN * spread) / (labelled + square)
-
-
 def _kth_largest(rows: DataFrame, k: int, low: float, high: float) -> float:
     """The exact k-th largest ``sample_key``, by narrowing a histogram, so that no task ever holds k rows."""
     key = F.col("sample_key")
