@@ -9,18 +9,19 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tests.odd_tables import TIMES, TIMES_HEADER
 from tests.support import assert_rows, run_sql, trip_files, write_files
-from tripdock.audits.deliveries import file_shapes, validate_files
+from tripdock.audits.deliveries import cast_failures, file_shapes, first_records, validate_files
 from tripdock.definitions import definition
-from tripdock.operators.overview import chunk_row_counts, head, shape
+from tripdock.operators.overview import chunk_row_counts, chunks_of_files, head, shape
 from tripdock.schema import MISSING_TOKENS, TRIP_COLUMNS, TRIP_FILE, CsvSchema
-from tripdock.session import settings
-from tripdock.sources.csv_files import MAX_COLUMNS, scan_csv
+from tripdock.sinks.jdbc import MAX_COLUMNS
+from tripdock.sources.csv_files import scan_csv
+from tripdock.sources.lines import number_records, record_counts
 from tripdock.sources.text_files import read_lines
 from tripdock.workspace import shared_folder
 
 TRIP_FILES = "WITH " + definition("tripdock.sources", "trip_files")
-SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "200000"}
 
 
 def test_trip_files_are_judged_and_typed_as_the_sql_says(spark, data_dir, tmp_path):
@@ -88,12 +89,14 @@ def test_only_accepted_records_shape_the_undeclared_columns(spark, tmp_path):
     assert by_record == {"z": "bigint", "a": "double", "unused": "string", "late": "bigint"}
 
 
-def test_more_names_than_a_table_takes_can_be_read_as_values(spark, tmp_path):
+def test_only_a_relational_database_limits_the_number_of_names(spark, tmp_path, catalog, jdbc):
     numbers = range(MAX_COLUMNS + 1)
     lines = [",".join(f"c{number}" for number in numbers), ",".join(map(str, numbers))]
     scan = scan_csv(spark, write_files(tmp_path, {"a.csv": lines}))
     with pytest.raises(ValueError, match="too many for one table"):
-        scan.table()
+        jdbc.create("wide", scan.table())
+    catalog.create("wide", scan.table())
+    assert_rows(catalog.read("wide").select("c0", f"c{MAX_COLUMNS}"), [(0, MAX_COLUMNS)])
     values = scan.undeclared_values().select("column_name", "long_value")
     assert_rows(values, [(f"c{number}", number) for number in numbers])
 
@@ -133,8 +136,7 @@ def test_line_breaks_in_quotes_need_multiline(spark, tmp_path):
 def test_positions_are_dense_however_a_large_file_is_shared(spark, tmp_path, name):
     noise = random.Random(0)
     lines = ["number,noise", *(f"{number},x{noise.getrandbits(64):x}\n" for number in range(250_001))]
-    with settings(spark, SMALL_SPLITS):
-        rows = scan_csv(spark, write_files(tmp_path, {name: lines})).table()
+    rows = scan_csv(spark, write_files(tmp_path, {name: lines})).table()
     assert len(rows.inputFiles()) > 1
     assert rows.where(F.col("number") != F.col("row_index")).isEmpty()
     assert_rows(chunk_row_counts(rows).select("chunk_id", "row_count"), [(0, 100_000), (1, 100_000), (2, 50_001)])
@@ -152,7 +154,39 @@ def test_a_closed_scan_leaves_no_stage_behind(spark, tmp_path):
 
 
 def test_files_can_be_audited_as_a_table_of_lines(spark, odd_dir, tmp_path):
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        lines = read_lines(spark, write_files(tmp_path, trip_files(odd_dir)))
+    lines = read_lines(spark, write_files(tmp_path, trip_files(odd_dir)))
     assert_rows(validate_files(lines), run_sql(odd_dir, definition("tripdock.audits", "file_validation_report")))
     assert_rows(file_shapes(lines), run_sql(odd_dir, definition("tripdock.audits", "table_shape")))
+
+
+def test_no_file_is_passed_over_for_its_name_or_for_being_empty(spark, tmp_path):
+    names = ["a.csv", "_b.csv", ".c.csv", "d:e/_f/g.csv"]
+    folder = write_files(tmp_path, dict.fromkeys(names, [TIMES_HEADER, TIMES]) | {"empty.csv": b""})
+    expected = [*((name, "sound") for name in names), ("empty.csv", "no_header")]
+    for paths in (None, [*names, "empty.csv"]):
+        assert_rows(scan_csv(spark, folder, paths).files.select("file_path", "verdict"), expected)
+    assert_rows(validate_files(read_lines(spark, folder)).select("file_path", "verdict"), expected)
+
+
+def test_loader_and_audits_drop_a_byte_order_mark_only_at_the_very_start(spark, tmp_path):
+    contents = {
+        "marked": [f"\ufeff{TIMES_HEADER}", TIMES],
+        "alone": ["\ufeff ", TIMES_HEADER, TIMES, "\ufeff"],
+        "late": ["", f"\ufeff{TIMES_HEADER}", TIMES],
+    }
+    folder = write_files(tmp_path, contents)
+    lines, verdicts = read_lines(spark, folder), [("marked", 1, "sound"), ("alone", 2, "bad_records"), ("late", 1, "bad_header")]
+    for files in (scan_csv(spark, folder, schema=TRIP_FILE).files, validate_files(lines)):
+        assert_rows(files.select("file_path", "records", "verdict"), verdicts)
+    positions = [("marked", 0), ("alone", 0), ("alone", 1), ("late", 0)]
+    for records in (number_records(lines), first_records(lines)):
+        assert_rows(records.select("file_path", "row_index"), positions)
+    assert_rows(chunks_of_files(record_counts(lines), 1).select("file_path", "first_index"), positions)
+    assert_rows(cast_failures(lines).select("file_path", "row_index"), [("alone", 1)])
+
+
+def test_records_that_span_lines_are_whole_across_blocks(spark, tmp_path):
+    notes = [f'line\r\n\n"{number}", 1\n' * (50_000 if number == 7 else number % 40) + "." for number in range(3000)]
+    records = (f"""{number},"{note.replace('"', '""')}"\r""" for number, note in enumerate(notes))
+    folder = write_files(tmp_path, {"a.csv.gz": ['\ufeff"n","note"\r', *records]})
+    assert_rows(scan_csv(spark, folder, multiline=True).table().drop("file_path"), [(n, n, note) for n, note in enumerate(notes)])

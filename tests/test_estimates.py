@@ -1,5 +1,6 @@
 """Sketches stay within their error bounds of the exact answers."""
 
+import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
@@ -8,7 +9,6 @@ from pyspark.sql import functions as F
 from tests.support import rows_of, table_rows
 from tripdock.audits.profiles import ALL_PERIODS, AMOUNT_COLUMNS
 from tripdock.audits.queries import approx_amount_quantiles, approx_column_distincts
-from tripdock.functions.periods import period_in_path
 from tripdock.reports.routes import frequent_routes
 from tripdock.schema import ROUTE, TRIP_COLUMNS
 from tripdock.tables import read_table
@@ -17,7 +17,8 @@ from tripdock.tables import read_table
 def values_by_period(data_dir: str) -> dict[tuple[str, str], list]:
     values = defaultdict(list)
     for row in table_rows(data_dir, "trip_history"):
-        if period := period_in_path(row["file_path"]):
+        if named := re.fullmatch(r"[^/]+/yellow_tripdata_([0-9]{4}-(?:0[1-9]|1[0-2]))\.csv\.gz", row["file_path"]):
+            period = named[1]
             for name in TRIP_COLUMNS:
                 values[period, name] += [] if row[name] is None else [row[name]]
     return values

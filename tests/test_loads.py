@@ -15,6 +15,8 @@ from tripdock.plans.explore import explore_and_load
 from tripdock.plans.ingest import ingest, load_and_report
 from tripdock.plans.load import TRIP_TABLE, UnsoundFilesError, load_month, reload_months_strictly, resume_month
 from tripdock.schema import DROPOFF, PICKUP, POSITION, TRIP_FILE
+from tripdock.sinks.catalog import CatalogDatabase
+from tripdock.sinks.changes import refusals_table
 from tripdock.sinks.database import TableExistsError
 from tripdock.sources.monthly import Deliveries
 from tripdock.tables import SCHEMAS
@@ -64,7 +66,7 @@ def stored_history(spark, database):
         trip(A_MARCH, 0),
         *[trip(B_FEBRUARY, 0, total_amount=2.0)] * 2,
     ]
-    database.create(history.HISTORY_TABLE, spark.createDataFrame(rows, SCHEMAS["trip_history"]), "file_path")
+    database.create(history.HISTORY_TABLE, spark.createDataFrame(rows, SCHEMAS["trip_history"]), history.FILE_BUCKETS)
     return lambda: database.read(history.HISTORY_TABLE).select(*POSITION, "total_amount")
 
 
@@ -228,7 +230,7 @@ def test_repairs_and_resumed_loads_need_no_broadcast(catalog, deliveries, no_bro
 
 def test_a_repair_rewrites_only_files_with_replays(spark, catalog):
     rows = [trip(A_JANUARY, 0), trip(A_MARCH, 0, extra=-0.0), trip(A_MARCH, 0, extra=-0.0), trip(A_MARCH, 1)]
-    catalog.create("trips", spark.createDataFrame(rows, SCHEMAS["trip_history"]), "file_path")
+    catalog.create("trips", spark.createDataFrame(rows, SCHEMAS["trip_history"]), history.FILE_BUCKETS)
     before = set(catalog.read("trips").inputFiles())
     repaired = history.remove_replayed_rows(catalog, "trips").selectExpr(*POSITION, "string(extra)", "copies")
     assert_rows(repaired, [(A_JANUARY, 0, None, 1), (A_MARCH, 0, "-0.0", 2), (A_MARCH, 1, None, 1)])
@@ -258,3 +260,42 @@ def test_quarantined_records_are_released_once_even_after_an_interruption(databa
 def test_deliveries_can_be_read_leniently_from_the_start(spark, tmp_path):
     scan = Deliveries(write_files(tmp_path, MISSPELLED), schema=LENIENT).scan(spark)
     assert_rows(scan.files, [(A_JANUARY, 2, 1, "bad_records"), (B_JANUARY, 4, 2, "bad_records")])
+
+
+def test_a_merge_or_repair_that_fails_at_any_step_changes_nothing(spark, catalog, tmp_path, monkeypatch):
+    long = monthly("é" * 120, "2021-01")
+    deliveries = Deliveries(write_files(tmp_path / "trips", {long: [TIMES_HEADER, TIMES], A_MARCH: [TIMES_HEADER]}))
+    old = [trip(long, 0), trip(A_MARCH, 0), *[trip(B_JANUARY, 0)] * 2]
+    catalog.create(history.HISTORY_TABLE, spark.createDataFrame(old, SCHEMAS["trip_history"]), history.FILE_BUCKETS)
+
+    def crash(*_):
+        raise SystemError("crash")
+
+    for step in ("_sweep", "_write", "_record"):
+        with monkeypatch.context() as patch:
+            patch.setattr(CatalogDatabase, step, crash)
+            for job in (lambda: history.merge_republished(catalog, deliveries), lambda: history.remove_replayed_rows(catalog)):
+                with pytest.raises(SystemError):
+                    job()
+        assert_rows(catalog.read(history.HISTORY_TABLE), old)
+    changes = history.merge_republished(catalog, deliveries)
+    assert_rows(changes.select("file_path", "action"), [(long, "update"), (A_MARCH, "delete")])
+    assert_rows(history.remove_replayed_rows(catalog).select("file_path", "copies"), [(long, 1), (B_JANUARY, 2)])
+
+
+def test_every_refusal_is_stored(catalog, tmp_path):
+    files = {monthly(f"fleet {number}", "2021-01"): ["no times"] for number in range(25)}
+    folder = write_files(tmp_path / "input", files | {"zones.csv": [ZONES[0], *[",Lost"] * 25]})
+    ingest(catalog, Deliveries(folder), f"{folder}/zones.csv")
+    assert_rows(catalog.read(refusals_table(TRIP_TABLE)).select("file_path"), [(path,) for path in files])
+    lookup.merge_lookup(catalog, f"{folder}/zones.csv")
+    assert catalog.read(refusals_table(lookup.LOOKUP_TABLE)).count() == 25
+
+
+def test_flat_and_nested_folders_with_line_breaks_in_fields(spark, tmp_path):
+    top, nested = A_JANUARY.removeprefix("a/"), monthly("a/b", "2021-01")
+    lines = [f"{TIMES_HEADER},store_and_fwd_flag", f'{TIMES},"two', 'lines"']
+    base = write_files(tmp_path, dict.fromkeys([top, nested, A_JANUARY, A_MARCH, f"old_{top}"], lines))
+    for options, paths in (({"any_depth": True}, [top, nested, A_JANUARY]), ({"fleets": ["", "a/b", "absent"]}, [top, nested])):
+        trips = Deliveries(base, multiline=True, **options).scan(spark, ["2021-01"]).trips()
+        assert_rows(trips.select("file_path", "store_and_fwd_flag"), [(path, "two\nlines") for path in paths])

@@ -164,3 +164,19 @@ def test_ordinary_values_in_an_odd_mix_score_high(spark, sample_dir):
     assert len(planted) > 20
     assert planted.anomaly_score.min() > result.anomaly_score.quantile(0.9)
     assert (planted.main_factor == "fare").mean() > 0.9
+
+
+def test_the_rarest_of_many_payment_codes_can_be_predicted_and_a_short_fit_is_logged(spark, caplog):
+    trips = spark.range(17 * 60 - 1).selectExpr(
+        "'file' AS file_path",
+        "id AS row_index",
+        "id % 17 AS payment_type",
+        "id % 17 AS pulocationid",
+        f"timestamp_ntz'2020-07-01' AS {PICKUP}",
+        "1L AS vendorid",
+        "1D AS trip_distance",
+        "0D AS tip_amount",
+    )
+    predicted = impute_payment_types(trips.coalesce(1), F.col("row_index") < 17, iterations=3)
+    assert_rows(predicted.select("row_index", "predicted_type"), [(code, code) for code in range(17)])
+    assert "hadn't converged" in caplog.text

@@ -9,9 +9,11 @@ import pytest
 from tests.odd_tables import TIMES, TIMES_HEADER, monthly
 from tests.support import write_files
 from tripdock.audits import queries as audits
+from tripdock.operators.replays import without_positions
 from tripdock.reports import queries as reports
 from tripdock.sources import queries as sources
 from tripdock.sources.monthly import Deliveries
+from tripdock.tables import read_table
 
 
 def plan_of(frame, mode: str = "formatted") -> str:
@@ -61,3 +63,39 @@ def test_reports_read_only_their_columns_and_push_filters_down(spark, sample_dir
     plan = plan_of(reports.top_destinations(spark, sample_dir))
     assert "ReadSchema: struct<pulocationid:bigint,dolocationid:bigint>" in plan
     assert "IsNotNull(pulocationid)" in plan
+
+
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """The plans of everything that is checkpointed or staged during a test."""
+    plans, frame_type = [], type(spark.range(0))
+    checkpoint, write = frame_type.checkpoint, frame_type.write.fget
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: plans.append(plan_of(rows, "simple")) or checkpoint(rows))
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: plans.append(plan_of(rows, "simple")) or write(rows)))
+    return plans
+
+
+@pytest.mark.parametrize("query", [audits.duplicate_trips, audits.refund_matching, audits.resent_trip_groups])
+def test_copy_audits_scan_twice_and_sift_trips_before_any_shuffle(spark, odd_dir, no_broadcasts, stored_plans, query):
+    last = plan_of(query(spark, odd_dir), "simple")
+    digesting, sifting = (plan for plan in [*stored_plans, last] for _ in range(plan.count("FileScan")))
+    assert "Join" not in digesting
+    assert "BroadcastHashJoin" in sifting and "SortMergeJoin" not in sifting
+
+
+def test_lacking_positions_are_found_without_a_pass_for_hot_keys(spark, odd_dir, no_broadcasts, stored_plans):
+    trips = read_table(spark, odd_dir, "trip_history")
+    without_positions(trips, trips)
+    assert len(stored_plans) == 1
+
+
+def test_files_are_unpacked_once_and_meet_their_headers_without_a_join(spark, tmp_path, no_broadcasts, stored_plans):
+    base = write_files(tmp_path, {monthly(fleet, "2021-01"): [TIMES_HEADER, TIMES] for fleet in "ab"})
+    (tmp_path / monthly("b", "2021-01")).write_bytes(b"made-up damage")
+    assert Deliveries(base).scan(spark).refused_count == 1
+    (reading,) = (plan for plan in stored_plans if "read_all" in plan)
+    assert "Join" not in reading
+
+
+def test_chunks_are_counted_without_numbering_lines(spark, odd_dir):
+    assert "Window" not in plan_of(sources.chunk_row_counts(spark, odd_dir))

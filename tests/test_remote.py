@@ -6,9 +6,11 @@ import urllib.error
 import urllib.request
 
 import pytest
+from pyarrow import fs
 
 from tests.odd_tables import TIMES, TIMES_HEADER, monthly
 from tests.support import assert_rows, rows_of, write_files
+from tripdock import storage
 from tripdock.sources import monthly as monthly_source
 from tripdock.sources import remote, zones
 from tripdock.sources.monthly import Deliveries
@@ -34,12 +36,15 @@ def test_failing_urls_do_not_stop_the_others(spark, tmp_path):
     write_files(tmp_path, {"a/same.csv": b"n\n1\n", "b/same.csv": b"n\n2\n"})
     first, second, absent = ((tmp_path / folder / "same.csv").as_uri() for folder in "abc")
     urls = spark.createDataFrame([(first,), (first,), (second,), (absent,), ("no url",)], "url string")
-    scan, manifest = scan_urls(urls, patience=IMPATIENT)
+    manifest = remote.fetch_urls(urls, str(tmp_path / "landing"), IMPATIENT)
     outcomes = {row["url"]: row for row in rows_of(manifest)}
     assert manifest.count() == 4
     assert outcomes[first]["sha256"] == hashlib.sha256(b"n\n1\n").hexdigest()
     assert outcomes[absent]["error"] == remote.NOT_FOUND
     assert outcomes["no url"]["error"] and outcomes["no url"]["landed_path"] is None
+    with pytest.raises(remote.FetchError, match="no url"):
+        scan_urls(urls, patience=IMPATIENT)
+    scan, _ = scan_urls(urls.where("url != 'no url'"), patience=IMPATIENT)
     assert_rows(scan.table(), [(outcomes[first]["landed_path"], 0, 1), (outcomes[second]["landed_path"], 0, 2)])
 
 
@@ -79,3 +84,11 @@ def test_http_errors_are_told_apart(monkeypatch, status, error):
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
     with pytest.raises(remote.FetchError, match=error):
         list(remote.download("https://host.example/a.csv", 1))
+
+
+def test_urls_of_file_stores_are_read_through_their_file_system(tmp_path, monkeypatch):
+    write_files(tmp_path, {"bucket/a b.csv": b"n"})
+    monkeypatch.setattr(storage, "_store", lambda scheme, bucket: (fs.LocalFileSystem(), f"{tmp_path}/{bucket}"))
+    assert list(remote.download("s3a://bucket/a%20b.csv", 1)) == [b"n"]
+    with pytest.raises(remote.FetchError, match=remote.NOT_FOUND):
+        list(remote.download("s3a://bucket/absent.csv", 1))

@@ -63,5 +63,7 @@ class TestRouteNetwork:
     def test_long_chain(self, spark, chain_dir, query, solution):
         assert_rows(query(spark, chain_dir), solution(chain_dir))
 
-    def test_graph_too_large_to_broadcast(self, spark, chain_dir, no_broadcasts, query, solution):
-        assert_rows(query(spark, chain_dir), solution(chain_dir))
+    def test_more_edges_than_zones_can_have_are_refused(self, spark, chain_dir, monkeypatch, query, solution):
+        monkeypatch.setattr("tripdock.operators.graphs.MAX_EDGES", 3)
+        with pytest.raises(ValueError, match="edges"):
+            query(spark, chain_dir)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows
 from tripdock.plans.export import stamp_and_export
 from tripdock.session import settings
+from tripdock.sinks.catalog import CatalogDatabase
 from tripdock.sinks.changes import append_missing, upsert
-from tripdock.sinks.database import TableExistsError
+from tripdock.sinks.database import Buckets, TableExistsError
 from tripdock.sinks.jdbc import JdbcSettings
 from tripdock.sinks.parquet import write_parquet
 
@@ -107,18 +108,46 @@ def test_a_table_set_aside_by_an_interrupted_swap_comes_back(spark, catalog, pai
     assert_rows(catalog.read("t"), [(1, "a")])
 
 
-def test_a_crash_between_deleting_and_moving_a_partition_loses_nothing(spark, catalog, pairs, monkeypatch):
-    def die_after_deleting(*_, **__):
-        spark.sql(f"ALTER TABLE {catalog.name}.t DROP PARTITION (part = 'a')")
-        raise SystemError("crash")
+def test_groups_are_replaced_without_touching_their_neighbours(database, pairs):
+    buckets, long = Buckets.hashed("part", 2), "x" * 300
+    database.create("t", pairs(*enumerate([*"abcd", long])), buckets)
+    keys = pairs((0, "a"), (0, "b"), (0, "new")).select("part")
+    database.replace_groups("t", pairs((7, "a"), (8, "new")), buckets, keys)
+    assert_rows(database.read("t"), [(7, "a"), (2, "c"), (3, "d"), (4, long), (8, "new")])
+    assert_rows(database.read_groups("t", buckets, keys).select("n"), [(7,), (8,)])
 
-    catalog.create("t", pairs((1, "a"), (2, "b")), "part")
-    with monkeypatch.context() as patch, pytest.raises(SystemError):
-        patch.setattr(DataFrameWriter, "insertInto", die_after_deleting)
-        upsert(catalog, "t", pairs((3, "a")), ["n"], "part")
-    upsert(catalog, "t", pairs((3, "a")), ["n"], "part")
-    assert_rows(catalog.read("t"), [(1, "a"), (2, "b"), (3, "a")])
-    assert not catalog.recover("t")
+
+def test_retired_rows_that_could_not_be_dropped_never_come_back(spark, catalog, pairs, monkeypatch):
+    drop = CatalogDatabase._drop_partitions
+
+    def fail_to_drop(database, table, column, partitions):
+        if partitions:
+            raise OSError("no answer")
+        drop(database, table, column, partitions)
+
+    catalog.create("t", pairs((1, "a"), (2, "b"), (3, "c")), "part")
+    with monkeypatch.context() as patch:
+        patch.setattr(CatalogDatabase, "_drop_partitions", fail_to_drop)
+        catalog.replace_partitions("t", pairs((9, "a")), "part", ["b"])
+    assert_rows(catalog.read("t"), [(9, "a"), (3, "c")])
+    catalog.append("t", pairs((4, "b")))
+    assert_rows(spark.table(f"{catalog.name}.t").select("n", "part"), [(9, "a"), (4, "b"), (3, "c")])
+
+
+def test_a_jdbc_write_computes_its_rows_once_and_a_read_splits_them_evenly(spark, jdbc):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    positions = spark.range(900).selectExpr("if(id < 800, id % 20, id * 50) AS row_index")
+    jdbc.create("t", positions.mapInArrow(count_rows, positions.schema))
+    jdbc.create_index("t", "row_index")
+    assert computed.value == 900
+    sizes = [row["count"] for row in jdbc.read("t").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 900 and max(sizes) <= 340
 
 
 def test_a_task_that_commits_twice_does_not_double_rows(jdbc, pairs, monkeypatch):

@@ -2,19 +2,24 @@
 
 from collections.abc import Callable
 from datetime import date, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from tests.odd_tables import TIMES, TIMES_HEADER, monthly, trip
 from tests.support import assert_rows, write_files
-from tripdock.schema import PICKUP, POSITION
+from tripdock.schema import PICKUP, POSITION, TRIP_FILE
+from tripdock.sinks.changes import refusals_table
+from tripdock.sinks.growing import GrowingTable
+from tripdock.sources.monthly import Deliveries
 from tripdock.streaming import summaries
 from tripdock.streaming.distinct import store_distinct_trips, without_replays
-from tripdock.streaming.downloads import STATUS_COLUMNS, keep_download_status
-from tripdock.streaming.load import load_arriving_files, refusals_table
+from tripdock.streaming.downloads import STATUS_COLUMNS, keep_download_status, keep_latest_editions
+from tripdock.streaming.load import load_arriving_files
 from tripdock.streaming.runner import StreamRun, read_arrivals
 from tripdock.tables import SCHEMAS
+from tripdock.workspace import shared_folder
 
 # This hour doesn't exist in the session's time zone.
 SKIPPED_HOUR = datetime(2021, 3, 14, 2)
@@ -60,32 +65,31 @@ def feed(spark, tmp_path, run):
 
 
 def test_files_are_loaded_once_across_restarts(database, tmp_path, run):
-    first, second, third, unsound = (monthly(fleet, "2021-01") for fleet in ("a", "_b", "c [1]", "d"))
+    first, second, third, unsound = (monthly(fleet, "2021-01") for fleet in ("a:b", "_" * 220, "c [1]", "d"))
     base = write_files(tmp_path / "trips", {first: [TIMES_HEADER, TIMES, TIMES], second: [TIMES_HEADER, TIMES]})
     database.create("trips", database.spark.range(3))
-    load_arriving_files(database, base, "trips", run, files_per_batch=1).awaitTermination()
+    load_arriving_files(database, Deliveries(base), "trips", run, files_per_batch=1).awaitTermination()
 
     late = {third: [f"extra,{TIMES_HEADER}", f"1,{TIMES}"], unsound: ["other"], monthly("a/b", "2021-01"): ["stray"]}
     write_files(Path(base), late)
-    load_arriving_files(database, base, "trips", run).awaitTermination()
+    load_arriving_files(database, Deliveries(base), "trips", run).awaitTermination()
     forget_last_commit(run)
-    load_arriving_files(database, base, "trips", run).awaitTermination()
+    load_arriving_files(database, Deliveries(base), "trips", run).awaitTermination()
     assert_rows(database.read("trips").select(*POSITION), [(first, 0), (first, 1), (second, 0), (third, 0)])
     assert_rows(database.read(refusals_table("trips")), [(unsound, 0, 0, "bad_header")])
 
 
-def test_a_trip_is_stored_once_however_late_its_copy(spark, feed, run, tmp_path):
-    target = str(tmp_path / "distinct")
+def test_a_trip_is_stored_once_however_late_its_copy(catalog, feed, run):
     feed(
-        lambda trips: store_distinct_trips(trips, target, run),
+        lambda trips: store_distinct_trips(trips, catalog, "trips", run),
         [*[ride(0, at(0), total=0.0)] * 3, ride(1, None), ride(2, YEARS_AHEAD)],
         [ride(3, at(0), total=-0.0), ride(4, None), ride(5, at(0), total=1.0)],
     )
     expected = [(at(0), 0.0), (at(0), 1.0), (None, None), (YEARS_AHEAD, None)]
-    assert_rows(spark.read.parquet(target).select(PICKUP, "total_amount"), expected)
+    assert_rows(catalog.read("trips").select(PICKUP, "total_amount"), expected)
 
 
-def test_replays_are_recognised_on_every_page_of_positions(spark, feed, run, tmp_path):
+def test_replays_are_recognised_at_any_position(spark, feed, run, tmp_path):
     target, indexes = str(tmp_path / "once"), [0, 7, 8, 2**14 - 1, 2**14, 2**40, 2**63 - 1]
 
     def start(trips):
@@ -132,7 +136,7 @@ def test_a_late_trip_joins_two_spells(catalog, feed, run):
         [ride(5, at(30)), ride(5, at(30))],
     )
     expected = [(1, at(0), at(60), 4), (1, at(90.001), at(90.001), 1), (2, at(30), at(30), 1)]
-    assert_rows(catalog.read("spells"), expected)
+    assert_rows(catalog.read("spells").select(*summaries.SPELL_COLUMNS), expected)
 
 
 def test_a_late_success_falls_between_known_failures(database, feed, run):
@@ -144,3 +148,63 @@ def test_a_late_success_falls_between_known_failures(database, feed, run):
     )
     expected = [("a", 5, 2, None, at(3), 2), ("b", 1, 3, 200, None, 1)]
     assert_rows(database.read("status").select(*STATUS_COLUMNS), expected)
+
+
+def test_columns_appear_and_change_their_type_from_batch_to_batch(database, tmp_path, run):
+    waves = [("code,empty", "007,"), ("Code,code,fee.x y", "true,8,1"), ("code,fee.x y", "A1,2.5")]
+    for number, (names, fields) in enumerate(waves, 1):
+        lines = [f"{TIMES_HEADER},{names}", f"{TIMES},{fields}", TIMES]
+        base = write_files(tmp_path / "trips", {monthly("a", f"2021-0{number}"): lines})
+        load_arriving_files(database, Deliveries(base), "trips", run).awaitTermination()
+    assert dict(database.read("trips").dtypes)["empty"] == "string"
+    values = GrowingTable(database, "trips", TRIP_FILE).values()
+    expected = [("code", "string", None, None, None, text) for text in ("007", "8", "A1")] + [(None,) * 6] * 3
+    expected += [("fee.x y", "double", None, fee, None, None) for fee in (1.0, 2.5)]
+    assert_rows(values.select(*values.columns[-6:]), [*expected, ("Code", "boolean", None, None, True, None)])
+
+
+def test_only_a_later_loadable_edition_replaces_the_rows_of_a_url(catalog, feed, run):
+    def body(records: int) -> bytes:
+        return "\n".join([TIMES_HEADER, *[TIMES] * records]).encode()
+
+    feed(
+        lambda attempts: keep_latest_editions(attempts, catalog, "trips", run, buckets=2),
+        [(number, url, at(5), 200, body(2)) for number, url in enumerate("abcd")],
+        [(4, "a", at(5), 200, body(1)), (5, "b", at(9), 200, body(0)), (6, "c", at(1), 200, body(3))]
+        + [(7, "d", at(9), 200, b"<html>"), (8, "d", at(9), 500, body(1))],
+        table="trip_downloads",
+    )
+    expected = [("a", 0, 4), ("c", 0, 2), ("c", 1, 2), ("d", 0, 3), ("d", 1, 3)]
+    assert_rows(catalog.read("trips").select("url", "row_index", "download_id"), expected)
+    assert_rows(catalog.read(refusals_table("trips")).select("download_id", "fault"), [(7, "unsound")])
+
+
+def test_a_batch_of_one_row_leaves_other_partitions_alone_and_nothing_behind(spark, catalog, tmp_path):
+    midnight = datetime(2021, 5, 1)
+    rides = [ride(0, at(0)), ride(1, YEARS_AHEAD), ride(2, midnight), ride(3, midnight - timedelta(minutes=30))]
+    attempts = [(number, url, at(number), 500, None) for number, url in enumerate("abca")]
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    shared_before = set(shared.iterdir())
+    for job, table, rows in ((summaries.keep_busy_spells, "trip_history", rides), (keep_download_status, "trip_downloads", attempts)):
+        inbox, run, files = str(tmp_path / table), StreamRun(str(tmp_path / f"{table}-progress")), []
+        for batch in (rows[:-1], rows[-1:]):
+            spark.createDataFrame(batch, SCHEMAS[table]).coalesce(1).write.parquet(inbox, mode="append")
+            job(read_arrivals(spark, inbox, SCHEMAS[table]), catalog, table, run).awaitTermination()
+            files.append(set(catalog.read(table).inputFiles()))
+        assert len(files[0] & files[1]) == 2 and catalog.read(table).count() == 3
+    assert set(shared.iterdir()) == shared_before
+
+
+def test_a_new_run_empties_its_table_even_if_nothing_arrives(spark, catalog, tmp_path):
+    inbox, zones = write_files(tmp_path / "inbox", {}), spark.createDataFrame([], SCHEMAS["zone_lookup"])
+    trips, attempts = (read_arrivals(spark, inbox, SCHEMAS[name]) for name in ("trip_history", "trip_downloads"))
+    jobs = [
+        partial(load_arriving_files, catalog, Deliveries(inbox)),
+        partial(summaries.keep_borough_daily_totals, trips, zones, catalog),
+        *(partial(job, trips, catalog) for job in (store_distinct_trips, summaries.keep_hourly_zone_counts, summaries.keep_busy_spells)),
+        *(partial(job, attempts, catalog) for job in (keep_download_status, keep_latest_editions)),
+    ]
+    for number, job in enumerate(jobs):
+        catalog.replace("target", spark.range(0, 3, numPartitions=1))
+        job("target", StreamRun(str(tmp_path / f"progress-{number}"))).awaitTermination()
+        assert catalog.read("target").isEmpty()

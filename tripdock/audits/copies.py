@@ -1,7 +1,8 @@
 """Rows that stand for the same trip: exact copies, copies with a drifting clock, and refunds.
 
 Such rows are few, so each audit first finds the trips that may have a partner, from a 64-bit hash of what partners
-share. Only these are then compared value by value: a hash collision costs a little work and never changes a result.
+share. Only these are then shuffled and compared value by value: a false hit costs a little work and never changes a
+result. So an audit scans the trips twice, at any size.
 """
 
 from collections.abc import Sequence
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tripdock.functions.nulls import all_known
 from tripdock.functions.times import epoch_micros
 from tripdock.operators.components import connected_components
-from tripdock.operators.joins import Lookup
+from tripdock.operators.joins import Lookup, sieve
 from tripdock.operators.replays import distinct_rows
 from tripdock.operators.windows import BandedWindow
 from tripdock.schema import DROPOFF, PICKUP, POSITION, ROUTE, TRIP_COLUMNS
@@ -36,7 +37,7 @@ def duplicate_trips(trips: DataFrame) -> DataFrame:
     Rows are ordered by file, then position; replays of one position count once.
     """
     digest = F.xxhash64(*TRIP_COLUMNS)
-    suspects = _having(trips, digest, _repeated(trips.select(digest.alias("digest"))))
+    suspects = sieve(trips, digest, _repeated(trips.select(digest.alias("digest"))))
     groups = _with_first_member(materialize(distinct_rows(suspects, *TRIP_COLUMNS)), TRIP_COLUMNS)
     return groups.where((F.col("file_path") != F.col("first_path")) | (F.col("row_index") != F.col("first_index")))
 
@@ -49,8 +50,8 @@ def match_refunds(trips: DataFrame) -> DataFrame:
     """
     total = F.col("total_amount")
     deal = F.struct(*REFUND_KEY, F.abs(total).alias("amount"))
-    refunded = trips.where(total < 0).select(F.xxhash64(deal).alias("digest")).distinct()
-    involved = _having(trips.where(total != 0), F.xxhash64(deal), refunded)
+    refunded = trips.where(total < 0).select(F.xxhash64(deal).alias("digest"))
+    involved = sieve(trips.where(total != 0), F.xxhash64(deal), refunded)
     sides = materialize(distinct_rows(involved.withColumn("deal", deal), "deal", "total_amount"))
     ranked = materialize(_in_file_order(["deal", "total_amount"]).with_index(sides, "rank"))
     charges = ranked.where(total > 0).select(
@@ -79,9 +80,10 @@ def resent_trip_groups(trips: DataFrame, drift_seconds: int = 5) -> DataFrame:
     points = materialize(distinct_rows(placed, "cell", "x", "y"))
 
     cells = points.select("cell").distinct().orderBy("cell").withColumn("node", F.monotonically_increasing_id())
-    points = Lookup.computed(cells, ["cell"]).join(points)
+    points = Lookup.computed(cells, ["cell"]).join(points, salted=False)
     components = Lookup.computed(connected_components(materialize(_linked_cells(points, drift))), ["node"])
-    members = components.join(points, "left").select(*POSITION, F.coalesce("component", "node").alias("component"))
+    members = components.join(points, "left", salted=False)
+    members = members.select(*POSITION, F.coalesce("component", "node").alias("component"))
     return _with_first_member(members, ["component"]).where(F.col("group_size") > 1)
 
 
@@ -93,7 +95,7 @@ def _with_close_pickup(timed: DataFrame, drift: int) -> DataFrame:
         return F.xxhash64(*RESEND_KEY, time - F.pmod(time, F.lit(drift * _CELLS_PER_SPAN)))
 
     reached = timed.select(F.explode(F.array_distinct(F.array(span(-drift), span(drift)))).alias("digest"))
-    return _having(timed, span(0), _repeated(reached))
+    return sieve(timed, span(0), _repeated(reached))
 
 
 def _linked_cells(points: DataFrame, drift: int) -> DataFrame:
@@ -127,10 +129,6 @@ def _repeated(digests: DataFrame) -> DataFrame:
     return digests.groupBy("digest").count().where(F.col("count") > 1).select("digest")
 
 
-def _having(trips: DataFrame, digest: Column, digests: DataFrame) -> DataFrame:
-    return Lookup.computed(digests, ["digest"]).join(trips.withColumn("digest", digest), "left_semi")
-
-
 def _in_file_order(by: Sequence[str]) -> BandedWindow:
     return BandedWindow(by, POSITION, F.struct("file_path", F.shiftright("row_index", _BAND_BITS)))
 

@@ -6,14 +6,14 @@ The audits take a table of lines (see :mod:`tripdock.sources.lines`) and look at
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripdock.functions.csv import is_filled
+from tripdock.functions.csv import is_filled, without_mark
 from tripdock.functions.names import backquoted, sql_map
 from tripdock.functions.periods import file_fleet, file_period
 from tripdock.functions.values import infer_type, is_missing, null_if_missing
 from tripdock.operators.joins import Lookup
 from tripdock.schema import POSITION, TRIP_FILE, CsvSchema
 from tripdock.sources import records as parsing
-from tripdock.sources.lines import LineTable, file_headers, with_row_index
+from tripdock.sources.lines import LineTable, file_headers, number_findings, record_counts
 
 
 def file_shapes(lines: DataFrame) -> DataFrame:
@@ -36,8 +36,15 @@ def first_records(lines: DataFrame, count: int = 5, schema: CsvSchema = TRIP_FIL
     Spark keeps only the leading lines of a file in each task, so large files are neither shuffled nor parsed.
     """
     in_order = Window.partitionBy("file_path").orderBy("line_id")
+    # The first blank lines come along to show which line is the very first, and so may start with a byte-order mark.
+    among_alike = F.row_number().over(Window.partitionBy("file_path", "is_filled").orderBy("line_id"))
     leading = (
-        lines.where(is_filled("line"))
+        lines.withColumn("is_filled", F.expr(is_filled("line")))
+        .withColumn("place", among_alike)
+        .where(F.col("place") <= count + 2)
+        .withColumn("place", F.row_number().over(in_order))
+        .withColumn("line", F.expr(f"if(place = 1, {without_mark('line')}, line)"))
+        .where(is_filled("line"))
         .withColumn("place", F.row_number().over(in_order))
         .where(F.col("place") <= count + 1)
         .withColumn("header", F.first("line").over(in_order))
@@ -97,9 +104,8 @@ def null_token_census(lines: DataFrame, schema: CsvSchema = TRIP_FILE) -> DataFr
 def cast_failures(lines: DataFrame, schema: CsvSchema = TRIP_FILE) -> DataFrame:
     """One row per field that isn't a valid value of its declared type, with its position and raw text."""
     failures = F.when(F.col("fault") == parsing.INVALID_VALUE, F.expr(parsing.invalid_fields(schema)))
-    # Good records take part in the numbering with their ids only.
-    records = LineTable(lines, schema).parsed().select("file_path", "line_id", failures.alias("failures"))
-    return with_row_index(records).select(*POSITION, F.inline("failures"))
+    records = LineTable(lines, schema).parsed().select("file_path", "line_id", failures.alias("finding"))
+    return number_findings(records).select(*POSITION, F.inline("finding"))
 
 
 def validate_files(lines: DataFrame, schema: CsvSchema = TRIP_FILE) -> DataFrame:
@@ -162,8 +168,8 @@ def _cells(table: LineTable) -> DataFrame:
 def _first_bad_indexes(lines: DataFrame, faults: Lookup) -> DataFrame:
     """Count the lines before each file's first bad one, which is much cheaper than numbering all lines."""
     first_bad = faults.part("first_bad_id", where="first_bad_id IS NOT NULL")
-    earlier = first_bad.join(lines.where(is_filled("line"))).where(F.col("line_id") < F.col("first_bad_id"))
-    return earlier.groupBy("file_path").agg((F.count("*") - 1).alias("first_bad_index"))
+    earlier = first_bad.join(lines).where(F.col("line_id") < F.col("first_bad_id"))
+    return record_counts(earlier).withColumnRenamed("records", "first_bad_index")
 
 
 def _position_in(names: str) -> Column:

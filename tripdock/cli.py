@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tripdock.audits import deliveries as delivery_audits
 from tripdock.audits import queries as audit_queries
 from tripdock.models import queries as model_queries
-from tripdock.plans import explore, export, history, ingest, load, quarantine
+from tripdock.plans import compact, explore, export, history, ingest, load, lookup, publish, quarantine, unload
 from tripdock.reports import queries as report_queries
 from tripdock.schema import DEFAULT_CHUNK_SIZE, TRIP_FILE, CsvSchema
+from tripdock.session import local_table
+from tripdock.sinks.catalog import CatalogDatabase
 from tripdock.sinks.connect import open_database
 from tripdock.sinks.database import Database
 from tripdock.sinks.jdbc import JdbcDatabase, JdbcSettings
@@ -97,13 +99,31 @@ def _release(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load monthly files into a history table as they arrive."""
     database, run = _database(spark, args), StreamRun(args.checkpoint, args.interval)
-    load_arriving_files(database, args.folder, args.target_table, run, schema=_schema(args)).awaitTermination()
+    load_arriving_files(database, _deliveries(args), args.target_table, run).awaitTermination()
     return ingest.table_summary(database, args.target_table)
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Part a history table and the delivered files into clean and rejected trips, and count each status."""
+    database = _database(spark, args)
+    inputs = database.read(args.history_table), _deliveries(args), database.read(args.zone_table)
+    done = publish.publish_clean_trips(database, *inputs, args.clean_table, args.rejected_table)
+    return local_table(spark, sorted(done.trips_by_status.items()), "status string, trips bigint")
+
+
+def _unload(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write a history table as gzipped monthly CSV files, and give the paths that were left out."""
+    return unload.unload_monthly_files(_database(spark, args), args.table, args.destination).strays
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge the small files of a partitioned catalog table, and count each partition's files."""
+    return compact.compact(CatalogDatabase(spark, args.database), args.table, args.partition_by, args.file_rows)
+
+
 def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Check every file below a folder without loading it."""
-    return delivery_audits.validate_files(read_lines(spark, args.folder), _schema(args))
+    return delivery_audits.validate_files(read_lines(spark, args.folder, multiline=args.multiline), _schema(args))
 
 
 def _stamp(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -123,7 +143,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _deliveries(args: argparse.Namespace) -> Deliveries:
-    return Deliveries(args.trips, args.fleet, _schema(args))
+    return Deliveries(args.trips, args.fleet, _schema(args), args.any_depth, args.multiline)
 
 
 def _schema(args: argparse.Namespace) -> CsvSchema:
@@ -162,10 +182,13 @@ def _parser() -> argparse.ArgumentParser:
     )
     spelling.add_argument("--time-format", help='also accept times like this, such as "MM/dd/yyyy HH:mm:ss"')
     spelling.add_argument("--missing", action="append", default=[], help="also read this as null; may be repeated")
+    spelling.add_argument("--multiline", action="store_true", help="allow line breaks in quoted fields")
 
-    source = argparse.ArgumentParser(add_help=False, parents=[spelling])
+    layout = argparse.ArgumentParser(add_help=False, parents=[spelling])
+    layout.add_argument("--fleet", action="append", default=[], help="read only this fleet; may be repeated")
+    layout.add_argument("--any-depth", action="store_true", help="take monthly files from the top folder and all below")
+    source = argparse.ArgumentParser(add_help=False, parents=[layout])
     source.add_argument("--trips", required=True, help="the folder or URL under which the fleets' folders lie")
-    source.add_argument("--fleet", action="append", default=[], help="read only this fleet; may be repeated")
 
     month.add_argument("--year", type=int, default=load.DEFAULT_YEAR)
     month.add_argument("--month", type=int, default=load.DEFAULT_MONTH)
@@ -198,12 +221,28 @@ def _parser() -> argparse.ArgumentParser:
     add(_quarantine, source, tables, target)
     add(_release, spelling, tables, target)
 
-    command = add(_stream, spelling, target)
-    command.add_argument("folder", help="the folder under which the fleets' folders lie")
+    command = add(_stream, layout, target)
+    command.add_argument("trips", help="the folder under which the fleets' folders lie")
     command.add_argument("--target-table", required=True, help="a new checkpoint starts this table afresh")
     command.add_argument("--checkpoint", required=True, help="a shared folder for the stream's progress")
     command.add_argument("--interval", help='keep running, with a batch every so often, such as "1 minute"')
 
+    command = add(_publish, source, target)
+    command.add_argument("--history-table", default=history.HISTORY_TABLE)
+    command.add_argument("--zone-table", default=lookup.LOOKUP_TABLE)
+    command.add_argument("--clean-table", default=publish.CLEAN_TABLE)
+    command.add_argument("--rejected-table", default=publish.REJECTED_TABLE)
+
+    command = add(_unload, target)
+    command.add_argument("destination", help="the folder that holds the exports")
+    command.add_argument("--table", default=history.HISTORY_TABLE)
+
+    command = add(_compact)
+    command.add_argument("--database", required=True, help="a database of the Spark catalog")
+    command.add_argument("--table", required=True)
+    command.add_argument("--partition-by", default="period")
+    command.add_argument("--file-rows", type=int, default=compact.FILE_ROWS, help="the most rows in a data file")
+
     add(_validate, spelling).add_argument("folder")
 
     command = add(_stamp)

@@ -7,6 +7,12 @@ without saying so and binds one header to all files, so the loader splits lines
 All quantifiers are possessive: matching is linear and doesn't recurse, however long a field is.
 """
 
+from collections.abc import Mapping
+
+from tripdock.functions.names import backquoted
+
+_BYTE_ORDER_MARK = r"'\uFEFF'"
+
 _QUOTED_PART = r'(?:"[^"]*+")'
 _FIELD = rf'(?:{_QUOTED_PART}++|(?!")[^,]*+)'
 _WELL_FORMED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
@@ -24,6 +30,27 @@ def is_filled(line: str) -> str:
     return f"(ltrim({line}) != '')"
 
 
+def without_mark(line: str) -> str:
+    """A file's very first line without the byte-order mark that it may start with."""
+    return f"if(startswith({line}, {_BYTE_ORDER_MARK}), substring({line}, 2), {line})"
+
+
+def is_lone_mark(line: str) -> str:
+    """Whether a line is blank but for a leading byte-order mark, and so is blank if it is its file's very first."""
+    return f"(rtrim({line}) = {_BYTE_ORDER_MARK})"
+
+
+def format_line(types: Mapping[str, str]) -> str:
+    """The columns with these names and types as one record. Null is an empty field, and text is quoted if need be."""
+
+    def field(name: str, data_type: str) -> str:
+        if data_type != "string":
+            return f"string({name})"
+        return rf"""if({name} RLIKE r'[",\r\n]', concat('"', replace({name}, '"', '""'), '"'), {name})"""
+
+    return f"array_join(array({', '.join(field(backquoted(name), kind) for name, kind in types.items())}), ',', '')"
+
+
 def split_fields(line: str) -> str:
     """The unquoted fields of a line; null if a quoted field isn't closed right before a comma or the line's end."""
     unquoted = """if(startswith(raw, '"'), replace(substring(raw, 2, length(raw) - 2), '""', '"'), raw)"""

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 FILE_NAME = "yellow_tripdata_%s.csv.gz"
 
 _PERIOD_LENGTH = len("YYYY-MM")
-_MONTHLY_PATH = "([^/]+)/" + re.escape(FILE_NAME) % "([0-9]{4}-(?:0[1-9]|1[0-2]))"
+_MONTHLY_NAME = re.escape(FILE_NAME) % "([0-9]{4}-(?:0[1-9]|1[0-2]))"
+_MONTHLY_PATH = f"([^/]+)/{_MONTHLY_NAME}"
 
 
 def format_period(year: int, month: int) -> str:
@@ -19,10 +20,9 @@ def format_period(year: int, month: int) -> str:
     return f"{year:04d}-{month:02d}"
 
 
-def period_in_path(path: str) -> str | None:
-    """:func:`file_period` for a single path."""
-    match = re.fullmatch(_MONTHLY_PATH, path)
-    return match[2] if match else None
+def period_in_name(path: str) -> str:
+    """SQL for the ``YYYY-MM`` in a file's own name, in whatever folder it lies; null if it isn't named for a month."""
+    return rf"nullif(regexp_extract({path}, r'(?:\A|/){_MONTHLY_NAME}\z'), '')"
 
 
 def file_fleet(path: Column) -> Column:

@@ -91,9 +91,14 @@ def infer_type(text: str) -> str:
 
     Integers written with a point make a column double. Times are never inferred.
     """
+    return best_type(f"bit_and({fitting_types(text)})")
+
+
+def fitting_types(text: str) -> str:
+    """A bit for each type that a value fits; null for null. The bitwise AND of these sums up any number of values."""
     whole, fractional = _TYPE_BITS["bigint"] | _TYPE_BITS["double"], _TYPE_BITS["double"]
     is_short = f"octet_length({text}) <= {_BIGINT_DIGITS} AND {text} BETWEEN '0' AND ':'"
-    fitting_types = f"""
+    return f"""
         CASE WHEN {is_short} AND btrim({text}, '{string.digits}') IN ('', '.')
                  THEN if(contains({text}, '.'), {fractional}, {whole})
              WHEN {_is_double(text)}
@@ -101,7 +106,11 @@ def infer_type(text: str) -> str:
              WHEN {_is_spelled(text, "boolean")} THEN {_TYPE_BITS["boolean"]}
              WHEN {text} IS NOT NULL THEN 0
         END"""
-    choices = " ".join(f"WHEN bit_and({fitting_types}) & {bit} != 0 THEN '{name}'" for name, bit in _TYPE_BITS.items())
+
+
+def best_type(fitting: str) -> str:
+    """The name of the preferred type among some :func:`fitting_types`; string if there is none."""
+    choices = " ".join(f"WHEN {fitting} & {bit} != 0 THEN '{name}'" for name, bit in _TYPE_BITS.items())
     return f"CASE {choices} ELSE 'string' END"
 
 

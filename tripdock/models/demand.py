@@ -1,5 +1,6 @@
 """Demand per pickup zone: which zones share a daily rhythm, and how many pickups to expect."""
 
+import logging
 from datetime import date, timedelta
 
 import numpy as np
@@ -12,8 +13,9 @@ from tripdock.operators.replays import count_distinct_rows
 from tripdock.schema import PICKUP
 from tripdock.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 _HOURS = 24
-_MAX_REFINEMENTS = 20
 
 # What a week counts for, relative to the week after it: in the current level of demand, and in its lasting pattern.
 _LEVEL_DECAY = 0.7
@@ -23,7 +25,7 @@ _PATTERN_DECAY = 0.97
 _PRIOR_TRIPS = 500
 
 
-def cluster_zones(trips: DataFrame, clusters: int = 4, min_trips: int = 20) -> DataFrame:
+def cluster_zones(trips: DataFrame, clusters: int = 4, min_trips: int = 20, max_refinements: int = 50) -> DataFrame:
     """Group pickup zones by their shares of trips per hour of the day, with k-means.
 
     Per zone: ``trips``, ``cluster_id`` (in order of each cluster's smallest zone) and the ``distance`` to the mean of
@@ -42,7 +44,10 @@ def cluster_zones(trips: DataFrame, clusters: int = 4, min_trips: int = 20) -> D
             centres.append(zones.orderBy(F.desc(F.array_min(_distances(centres))), "pulocationid").first()["profile"])
         label = F.array_position(_distances(centres), F.array_min(_distances(centres)))
         means, refinements = _cluster_means(zones, label), refinements + 1
-        if len(means) == wanted and (refinements >= _MAX_REFINEMENTS or np.allclose(list(means.values()), centres)):
+        if len(means) == wanted and np.allclose(list(means.values()), centres):
+            break
+        if len(means) == wanted and refinements >= max_refinements:
+            log.warning("The clusters were still moving after %d refinements", refinements)
             break
 
     cluster_id = F.array_position(F.lit(list(means)).cast("array<bigint>"), label) - 1

@@ -5,6 +5,7 @@ features, in one pass, and the optimizer iterates over the cells: their number d
 are hashed to a fixed width, so null and unseen values need no special handling.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -17,8 +18,11 @@ from pyspark.sql import functions as F
 from tripdock.schema import PICKUP
 from tripdock.workspace import materialize
 
+log = logging.getLogger(__name__)
+
+MAX_ITERATIONS = 100
+
 _HASH_WIDTH = 1 << 13
-_MAX_ITERATIONS = 40
 _TOLERANCE = 1e-4
 
 
@@ -35,21 +39,27 @@ def circumstances() -> dict[str, Column]:
     }
 
 
-def predict_value(training: DataFrame, rows: DataFrame, features: Sequence[str], ridge: float) -> DataFrame:
+def predict_value(
+    training: DataFrame, rows: DataFrame, features: Sequence[str], ridge: float, iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Fit a ridge regression of ``label`` and add its ``prediction`` to ``rows``; null without training rows.
 
-    ``ridge`` is roughly the number of rows that a category needs before its own effect counts half.
+    ``ridge`` is roughly the number of rows that a category needs before its own effect counts half. A fit that hasn't
+    converged within ``iterations`` is used all the same, and logged.
     """
     cells = materialize(training.groupBy(*features).agg(F.avg("label").alias("label"), F.count("*").alias("weight")))
     total, lowest, highest = cells.agg(F.sum("weight"), F.min("label"), F.max("label")).collect()[0]
     if lowest == highest:
         return rows.withColumn("prediction", F.lit(lowest).cast("double"))
     hasher = _hasher(cells, features)
-    model = LinearRegression(solver="l-bfgs", **_fit_options(ridge / total)).fit(hasher.transform(cells))
+    model = LinearRegression(solver="l-bfgs", **_fit_options(ridge / total, iterations)).fit(hasher.transform(cells))
+    _check_convergence(model.summary.totalIterations, iterations)
     return model.transform(hasher.transform(rows))
 
 
-def predict_class(training: DataFrame, rows: DataFrame, features: Sequence[str], ridge: float) -> DataFrame:
+def predict_class(
+    training: DataFrame, rows: DataFrame, features: Sequence[str], ridge: float, iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Fit a logistic regression of ``label``, a class number from 0, and add ``probabilities``, one for each class.
 
     If training has no class but 0, that one is certain.
@@ -59,7 +69,8 @@ def predict_class(training: DataFrame, rows: DataFrame, features: Sequence[str],
     if not highest:
         return rows.withColumn("probabilities", F.array(F.lit(1.0)))
     hasher = _hasher(cells, features)
-    model = LogisticRegression(**_fit_options(ridge / total)).fit(hasher.transform(cells))
+    model = LogisticRegression(**_fit_options(ridge / total, iterations)).fit(hasher.transform(cells))
+    _check_convergence(model.summary.totalIterations, iterations)
     # The training summary would take the whole session along to every task, and a session can't always be serialized.
     model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
     return model.transform(hasher.transform(rows)).withColumn("probabilities", vector_to_array(F.col("probability")))
@@ -73,11 +84,16 @@ def _hasher(cells: DataFrame, features: Sequence[str]) -> FeatureHasher:
     )
 
 
-def _fit_options(penalty: float) -> dict:
+def _check_convergence(used: int, allowed: int) -> None:
+    if used >= allowed:
+        log.warning("The model hadn't converged after %d iterations", allowed)
+
+
+def _fit_options(penalty: float, iterations: int) -> dict:
     return {
         "weightCol": "weight",
         "regParam": penalty,
         "standardization": False,
-        "maxIter": _MAX_ITERATIONS,
+        "maxIter": iterations,
         "tol": _TOLERANCE,
     }

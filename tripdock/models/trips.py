@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripdock.functions.nulls import all_known
 from tripdock.functions.times import pickup_date, trip_seconds
-from tripdock.models.linear import circumstances, predict_class, predict_value
+from tripdock.models.linear import MAX_ITERATIONS, circumstances, predict_class, predict_value
 from tripdock.operators.replays import distinct_rows
 from tripdock.schema import PICKUP, POSITION
 
@@ -18,11 +18,8 @@ MAX_MILES = 100
 # Without any trip to learn from, five minutes a mile is assumed.
 _UNTRAINED_SECONDS_PER_MILE = 300
 
-# Codes beyond the most common ones share a last class, which is learned but never predicted.
-_PAYMENT_CLASSES = 16
 
-
-def predict_durations(trips: DataFrame, cutoff: date) -> DataFrame:
+def predict_durations(trips: DataFrame, cutoff: date, iterations: int = MAX_ITERATIONS) -> DataFrame:
     """Learn from plausible trips before ``cutoff``; give all others ``actual_seconds`` and ``predicted_seconds``.
 
     The model is of the logarithm of the pace, so that zone, hour, tariff and trip length act as factors on it.
@@ -33,13 +30,14 @@ def predict_durations(trips: DataFrame, cutoff: date) -> DataFrame:
         (miles > 0) & (miles <= MAX_MILES) & seconds.between(MIN_SECONDS, MAX_SECONDS)
     )
     training, later = _split(plausible, pickup_date() < F.lit(cutoff), features, "trip_distance", "actual_seconds")
-    predicted = predict_value(training.withColumn("label", F.log(seconds) - F.log(miles)), later, features, ridge=2.0)
+    training = training.withColumn("label", F.log(seconds) - F.log(miles))
+    predicted = predict_value(training, later, features, ridge=2.0, iterations=iterations)
     estimate = miles * F.coalesce(F.exp("prediction"), F.lit(_UNTRAINED_SECONDS_PER_MILE))
     bounded = F.least(F.greatest(estimate, F.lit(MIN_SECONDS)), F.lit(MAX_SECONDS))
     return predicted.select(*POSITION, seconds, bounded.alias("predicted_seconds"))
 
 
-def predict_tipping(trips: DataFrame, cutoff: date) -> DataFrame:
+def predict_tipping(trips: DataFrame, cutoff: date, iterations: int = MAX_ITERATIONS) -> DataFrame:
     """Learn from card-paid trips before ``cutoff``; give the later ones ``tipped`` and its ``probability``."""
     features = circumstances()
     paid_by_card = (
@@ -48,25 +46,25 @@ def predict_tipping(trips: DataFrame, cutoff: date) -> DataFrame:
         .withColumn("tipped", F.col("tip_amount") > 0)
     )
     training, later = _split(paid_by_card, pickup_date() < F.lit(cutoff), features, "tipped")
-    scored = predict_class(training.withColumn("label", F.col("tipped").cast("int")), later, features, ridge=2.0)
+    training = training.withColumn("label", F.col("tipped").cast("int"))
+    scored = predict_class(training, later, features, ridge=2.0, iterations=iterations)
     return scored.select(*POSITION, "tipped", F.coalesce(F.get("probabilities", 1), F.lit(0.0)).alias("probability"))
 
 
-def impute_payment_types(trips: DataFrame, held_out: Column) -> DataFrame:
+def impute_payment_types(trips: DataFrame, held_out: Column, iterations: int = MAX_ITERATIONS) -> DataFrame:
     """Give a ``predicted_type`` to trips without a payment type, and to the ``held_out`` ones to check it by.
 
-    The prediction is always a code seen in training, and null only if there are no training rows.
+    Every code seen in training is a class of its own. The prediction is one of them, and null only if there are no training rows.
     """
     # Meters record tips only for card payments, which makes the tip the strongest hint.
     features = circumstances() | {"tip": F.col("tip_amount") != 0}
     is_training = F.col("payment_type").isNotNull() & ~held_out
     training, wanted = _split(trips, is_training, features, "payment_type")
     by_frequency = trips.where(is_training).groupBy("payment_type").count().orderBy(F.desc("count"), "payment_type")
-    common = [row["payment_type"] for row in by_frequency.take(_PAYMENT_CLASSES)]
-    codes = F.lit(common).cast("array<bigint>")
-    label = F.coalesce(F.nullifzero(F.array_position(codes, F.col("payment_type"))) - 1, F.lit(len(common)))
-    scored = predict_class(training.withColumn("label", label), wanted, features, ridge=4.0)
-    chances = F.slice("probabilities", 1, len(common))
+    codes = F.lit([row["payment_type"] for row in by_frequency.collect()]).cast("array<bigint>")
+    label = F.array_position(codes, F.col("payment_type")) - 1
+    scored = predict_class(training.withColumn("label", label), wanted, features, ridge=4.0, iterations=iterations)
+    chances = F.col("probabilities")
     likeliest = F.get(codes, F.array_position(chances, F.array_max(chances)).cast("int") - 1)
     return scored.select(*POSITION, "payment_type", likeliest.alias("predicted_type"))
 

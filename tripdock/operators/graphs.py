@@ -1,21 +1,19 @@
 """Algorithms on directed graphs with one row per edge: bigint ``source`` and ``target``, and a positive ``weight``.
 
-A graph aggregated from trips has at most one edge per pair of zones, however many trips there are. Each algorithm
-therefore measures the edges first. If they are small enough to broadcast it iterates on arrays, which spares dozens
-of cluster-wide steps; otherwise it iterates with joins. Both ways give the same result.
+A graph aggregated from trips has at most one edge per pair of zones, however many trips there are. The work that
+grows is in that aggregation. The algorithms check that the edges are few, and then iterate on arrays, which spares
+dozens of cluster-wide steps.
 """
 
-import itertools
 import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tripdock.operators.joins import fits_broadcast
-from tripdock.workspace import materialize
+# As many as two thousand zones can have. They take about 100 MB as arrays.
+MAX_EDGES = 4_000_000
 
 # Far above any cost, yet a weight can be added to it without overflow.
 _UNREACHED = 1 << 62
@@ -29,26 +27,6 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
     """
     # Each step shrinks the change by the damping factor at least, so this many always suffice.
     steps = math.ceil(math.log(tolerance / 2) / math.log(damping))
-    iterate = _rank_on_arrays if fits_broadcast(edges) else _rank_with_joins
-    return iterate(edges, damping, tolerance, steps)
-
-
-def shortest_paths(edges: DataFrame) -> DataFrame:
-    """For each ``source`` and other ``target`` that it reaches: the least ``cost``, and the fewest ``legs`` at it.
-
-    Weights must be whole numbers. Pass stored edges.
-    """
-    return _paths_on_arrays(edges) if fits_broadcast(edges) else _paths_with_joins(edges)
-
-
-def _as_arrays(edges: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The nodes, then each edge's source and target as indexes into them, and its weight."""
-    source, target, weight = (values.to_numpy() for values in edges.select("source", "target", "weight").toArrow())
-    nodes, ends = np.unique(np.concatenate([source, target]), return_inverse=True)
-    return nodes, *np.split(ends, 2), weight
-
-
-def _rank_on_arrays(edges: DataFrame, damping: float, tolerance: float, steps: int) -> DataFrame:
     nodes, source, target, weight = _as_arrays(edges)
     count = max(len(nodes), 1)
     share = weight / np.bincount(source, weight, count)[source]
@@ -61,31 +39,11 @@ def _rank_on_arrays(edges: DataFrame, damping: float, tolerance: float, steps: i
     return edges.sparkSession.createDataFrame(pa.table({"node": nodes, "score": score}))
 
 
-def _rank_with_joins(edges: DataFrame, damping: float, tolerance: float, steps: int) -> DataFrame:
-    """Both sides of each join are stored tables, so adaptive execution can split the edges of a hub between tasks."""
-    ends = edges.selectExpr("source AS node", "weight").union(edges.selectExpr("target", "NULL"))
-    nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("outflow")))
-    count = max(nodes.count(), 1)
-    scores = nodes.withColumns({"score": F.lit(1 / count), "change": F.lit(1 / count)})
-    for _ in range(steps):
-        totals = scores.selectExpr("sum(change)", "sum(if(outflow IS NULL, 0, score))")
-        change, passable = (total or 0.0 for total in totals.collect()[0])
-        if change < tolerance:
-            break
-        arrived = (
-            edges.join(scores.withColumnRenamed("node", "source"), "source")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.expr("sum(score * weight / outflow) AS arrived"))
-        )
-        score = damping * F.zeroifnull("arrived") + (1 - damping * passable) / count
-        moved = {"change": F.abs(score - F.col("score")), "score": score}
-        step = scores.join(arrived, "node", "left").withColumns(moved)
-        scores = materialize(step.drop("arrived"))
-    return scores.select("node", "score")
-
-
-def _paths_on_arrays(edges: DataFrame) -> DataFrame:
-    """Broadcast the graph and deal out its nodes; each task searches from its own."""
+def shortest_paths(edges: DataFrame) -> DataFrame:
+    """For each ``source`` and other ``target`` that it reaches: the least ``cost``, and the fewest ``legs`` at it.
+
+    Weights must be whole numbers. The graph is broadcast, and each task searches from its own nodes. Pass stored edges.
+    """
     spark = edges.sparkSession
     graph = spark.sparkContext.broadcast(_as_arrays(edges))
 
@@ -112,17 +70,10 @@ def _distances(count: int, start: int, source: np.ndarray, target: np.ndarray, w
     return distance
 
 
-def _paths_with_joins(edges: DataFrame) -> DataFrame:
-    """Extend by one edge only those paths that the last step improved, until none is."""
-    pair = ["source", "target"]
-    edges = edges.where(F.col("source") != F.col("target"))
-    onward = edges.select(F.col("source").alias("target"), F.col("target").alias("next"), "weight")
-    best = edges.select(*pair, F.col("weight").alias("cost"), F.lit(1).cast("bigint").alias("legs"))
-    for legs in itertools.count(1):
-        improved = best.where(F.col("legs") == legs)
-        if improved.isEmpty():
-            return best
-        longer = improved.join(onward, "target").where(F.col("source") != F.col("next"))
-        offers = best.union(longer.select("source", "next", F.col("cost") + F.col("weight"), F.col("legs") + 1))
-        cheapest = offers.groupBy(*pair).agg(F.min(F.struct("cost", "legs")).alias("path"))
-        best = materialize(cheapest.select(*pair, "path.*"))
+def _as_arrays(edges: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The nodes, then each edge's source and target as indexes into them, and its weight."""
+    if (count := edges.count()) > MAX_EDGES:
+        raise ValueError(f"A graph of zones can't have {count} edges; the limit is {MAX_EDGES}")
+    source, target, weight = (values.to_numpy() for values in edges.select("source", "target", "weight").toArrow())
+    nodes, ends = np.unique(np.concatenate([source, target]), return_inverse=True)
+    return nodes, *np.split(ends, 2), weight

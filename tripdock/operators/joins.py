@@ -1,9 +1,9 @@
 """Joins of many rows to a lookup that has one row per key."""
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -16,6 +16,7 @@ ROWS_PER_TASK_SETTING = "spark.tripdock.rowsPerTask"
 _DEFAULT_BROADCAST_BYTES = 64 << 20
 _DEFAULT_ROWS_PER_TASK = 250_000
 _FIELD_BYTES = 16
+_SIEVE_WORD_BITS = 22
 
 # A key that is not among this many most frequent ones holds less than that fraction of the rows.
 _HOT_KEYS = 10_000
@@ -24,11 +25,11 @@ _HOT_KEYS = 10_000
 _STREAM_SALTS = 32
 
 
-def total_bytes(rows: DataFrame) -> str:
-    """A SQL aggregate for the size of these rows in memory."""
+def total_bytes(rows: DataFrame, where: str = "true") -> str:
+    """A SQL aggregate for the size in memory of these rows, or of those that meet a condition."""
     texts = [backquoted(field.name) for field in rows.schema if not isinstance(field.dataType, NumericType)]
     lengths = "".join(f" + zeroifnull(octet_length(string({name})))" for name in texts)
-    return f"zeroifnull(sum({_FIELD_BYTES * len(rows.columns)}L{lengths}))"
+    return f"zeroifnull(sum(if({where}, {_FIELD_BYTES * len(rows.columns)}L{lengths}, 0)))"
 
 
 def fits_broadcast(rows: DataFrame, size_bytes: int | None = None) -> bool:
@@ -66,20 +67,50 @@ class Lookup:
         rows = self.rows.where(where) if where else self.rows
         return Lookup(rows.select(*self.keys, *columns), self.keys, self._size_bytes if self.is_small else None)
 
-    def join(self, facts: DataFrame, how: str = "inner", *, names: dict[str, str] | None = None) -> DataFrame:
+    def join(
+        self, facts: DataFrame, how: str = "inner", *, names: dict[str, str] | None = None, salted: bool = True
+    ) -> DataFrame:
         """Join ``facts`` (on the left) to the lookup on its keys.
 
         Args:
             facts: Rows that have the key columns.
             how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
             names: New names for columns of the lookup, keys included.
+            salted: Whether a large lookup is worth a pass over the facts to find their hot keys. Without it the join
+                is a plain one, in which adaptive execution splits what is skewed.
         """
         names = names or {}
         rows = self.rows.withColumnsRenamed(names) if names else self.rows
         keys = [names.get(key, key) for key in self.keys]
         if self.is_small:
             return facts.join(F.broadcast(rows), keys, how)
-        return _salted_join(facts, rows, keys, how)
+        return _salted_join(facts, rows, keys, how) if salted else facts.join(rows, keys, how)
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate with one row per key, in such a way that Spark splits the rows of a hot key.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An aggregate that is
+    already partitioned by the key doesn't, so it is dealt out anew first.
+    """
+    return rows.join(summary.hint("rebalance"), list(keys), how)
+
+
+def sieve(rows: DataFrame, digest: Column, digests: DataFrame) -> DataFrame:
+    """The rows whose 64-bit ``digest`` is in the only column of ``digests``, and a few others, without a shuffle.
+
+    The digests are folded into a Bloom filter of at most 2**22 words, each setting three bits of one word. However
+    many there are, that is all that is broadcast. One in a hundred other rows gets through at 20 million digests.
+    """
+
+    def probe(value: Column) -> dict[str, Column]:
+        one = F.lit(1).cast("bigint")
+        bits = [F.call_function("shiftleft", one, (F.shiftright(value, at) % 64).cast("int")) for at in (0, 6, 12)]
+        return {"_word": F.shiftrightunsigned(value, 64 - _SIEVE_WORD_BITS), "_bits": reduce(lambda a, b: a.bitwiseOR(b), bits)}
+
+    words = digests.withColumns(probe(digests[0])).groupBy("_word").agg(F.bit_or("_bits").alias("_mask"))
+    probed = rows.withColumns(probe(digest)).join(F.broadcast(materialize(words)), "_word")
+    return probed.where("_mask & _bits = _bits").select(*rows.columns)
 
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:

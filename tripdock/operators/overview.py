@@ -40,3 +40,18 @@ def chunk_row_counts(rows: DataFrame, chunk_sizes: Sequence[int] = (DEFAULT_CHUN
             F.max("row_index").alias("last_index"),
         )
     )
+
+
+def chunks_of_files(files: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
+    """:func:`chunk_row_counts` for whole files, from just the number of ``records`` in each."""
+    ids = F.explode(F.sequence(F.lit(0), chunk_id(F.col("records") - 1, chunk_size)))
+    first_index = F.col("chunk_id") * chunk_size
+    row_count = F.least(F.col("records") - first_index, F.lit(chunk_size))
+    return files.where("records > 0").withColumn("chunk_id", ids).select(
+        F.lit(chunk_size).cast("bigint").alias("chunk_size"),
+        "file_path",
+        "chunk_id",
+        row_count.alias("row_count"),
+        first_index.alias("first_index"),
+        (first_index + row_count - 1).alias("last_index"),
+    )

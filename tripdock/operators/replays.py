@@ -51,15 +51,21 @@ class Replays:
 
     def _select(self, trips: DataFrame, how: str) -> DataFrame:
         placed = trips.withColumn("_word", _word("row_index"))
-        return self._words.join(placed, how, names={"word": "_word"}).drop("_word")
+        return self._words.join(placed, how, names={"word": "_word"}, salted=False).drop("_word")
 
 
-def without_positions(rows: DataFrame, others: DataFrame, position: Sequence[str] = POSITION) -> DataFrame:
-    """The rows at positions that ``others`` lacks. ``position`` names the file and the row index on both sides."""
+def with_position_flag(rows: DataFrame, others: DataFrame, name: str, position: Sequence[str] = POSITION) -> DataFrame:
+    """Add whether ``others`` has each row's position. ``position`` names the file and the row index on both sides."""
     path, index = position
     taken = Lookup.computed(_masks(others.select(*position).toDF(*POSITION)).drop("row_count"), ["file_path", "word"])
     placed = rows.select(F.col(path).alias("file_path"), _word(index), _bit(index), F.struct("*").alias("row"))
-    return taken.join(placed, "left").where("zeroifnull(mask) & bit = 0").select("row.*")
+    # A word stands for 64 positions, so none is hot.
+    return taken.join(placed, "left", salted=False).selectExpr("row.*", f"zeroifnull(mask) & bit != 0 AS {name}")
+
+
+def without_positions(rows: DataFrame, others: DataFrame, position: Sequence[str] = POSITION) -> DataFrame:
+    """The rows at positions that ``others`` lacks."""
+    return with_position_flag(rows, others, "_is_taken", position).where("NOT _is_taken").drop("_is_taken")
 
 
 def _masks(trips: DataFrame, *by: str) -> DataFrame:

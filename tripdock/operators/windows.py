@@ -28,14 +28,21 @@ class BandedWindow:
         """Add each row's position in its group, from 0."""
         return self.with_running_sum(rows, name, F.lit(1)).withColumn(name, F.col(name) - 1)
 
-    def with_running_sum(self, rows: DataFrame, name: str, value: Column, *, total: str | None = None) -> DataFrame:
-        """Add the sum of a non-null ``value`` through each row and, if ``total`` names it, over the whole group."""
+    def with_running_sum(
+        self, rows: DataFrame, name: str, value: Column, *, total: str | None = None, opening: Column | None = None
+    ) -> DataFrame:
+        """Add the sum of a non-null ``value`` through each row and, if ``total`` names it, over the whole group.
+
+        The running sum starts from 0, or from ``opening``, an aggregate over the group's first band.
+        """
         banded = self._banded(rows)
         earlier_bands = self._across_bands().rowsBetween(Window.unboundedPreceding, -1)
-        carried = {"_carry": F.coalesce(F.sum("_sum").over(earlier_bands), F.lit(0))}
+        start = F.first("_opening").over(self._across_bands())
+        carried = {"_carry": start + F.coalesce(F.sum("_sum").over(earlier_bands), F.lit(0))}
         if total:
             carried[total] = F.sum("_sum").over(self._all_bands())
-        bands = banded.groupBy("_band").agg(F.sum(value).alias("_sum")).withColumns(carried).drop("_sum")
+        summary = F.sum(value).alias("_sum"), (F.lit(0) if opening is None else opening).alias("_opening")
+        bands = banded.groupBy("_band").agg(*summary).withColumns(carried).drop("_sum", "_opening")
         so_far = F.sum(value).over(self._within_band().rowsBetween(Window.unboundedPreceding, Window.currentRow))
         return banded.join(bands, "_band").withColumn(name, F.col("_carry") + so_far).drop("_band", "_carry")
 

@@ -13,7 +13,7 @@ from tripdock.plans.load import DEFAULT_MONTH, DEFAULT_YEAR, STORED_POSITION, TR
 from tripdock.schema import DEFAULT_CHUNK_SIZE
 from tripdock.sinks.database import Database
 from tripdock.sources.csv_files import CsvScan
-from tripdock.sources.monthly import Deliveries, TripScan
+from tripdock.sources.monthly import Deliveries
 from tripdock.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -52,10 +52,8 @@ def explore_and_load(
     first of the ``chunk_sizes``; the report has all of them.
     """
     spark, schema, periods = database.spark, deliveries.schema, [format_period(year, month)]
-    with deliveries.files(spark, periods) as (folder, sizes), TripScan(spark, folder, sizes, schema, periods) as scan:
-        refused = {row["file_path"] for row in scan.refused.select("file_path").collect()}
-        sound = {path: sizes[path] for path in sizes.keys() - refused}
-        with CsvScan(spark, folder, sound, replace(schema, types={})) as untyped:
+    with deliveries.files(spark, periods) as listing, deliveries.read(listing, periods) as scan:
+        with CsvScan(listing.only(scan.sound), replace(schema, types={}), multiline=deliveries.multiline) as untyped:
             types = {name: (found, schema.types.get(name)) for name, found in untyped.undeclared_columns().items()}
         rows = scan.table(position=STORED_POSITION)
         first_rows = head(rows.where(F.col("index") < _FIRST_ROWS), _FIRST_ROWS, STORED_POSITION).collect()

@@ -1,28 +1,30 @@
 """Maintaining a table that keeps all months.
 
 A *history table* has ``file_path``, ``row_index`` and the 18 declared columns in lower case; its schema doesn't follow
-the headers. It is partitioned by ``file_path``, so a job reads and rewrites only the files that it changes. Jobs
-name those partitions in a list, which is never longer than the one that the catalog keeps.
+the headers. It is partitioned by period and by a hash of the path, so a job reads and rewrites only the buckets of the
+files that it changes. Each job changes the table in one commit, so one that fails leaves it as it was.
 """
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripdock.functions.names import column, is_one_of
+from tripdock.functions.names import column
 from tripdock.operators.joins import Lookup
 from tripdock.operators.partitions import clustered
 from tripdock.operators.replays import Replays, distinct_rows
 from tripdock.plans.load import LoadReport
 from tripdock.schema import POSITION, TRIP_COLUMNS, TRIP_TYPES
-from tripdock.sinks.database import Database
-from tripdock.sources.monthly import Deliveries, TripScan
+from tripdock.sinks.database import Buckets, Database
+from tripdock.sources.monthly import FILE_PERIOD, Deliveries
 from tripdock.workspace import materialize, stage
 
 HISTORY_TABLE = "trip_history"
 
+# How a new history table is partitioned. A table keeps the buckets that it was created with.
+FILE_BUCKETS = Buckets.hashed("file_path", 256, within=FILE_PERIOD)
+
 
 @dataclass(frozen=True)
 class Backfill:
@@ -51,30 +53,28 @@ def backfill(
     """
     with deliveries.scan(database.spark, periods) as scan:
         sound = scan.sound.select("file_path")
-        known = _stored_files(database, table, scan.paths) if database.exists(table) else sound.limit(0)
+        known = _stored_files(database, table, sound) if database.exists(table) else sound.limit(0)
         loaded = sound.join(known.withColumn("origin", F.lit("replaced")), "file_path", "left")
         loaded = materialize(loaded.fillna({"origin": "added"}))
-        database.replace_partitions(table, scan.trips(), "file_path", scan.files_without_trips())
+        database.replace_groups(table, scan.trips(), FILE_BUCKETS, sound)
         return Backfill(LoadReport.of(scan), loaded)
 
 
 def merge_republished(database: Database, deliveries: Deliveries, table: str = HISTORY_TABLE) -> DataFrame:
     """Merge sound new editions of files that the table has, and return the log of :func:`row_changes`.
 
-    Other files aren't opened, and only the partitions of files with a change are rewritten.
+    Other files aren't opened. The log is stored before the table changes, and a merge that fails changes nothing, so
+    every change is in the log of exactly one run that succeeded.
     """
-    spark = database.spark
-    database.recover(table)
-    with deliveries.files(spark) as (folder, sizes):
-        republished = [row["file_path"] for row in _stored_files(database, table, sizes).collect()]
-        with TripScan(spark, folder, {path: sizes[path] for path in republished}, deliveries.schema) as scan:
-            sound = [row["file_path"] for row in scan.sound.collect()]
-            stored = distinct_rows(database.read(table).where(is_one_of("file_path", sound)), *TRIP_COLUMNS)
+    with deliveries.files(database.spark) as listing:
+        republished = listing.only(_stored_files(database, table, listing.files))
+        with deliveries.read(republished) as scan:
+            stored = distinct_rows(database.read_groups(table, FILE_BUCKETS, scan.sound), *TRIP_COLUMNS)
             changes = stage(row_changes(stored, scan.trips()))
             changed = Lookup.computed(changes.select("file_path").distinct(), ["file_path"])
             # With all of its changes applied, a file's stored rows are exactly its new records.
-            merged = changed.join(scan.trips(), "left_semi")
-            database.rewrite_partitions(table, merged, "file_path", scan.files_without_trips())
+            merged = changed.join(scan.trips(), "left_semi", salted=False)
+            database.replace_groups(table, merged, FILE_BUCKETS, changed.rows)
             return changes
 
 
@@ -102,16 +102,15 @@ def row_changes(stored: DataFrame, records: DataFrame) -> DataFrame:
 def remove_replayed_rows(database: Database, table: str = HISTORY_TABLE) -> DataFrame:
     """Leave the table with one row per position. Returns its rows, with the number of ``copies`` that each had.
 
-    The positions alone show where the replays are. Only the rows there are shuffled, and only their files rewritten.
+    The positions alone show where the replays are. Only the rows there are shuffled, and only their buckets rewritten.
     """
-    database.recover(table)
-    stored = database.read(table)
-    replays = Replays(stored)
-    affected = stored.where(is_one_of("file_path", (row["file_path"] for row in replays.files().collect())))
+    replays = Replays(database.read(table))
+    files = materialize(replays.files())
+    affected = database.read_groups(table, FILE_BUCKETS, files)
     repaired = stage(clustered(_count_copies(replays.suspects(affected)), "file_path"))
     others = replays.others(affected)
     others = others if replays.are_few else clustered(others, "file_path")
-    database.rewrite_partitions(table, others.unionByName(repaired.drop("copies")), "file_path")
+    database.replace_groups(table, others.unionByName(repaired.drop("copies")), FILE_BUCKETS, files)
     intact = replays.others(database.read(table)).withColumn("copies", F.lit(1))
     return repaired.unionByName(intact).select(*POSITION, *TRIP_COLUMNS, "copies")
 
@@ -123,6 +122,6 @@ def _count_copies(stored: DataFrame) -> DataFrame:
     return groups.agg(*(F.first(name).alias(name) for name in numbers), F.count("*").alias("copies"))
 
 
-def _stored_files(database: Database, table: str, paths: Iterable[str]) -> DataFrame:
-    """Those of the paths that the table has. No other partition is read."""
-    return database.read(table).where(is_one_of("file_path", paths)).select("file_path").distinct()
+def _stored_files(database: Database, table: str, files: DataFrame) -> DataFrame:
+    """The ``file_path`` of those of the files that the table has."""
+    return database.read_groups(table, FILE_BUCKETS, files).select("file_path").distinct()

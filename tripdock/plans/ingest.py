@@ -8,6 +8,7 @@ from tripdock.plans.load import DEFAULT_MONTH, DEFAULT_YEAR, TRIP_TABLE, load_mo
 from tripdock.plans.lookup import LOOKUP_TABLE, ZONE_TABLE, merge_lookup, refresh_lookup
 from tripdock.reports.zones import zone_revenue
 from tripdock.schema import DEFAULT_CHUNK_SIZE
+from tripdock.sinks.changes import replace_refusals
 from tripdock.sinks.database import Database
 from tripdock.sources.monthly import Deliveries
 
@@ -26,9 +27,11 @@ def ingest(
 ) -> DataFrame:
     """The loader's entry point: :func:`~tripdock.plans.load.load_month`, then a refresh of the zone table.
 
-    Returns ``table_name``, ``row_count``, ``column_count`` and ``null_cells`` of both tables as they are stored.
+    Returns ``table_name``, ``row_count``, ``column_count`` and ``null_cells`` of both tables as they are stored. All
+    files that were refused are listed in ``<table>_refused``, and broken zone records in ``taxi_zones_refused``.
     """
-    load_month(database, deliveries, year, month, table, chunk_size, strict=strict, allow_missing=allow_missing)
+    load = load_month(database, deliveries, year, month, table, chunk_size, strict=strict, allow_missing=allow_missing)
+    replace_refusals(database, table, load.refused if load.refused_count else None)
     refresh_lookup(database.in_chunks_of(chunk_size), zone_file)
     return table_summary(database, table).union(table_summary(database, ZONE_TABLE))
 
@@ -56,6 +59,7 @@ def load_and_report(
     allow_missing: bool = False,
 ) -> DataFrame:
     """From raw files to an answer: store a month and the zones, then report trips and revenue per pickup zone."""
-    load_month(database, deliveries, year, month, allow_missing=allow_missing)
+    load = load_month(database, deliveries, year, month, allow_missing=allow_missing)
+    replace_refusals(database, TRIP_TABLE, load.refused if load.refused_count else None)
     merge_lookup(database, zone_file)
     return zone_revenue(stored_trips(database.read(TRIP_TABLE)), database.read(LOOKUP_TABLE))

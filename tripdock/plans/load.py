@@ -42,15 +42,17 @@ class LoadReport:
     Attributes:
         files: One row per file read, with ``records``, ``bad_records`` and ``verdict``.
         refused: Those of the files that aren't sound.
+        refused_count: Their number.
     """
 
     files: DataFrame
     refused: DataFrame
+    refused_count: int
 
     @classmethod
     def of(cls, scan: TripScan) -> "LoadReport":
         """The report of a scan; it stays readable after the scan is closed."""
-        return cls(scan.files, scan.refused)
+        return cls(scan.files, scan.refused, scan.refused_count)
 
 
 def stored_trips(month_table: DataFrame, *other_columns: str) -> DataFrame:
@@ -72,7 +74,8 @@ def load_month(
 ) -> LoadReport:
     """Make ``table`` hold the records of the month's sound files, and nothing of what it held before.
 
-    Every declared value is checked before the table is touched. An unsound file is refused whole.
+    Every declared value is checked before the table is touched. An unsound file is refused whole. Where the database
+    has indexes, the column ``index`` gets one.
 
     Raises:
         UnsoundFilesError: With ``strict``, if any file is unsound.
@@ -86,6 +89,7 @@ def load_month(
             first = scan.refused.orderBy("file_path").first()
             raise UnsoundFilesError(scan.refused_count, first["file_path"], first["verdict"])
         database.replace(table, scan.table(position=STORED_POSITION))
+        database.create_index(table, "index")
         return LoadReport.of(scan)
 
 

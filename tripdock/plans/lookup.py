@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripdock.schema import ZONE_COLUMNS, ZONE_FILE
+from tripdock.sinks.changes import replace_refusals
 from tripdock.sinks.database import Database
 from tripdock.sources.refusals import report_refusals
 from tripdock.sources.zones import latest_zones, scan_zone_file
@@ -17,7 +18,7 @@ LOOKUP_TABLE = "zone_lookup"
 def refresh_lookup(database: Database, zone_file: str, table: str = ZONE_TABLE) -> DataFrame:
     """Replace ``table``, schema and rows, by the file's unbroken records, with inferred types and no index column.
 
-    Returns ``row_index`` and ``raw_line`` of the broken records, which are also logged.
+    Returns ``row_index`` and ``raw_line`` of the broken records, which are also kept in ``<table>_refused``.
     """
     with scan_zone_file(database.spark, zone_file) as scan:
         broken = scan.records().where("fault IS NOT NULL").select("row_index", "raw_line")
@@ -27,6 +28,7 @@ def refresh_lookup(database: Database, zone_file: str, table: str = ZONE_TABLE)
         if not zones.columns:
             raise ValueError(f"{zone_file} has no usable header")
         database.replace(table, zones)
+        replace_refusals(database, table, broken if scan.refused_count else None)
         return broken
 
 
@@ -44,15 +46,17 @@ def stored_zones(zone_table: DataFrame) -> DataFrame:
 def merge_lookup(database: Database, zone_file: str, table: str = LOOKUP_TABLE) -> DataFrame:
     """Upsert the zone file into ``table``, creating it if needed. Retired zones stay, so that old trips resolve.
 
-    The last record of an id wins; records without a usable id are logged. Returns the result of :func:`zone_changes`.
+    The last record of an id wins; records without a usable id are logged and kept in ``<table>_refused``. Returns the
+    result of :func:`zone_changes`.
     """
     with scan_zone_file(database.spark, zone_file, ZONE_FILE) as scan:
         records = scan.records(ZONE_COLUMNS)
         unusable = records.where(F.col("locationid").isNull()).select("row_index", "zone_name", "raw_line")
-        report_refusals("zone records without a usable id", unusable)
+        unusable_count = report_refusals("zone records without a usable id", unusable)
         new = latest_zones(records)
         merged = materialize(zone_changes(database.read(table) if database.exists(table) else new.limit(0), new))
-    database.replace(table, merged.select(*ZONE_COLUMNS))
+        database.replace(table, merged.select(*ZONE_COLUMNS))
+        replace_refusals(database, table, unusable if unusable_count else None)
     return merged
 
 

@@ -1,26 +1,71 @@
 """Tables in a database of the Spark catalog. Writes scale with the cluster, so this is the target for large loads."""
 
 import json
-from collections.abc import Sequence
+import logging
+import time
+from collections.abc import Iterable, Sequence
 from itertools import batched
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tripdock.functions.names import backquoted, sql_text
-from tripdock.operators.joins import Lookup
+from tripdock.functions.names import backquoted, is_one_of, sql_text
+from tripdock.operators.joins import Lookup, total_bytes
 from tripdock.operators.partitions import clustered
-from tripdock.session import settings
-from tripdock.sinks.database import Database, checked_name, staging_name
+from tripdock.sinks.database import Buckets, Database, Partitioning, checked_name, staging_name
 
+log = logging.getLogger(__name__)
+
+# Partition columns that :meth:`CatalogDatabase.read` hides.
+BUCKET, GENERATION = "tripdock_bucket", "tripdock_generation"
+
+_COMMIT_PROPERTY = "tripdock.commit"
 _PARTITIONS_PER_STATEMENT = 500
 
 
+class _Commit(NamedTuple):
+    """How a table is partitioned, and which of its rows count.
+
+    Those are the rows up to ``generation``, except earlier ones in the partitions that this generation ``replaced``.
+    """
+
+    key: str
+    bucket: str | None
+    generation: int = 0
+    replaced: Sequence[str] = ()
+
+    @property
+    def partition(self) -> str:
+        return BUCKET if self.bucket else self.key
+
+    def following(self) -> "_Commit":
+        """Numbered by the clock, a new generation never shares its folders with one that a crash left behind."""
+        return self._replace(generation=max(self.generation + 1, time.time_ns() // 1000), replaced=())
+
+    def labelled(self, rows: DataFrame) -> DataFrame:
+        bucket = [f"{self.bucket} AS {BUCKET}"] if self.bucket else []
+        return rows.selectExpr("*", *bucket, f"{self.generation}L AS {GENERATION}")
+
+    def counted(self, stored: DataFrame) -> DataFrame:
+        stored = stored.where(f"{GENERATION} <= {self.generation}")
+        if self.replaced:
+            is_replaced = is_one_of(f"string({backquoted(self.partition)})", self.replaced)
+            stored = stored.where(f"{GENERATION} = {self.generation} OR NOT {is_replaced}")
+        return stored.drop(GENERATION)
+
+
 class CatalogDatabase(Database):
     """Managed Parquet tables in the catalog database ``name``, which is created at ``location`` if it is missing.
 
     A table is replaced by filling a staging table and renaming it. The old table is set aside until that has worked,
-    and is taken back into use if the application died between the two renames. Spark replaces a partition by
-    deleting it first, so rewritten rows are kept in a side table until all of them are in place.
+    and is taken back into use if the application died between the two renames.
+
+    In a partitioned table, new rows are written beside the old ones, as a further generation of their partitions.
+    Setting one table property then publishes them and retires what they replace, so a write that fails at any step
+    has changed everything or nothing. Once the retired rows are dropped, plain SQL sees the same rows as :meth:`read`.
 
     Rows are written by the tasks that hold them, without a shuffle. If those of a partition are scattered over many
     tasks, pass them through :func:`~tripdock.operators.partitions.clustered` first.
@@ -41,26 +86,24 @@ class CatalogDatabase(Database):
         return False
 
     def read(self, table: str) -> DataFrame:
-        if not self.exists(table):
-            raise LookupError(f"Table {table} doesn't exist")
-        # A stream writes through a session of its own, which leaves this one with an outdated list of files.
-        self.spark.catalog.refreshTable(self._qualified(table))
-        return self.spark.table(self._qualified(table))
+        return self._open(table)[0].drop(BUCKET)
 
-    def recover(self, table: str) -> bool:
-        if not self._has(_pending(table)):
-            return False
-        self._swap_partitions(table, self.read(_pending(table)))
-        self._drop(_pending(table))
-        return True
+    def read_groups(self, table: str, buckets: Buckets, keys: DataFrame) -> DataFrame:
+        stored, commit = self._open(table)
+        if not _is_bucketed(commit, buckets):
+            return super().read_groups(table, buckets, keys)
+        nearby, wanted = _in_buckets_of(stored, commit, keys.select(buckets.key))
+        return wanted.join(nearby.drop(BUCKET), "left_semi", salted=False)
 
     def drop(self, table: str) -> None:
-        self._drop(_pending(table))
         self._drop(_set_aside(table))
         self._drop(table)
 
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        self.recover(table)
+    def add_columns(self, table: str, columns: StructType) -> None:
+        added = ", ".join(f"{backquoted(field.name)} {field.dataType.simpleString()}" for field in columns)
+        self.spark.sql(f"ALTER TABLE {self._qualified(table)} ADD COLUMNS ({added})")
+
+    def replace(self, table: str, rows: DataFrame, partition_by: Partitioning = None) -> None:
         had_table, staging = self.exists(table), self._stage(rows, partition_by)
         if not had_table:
             self._rename(staging, table)
@@ -70,44 +113,108 @@ class CatalogDatabase(Database):
         self._rename(staging, table)
         self._drop(_set_aside(table))
 
-    def rewrite_partitions(self, table: str, rows: DataFrame, partition_by: str, emptied: Sequence[str] = ()) -> None:
-        if not self.exists(table) or self._partition_columns(table) != [partition_by]:
-            # The table is then swapped as a whole, which is safe as it is.
-            self.replace_partitions(table, rows, partition_by, emptied)
-            return
-        self.recover(table)
-        self._rename(self._stage(self._fitted(table, rows)), _pending(table))
-        self.recover(table)
-        self._drop_partitions(table, partition_by, emptied)
-
     def _insert(self, table: str, rows: DataFrame) -> None:
-        self.recover(table)
-        rows.write.insertInto(self._qualified(table))
+        if commit := self._open(table)[1]:
+            self._publish(table, self._write_generation(table, commit, rows))
+        else:
+            self._write(table, rows)
 
     def _overwrite(self, table: str, rows: DataFrame, partition_by: str, emptied: Sequence[str]) -> None:
-        self.recover(table)
-        if self._partition_columns(table) == [partition_by]:
-            self._swap_partitions(table, rows)
+        stored, commit = self._open(table)
+        if commit and commit.partition == partition_by:
+            commit = self._write_generation(table, commit, rows)
+            written = [value for value, generation in self._partitions(table) if generation == commit.generation]
+            self._publish(table, commit._replace(replaced=sorted({*written, *emptied})))
         else:
             # Rewritten once, so that later calls touch only their own partitions.
             replaced = Lookup.computed(rows.select(backquoted(partition_by)).distinct(), [partition_by])
-            others = replaced.join(self.read(table), "left_anti")
+            others = replaced.join(stored.where(f"NOT {is_one_of(backquoted(partition_by), emptied)}"), "left_anti")
             self.replace(table, clustered(others.unionByName(rows), partition_by), partition_by)
-        self._drop_partitions(table, partition_by, emptied)
 
-    def _stage(self, rows: DataFrame, partition_by: str | None = None) -> str:
+    def _overwrite_groups(self, table: str, rows: DataFrame, buckets: Buckets, keys: DataFrame) -> None:
+        stored, commit = self._open(table)
+        if not _is_bucketed(commit, buckets):
+            others = Lookup(keys, [buckets.key]).join(stored, "left_anti", salted=False)
+            self.replace(table, clustered(rows.unionByName(others), buckets.key), buckets)
+            return
+        nearby, replaced = _in_buckets_of(stored, commit, keys)
+        # Only buckets that lose rows are rewritten. The others just gain a generation.
+        losing = [row[0] for row in replaced.join(nearby, "left_semi", salted=False).select(BUCKET).distinct().collect()]
+        if losing:
+            others = replaced.join(stored.where(is_one_of(BUCKET, losing)), "left_anti", salted=False)
+            rows = rows.unionByName(others.drop(BUCKET))
+        self._publish(table, self._write_generation(table, commit, rows)._replace(replaced=losing))
+
+    def _open(self, table: str) -> tuple[DataFrame, _Commit | None]:
+        """The rows that count, with their bucket if they have one, and the last commit of a partitioned table."""
+        if not self.exists(table):
+            raise LookupError(f"Table {table} doesn't exist")
+        # A stream writes through a session of its own, which leaves this one with an outdated list of files.
+        self.spark.catalog.refreshTable(self._qualified(table))
+        stored = self.spark.table(self._qualified(table))
+        if GENERATION not in stored.columns:
+            return stored, None
+        found = self.spark.sql(f"SHOW TBLPROPERTIES {self._qualified(table)} ('{_COMMIT_PROPERTY}')").collect()
+        commit = _Commit(**json.loads(found[0]["value"]))
+        return commit.counted(stored), commit
+
+    def _stage(self, rows: DataFrame, partition_by: Partitioning) -> str:
         name = staging_name()
-        rows.write.saveAsTable(self._qualified(name), format="parquet", partitionBy=partition_by)
+        if partition_by is None:
+            rows.write.saveAsTable(self._qualified(name), format="parquet")
+            return name
+        is_column = isinstance(partition_by, str)
+        commit = _Commit(partition_by, None) if is_column else _Commit(partition_by.key, partition_by.bucket)
+        writer = commit.labelled(rows).write.partitionBy(commit.partition, GENERATION)
+        writer.saveAsTable(self._qualified(name), format="parquet")
+        self._record(name, commit)
         return name
 
-    def _swap_partitions(self, table: str, rows: DataFrame) -> None:
-        with settings(rows.sparkSession, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-            rows.write.insertInto(self._qualified(table), overwrite=True)
+    def _write_generation(self, table: str, last: _Commit, rows: DataFrame) -> _Commit:
+        """Write rows that don't count yet, and return the commit that would add them."""
+        self._sweep(table, last)
+        commit = last.following()
+        self._write(table, commit.labelled(rows))
+        return commit
 
-    def _drop_partitions(self, table: str, partition_by: str, emptied: Sequence[str]) -> None:
-        for values in batched(emptied, _PARTITIONS_PER_STATEMENT):
-            specs = ", ".join(f"PARTITION ({backquoted(partition_by)} = {sql_text(value)})" for value in values)
-            self.spark.sql(f"ALTER TABLE {self._qualified(table)} DROP IF EXISTS {specs}")
+    def _write(self, table: str, rows: DataFrame) -> None:
+        rows.sparkSession.catalog.refreshTable(self._qualified(table))
+        rows.write.insertInto(self._qualified(table))
+
+    def _publish(self, table: str, commit: _Commit) -> None:
+        self._record(table, commit)
+        if commit.replaced:
+            try:
+                self._sweep(table, commit)
+            except Exception:
+                log.exception("%s is written, but its retired rows stay on disk until the next write", table)
+
+    def _sweep(self, table: str, commit: _Commit) -> None:
+        """Drop the rows that don't count: those that were replaced, and those of a write that failed."""
+        replaced = set(commit.replaced)
+        dead = [
+            (value, generation)
+            for value, generation in self._partitions(table)
+            if generation > commit.generation or (generation < commit.generation and value in replaced)
+        ]
+        self._drop_partitions(table, commit.partition, dead)
+        if replaced:
+            self._record(table, commit._replace(replaced=()))
+
+    def _record(self, table: str, commit: _Commit) -> None:
+        value = sql_text(json.dumps(commit._asdict()))
+        self.spark.sql(f"ALTER TABLE {self._qualified(table)} SET TBLPROPERTIES ('{_COMMIT_PROPERTY}' = {value})")
+
+    def _partitions(self, table: str) -> list[tuple[str, int]]:
+        """The value and generation of each partition."""
+        found = self.spark.sql(f"SHOW PARTITIONS {self._qualified(table)}").collect()
+        levels = ([unquote(level.partition("=")[2]) for level in row[0].split("/")] for row in found)
+        return [(value, int(generation)) for value, generation in levels]
+
+    def _drop_partitions(self, table: str, column: str, partitions: Iterable[tuple[str, int]]) -> None:
+        for some in batched(partitions, _PARTITIONS_PER_STATEMENT):
+            specs = (f"PARTITION ({backquoted(column)} = {sql_text(v)}, {GENERATION} = {g})" for v, g in some)
+            self.spark.sql(f"ALTER TABLE {self._qualified(table)} DROP IF EXISTS {', '.join(specs)}")
 
     def _partition_columns(self, table: str) -> list[str]:
         description = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._qualified(table)} AS JSON").collect()[0][0]
@@ -134,5 +241,11 @@ def _set_aside(table: str) -> str:
     return f"{table}__replaced"
 
 
-def _pending(table: str) -> str:
-    return f"{table}__pending"
+def _is_bucketed(commit: _Commit | None, buckets: Buckets) -> bool:
+    return commit is not None and commit.bucket is not None and commit.key == buckets.key
+
+
+def _in_buckets_of(stored: DataFrame, commit: _Commit, keys: DataFrame) -> tuple[DataFrame, Lookup]:
+    """The stored rows in the buckets that some keys fall into, and those keys as a measured lookup."""
+    sizes = dict(keys.groupBy(F.expr(commit.bucket)).agg(F.expr(total_bytes(keys))).collect())
+    return stored.where(is_one_of(BUCKET, sizes)), Lookup(keys, [commit.key], sum(sizes.values()))

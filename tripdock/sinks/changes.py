@@ -9,6 +9,19 @@ from tripdock.operators.partitions import clustered
 from tripdock.sinks.database import Database
 
 
+def refusals_table(table: str) -> str:
+    """The name of the table that lists what a job refused to put into ``table``."""
+    return f"{table}_refused"
+
+
+def replace_refusals(database: Database, table: str, refused: DataFrame | None) -> None:
+    """Make the :func:`refusals_table` hold what the latest run refused. If that is nothing, there is no such table."""
+    if refused is None:
+        database.drop(refusals_table(table))
+    else:
+        database.replace(refusals_table(table), refused)
+
+
 def append_missing(database: Database, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
     """Append the rows whose keys the table lacks, and leave stored rows alone."""
     if database.exists(table):
@@ -22,12 +35,11 @@ def upsert(database: Database, table: str, rows: DataFrame, keys: Sequence[str],
     Only the partitions that the rows fall into are read and rewritten. ``partition_by`` must follow from the keys and
     have few enough values to list. The rows are read several times, so pass stored ones.
     """
-    database.recover(table)
     if database.exists(table):
         touched = [row[0] for row in rows.select(partition_by).distinct().collect()]
         stored = database.read(table).where(F.col(partition_by).isin(touched))
         rows = _without_keys(stored, rows, keys).unionByName(rows)
-    database.rewrite_partitions(table, clustered(rows, partition_by), partition_by)
+    database.replace_partitions(table, clustered(rows, partition_by), partition_by)
 
 
 def _without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

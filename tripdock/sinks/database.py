@@ -4,11 +4,14 @@ import re
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tripdock.functions.names import backquoted, sql_text
+from tripdock.operators.joins import Lookup
+from tripdock.operators.partitions import clustered
 
 _MAX_NAME_LENGTH = 63
 
@@ -17,6 +20,32 @@ class TableExistsError(Exception):
     """A table that was to be created exists already."""
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """Partitions for a ``key`` with too many or too long values to give each its own, such as a path or a URL.
+
+    Attributes:
+        key: The column, never null, whose values are the groups of rows that are read and replaced together.
+        bucket: SQL over the key that names its partition: a short text, never null, with few enough values to list.
+    """
+
+    key: str
+    bucket: str
+
+    @classmethod
+    def hashed(cls, key: str, count: int, within: str = "NULL") -> "Buckets":
+        """``count`` buckets by a hash of the key, for each value of the SQL expression ``within``."""
+        return cls(key, f"concat_ws('_', {within}, pmod(xxhash64({backquoted(key)}), {count}))")
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of each bucket together, so that they are written as few files."""
+        return clustered(rows.selectExpr("*", f"{self.bucket} AS _bucket"), "_bucket").drop("_bucket")
+
+
+# How a table is partitioned: not at all, by the values of a column, or by buckets.
+Partitioning = str | Buckets | None
+
+
 class Database(ABC):
     """A set of named tables.
 
@@ -40,7 +69,7 @@ class Database(ABC):
         """Drop the table, if it exists."""
 
     @abstractmethod
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
+    def replace(self, table: str, rows: DataFrame, partition_by: Partitioning = None) -> None:
         """Make the table hold exactly these rows, with their schema."""
 
     @abstractmethod
@@ -51,12 +80,16 @@ class Database(ABC):
     def _overwrite(self, table: str, rows: DataFrame, partition_by: str, emptied: Sequence[str]) -> None:
         """:meth:`replace_partitions` for a table that exists, and rows that have its schema."""
 
-    def recover(self, table: str) -> bool:
-        """Complete a :meth:`rewrite_partitions` that a crash cut short, and tell whether there was one.
+    @abstractmethod
+    def _overwrite_groups(self, table: str, rows: DataFrame, buckets: Buckets, keys: DataFrame) -> None:
+        """:meth:`replace_groups` for a table that exists, and rows that have its schema."""
 
-        Writes do this by themselves. A job that derives its rows from the table calls it before reading.
-        """
-        return False
+    @abstractmethod
+    def add_columns(self, table: str, columns: StructType) -> None:
+        """Add columns, null in all stored rows, without rewriting these."""
+
+    def create_index(self, table: str, column: str) -> None:
+        """Index a column, if this kind of database has indexes."""
 
     def in_chunks_of(self, rows: int) -> "Database":
         """This database, sending at most so many rows at a time. What gets stored doesn't depend on it."""
@@ -64,18 +97,19 @@ class Database(ABC):
             raise ValueError("The chunk size must be at least 1")
         return self
 
-    def create(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
+    def create(self, table: str, rows: DataFrame, partition_by: Partitioning = None) -> None:
         """Create and fill the table; raise :class:`TableExistsError` and change nothing if it exists."""
         if self.exists(table):
             raise TableExistsError(f"Table {table} exists already")
         self.replace(table, rows, partition_by)
 
-    def create_empty(self, table: str, schema: StructType, partition_by: str | None = None) -> None:
+    def create_empty(self, table: str, schema: StructType | str, partition_by: Partitioning = None) -> None:
         """Drop the table if it exists, and create it anew without rows."""
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         columns = [f"cast(NULL AS {field.dataType.simpleString()}) AS {backquoted(field.name)}" for field in schema]
         self.replace(table, self.spark.range(0).selectExpr(*columns), partition_by)
 
-    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
+    def append(self, table: str, rows: DataFrame, partition_by: Partitioning = None) -> None:
         """Add rows, repeated or not, creating the table if needed.
 
         Values go to columns by name. Columns that the rows lack stay null; one that the table lacks is an error.
@@ -86,7 +120,7 @@ class Database(ABC):
             self.replace(table, rows, partition_by)
 
     def replace_partitions(self, table: str, rows: DataFrame, partition_by: str, emptied: Sequence[str] = ()) -> None:
-        """Replace some partitions of the table, each wholly, and leave the others alone.
+        """Replace some partitions of the table, each wholly and all in one commit, and leave the others alone.
 
         Args:
             table: Created if it doesn't exist.
@@ -99,12 +133,23 @@ class Database(ABC):
         else:
             self.replace(table, rows, partition_by)
 
-    def rewrite_partitions(self, table: str, rows: DataFrame, partition_by: str, emptied: Sequence[str] = ()) -> None:
-        """:meth:`replace_partitions` for rows that depend on what the table holds, so that no rerun could restore it.
+    def read_groups(self, table: str, buckets: Buckets, keys: DataFrame) -> DataFrame:
+        """The rows whose key is among ``keys``, which are read several times and so should be stored."""
+        return Lookup(keys.select(buckets.key), [buckets.key]).join(self.read(table), "left_semi", salted=False)
+
+    def replace_groups(self, table: str, rows: DataFrame, buckets: Buckets, keys: DataFrame) -> None:
+        """Put rows in place of all those with one of the ``keys``, in one commit.
 
-        No partition is lost, at whatever moment the application dies.
+        Args:
+            table: Created if it doesn't exist.
+            rows: The new rows. Their keys must be among ``keys``; a key without any is left without rows.
+            buckets: Names the key, and how to partition a table that isn't partitioned by it yet.
+            keys: Stored rows that have the key column, each value once.
         """
-        self.replace_partitions(table, rows, partition_by, emptied)
+        if self.exists(table):
+            self._overwrite_groups(table, self._fitted(table, rows), buckets, keys.select(buckets.key))
+        else:
+            self.replace(table, rows, buckets)
 
     def describe(self, table: str) -> DataFrame:
         """One row per stored column: ``ordinal``, ``column_name``, ``data_type`` and the table's ``row_count``."""

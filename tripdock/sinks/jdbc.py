@@ -1,9 +1,12 @@
 """Tables in a relational database with transactional DDL, such as PostgreSQL, reached over JDBC."""
 
 import logging
+import uuid
+from bisect import bisect_right
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field, replace
+from itertools import accumulate, pairwise
 from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
@@ -13,12 +16,19 @@ from pyspark.sql.types import LongType, StringType, StructType
 from tripdock.functions.names import backquoted
 from tripdock.schema import DEFAULT_CHUNK_SIZE
 from tripdock.session import local_table
-from tripdock.sinks.database import Database, checked_name, staging_name
-from tripdock.workspace import materialize
+from tripdock.sinks.database import Buckets, Database, Partitioning, checked_name, staging_name
+from tripdock.workspace import scratch_folder, stage
 
 log = logging.getLogger(__name__)
 
+# PostgreSQL allows no wider table.
+MAX_COLUMNS = 1600
+
+# The SQL names of the types, other than text, that an added column may have.
+_COLUMN_TYPES = {"bigint": "BIGINT", "double": "DOUBLE PRECISION", "boolean": "BOOLEAN", "timestamp_ntz": "TIMESTAMP"}
+
 _STAGING_ATTEMPTS = 3
+_HISTOGRAM_BARS = 10_000
 
 # A parallel read is split on the first of these columns that the table has.
 _SPLIT_COLUMNS = ("index", "row_index")
@@ -90,18 +100,26 @@ class JdbcDatabase(Database):
             raise LookupError(f"Table {table} doesn't exist")
         numbers = {field.name for field in self.schema(table) if field.dataType == LongType()}
         split = next((name for name in _SPLIT_COLUMNS if name in numbers), None)
-        reader = self._reader()
-        if split:
-            bounds = f'SELECT MIN("{split}") AS lowest, MAX("{split}") AS highest FROM {_table(table)}'
-            lowest, highest = self._reader().load(query=bounds).first()
-            reader.options(partitionColumn=split, lowerBound=lowest or 0, upperBound=highest or 0)
-        return reader.load(dbtable=_table(table), numPartitions=self.settings.connections)
+        cuts = self._even_cuts(table, split) if split else []
+        if not cuts:
+            return self._reader().load(dbtable=_table(table))
+        inner = [f'"{split}" >= {low} AND "{split}" < {high}' for low, high in pairwise(cuts)]
+        ranges = [f'"{split}" < {cuts[0]} OR "{split}" IS NULL', *inner, f'"{split}" >= {cuts[-1]}']
+        return self._reader().jdbc(self.settings.url, _table(table), predicates=ranges)
+
+    def add_columns(self, table: str, columns: StructType) -> None:
+        types = {**_COLUMN_TYPES, "string": "CLOB" if self._is_derby else "TEXT"}
+        added = (f"{_quoted(field.name)} {types[field.dataType.simpleString()]}" for field in columns)
+        self._transaction(*(f"ALTER TABLE {_table(table)} ADD COLUMN {column}" for column in added))
+
+    def create_index(self, table: str, column: str) -> None:
+        self._transaction(f'CREATE INDEX "index_{uuid.uuid4().hex}" ON {_table(table)} ({_quoted(column)})')
 
     def drop(self, table: str) -> None:
         if self.exists(table):
             self._transaction(f"DROP TABLE {_table(table)}")
 
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
+    def replace(self, table: str, rows: DataFrame, partition_by: Partitioning = None) -> None:
         target = _table(table)
         with self._staged(rows) as staging:
             drop = [f"DROP TABLE {target}"] if self.exists(table) else []
@@ -113,14 +131,25 @@ class JdbcDatabase(Database):
             self._transaction(f"INSERT INTO {_table(table)} SELECT * FROM {staging}")
 
     def _overwrite(self, table: str, rows: DataFrame, partition_by: str, emptied: Sequence[str]) -> None:
-        key = '"' + partition_by.replace('"', '""') + '"'
-        if self._is_derby and rows.schema[partition_by].dataType == StringType():
+        with scratch_folder(self.spark, "jdbc") as folder:
+            rows = stage(rows, folder)
+            values = rows.select(backquoted(partition_by))
+            if emptied:
+                values = values.union(local_table(self.spark, [(value,) for value in emptied], "value string"))
+            self._exchange(table, rows, values.distinct())
+
+    def _overwrite_groups(self, table: str, rows: DataFrame, buckets: Buckets, keys: DataFrame) -> None:
+        with scratch_folder(self.spark, "jdbc") as folder:
+            self._exchange(table, stage(rows, folder), keys)
+
+    def _exchange(self, table: str, rows: DataFrame, keys: DataFrame) -> None:
+        """Delete the rows that have a value of the only column of ``keys``, and insert stored rows instead."""
+        (key_field,) = keys.schema
+        key = _quoted(key_field.name)
+        if self._is_derby and key_field.dataType == StringType():
             # Spark stores text in Derby as CLOB, which can't be compared.
             key = f"CAST({key} AS VARCHAR(32672))"
-        values = rows.select(backquoted(partition_by))
-        if emptied:
-            values = values.union(local_table(self.spark, [(value,) for value in emptied], "value string"))
-        with self._staged(rows) as staging, self._staged(materialize(values.distinct())) as replaced:
+        with self._copied(rows) as staging, self._copied(keys) as replaced:
             self._transaction(
                 f"DELETE FROM {_table(table)} WHERE {key} IN (SELECT {key} FROM {replaced})",
                 f"INSERT INTO {_table(table)} SELECT * FROM {staging}",
@@ -128,13 +157,20 @@ class JdbcDatabase(Database):
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
-        """Write rows to a new table, exactly once, and yield its quoted name.
+        """Compute rows once, into the shared folder, and yield the table that they are :meth:`_copied` to."""
+        if len(rows.columns) > MAX_COLUMNS:
+            raise ValueError(f"{len(rows.columns)} columns are too many for one table; the limit is {MAX_COLUMNS}")
+        with scratch_folder(self.spark, "jdbc") as folder, self._copied(stage(rows, folder)) as staging:
+            yield staging
+
+    @contextmanager
+    def _copied(self, rows: DataFrame) -> Iterator[str]:
+        """Write stored rows to a new table, exactly once, and yield its quoted name.
 
         An executor that is lost right after its commit has its rows written again by the retry. Counting shows this,
         and the staging table is then filled anew.
         """
         name, expected = staging_name(), rows.count()
-        # A shuffle rather than a coalesce, so that few connections don't also limit the work before the write.
         writer = rows.repartition(self.settings.connections).write.format("jdbc").options(**self._options())
         try:
             for _ in range(_STAGING_ATTEMPTS):
@@ -148,6 +184,22 @@ class JdbcDatabase(Database):
         finally:
             self.drop(name)
 
+    def _even_cuts(self, table: str, column: str) -> list[int]:
+        """Values that part a column into one range per connection, with about as many rows in each.
+
+        Positions restart in every file, so equally wide ranges wouldn't do. The database counts a histogram instead.
+        """
+        bounds = f'SELECT MIN("{column}") AS lowest, MAX("{column}") AS highest FROM {_table(table)}'
+        lowest, highest = self._reader().load(query=bounds).first()
+        if lowest == highest:
+            return []
+        width = (highest - lowest) // _HISTOGRAM_BARS + 1
+        bars = f'SELECT "{column}" / {width} AS bar FROM {_table(table)} WHERE "{column}" IS NOT NULL'
+        counted = self._reader().load(query=f"SELECT bar, COUNT(*) AS height FROM ({bars}) AS bars GROUP BY bar")
+        starts, heights = zip(*sorted(counted.collect()), strict=True)
+        below, parts = list(accumulate(heights, initial=0)), self.settings.connections
+        return sorted({starts[bisect_right(below, below[-1] * part // parts) - 1] * width for part in range(1, parts)})
+
     def _count(self, table: str) -> int:
         return self._reader().load(query=f"SELECT COUNT(*) AS stored_rows FROM {_table(table)}").first()[0]
 
@@ -185,5 +237,9 @@ class JdbcDatabase(Database):
             yield connection
 
 
+def _quoted(column: str) -> str:
+    return '"' + column.replace('"', '""') + '"'
+
+
 def _table(name: str) -> str:
     return f'"{checked_name(name)}"'

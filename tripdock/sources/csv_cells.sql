@@ -1,11 +1,15 @@
 -- Common table expressions that read `lines` (file_path, line_id, line) as CSV files.
+unmarked AS (
+    SELECT * REPLACE (if(line_id = min(line_id) OVER (PARTITION BY file_path) AND line[1] = chr(65279), line[2:], line) AS line)
+    FROM lines
+),
 numbered AS (
     SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY line_id) - 2 AS row_index,
         CASE WHEN regexp_full_match(line || ',', '(("([^"]|"")*"|[^",][^,]*|),)*') THEN [
             if(raw LIKE '"%', replace(raw[2:-2], '""', '"'), raw)
             FOR raw IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^",][^,]*|),', 1)
         ] END AS fields
-    FROM lines
+    FROM unmarked
     WHERE NOT regexp_full_match(line, ' *')
 ),
 headers AS (

@@ -1,100 +1,71 @@
 """Plain or compressed CSV files whose headers may differ, read as one typed, numbered and validated table.
 
-The files are read exactly once. Parsed lines are staged as Parquet; file verdicts and row positions then come from a
-few narrow columns of that stage. So every value is checked before a caller touches its target, nothing depends on
-Spark splitting the files the same way twice, and the rows are not shuffled.
+The files are read exactly once, and each block of records brings its header along, so nothing is joined to parse it.
+Parsed records are staged as Parquet, and the verdicts on the files come from a few narrow columns of that stage. So
+every value is checked before a caller touches its target.
 """
 
-import io
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from typing import Self
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripdock.functions.csv import is_filled, split_lines
-from tripdock.functions.names import backquoted, free_names, sql_texts
-from tripdock.functions.values import infer_type, null_if_missing, parse_as
+from tripdock.functions.names import backquoted, free_names, sql_text, sql_texts
+from tripdock.functions.values import best_type, fitting_types, null_if_missing, parse_as
 from tripdock.operators.joins import Lookup, total_bytes
 from tripdock.schema import POSITION, CsvSchema
-from tripdock.session import settings
+from tripdock.session import local_table
 from tripdock.sources import records as parsing
-from tripdock.sources.text_files import read_text, scanned_files, with_place
+from tripdock.sources.listing import FILE_FIELDS, Listing, files_below
+from tripdock.sources.text_files import read_record_blocks
 from tripdock.storage import Folder
 from tripdock.workspace import materialize_with_totals, scratch_folder, stage
 
-# PostgreSQL allows no wider table. More names than this usually means that files lack their header line.
-MAX_COLUMNS = 1600
-
-# These codecs can't be split. A file above its fair share of the input, kept within these bounds, is only unpacked
-# by its one task; its lines are then dealt out for the far costlier parsing.
-_UNSPLITTABLE_SUFFIXES = (".gz", ".zst")
-_MIN_TASK_BYTES = 1 << 20
-_MAX_TASK_BYTES = 128 << 20
-
-# Lines are dealt out in runs, of one line per so many bytes of a task. With shorter runs, each task would hold a little
-# of every file, and would write as many small files to a partitioned table.
-_TASK_BYTES_PER_RUN_LINE = 512
-
-# Spark assumes that opening a file costs as much as reading 4 MB, and so would pack the largest files into one task.
-_FILE_PACKING = {"spark.sql.files.openCostInBytes": "64k"}
+# Where undeclared values are listed one to a row, the column that holds each type.
+VALUE_COLUMNS = {"bigint": "long_value", "double": "double_value", "boolean": "bool_value", "string": "text_value"}
 
 _IS_SOUND = f"verdict = '{parsing.SOUND}'"
 
-# The column of :meth:`CsvScan.undeclared_values` that holds each type.
-_VALUE_COLUMNS = {"bigint": "long_value", "double": "double_value", "boolean": "bool_value", "string": "text_value"}
-
 
 class CsvScan:
     """The outcome of reading some CSV files. Use it as a context manager to remove its stage afterwards.
 
     Args:
-        spark: The session.
-        folder: Where the files lie.
-        sizes: The size in bytes of each file to read, by its path in ``folder``.
+        listing: The files to read.
         schema: The declared columns; by default none, so that all types are inferred.
-        multiline: Allow line breaks in quoted fields. Each file must then fit into one task's memory.
+        multiline: Allow line breaks in quoted fields. Otherwise a quote that its line leaves open breaks that record.
 
     Attributes:
-        paths: The paths of the files that were read.
         files: One row per file: ``file_path``, ``records``, ``bad_records`` and ``verdict``.
         headers: One row per file: ``file_path`` and its ``header`` line.
         refused_count: The number of files that aren't sound.
+        first_damaged: The path of a file that can't be unpacked, if there is one. No record of such a file is used.
+        has_undeclared: Whether any header has a name that the schema lacks.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: Folder,
-        sizes: Mapping[str, int],
-        schema: CsvSchema | None = None,
-        *,
-        multiline: bool = False,
-    ):
+    def __init__(self, listing: Listing, schema: CsvSchema | None = None, *, multiline: bool = False):
         self.schema = schema = schema or CsvSchema()
-        self.paths = list(sizes)
-        lines = _read_lines(spark, folder, sizes, multiline)
-        headers = Lookup.computed(_read_headers(scanned_files(lines, folder), folder, schema), ["uri"])
-        self._scratch = scratch_folder(spark, "csv")
+        self._scratch = scratch_folder(listing.files.sparkSession, "csv")
         try:
-            with settings(spark, _FILE_PACKING):
-                self._lines = stage(_parse(lines, headers, schema), self._scratch)
-            blocks = _summarize_blocks(self._lines, headers.rows)
-            blocks, totals = materialize_with_totals(
-                blocks,
-                size_bytes=total_bytes(blocks),
-                refused=f"count_if(is_first AND NOT {_IS_SOUND})",
+            self._staged = stage(_parse(read_record_blocks(listing, multiline=multiline), schema), self._scratch)
+            files = _summarize_files(self._staged)
+            self._files, totals = materialize_with_totals(
+                files,
+                refused=f"count_if(NOT {_IS_SOUND})",
+                refused_bytes=total_bytes(files.select("file_path"), where=f"NOT {_IS_SOUND}"),
+                first_damaged=f"min(if(verdict = '{parsing.DAMAGED}', file_path, NULL))",
                 has_undeclared="bool_or(size(undeclared_names) > 0)",
             )
         except Exception:
             self._scratch.discard()
             raise
-        self.files = blocks.where("is_first").select("file_path", "records", "bad_records", "verdict")
-        self.headers = headers.rows.select("file_path", "header")
+        self.files = self._files.select("file_path", "records", "bad_records", "verdict")
+        self.headers = self._files.select("file_path", "header")
         self.refused_count: int = totals["refused"]
-        self._blocks = Lookup(blocks, ["file", "block"], totals["size_bytes"])
-        self._has_undeclared = totals["has_undeclared"]
+        self.first_damaged: str | None = totals["first_damaged"]
+        self.has_undeclared = bool(totals["has_undeclared"])
+        self._refused_bytes: int = totals["refused_bytes"]
         self._inferred: dict[bool, dict[str, str]] = {}
 
     def __enter__(self) -> Self:
@@ -114,31 +85,43 @@ class CsvScan:
         return self.files.where(f"NOT {_IS_SOUND}")
 
     def records(self, names: Sequence[str] | None = None) -> DataFrame:
-        """Every record of every file.
+        """Every record of every file that could be unpacked.
 
-        The columns are ``file_path``, ``row_index``, the file's ``verdict``, the record's ``fault`` (``bad_header``,
-        ``broken``, ``invalid_value`` or null), its ``raw_line`` if it has a fault, and the declared columns, which
-        ``names`` may rename.
+        The columns are ``file_path``, ``row_index``, the record's ``fault`` (``bad_header``, ``broken``,
+        ``invalid_value`` or null), its ``raw_line`` if it has a fault, and the declared columns, which ``names`` may
+        rename.
         """
-        records = self._numbered().where("row_index >= 0")
-        return records.selectExpr(*POSITION, "verdict", "fault", "raw_line", *self._declared(names))
+        return self._records(whole_files=False).selectExpr(*POSITION, "fault", "raw_line", *self._declared(names))
 
-    def rows(self, names: Sequence[str] | None = None, *, whole_files: bool = True) -> DataFrame:
+    def rows(self, names: Sequence[str] | None = None, *, whole_files: bool = True, texts: bool = False) -> DataFrame:
         """``file_path``, ``row_index`` and the declared columns of the accepted records.
 
-        With ``whole_files`` these are the records of sound files; without, all records that have no fault.
+        With ``whole_files`` these are the records of sound files; without, all records that have no fault. ``texts``
+        adds the map ``undeclared``, with the text of each other field by its name, null where it is missing.
         """
-        return self._accepted(whole_files).selectExpr(*POSITION, *self._declared(names))
+        more = ["undeclared"] if texts else []
+        return self._accepted(whole_files).selectExpr(*POSITION, *self._declared(names), *more)
+
+    def undeclared_profile(self, *, whole_files: bool = True) -> DataFrame:
+        """One row for each undeclared ``column_name`` of the accepted files.
+
+        ``fitting`` is the AND of the :func:`~tripdock.functions.values.fitting_types` of its accepted values, and
+        ``first_seen`` orders the names by file and by their place in its header.
+        """
+        named = self._files.where(_IS_SOUND if whole_files else "header_fault IS NULL")
+        named = named.selectExpr("file_path", "posexplode(undeclared_names) AS (place, column_name)")
+        names = named.groupBy("column_name").agg(F.min(F.struct("file_path", "place")).alias("first_seen"))
+        fitting = F.expr(f"bit_and({fitting_types('text')}) AS fitting")
+        return names.join(self._undeclared_fields(whole_files).groupBy("column_name").agg(fitting), "column_name", "left")
 
     def undeclared_columns(self, *, whole_files: bool = True) -> dict[str, str]:
         """The undeclared names of the accepted files, with the type that all accepted values suggest."""
-        if not self._has_undeclared:
+        if not self.has_undeclared:
             return {}
         if whole_files not in self._inferred:
-            found = self._undeclared_types(whole_files).orderBy("first_seen").take(MAX_COLUMNS + 1)
-            if len(found) > MAX_COLUMNS:
-                raise ValueError(f"The headers hold more than {MAX_COLUMNS} undeclared names, too many for one table")
-            self._inferred[whole_files] = {row["column_name"]: row["inferred_type"] for row in found}
+            profile = self.undeclared_profile(whole_files=whole_files)
+            found = profile.selectExpr("first_seen", "column_name", best_type("fitting")).collect()
+            self._inferred[whole_files] = {name: data_type for _, name, data_type in sorted(found)}
         return self._inferred[whole_files]
 
     def undeclared_values(self) -> DataFrame:
@@ -147,12 +130,12 @@ class CsvScan:
         Each has its position, ``column_name`` and ``inferred_type``, and stands in the one of ``long_value``,
         ``double_value``, ``bool_value`` and ``text_value`` that fits this type.
         """
-        types = Lookup.computed(self._undeclared_types(True).drop("first_seen"), ["column_name"])
+        types = self.undeclared_profile().selectExpr("column_name", f"{best_type('fitting')} AS inferred_type")
         values = [
             f"if(inferred_type = '{data_type}', {parse_as('text', data_type)}, NULL) AS {name}"
-            for data_type, name in _VALUE_COLUMNS.items()
+            for data_type, name in VALUE_COLUMNS.items()
         ]
-        filled = types.join(self._undeclared_fields(True).where("text IS NOT NULL"))
+        filled = Lookup.computed(types, ["column_name"]).join(self._undeclared_fields(True))
         return filled.selectExpr(*POSITION, "column_name", "inferred_type", *values)
 
     def table(
@@ -176,39 +159,31 @@ class CsvScan:
         undeclared = self.undeclared_columns(whole_files=whole_files)
         by_precedence = sorted(undeclared, key=lambda name: name not in preferred)
         stored_as = free_names(by_precedence, taken=[*position, *reserved, *self.schema.types])
-        blocks = None
-        if undeclared:
-            places = parsing.positions("undeclared_names", sql_texts(undeclared))
-            columns = [*self._blocks.keys, "file_path", "shift", "verdict", f"{places} AS places"]
-            blocks = Lookup.computed(self._blocks.rows.selectExpr(*columns), self._blocks.keys)
-        return self._accepted(whole_files, blocks).selectExpr(
+        return self._accepted(whole_files).selectExpr(
             *(f"{column} AS {backquoted(name)}" for column, name in zip(POSITION, position, strict=False)),
             *self._declared(),
             *(
-                f"{parse_as(f'get(undeclared, places[{number}])', data_type)} AS {backquoted(stored_as[name])}"
-                for number, (name, data_type) in enumerate(undeclared.items())
+                f"{parse_as(f'undeclared[{sql_text(name)}]', data_type)} AS {backquoted(stored_as[name])}"
+                for name, data_type in undeclared.items()
             ),
         )
 
-    def _numbered(self, blocks: Lookup | None = None) -> DataFrame:
-        """The staged lines with the columns of their block and their ``row_index``, which is -1 for a header."""
-        blocks = blocks or self._blocks.part("file_path", "shift", "verdict")
-        return blocks.join(self._lines).selectExpr("*", "ordinal + shift AS row_index")
+    def _records(self, whole_files: bool) -> DataFrame:
+        """The records of the sound files or, without ``whole_files``, of all that aren't damaged."""
+        records = self._staged.where("row_index IS NOT NULL")
+        if not (self.refused_count if whole_files else self.first_damaged):
+            return records
+        left_out = self.refused if whole_files else self.files.where(F.col("verdict") == parsing.DAMAGED)
+        paths = Lookup(left_out.select("file_path"), ["file_path"], self._refused_bytes)
+        return paths.join(records, "left_anti", salted=False)
 
-    def _accepted(self, whole_files: bool, blocks: Lookup | None = None) -> DataFrame:
-        return self._numbered(blocks).where(f"row_index >= 0 AND {_IS_SOUND if whole_files else 'fault IS NULL'}")
+    def _accepted(self, whole_files: bool) -> DataFrame:
+        records = self._records(whole_files)
+        return records if whole_files else records.where("fault IS NULL")
 
     def _undeclared_fields(self, whole_files: bool) -> DataFrame:
-        """One row per undeclared name and line of the accepted files. ``text`` is null outside accepted records."""
-        is_accepted = _IS_SOUND if whole_files else "header_fault IS NULL"
-        blocks = self._blocks.part("file_path", "shift", "undeclared_names", where=is_accepted)
-        named = self._numbered(blocks).selectExpr("*", "posexplode(undeclared_names) AS (place, column_name)")
-        return named.selectExpr("*", "if(row_index >= 0 AND fault IS NULL, undeclared[place], NULL) AS text")
-
-    def _undeclared_types(self, whole_files: bool) -> DataFrame:
-        first_seen = F.expr("min(shiftleft(bigint(file), 32) + place) AS first_seen")
-        inferred = F.expr(infer_type("text")).alias("inferred_type")
-        return self._undeclared_fields(whole_files).groupBy("column_name").agg(inferred, first_seen)
+        fields = self._accepted(whole_files).selectExpr(*POSITION, "explode(undeclared) AS (column_name, text)")
+        return fields.where("text IS NOT NULL")
 
     def _declared(self, names: Sequence[str] | None = None) -> list[str]:
         renamed = zip(parsing.numbered_names(self.schema), names or self.schema.types, strict=True)
@@ -223,90 +198,64 @@ def scan_csv(
     *,
     multiline: bool = False,
 ) -> CsvScan:
-    """Read the files at ``paths`` in the folder ``location``, or all files below it. The suffix picks the codec."""
-    folder = Folder(spark, location)
-    sizes = folder.file_sizes() if paths is None else {path: folder.size(path) for path in paths}
-    return CsvScan(spark, folder, sizes, schema, multiline=multiline)
-
-
-def _read_lines(spark: SparkSession, folder: Folder, sizes: Mapping[str, int], multiline: bool) -> DataFrame:
-    """The non-blank lines, each with its place."""
-
-    def read(paths: Iterable[str]) -> DataFrame:
-        texts = read_text(spark, folder, paths, whole=multiline)
-        if multiline:
-            texts = texts.selectExpr(f"explode({split_lines('line')}) AS line")
-        return with_place(texts.where(is_filled("line")))
-
-    fair_share = sum(sizes.values()) // spark.sparkContext.defaultParallelism
-    task_bytes = min(max(fair_share, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
-    oversized = {path for path in sizes if path.endswith(_UNSPLITTABLE_SUFFIXES) and sizes[path] > 2 * task_bytes}
-    lines = read(sizes.keys() - oversized)
-    if not oversized:
-        return lines
-    tasks = 2 * sum(sizes[path] for path in oversized) // task_bytes
-    run = F.expr(f"ordinal div {task_bytes // _TASK_BYTES_PER_RUN_LINE}")
-    return lines.union(read(oversized).repartition(tasks, "uri", run))
+    """Read the files at ``paths`` in the folder ``location``, or all files below it, whatever their names.
 
+    The suffix picks the codec. A file that can't be unpacked raises ``OSError``.
+    """
+    folder = Folder(spark, location)
+    if paths is None:
+        files = files_below(spark, folder)
+    else:
+        files = local_table(spark, [(path, folder.size(path)) for path in set(paths)], FILE_FIELDS)
+    scan = CsvScan(Listing(folder, files), schema, multiline=multiline)
+    if scan.first_damaged:
+        with scan:
+            raise OSError(f"{folder.locate(scan.first_damaged)} can't be unpacked")
+    return scan
 
-def _read_headers(files: DataFrame, folder: Folder, schema: CsvSchema) -> DataFrame:
-    """Add each file's ``header_fault``, layout and undeclared names. Executors read just the start of each file."""
 
-    @F.arrow_udf("string")
-    def first_lines(paths: pa.Array) -> pa.Array:
-        return pa.array([_first_line(folder, path) for path in paths.to_pylist()], pa.string())
+def _parse(blocks: DataFrame, schema: CsvSchema) -> DataFrame:
+    """One row per record, and one without a ``row_index`` that describes each file.
 
-    named = parsing.with_header_names(files.withColumn("header", first_lines("file_path")), schema)
-    return named.selectExpr("*", f"array_except(names, {sql_texts(schema.types)}) AS undeclared_names").selectExpr(
-        "* EXCEPT (names)",
+    Undeclared fields stay text, in one map, so the plan is the same whatever the headers add.
+    """
+    named = parsing.with_header_names(blocks, schema)
+    named = named.selectExpr("*", f"array_except(names, {sql_texts(schema.types)}) AS undeclared_names")
+    lines = named.selectExpr(
+        "file_path",
+        "first_index",
+        "lines",
+        "undeclared_names",
+        "if(lines IS NULL, make_valid_utf8(header), NULL) AS header",
+        f"if(is_damaged, '{parsing.DAMAGED}', header_fault) AS header_fault",
         *parsing.header_layout("names", schema),
         f"{parsing.positions('names', 'undeclared_names')} AS undeclared_slots",
-    )
-
-
-def _first_line(folder: Folder, path: str) -> str | None:
-    with io.TextIOWrapper(folder.open(path, unpack=True), encoding="utf-8-sig", errors="replace") as text:
-        return next((line.removesuffix("\n") for line in text if line.strip(" \n")), None)
-
-
-def _parse(lines: DataFrame, headers: Lookup, schema: CsvSchema) -> DataFrame:
-    """Undeclared fields stay text, in one array, so the plan is the same whatever the headers add."""
-    layouts = headers.part("file", "header_fault", "width", "slots", "undeclared_slots")
+    ).selectExpr("* EXCEPT (lines)", "posexplode_outer(cast(lines AS array<string>)) AS (place, line)")
     undeclared_text = null_if_missing("get(fields, slot)", schema.missing_tokens)
-    return parsing.with_values(layouts.join(lines), schema).selectExpr(
-        "file",
-        "block",
-        "ordinal",
-        "fault IS NOT NULL AS is_bad",
-        "coalesce(header_fault, fault) AS fault",
-        "if(coalesce(header_fault, fault) IS NULL, NULL, make_valid_utf8(line)) AS raw_line",
+    return parsing.with_values(lines, schema).selectExpr(
+        "file_path",
+        "first_index + place AS row_index",
+        "place IS NOT NULL AND fault IS NOT NULL AS is_bad",
+        "if(place IS NULL, header_fault, coalesce(header_fault, fault)) AS fault",
+        "if(place IS NULL OR coalesce(header_fault, fault) IS NULL, header, make_valid_utf8(line)) AS raw_line",
         *parsing.numbered_names(schema),
-        f"transform(undeclared_slots, slot -> {undeclared_text}) AS undeclared",
+        f"map_from_arrays(undeclared_names, transform(undeclared_slots, slot -> {undeclared_text})) AS undeclared",
+        "if(place IS NULL, first_index, NULL) AS records",
     )
 
 
-def _summarize_blocks(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """One row per block, or per file without lines, with the ``shift`` from ordinal to row index and file totals."""
-    blocks = lines.groupBy("file", "block").agg(
-        F.expr("count(*) AS lines"),
-        F.expr("min(ordinal) AS first_ordinal"),
-        F.expr("count_if(is_bad) AS bad"),
-        F.expr("min_by(is_bad, ordinal) AS starts_bad"),
+def _summarize_files(staged: DataFrame) -> DataFrame:
+    """One row per file, with its header, its counts and its verdict. A damaged file counts as having no records."""
+    described = staged.where("records IS NOT NULL").selectExpr(
+        "file_path", "records", "raw_line AS header", "fault AS header_fault", "map_keys(undeclared) AS undeclared_names"
     )
-    # The header was parsed like any other line, so it is taken off the counts and gets index -1.
+    is_whole = f"NOT header_fault <=> '{parsing.DAMAGED}'"
     return (
-        headers.join(blocks, "file", "left")
-        .selectExpr("*", "zeroifnull(sum(lines) OVER (PARTITION BY file ORDER BY block) - lines) AS lines_before")
+        described.join(staged.where("is_bad").groupBy("file_path").count(), "file_path", "left")
         .selectExpr(
-            "file",
-            "block",
-            "file_path",
-            "undeclared_names",
-            "header_fault",
-            "lines_before = 0 AS is_first",
-            "lines_before - first_ordinal - 1 AS shift",
-            "zeroifnull(sum(lines) OVER (PARTITION BY file) - 1) AS records",
-            "zeroifnull(sum(bad - int(lines_before = 0 AND starts_bad)) OVER (PARTITION BY file)) AS bad_records",
+            "* EXCEPT (records, count)",
+            f"if({is_whole}, records, 0) AS records",
+            f"if({is_whole}, zeroifnull(count), 0) AS bad_records",
         )
         .selectExpr("*", f"{parsing.file_verdict('bad_records')} AS verdict")
     )

@@ -16,11 +16,11 @@ from tripdock.schema import TRIP_COLUMNS, TRIP_FILE
 from tripdock.sources import records as parsing
 from tripdock.sources.refusals import report_refusals
 from tripdock.sources.remote import land_bodies
+from tripdock.sources.text_files import inflate
 from tripdock.workspace import stage
 
 HTTP_OK = 200
 
-_GZIP_ONLY = 16 + zlib.MAX_WBITS
 _INFLATE_BYTES = 1 << 16
 
 # The lines of a larger body are dealt out to other tasks, in runs of 2**_RUN_BITS, before they are parsed.
@@ -40,18 +40,10 @@ def attempt_order() -> Column:
 
 def gunzip(packed: bytes) -> bytes | None:
     """The joined contents of one or more complete gzip members; None if anything is cut off, wrong or left over."""
-    parts, member = [], None
     try:
-        for start in range(0, len(packed), _INFLATE_BYTES):
-            pending = packed[start : start + _INFLATE_BYTES]
-            while pending:
-                if member is None or member.eof:
-                    member = zlib.decompressobj(_GZIP_ONLY)
-                parts.append(member.decompress(pending))
-                pending = member.unused_data
+        return b"".join(inflate(packed[at : at + _INFLATE_BYTES] for at in range(0, len(packed), _INFLATE_BYTES)))
     except zlib.error:
         return None
-    return b"".join(parts) if member is not None and member.eof else None
 
 
 def parse_bodies(downloads: DataFrame) -> DataFrame:

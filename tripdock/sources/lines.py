@@ -1,14 +1,15 @@
 """CSV files held as a table with one row per line: ``file_path``, ``line_id`` and ``line``.
 
-``line_id`` rises along a file, with any gaps. The stored order of the rows means nothing.
+``line_id`` rises along a file, with any gaps. The stored order of the rows means nothing. A byte-order mark that is
+a file's very first character is dropped, as it is when the file itself is read.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripdock.functions.csv import is_filled
+from tripdock.functions.csv import is_filled, is_lone_mark, without_mark
 from tripdock.operators.joins import Lookup
 from tripdock.operators.partitions import spread
 from tripdock.operators.windows import BandedWindow
@@ -18,35 +19,79 @@ from tripdock.sources.records import header_layout, with_fields, with_header_nam
 # No id occurs twice in a file, so a band never has more than 2**18 lines, however large its file is.
 _BAND_BITS = 18
 
+# An aggregate over a file's leading lines: how many that look filled aren't records. That is the header, and before it
+# a first line that holds just a byte-order mark.
+_LINES_BEFORE_RECORDS = f"(1 + int(min(line_id) <=> min(if({is_lone_mark('line')}, line_id, NULL))))"
+
 
 def file_headers(lines: DataFrame, schema: CsvSchema) -> DataFrame:
     """One row per file: ``header_id``, ``header``, ``names``, ``header_fault``, ``records`` and ``blank_lines``.
 
     The header is the first line that isn't blank; every later one is a record.
     """
-    marked = lines.selectExpr("file_path", "line", f"if({is_filled('line')}, line_id, NULL) AS filled_id")
-    files = marked.groupBy("file_path").agg(
+    # Whether a line that holds just a byte-order mark is blank shows only once its file's first line is known.
+    marked = lines.selectExpr(
+        "*",
+        f"if({is_filled('line')}, line_id, NULL) AS filled_id",
+        f"if({is_lone_mark('line')}, line_id, NULL) AS mark_id",
+    )
+    parts = marked.groupBy("file_path", "mark_id").agg(
+        F.min("line_id").alias("first_id"),
+        F.min("filled_id").alias("filled_id"),
+        F.min_by("line", "filled_id").alias("line"),
+        F.count("filled_id").alias("filled"),
+        F.count("*").alias("lines"),
+    )
+    parts = parts.withColumn("first_id", F.min("first_id").over(Window.partitionBy("file_path"))).selectExpr(
+        "file_path",
+        "lines",
+        "if(mark_id = first_id, 0, filled) AS filled",
+        "if(mark_id = first_id, NULL, filled_id) AS filled_id",
+        f"if(filled_id = first_id, {without_mark('line')}, line) AS line",
+    )
+    files = parts.groupBy("file_path").agg(
         F.min("filled_id").alias("header_id"),
         F.min_by("line", "filled_id").alias("header"),
-        F.expr("greatest(count(filled_id) - 1, 0) AS records"),
-        F.expr("count_if(filled_id IS NULL) AS blank_lines"),
+        F.expr("greatest(sum(filled) - 1, 0) AS records"),
+        F.expr("sum(lines - filled) AS blank_lines"),
     )
     return with_header_names(files, schema)
 
 
+def record_counts(lines: DataFrame) -> DataFrame:
+    """The number of ``records`` in each file."""
+    filled = f"count_if({is_filled('line')})"
+    return lines.groupBy("file_path").agg(F.expr(f"greatest({filled} - {_LINES_BEFORE_RECORDS}, 0) AS records"))
+
+
 def with_row_index(records: DataFrame) -> DataFrame:
     """Add ``row_index``, each row's position from 0 among the given rows of its file.
 
     This shuffles the rows once, so drop wide columns that are no longer needed first.
     """
-    file_order = BandedWindow(["file_path"], ["line_id"], F.shiftright("line_id", _BAND_BITS))
-    return file_order.with_index(records, "row_index")
+    return _file_order("line_id").with_index(records, "row_index")
 
 
 def number_records(lines: DataFrame) -> DataFrame:
     """The lines that are records, unparsed, with their ``row_index``."""
-    numbered = with_row_index(lines.where(is_filled("line")))
-    return numbered.where("row_index > 0").withColumn("row_index", F.col("row_index") - 1)
+    marked = lines.selectExpr("*", f"int({is_filled('line')}) AS _filled")
+    opening = F.expr(f"-1 - {_LINES_BEFORE_RECORDS}")
+    numbered = _file_order("line_id").with_running_sum(marked, "row_index", F.col("_filled"), opening=opening)
+    return numbered.where("_filled = 1 AND row_index >= 0").drop("_filled")
+
+
+def number_findings(records: DataFrame) -> DataFrame:
+    """``file_path``, ``row_index`` and ``finding`` of the few among all records whose ``finding`` isn't null.
+
+    The other records only have to be counted, so up to 64 neighbours cross the shuffle as the bits of one mask.
+    """
+    words = records.selectExpr("*", "line_id >> 6 AS word", "shiftleft(1L, int(line_id & 63)) AS bit")
+    words = words.groupBy("file_path", "word").agg(
+        F.bit_or("bit").alias("mask"),
+        F.expr("collect_list(if(finding IS NULL, NULL, struct(int(line_id & 63) AS place, finding))) AS found"),
+    )
+    found = _file_order("word").with_running_sum(words, "through", F.bit_count("mask")).select("*", F.inline("found"))
+    return found.selectExpr("file_path", "through - bit_count(shiftrightunsigned(mask, place)) AS row_index", "finding")
 
 
 class LineTable:
@@ -94,3 +139,7 @@ class LineTable:
     def _records(self, where: str | None = None) -> DataFrame:
         layouts = self.headers.part("file", "header_id", "width", "slots", where=where)
         return layouts.join(self._lines.where(is_filled("line"))).where("line_id > header_id")
+
+
+def _file_order(number: str) -> BandedWindow:
+    return BandedWindow(["file_path"], [number], F.shiftright(number, _BAND_BITS))

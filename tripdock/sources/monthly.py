@@ -1,58 +1,48 @@
 """Monthly trip files, chosen by their names. A record is never left out for the dates it holds."""
 
 import logging
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import posixpath
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripdock.functions.periods import FILE_NAME, file_period, period_in_path, period_month, period_year
+from tripdock.functions.periods import FILE_NAME, period_in_name, period_month, period_year
 from tripdock.schema import POSITION, TRIP_COLUMNS, TRIP_FILE, CsvSchema
 from tripdock.session import local_table
 from tripdock.sources.csv_files import CsvScan
-from tripdock.sources.records import DAMAGED
+from tripdock.sources.listing import Listing, files_below, files_in, subfolders
 from tripdock.sources.refusals import report_refusals
 from tripdock.sources.remote import is_web_url, mirror
-from tripdock.sources.text_files import damaged_gzip_files
 from tripdock.storage import Folder
 
 log = logging.getLogger(__name__)
 
+FILE_PERIOD = period_in_name("file_path")
+
+
+def monthly_listing(folder: Folder, files: DataFrame) -> Listing:
+    """A listing whose totals include the ``periods`` that its files are named for."""
+    return Listing(folder, files, periods=f"collect_set({FILE_PERIOD})")
+
 
 class TripScan(CsvScan):
-    """A scan of trip files. Files that aren't sound are logged, and listed in ``refused``.
+    """A scan of a :func:`monthly_listing`. Files that aren't sound are logged, and listed in ``refused``.
 
-    A file that can't be unpacked is refused as ``damaged``, so that it holds up neither a month nor a stream. Such
-    files are rare, and are only looked for once reading has failed.
+    A file that can't be unpacked is refused as ``damaged``, so that it holds up neither a month nor a stream.
 
     Attributes:
-        missing_periods: The periods that were asked for but have no file.
+        missing_periods: Those of the ``periods`` that were asked for but have no file.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: Folder,
-        sizes: Mapping[str, int],
-        schema: CsvSchema = TRIP_FILE,
-        periods: Iterable[str] = (),
+        self, listing: Listing, schema: CsvSchema = TRIP_FILE, periods: Iterable[str] = (), *, multiline: bool = False
     ):
-        try:
-            super().__init__(spark, folder, sizes, schema)
-        except (Py4JJavaError, PySparkException):
-            damaged = damaged_gzip_files(spark, folder, sizes)
-            if not damaged:
-                raise
-            super().__init__(spark, folder, {path: sizes[path] for path in sizes.keys() - damaged}, schema)
-            verdicts = [(path, 0, 0, DAMAGED) for path in damaged]
-            self.files = self.files.union(local_table(spark, verdicts, self.files.schema.toDDL()))
-            self.refused_count += len(damaged)
-        self.missing_periods = sorted(set(periods) - {period_in_path(path) for path in sizes})
+        super().__init__(listing, schema, multiline=multiline)
+        self.missing_periods = sorted(set(periods) - set(listing.totals["periods"]))
         if self.missing_periods:
             log.warning("No trip files for %s", ", ".join(self.missing_periods))
         if self.refused_count:
@@ -60,73 +50,85 @@ class TripScan(CsvScan):
 
     def trips(self, *, whole_files: bool = True) -> DataFrame:
         """``file_path``, ``row_index`` and the 18 trip columns in lower case."""
-        return self.rows(TRIP_COLUMNS, whole_files=whole_files)
-
-    def files_without_trips(self) -> list[str]:
-        """The paths of the sound files that hold just a header."""
-        return [row["file_path"] for row in self.sound.where("records = 0").collect()]
+        lower_case = [name.lower() for name in self.schema.types]
+        return self.rows(lower_case, whole_files=whole_files).select(*POSITION, *TRIP_COLUMNS)
 
     def trips_with_period(self) -> DataFrame:
         """:meth:`trips` with the ``year`` and ``month`` in each file's name."""
-        dated = self.trips().withColumn("period", file_period(F.col("file_path")))
+        dated = self.trips().withColumn("period", F.expr(FILE_PERIOD))
         year, month = period_year(F.col("period")), period_month(F.col("period"))
         return dated.select(*POSITION, year.alias("year"), month.alias("month"), *TRIP_COLUMNS)
 
 
 @dataclass(frozen=True)
 class Deliveries:
-    """Where monthly files are delivered: one folder per fleet under ``base``.
+    """Where monthly files are delivered, by default in one folder per fleet under ``base``, and how they are read.
 
     Attributes:
-        base: A folder that Spark can read, or an HTTP(S) URL.
-        fleets: Read only these fleets. A web host can't be listed, so without fleets a URL is taken to be the folder
-            of a single fleet.
+        base: A folder that all executors can read, or an HTTP(S) URL.
+        fleets: Read only these folders, given by their paths under ``base``; the empty path is ``base`` itself. A web
+            host can't be listed, so without fleets a URL is taken to be the folder of a single fleet.
         schema: ``TRIP_FILE``, or a copy of it with aliases, a time format or other missing-value spellings.
+        any_depth: Without fleets, take the monthly files of ``base`` itself and of every folder below it.
+        multiline: Allow line breaks in quoted fields.
     """
 
     base: str
     fleets: Sequence[str] = ()
     schema: CsvSchema = TRIP_FILE
+    any_depth: bool = False
+    multiline: bool = False
+
+    def find(self, spark: SparkSession, folder: Folder, periods: Sequence[str] | None = None) -> DataFrame:
+        """``file_path`` and ``size`` of the monthly files of these ``YYYY-MM`` periods, or of all, in ``folder``.
+
+        Given fleets aren't looked for, and neither are given periods: their files are asked for by name.
+        """
+        names = None if periods is None else [FILE_NAME % period for period in set(periods)]
+        if self.fleets:
+            files = files_in(folder, local_table(spark, [(fleet,) for fleet in set(self.fleets)], "fleet string"), names)
+        elif self.any_depth:
+            files = files_below(spark, folder)
+        else:
+            files = files_in(folder, subfolders(spark, folder), names)
+        period = F.expr(FILE_PERIOD)
+        return files.where(period.isNotNull() if periods is None else period.isin(*periods))
 
     @contextmanager
-    def files(
-        self, spark: SparkSession, periods: Sequence[str] | None = None
-    ) -> Iterator[tuple[Folder, dict[str, int]]]:
-        """Yield a folder, and the size by path of its monthly files of these ``YYYY-MM`` periods, or of all.
+    def files(self, spark: SparkSession, periods: Sequence[str] | None = None) -> Iterator[Listing]:
+        """Yield the listing of these periods, or of all.
 
         Files of a web host are fetched first, and the copies last until the end of the ``with`` block.
         """
         if not is_web_url(self.base):
             folder = Folder(spark, self.base)
-            yield folder, self._monthly_files(folder, periods)
+            if not folder.has(""):
+                raise FileNotFoundError(self.base)
+            yield monthly_listing(folder, self.find(spark, folder, periods))
         elif periods is None:
             raise ValueError("A web host can't be listed; name the periods to fetch")
         else:
             with mirror(spark, self._urls(periods)) as folder:
-                yield folder, self._monthly_files(folder, periods)
+                yield monthly_listing(folder, self.find(spark, folder, periods))
 
     def periods(self, spark: SparkSession) -> list[str]:
         """The periods that have monthly files, in ascending order."""
-        with self.files(spark) as (_, sizes):
-            return sorted({period_in_path(path) for path in sizes})
+        with self.files(spark) as listing:
+            return sorted(listing.totals["periods"])
+
+    def read(self, listing: Listing, periods: Iterable[str] = ()) -> TripScan:
+        """Read and validate some of the files."""
+        return TripScan(listing, self.schema, periods, multiline=self.multiline)
 
     def scan(self, spark: SparkSession, periods: Sequence[str] | None = None) -> TripScan:
         """Read and validate the files of these periods, or of all. No other file is opened."""
-        with self.files(spark, periods) as (folder, sizes):
-            return TripScan(spark, folder, sizes, self.schema, periods or ())
-
-    def _monthly_files(self, folder: Folder, periods: Sequence[str] | None) -> dict[str, int]:
-        def is_wanted(path: str) -> bool:
-            period = period_in_path(path)
-            in_periods = period is not None if periods is None else period in periods
-            return in_periods and (not self.fleets or path.partition("/")[0] in self.fleets)
-
-        return {path: size for path, size in folder.file_sizes().items() if is_wanted(path)}
+        with self.files(spark, periods) as listing:
+            return self.read(listing, periods or ())
 
     def _urls(self, periods: Sequence[str]) -> dict[str, str]:
         base, fleets = self.base.rstrip("/"), self.fleets
         if not fleets:
             base, _, only_fleet = base.rpartition("/")
             fleets = [unquote(only_fleet)]
-        paths = [f"{fleet}/{FILE_NAME % period}" for fleet in fleets for period in periods]
+        paths = [posixpath.join(fleet, FILE_NAME % period) for fleet in fleets for period in periods]
         return {path: f"{base}/{quote(path, safe='/:')}" for path in paths}

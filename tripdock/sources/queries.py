@@ -16,7 +16,7 @@ from tripdock.schema import (
     CsvSchema,
 )
 from tripdock.sources import downloads
-from tripdock.sources.lines import LineTable, number_records
+from tripdock.sources.lines import LineTable, number_records, record_counts
 from tripdock.tables import read_table
 from tripdock.workspace import scratch_folder
 
@@ -34,7 +34,7 @@ def chunked_scan(spark: SparkSession, data_dir: str, chunk_size: int = DEFAULT_C
 
 def chunk_row_counts(spark: SparkSession, data_dir: str, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
     """The number of records in each chunk of each file."""
-    return overview.chunk_row_counts(number_records(read_table(spark, data_dir, "trip_lines")), [chunk_size])
+    return overview.chunks_of_files(record_counts(read_table(spark, data_dir, "trip_lines")), chunk_size)
 
 
 def null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

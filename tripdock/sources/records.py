@@ -30,8 +30,8 @@ SOUND = "sound"
 
 
 def header_names(header: str, schema: CsvSchema) -> str:
-    """The names in a header line, with aliases resolved; none if the line is malformed or null."""
-    names = f"coalesce({split_fields(header)}, array())"
+    """The names in a header line, with aliases resolved; none if the line is malformed, not UTF-8 or null."""
+    names = f"coalesce(if(is_valid_utf8({header}), {split_fields(header)}, NULL), array())"
     if not schema.aliases:
         return names
     return f"transform({names}, spelled -> coalesce({sql_map(schema.aliases)}[spelled], spelled))"

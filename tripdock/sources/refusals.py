@@ -12,7 +12,7 @@ _EXAMPLES = 20
 def report_refusals(what: str, refused: DataFrame) -> int:
     """Log how many rows ``refused`` has, with the first few as examples, and return that number.
 
-    Only the log is abridged: jobs hand the whole DataFrame back to their caller.
+    Only the log is abridged: jobs hand the whole DataFrame back to their caller, or store it.
     """
     examples = refused.orderBy(*refused.columns).take(_EXAMPLES)
     count = len(examples) if len(examples) < _EXAMPLES else refused.count()

@@ -5,6 +5,7 @@ import http.client
 import re
 import time
 import urllib.error
+import urllib.parse
 import urllib.request
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tripdock.operators.partitions import dealt_out
 from tripdock.session import local_table
-from tripdock.storage import Folder, ScratchFolder
+from tripdock.storage import Folder, ScratchFolder, open_location
 from tripdock.workspace import materialize, scratch_folder
 
 NOT_FOUND = "not_found"
@@ -86,13 +87,20 @@ def mirror(spark: SparkSession, urls: Mapping[str, str]) -> ScratchFolder:
     """
     folder = scratch_folder(spark, "mirror")
     requests = local_table(spark, list(urls.items()), "landed_path string, url string")
-    failed = fetch_urls(requests, folder.location).where(F.col("error") != NOT_FOUND).first()
-    if failed:
+    try:
+        require_reachable(fetch_urls(requests, folder.location))
+    except FetchError:
         folder.discard()
-        raise FetchError(f"{failed['url']}: {failed['error']}")
+        raise
     return folder
 
 
+def require_reachable(manifest: DataFrame) -> None:
+    """Raise ``FetchError`` if any URL failed for another reason than that its host doesn't have the file."""
+    if failed := manifest.where(F.col("error") != NOT_FOUND).first():
+        raise FetchError(f"{failed['url']}: {failed['error']}")
+
+
 @dataclass(frozen=True)
 class _Landing:
     folder: Folder
@@ -138,18 +146,30 @@ def _with_landed_path(requests: DataFrame) -> DataFrame:
 
 
 def download(url: str, timeout_seconds: float) -> Iterator[bytes]:
-    """Stream a URL. Faults of the source become ``FetchError``; those of the landing folder still fail the task."""
+    """Stream a URL of a web host, or of a file store such as HDFS or S3.
+
+    Faults of the source become ``FetchError``; those of the landing folder still fail the task.
+    """
     try:
-        with urllib.request.urlopen(url, timeout=timeout_seconds) as response:
-            announced, received = response.headers.get("Content-Length"), 0
-            while block := response.read(_BLOCK_BYTES):
-                received += len(block)
-                yield block
-            if announced is not None and received != int(announced):
-                raise FetchError(f"received {received} of {announced} bytes")
+        yield from _from_web(url, timeout_seconds) if is_web_url(url) else _from_store(url)
     except urllib.error.HTTPError as error:
         raise FetchError(NOT_FOUND if error.code == http.client.NOT_FOUND else str(error)) from error
-    except urllib.error.URLError as error:
-        raise FetchError(NOT_FOUND if isinstance(error.reason, FileNotFoundError) else str(error)) from error
+    except FileNotFoundError as error:
+        raise FetchError(NOT_FOUND) from error
     except (OSError, ValueError, http.client.HTTPException) as error:
         raise FetchError(repr(error)) from error
+
+
+def _from_web(url: str, timeout_seconds: float) -> Iterator[bytes]:
+    with urllib.request.urlopen(url, timeout=timeout_seconds) as response:
+        announced, received = response.headers.get("Content-Length"), 0
+        while block := response.read(_BLOCK_BYTES):
+            received += len(block)
+            yield block
+        if announced is not None and received != int(announced):
+            raise FetchError(f"received {received} of {announced} bytes")
+
+
+def _from_store(url: str) -> Iterator[bytes]:
+    with open_location(urllib.parse.unquote(url)) as file:
+        yield from iter(lambda: file.read(_BLOCK_BYTES), b"")

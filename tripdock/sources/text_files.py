@@ -1,85 +1,149 @@
-"""The lines of text files, with enough about their place to restore file order."""
+"""The lines of plain or compressed text files, streamed by the executors in blocks.
 
-import gzip
+Spark's own text source skips names that start with a dot or an underscore, fails its whole stage on one damaged file,
+and can't tell a line's header or position. So a task unpacks each file from its start, and hands the lines to the JVM,
+which does all parsing. Lines end in LF or CRLF.
+"""
+
+import codecs
+import re
 import zlib
-from collections.abc import Iterable
-from urllib.parse import unquote
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
-from tripdock.operators.joins import Lookup
-from tripdock.session import local_table
-from tripdock.storage import Folder, escape_glob
+from tripdock.sources.listing import Listing, files_below
+from tripdock.storage import Folder
 from tripdock.workspace import stage
 
-# Spark numbers at most 2**33 rows in one task.
-_ORDINAL_BITS = 33
-
-_BLOCK_BYTES = 1 << 20
-
+_READ_BYTES = 1 << 16
+_BLOCK_BYTES = 1 << 18
+_GZIP_ONLY = 16 + zlib.MAX_WBITS
 
-def read_text(spark: SparkSession, folder: Folder, paths: Iterable[str], *, whole: bool = False) -> DataFrame:
-    """One ``line`` per row or, with ``whole``, one file per row. The suffix of a path picks its codec."""
-    locations = [escape_glob(folder.locate(path)) for path in sorted(paths)]
-    # Recursive lookup only serves to keep a folder named like key=value from becoming a column.
-    return spark.read.schema("line string").text(locations, wholetext=whole, recursiveFileLookup=True)
+# A task gets its fair share of the files' bytes, kept within these bounds.
+_MIN_TASK_BYTES = 1 << 18
+_MAX_TASK_BYTES = 64 << 20
 
+# A record with its line end, where quoted fields may hold line breaks. A quote that is still open doesn't match.
+_FIELD = rb'(?:"[^"]*+")*+(?!")[^,\n]*+'
+_WHOLE_RECORD = re.compile(rb'[^"\n]*+\n|%s(?:,%s)*+\n' % (_FIELD, _FIELD))
 
-def with_place(lines: DataFrame) -> DataFrame:
-    """Add the file's ``uri``, the ``block`` of it that a task read, and an ``ordinal`` that is dense in that block.
-
-    Apply this before any shuffle. Blocks and ordinals depend on the size of the cluster at the time of the scan, so
-    they can only be compared within one stored result.
-    """
-    return lines.selectExpr(
-        "input_file_name() AS uri", "input_file_block_start() AS block", "monotonically_increasing_id() AS ordinal", "*"
-    )
 
+def inflate(packed: Iterable[bytes]) -> Iterator[bytes]:
+    """Unpack one or more complete gzip members. Raises ``zlib.error`` if anything is cut off, wrong or left over."""
+    member = None
+    for pending in packed:
+        while pending:
+            if member is None or member.eof:
+                member = zlib.decompressobj(_GZIP_ONLY)
+            yield member.decompress(pending)
+            pending = member.unused_data
+    if member is None or not member.eof:
+        raise zlib.error("The last gzip member is incomplete")
 
-def scanned_files(lines: DataFrame, folder: Folder) -> DataFrame:
-    """One row per file that ``lines`` reads, even an empty one: a ``file`` number, ``uri`` and ``file_path``."""
-    uris = sorted(lines.inputFiles())
-    listing = {
-        "file": pa.array(range(len(uris)), pa.int32()),
-        "uri": pa.array(uris, pa.string()),
-        "file_path": pa.array([folder.relative(unquote(uri)) for uri in uris], pa.string()),
-    }
-    return lines.sparkSession.createDataFrame(pa.table(listing))
 
+def read_record_blocks(listing: Listing, *, multiline: bool = False) -> DataFrame:
+    """The records of CSV files, in blocks that each know their file's header and their own place.
 
-def damaged_gzip_files(spark: SparkSession, folder: Folder, paths: Iterable[str]) -> list[str]:
-    """Those of the paths that are cut off, fail their checksum or aren't gzip at all. Executors unpack each whole."""
+    The columns are ``file_path``, ``header``, the ``lines`` and the ``first_index`` among the file's records. Blank
+    lines and a leading byte-order mark are dropped. Each file ends with a row without ``lines``, which tells whether
+    it ``is_damaged``: a gzip file that can't be unpacked to its end.
+    """
+    folder = listing.folder
 
-    def is_damaged(path: str) -> bool:
+    def blocks(path: str) -> Iterator[tuple]:
+        header, count, is_damaged = None, 0, False
         try:
-            with folder.open(path) as packed, gzip.open(packed) as unpacked:
-                while unpacked.read(_BLOCK_BYTES):
-                    pass
-        except (EOFError, gzip.BadGzipFile, zlib.error):
-            return True
-        return False
+            for lines in _line_blocks(folder, path, multiline, codecs.BOM_UTF8):
+                records = [line for line in lines if line.strip(b" ")]
+                if header is None and records:
+                    header = records.pop(0)
+                if records:
+                    yield path, count, records, header, False
+                    count += len(records)
+        except zlib.error:
+            is_damaged = True
+        yield path, count, None, header, is_damaged
 
-    @F.arrow_udf("boolean")
-    def are_damaged(batch: pa.Array) -> pa.Array:
-        return pa.array([is_damaged(path) for path in batch.to_pylist()], pa.bool_())
+    read = _read_files(listing, blocks, "header binary, is_damaged boolean")
+    return read.selectExpr("* EXCEPT (header)", "string(header) AS header")
 
-    files = local_table(spark, [(path,) for path in paths], "path string")
-    return [row["path"] for row in files.where(are_damaged("path")).collect()]
 
+def read_lines(spark: SparkSession, location: str, *, multiline: bool = False) -> DataFrame:
+    """All files below a folder as a table of lines, which is what the audits of deliveries take.
 
-def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """All files below a folder as a table of lines, which is what the audits of deliveries take."""
+    An empty file is one blank line, so that the audits name it. A file that can't be unpacked fails the read.
+    """
     folder = Folder(spark, location)
-    texts = read_text(spark, folder, folder.file_sizes())
-    lines = stage(with_place(texts))
-    block_start = f"shiftleft(bigint(rank() OVER (PARTITION BY uri ORDER BY block)), {_ORDINAL_BITS})"
-    blocks = (
-        lines.groupBy("uri", "block")
-        .agg(F.min("ordinal").alias("first_ordinal"))
-        .join(scanned_files(texts, folder), "uri")
-        .selectExpr("uri", "block", "file_path", f"{block_start} - first_ordinal AS shift")
-    )
-    placed = Lookup.computed(blocks, ["uri", "block"]).join(lines)
-    return placed.selectExpr("ordinal + shift AS line_id", "file_path", "line")
+
+    def blocks(path: str) -> Iterator[tuple]:
+        count = 0
+        try:
+            for lines in _line_blocks(folder, path, multiline) if folder.size(path) else ():
+                yield path, count, lines
+                count += len(lines)
+        except zlib.error as error:
+            raise OSError(f"{path} can't be unpacked") from error
+        if not count:
+            yield path, 0, [b""]
+
+    read = _read_files(Listing(folder, files_below(spark, folder)), blocks)
+    placed = read.selectExpr("file_path", "first_index", "posexplode(lines) AS (place, line)")
+    return stage(placed.selectExpr("first_index + place AS line_id", "file_path", "string(line) AS line"))
+
+
+def _read_files(listing: Listing, blocks: Callable[[str], Iterator[tuple]], *more_fields: str) -> DataFrame:
+    """The blocks of all files. Those of an oversized file are dealt out, as parsing costs far more than unpacking."""
+    schema = ", ".join(["file_path string, first_index bigint, lines array<binary>", *more_fields])
+    fields = to_arrow_schema(DataType.fromDDL(schema))
+
+    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path in batch["file_path"].to_pylist():
+                yield from (pa.record_batch([[value] for value in block], schema=fields) for block in blocks(path))
+
+    files, total = listing.files, listing.totals["bytes"]
+    fair_share = total // files.sparkSession.sparkContext.defaultParallelism
+    task_bytes = min(max(fair_share, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
+    tasks = max(1, total // task_bytes)
+
+    def read(some: DataFrame) -> DataFrame:
+        return some.repartition(tasks, "file_path").mapInArrow(read_all, schema)
+
+    if listing.totals["largest"] <= 2 * task_bytes:
+        return read(files)
+    is_oversized = files["size"] > 2 * task_bytes
+    dealt = read(files.where(is_oversized)).repartition(tasks, "file_path", "first_index")
+    return read(files.where(~is_oversized)).union(dealt)
+
+
+def _line_blocks(folder: Folder, path: str, multiline: bool, mark: bytes = b"") -> Iterator[list[bytes]]:
+    """A file's lines without their ends and without a leading ``mark``. The suffix of the path picks its codec."""
+    is_gzip = path.endswith(".gz")
+    with folder.open(path, unpack=not is_gzip) as file:
+        pieces = iter(lambda: file.read(_READ_BYTES), b"")
+        pending, enough = bytearray(), _BLOCK_BYTES
+        for piece in inflate(pieces) if is_gzip else pieces:
+            pending += piece
+            if len(pending) >= enough:
+                lines, rest = _split(bytes(pending).removeprefix(mark), multiline)
+                yield lines
+                pending, enough, mark = bytearray(rest), max(_BLOCK_BYTES, 2 * len(rest)), b""
+    lines, rest = _split(bytes(pending).removeprefix(mark), multiline)
+    yield [*lines, rest] if rest else lines
+
+
+def _split(text: bytes, multiline: bool) -> tuple[list[bytes], bytes]:
+    """The complete lines of a text, and what follows them."""
+    if multiline and b'"' in text:
+        lines, end = [], 0
+        while record := _WHOLE_RECORD.match(text, end):
+            lines.append(record[0][:-1])
+            end = record.end()
+        rest = text[end:]
+    else:
+        *lines, rest = text.split(b"\n")
+    return [line.removesuffix(b"\r") for line in lines] if b"\r" in text else lines, rest

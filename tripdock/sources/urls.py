@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripdock.schema import CsvSchema
 from tripdock.sources.csv_files import CsvScan, scan_csv
 from tripdock.sources.refusals import report_refusals
-from tripdock.sources.remote import Patience, fetch_urls
+from tripdock.sources.remote import Patience, fetch_urls, require_reachable
 from tripdock.workspace import scratch_folder
 
 
@@ -16,10 +16,11 @@ def scan_urls(
     """Fetch and read each ``url``.
 
     Returns the scan and the manifest of :func:`~tripdock.sources.remote.fetch_urls`, whose ``landed_path`` is the
-    scan's ``file_path``. URLs that fail are logged.
+    scan's ``file_path``. URLs whose host has no such file are logged; any other failure raises ``FetchError``.
     """
     spark = urls.sparkSession
     with scratch_folder(spark, "landing") as landing:
         manifest = fetch_urls(urls, landing.location, patience)
+        require_reachable(manifest)
         report_refusals("URLs", manifest.where(F.col("error").isNotNull()).select("url", "error"))
         return scan_csv(spark, landing.location, schema=schema), manifest

@@ -17,12 +17,28 @@ from pyspark.sql import SparkSession
 
 _LOCATION = re.compile(r"(?:(?P<scheme>[A-Za-z][\w+.-]*):(?=/)(?://(?P<authority>[^/]*))?)?(?P<path>.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_BUFFER_BYTES = 1 << 20
 
 
 def _split(location: str) -> tuple[str, str, str]:
     return _LOCATION.fullmatch(location).groups(default="")
 
 
+def _store(scheme: str, authority: str) -> tuple[fs.FileSystem, str]:
+    """The file system behind a scheme, and the bucket that its paths start with, if any."""
+    if scheme == "file":
+        return fs.LocalFileSystem(), ""
+    filesystem, bucket = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
+    return filesystem, bucket.rstrip("/")
+
+
+def open_location(location: str) -> pa.NativeFile:
+    """Open the file at a location that has a scheme, to read its bytes as they are."""
+    scheme, authority, path = _split(location)
+    filesystem, bucket = _store(scheme, authority)
+    return filesystem.open_input_stream(bucket + path, compression=None)
+
+
 def escape_glob(location: str) -> str:
     """Make Spark take a location literally, although it holds characters such as ``[`` or ``*``."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
@@ -37,11 +53,10 @@ class Folder:
             scheme, authority, _ = _split(spark.sql("SET fs.defaultFS").collect()[0]["value"])
         if scheme == "file":
             self._path = os.path.abspath(path).rstrip("/")
-            self._filesystem, bucket = fs.LocalFileSystem(), ""
         else:
             self._path = posixpath.normpath("/" + path.lstrip("/")).rstrip("/")
-            self._filesystem, bucket = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
-        self._root = bucket.rstrip("/") + self._path
+        self._filesystem, bucket = _store(scheme, authority)
+        self._root = bucket + self._path
         self.location = f"{scheme}://{authority}{self._path}"
 
     def locate(self, path: str) -> str:
@@ -59,9 +74,18 @@ class Folder:
             raise FileNotFoundError(self.locate(path))
         return info.size
 
-    def file_sizes(self) -> dict[str, int]:
-        """The path and size of every file below the folder, at any depth."""
-        found = self._filesystem.get_file_info(fs.FileSelector(self._resolve(""), recursive=True))
+    def has(self, path: str) -> bool:
+        """Whether there is a file or folder at a path."""
+        return self._filesystem.get_file_info(self._resolve(path)).type != fs.FileType.NotFound
+
+    def sizes(self, paths: Iterable[str]) -> Iterator[tuple[str, int]]:
+        """Those of the paths that are files, each with its size."""
+        found = ((path, self._filesystem.get_file_info(self._resolve(path))) for path in paths)
+        return ((path, info.size) for path, info in found if info.is_file)
+
+    def file_sizes(self, path: str = "") -> dict[str, int]:
+        """The path and size of every file below a subfolder, at any depth."""
+        found = self._filesystem.get_file_info(fs.FileSelector(self._resolve(path), recursive=True))
         return {info.path.removeprefix(f"{self._root}/"): info.size for info in found if info.is_file}
 
     def entries(self, path: str) -> Iterator[tuple[str, bool]]:
@@ -76,7 +100,7 @@ class Folder:
 
     def open(self, path: str, *, unpack: bool = False) -> pa.NativeFile:
         """Open a file for reading; with ``unpack``, decompress it as its suffix suggests."""
-        return self._filesystem.open_input_stream(self._resolve(path), compression="detect" if unpack else None)
+        return self._filesystem.open_input_stream(self._resolve(path), "detect" if unpack else None, _BUFFER_BYTES)
 
     def make_folder(self, path: str) -> None:
         """Create a subfolder with its parents, unless it exists."""

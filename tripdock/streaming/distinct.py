@@ -1,73 +1,45 @@
 """Letting each row of a stream through once, however late its copies come."""
 
-import warnings
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tripdock.schema import POSITION, TRIP_COLUMNS
-from tripdock.streaming.runner import StreamRun
-
-# The positions of a file are remembered in pages of 2**14 bits.
-_PAGE_BITS = 14
-_PAGE_SIZE = 1 << _PAGE_BITS
+from tripdock.sinks.database import Database
+from tripdock.streaming.runner import BATCH, StreamRun, with_batch
 
 
 def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first row for each value of the keys. Null equals null, and 0.0 equals -0.0."""
-    # The state store compares bytes; adding zero turns -0.0 into 0.0.
-    types = dict(stream.dtypes)
-    identity = {f"_{key}": F.col(key) + 0.0 for key in keys if types[key] == "double"}
-    compared = [key for key in keys if types[key] != "double"] + list(identity)
-    return _thinned(stream, keys).withColumns(identity).dropDuplicates(compared).drop(*identity)
-
-
-def without_replays(stream: DataFrame) -> DataFrame:
-    """The first row at each ``file_path`` and ``row_index``, without these two columns.
+    """The keys of a stream, each in the batch that first has it. Null equals null, and 0.0 equals -0.0.
 
-    The state is one bit per position rather than one entry. The other columns pass through pandas, so they should be
-    text, doubles, or integers without nulls.
+    Run it in ``update`` mode. Unlike ``dropDuplicates``, an aggregate combines the copies that each task has read
+    before the shuffle, so a much-repeated row can't swamp the task that holds its state.
     """
-    kept = stream.drop(*POSITION).schema
+    # Grouping turns -0.0 into 0.0, so doubles are also carried along as they came.
+    numbers = [key for key, data_type in stream.dtypes if key in keys and data_type == "double"]
+    timed = stream.withColumn("_batch_time", F.current_timestamp())
+    groups = timed.groupBy(*(F.col(key).alias(f"_{key}" if key in numbers else key) for key in keys))
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+    return groups.agg(is_new, *(F.first(key).alias(key) for key in numbers)).where("_is_new").select(*keys)
 
-    def unseen(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # PySpark pads the output of every group in a way that pandas warns about.
-        warnings.filterwarnings("ignore", "The behavior of DataFrame concatenation", FutureWarning)
-        seen = np.unpackbits(np.frombuffer(state.get[0] if state.exists else bytes(_PAGE_SIZE // 8), np.uint8))
-        for batch in batches:
-            bits, firsts = np.unique(batch["row_index"].to_numpy() % _PAGE_SIZE, return_index=True)
-            yield batch[kept.names].iloc[firsts[seen[bits] == 0]]
-            seen[bits] = 1
-        state.update((np.packbits(seen).tobytes(),))
 
-    paged = _thinned(stream, POSITION).withColumn("page", F.shiftright("row_index", _PAGE_BITS))
-    return paged.groupBy("file_path", "page").applyInPandasWithState(
-        unseen, kept, "seen binary", "append", GroupStateTimeout.NoTimeout
-    )
+def without_replays(stream: DataFrame) -> DataFrame:
+    """The first row at each ``file_path`` and ``row_index``, without these two columns."""
+    return stream.dropDuplicates(list(POSITION)).drop(*POSITION)
 
 
-def store_distinct_trips(trips: DataFrame, location: str, run: StreamRun) -> StreamingQuery:
-    """Append each trip to a Parquet folder when its 18 columns are first seen, whatever its file or position.
+def store_distinct_trips(trips: DataFrame, database: Database, table: str, run: StreamRun) -> StreamingQuery:
+    """Append each trip to ``table`` when its 18 columns are first seen, whatever its file or position.
 
-    The file sink logs what each batch wrote, so ``spark.read.parquet(location)`` sees every trip exactly once.
+    The trips of a batch are a partition, numbered in the column ``batch_id``, so a replayed batch replaces its own.
     """
-    new_trips = first_sightings(trips.select(*TRIP_COLUMNS), TRIP_COLUMNS)
-    return run.start(trips.sparkSession, new_trips.writeStream.format("parquet").option("path", location))
-
-
-def _thinned(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop the copies within each Arrow batch, so that a much-repeated row can't swamp the task with its state."""
+    new_trips = first_sightings(trips, TRIP_COLUMNS)
+    if run.is_new(database.spark):
+        database.create_empty(table, with_batch(new_trips, 0).schema, BATCH)
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(batch.num_rows)])
-            firsts = numbered.group_by(list(keys), use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
+    def store(batch: DataFrame, batch_id: int) -> None:
+        database.replace_partitions(table, with_batch(batch, batch_id), BATCH)
 
-    return stream.mapInArrow(thin_out, stream.schema)
+    return run.for_each_batch(new_trips, store, "update")

@@ -1,62 +1,110 @@
-"""The current status of each source URL, while download attempts arrive in any order."""
+"""Tables that follow download attempts, which arrive in any order: each URL's status, and its latest trips."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripdock.operators.joins import Lookup
+from tripdock.operators.joins import Lookup, join_summary
 from tripdock.operators.partitions import clustered
-from tripdock.sinks.changes import upsert
-from tripdock.sinks.database import Database
-from tripdock.sources.downloads import attempt_order, succeeded
-from tripdock.streaming.runner import StreamRun
-from tripdock.workspace import materialize
+from tripdock.schema import TRIP_COLUMNS
+from tripdock.sinks.changes import refusals_table
+from tripdock.sinks.database import Buckets, Database
+from tripdock.sources.downloads import HTTP_OK, attempt_order, parse_bodies, succeeded
+from tripdock.sources.refusals import report_refusals
+from tripdock.streaming.runner import BATCH, StreamRun, with_batch
+from tripdock.tables import TRIP_FIELDS
+from tripdock.workspace import staging
 
 STATUS_COLUMNS = ("url", "attempts", "last_download_id", "last_status", "last_success_at", "failures_since")
 
+_EDITION_FIELDS = "url string, fetched_at timestamp_ntz, download_id bigint"
+_OPEN_FIELDS = f"{_EDITION_FIELDS}, http_status int, succeeded boolean, attempts bigint, {BATCH} bigint"
+
 
 def keep_download_status(
-    attempts: DataFrame, database: Database, table: str, run: StreamRun, buckets: int = 16
+    attempts: DataFrame, database: Database, table: str, run: StreamRun, buckets: int = 64
 ) -> StreamingQuery:
-    """Keep the result of :func:`download_status` up to date in ``table``.
+    """Keep the ``STATUS_COLUMNS`` of each URL up to date in ``table``.
 
-    A success that arrives late may fall between any two known failures, so no summary of fixed size is enough. The
-    attempts, without their bodies, are logged in ``<table>_attempts``, and each batch works out the status of just its
-    own URLs from that log. The status table is partitioned by ``url_bucket``; keep ``buckets`` the same for a table.
+    ``failures_since`` counts the attempts after the latest success, or all of them if there is none. A success that
+    arrives late may fall between any two of these, so they are kept in ``<table>_open``, together with the latest
+    success, which stands for all attempts up to it. A batch reads and rewrites only the ``buckets`` of its own URLs.
     """
-    log_table = f"{table}_attempts"
+    open_table, by_url = f"{table}_open", Buckets.hashed("url", buckets)
+    if run.is_new(database.spark):
+        database.create_empty(open_table, _OPEN_FIELDS, by_url)
+        database.create_empty(table, _status(database.read(open_table)).schema, by_url)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        if batch_id == 0:
-            database.drop(log_table)
-            database.drop(table)
-        logged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        database.replace_partitions(log_table, clustered(logged), "batch_id")
-        known = Lookup.computed(batch.select("url").distinct(), ["url"]).join(database.read(log_table), "left_semi")
-        status = download_status(known).withColumn("url_bucket", F.pmod(F.xxhash64("url"), F.lit(buckets)))
-        upsert(database, table, materialize(status), ["url"], "url_bucket")
+        with staging(database.spark) as stage:
+            urls = stage(batch.select("url").distinct())
+            known = stage(database.read_groups(open_table, by_url, urls))
+            # The open attempts change in one commit, so a single row of this batch shows that all of it is counted.
+            if known.where(F.col(BATCH) == batch_id).isEmpty():
+                known = stage(clustered(with_batch(_still_open(batch.unionByName(known.drop(BATCH))), batch_id), "url"))
+                database.replace_groups(open_table, known, by_url, urls)
+            database.replace_groups(table, _status(known), by_url, urls)
 
-    narrow = attempts.select("url", "fetched_at", "download_id", "http_status", succeeded().alias("succeeded"))
-    return run.for_each_batch(narrow, store)
+    counted = attempts.withColumns({"succeeded": succeeded(), "attempts": F.lit(1).cast("bigint")})
+    return run.for_each_batch(counted.drop("body"), store)
 
 
-def download_status(attempts: DataFrame) -> DataFrame:
-    """Per ``url`` of attempts that tell whether they ``succeeded``: the ``STATUS_COLUMNS``.
+def keep_latest_editions(
+    attempts: DataFrame, database: Database, table: str, run: StreamRun, buckets: int = 64
+) -> StreamingQuery:
+    """Keep in ``table`` just the records of each URL's latest body that is whole and sound.
 
-    ``failures_since`` counts the attempts after the latest success, or all of them if there is none.
+    A later edition replaces all rows of its URL in one commit, even if it has no records; an older one that arrives
+    late changes nothing. ``<table>_editions`` names the current editions, and ``<table>_refused`` lists each body that
+    came with status 200 but can't be loaded. Editions are recorded last, so a replayed batch writes the same rows.
     """
+    editions_table, by_url = f"{table}_editions", Buckets.hashed("url", buckets)
+    if run.is_new(database.spark):
+        database.create_empty(table, f"url string, row_index bigint, download_id bigint, {TRIP_FIELDS}", by_url)
+        database.create_empty(editions_table, _EDITION_FIELDS, by_url)
+        database.create_empty(refusals_table(table), f"download_id bigint, fault string, {BATCH} bigint", BATCH)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with staging(database.spark) as stage:
+            parsed = stage(parse_bodies(batch))
+            refused = parsed.where("fault IS NOT NULL").select("download_id", "fault").distinct()
+            if report_refusals("downloads", refused):
+                database.replace_partitions(refusals_table(table), with_batch(refused, batch_id), BATCH)
+
+            loadable = batch.drop("body").join(refused, "download_id", "left_anti")
+            arrived = stage(loadable.groupBy("url").agg(F.max(attempt_order()).alias("edition")))
+            current = database.read_groups(editions_table, by_url, arrived).select("url", attempt_order().alias("held"))
+            later = arrived.join(current, "url", "left").where("held IS NULL OR edition >= held")
+            later = stage(later.select("url", "edition.*"))
+            records = Lookup(later, ["download_id"]).join(parsed.where("row_index IS NOT NULL"), salted=False)
+            rows = records.select("url", "row_index", "download_id", *TRIP_COLUMNS)
+            database.replace_groups(table, by_url.clustered(rows), by_url, later)
+            database.replace_groups(editions_table, later, by_url, later)
+
+    return run.for_each_batch(attempts.where(F.col("http_status") == HTTP_OK), store)
+
+
+def _still_open(attempts: DataFrame) -> DataFrame:
+    """Fold the ``attempts`` of each URL that precede its latest success into that one."""
     successes = attempts.where("succeeded").groupBy("url").agg(F.max(attempt_order()).alias("success"))
-    success = F.col("success")
-    latest = F.max(F.struct("fetched_at", "download_id", "http_status"))
+    places = join_summary(attempts, successes, ["url"], "left").withColumn("place", F.greatest("success", attempt_order()))
     return (
-        Lookup.computed(successes, ["url"])
-        .join(attempts, "left")
-        .groupBy("url")
+        places.groupBy("url", "place")
         .agg(
-            F.count("*").alias("attempts"),
-            latest["download_id"].alias("last_download_id"),
-            latest["http_status"].alias("last_status"),
-            F.max(success["fetched_at"]).alias("last_success_at"),
-            F.count_if(success.isNull() | (attempt_order() > success)).alias("failures_since"),
+            F.max_by("http_status", attempt_order()).alias("http_status"),
+            F.bool_or("succeeded").alias("succeeded"),
+            F.sum("attempts").alias("attempts"),
         )
+        .select("url", "place.*", "http_status", "succeeded", "attempts")
+    )
+
+
+def _status(open_attempts: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("fetched_at", "download_id", "http_status"))
+    return open_attempts.groupBy("url").agg(
+        F.sum("attempts").alias("attempts"),
+        latest["download_id"].alias("last_download_id"),
+        latest["http_status"].alias("last_status"),
+        F.expr("max(if(succeeded, fetched_at, NULL)) AS last_success_at"),
+        F.expr("sum(if(succeeded, 0, attempts)) AS failures_since"),
     )

@@ -1,61 +1,71 @@
 """Loading monthly files as they arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripdock.functions.periods import FILE_NAME, period_in_path
-from tripdock.schema import TRIP_FILE, CsvSchema
-from tripdock.sinks.changes import append_missing
-from tripdock.sinks.database import Database
-from tripdock.sources.monthly import TripScan
+from tripdock.sinks.changes import append_missing, refusals_table
+from tripdock.sinks.database import Buckets, Database
+from tripdock.sinks.growing import GrowingTable
+from tripdock.sources.listing import FILE_FIELDS
+from tripdock.sources.monthly import FILE_PERIOD, Deliveries, monthly_listing
 from tripdock.storage import Folder, escape_glob
-from tripdock.streaming.runner import StreamRun
+from tripdock.streaming.runner import StreamRun, read_arrivals
 
-_FILE_FIELDS = "path string, modificationTime timestamp, length bigint, content binary"
+# Every batch adds a generation to each bucket that it touches, so a streamed table has fewer than a backfilled one.
+_BUCKETS = Buckets.hashed("file_path", 16, within=FILE_PERIOD)
 
-
-def refusals_table(table: str) -> str:
-    """The name of the table in which :func:`load_arriving_files` lists the files that it refused."""
-    return f"{table}_refused"
+_REFUSAL_FIELDS = "file_path string, records bigint, bad_records bigint, verdict string"
 
 
 def load_arriving_files(
-    database: Database,
-    base: str,
-    table: str,
-    run: StreamRun,
-    files_per_batch: int = 1000,
-    schema: CsvSchema = TRIP_FILE,
+    database: Database, deliveries: Deliveries, table: str, run: StreamRun, files_per_batch: int = 1000
 ) -> StreamingQuery:
-    """Stream the monthly files that appear in the fleet folders under ``base`` into a history table.
+    """Stream the monthly files that are delivered into a history table that also keeps their undeclared columns.
 
-    The first batch of a new run recreates the table, and every batch adds the records of its sound files. A file's
-    rows are written as its own partition, so a batch that is delivered again stores nothing twice.
+    A new run starts from an empty table, even if nothing arrives. Every batch appends the records of its sound files
+    in one commit, after adding or retyping columns as :class:`~tripdock.sinks.growing.GrowingTable` does, and lists
+    its other files in ``<table>_refused``. A batch that is delivered again stores nothing twice.
 
-    Hadoop can't match folder names that hold a colon, so the stream fails if ``base`` has such a folder.
+    The stream reads manifests of new files, which executors write beside the checkpoint. Spark's own file source
+    would list every folder on one machine, and can't match names that hold a colon.
     """
     spark = database.spark
-    folder = Folder(spark, base)
-    # The stream only announces files. Their content is read by the batch reader, each file by its own header.
-    announcements = (
-        spark.readStream.format("binaryFile")
-        .schema(_FILE_FIELDS)
-        .options(pathGlobFilter=FILE_NAME % "*", recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-        .option("maxFileAge", "36500d")
-        .load(f"{escape_glob(folder.location)}/*")
-        .select("path", "length")
-    )
-
-    def load_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = {folder.relative(location): size for location, size in batch.collect()}
-        monthly = {path: size for path, size in arrived.items() if period_in_path(path)}
-        with TripScan(spark, folder, monthly, schema) as scan:
-            if batch_id == 0:
-                database.replace(table, scan.trips(), "file_path")
-                database.replace(refusals_table(table), scan.refused)
-            else:
-                database.replace_partitions(table, scan.trips(), "file_path")
+    folder, progress = Folder(spark, deliveries.base), Folder(spark, run.checkpoint)
+    target = GrowingTable(database, table, deliveries.schema, _BUCKETS)
+    may_be_replay = not run.is_new(spark)
+    if not may_be_replay:
+        target.create()
+        database.create_empty(refusals_table(table), _REFUSAL_FIELDS)
+
+    def load_batch(batch: DataFrame, _: int) -> None:
+        nonlocal may_be_replay
+        listing = monthly_listing(folder, batch)
+        if listing.totals["periods"]:
+            with deliveries.read(listing) as scan:
+                rows = target.make_room_for(scan)
+                if may_be_replay:
+                    database.replace_groups(table, rows, _BUCKETS, scan.sound)
+                else:
+                    database.append(table, rows)
                 if scan.refused_count:
                     append_missing(database, refusals_table(table), scan.refused, ["file_path"])
+        may_be_replay = False
+        if run.interval:
+            _announce(spark, deliveries.find(spark, folder), progress, files_per_batch)
+
+    manifests = _announce(spark, deliveries.find(spark, folder), progress, files_per_batch)
+    return run.for_each_batch(read_arrivals(spark, manifests, FILE_FIELDS, files_per_batch=1), load_batch)
 
-    return run.for_each_batch(announcements, load_batch)
+
+def _announce(spark: SparkSession, files: DataFrame, progress: Folder, files_per_batch: int) -> str:
+    """Write manifests of the files that none has yet, earlier periods first, and return the folder of all manifests.
+
+    Without such files the manifest is empty, which still makes a running stream come back and look again.
+    """
+    progress.make_folder("manifests")
+    location = progress.locate("manifests")
+    new = files.join(spark.read.schema(FILE_FIELDS).parquet(escape_glob(location)), "file_path", "left_anti")
+    writer = new.orderBy(F.expr(FILE_PERIOD), "file_path").write.option("maxRecordsPerFile", files_per_batch)
+    writer.parquet(location, mode="append")
+    return location

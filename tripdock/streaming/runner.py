@@ -4,10 +4,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripdock.session import settings
-from tripdock.storage import escape_glob
+from tripdock.storage import Folder, escape_glob
+
+# The column in which a stored row tells which batch wrote it.
+BATCH = "batch_id"
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -17,13 +21,18 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
 def read_arrivals(spark: SparkSession, location: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
-    """A stream of the Parquet files that appear in a folder. :data:`tripdock.tables.SCHEMAS` has the usual schemas."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(escape_glob(location))
+    """A stream of the Parquet files that appear below a folder. :data:`tripdock.tables.SCHEMAS` has usual schemas."""
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    return reader.parquet(escape_glob(location))
+
+
+def with_batch(rows: DataFrame, batch_id: int) -> DataFrame:
+    """Stamp rows with the number of a batch."""
+    return rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
 
 
 @dataclass(frozen=True)
@@ -41,6 +50,11 @@ class StreamRun:
     interval: str | None = None
     state_partitions: int | None = None
 
+    def is_new(self, spark: SparkSession) -> bool:
+        """Whether no batch has begun yet. A job then empties its tables before it starts, whether or not rows arrive."""
+        folder = Folder(spark, self.checkpoint)
+        return not (folder.has("offsets") and any(name.isdigit() for name, _ in folder.entries("offsets")))
+
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start a configured writer."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -1,29 +1,40 @@
 """Summary tables that follow a stream of trips.
 
 There are no watermarks: a late trip still counts, and one dated years ahead closes nothing. Spark holds the running
-totals, which grow with zones and calendar time but not with the trips. Each batch stores whole values rather than
-increments, so replaying it does no harm.
+totals, which grow with zones and calendar time but not with the trips. Each batch rewrites only the months that it
+touches, and replaying it does no harm.
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripdock.functions.names import is_one_of
 from tripdock.functions.nulls import all_known
-from tripdock.functions.times import epoch_micros, from_epoch_micros, hour_start, month_label, pickup_date
+from tripdock.functions.times import epoch_micros, hour_start, month_label, pickup_date
 from tripdock.operators.partitions import clustered
 from tripdock.reports.zones import ZoneNames
 from tripdock.schema import PICKUP, POSITION
 from tripdock.sinks.changes import upsert
 from tripdock.sinks.database import Database
 from tripdock.streaming.distinct import without_replays
-from tripdock.streaming.runner import StreamRun
+from tripdock.streaming.runner import BATCH, StreamRun, with_batch
 
 # The totals are partitioned by this extra column, so that a batch rewrites only the months that it touches.
 PARTITION = "pickup_month"
 
+SPELL_COLUMNS = ("pulocationid", "first_pickup", "last_pickup", "trips")
+
+# The partition of the spells that run from one month into another: at most one per zone and month.
+_SPANNING = "spanning"
+_SPELL_FIELDS = (
+    "pulocationid bigint, first_pickup timestamp_ntz, last_pickup timestamp_ntz, trips bigint, "
+    f"{BATCH} bigint, {PARTITION} string"
+)
+
 
 def keep_hourly_zone_counts(trips: DataFrame, database: Database, table: str, run: StreamRun) -> StreamingQuery:
     """Keep ``trips`` and ``revenue`` per ``hour_start`` and pickup zone up to date in ``table``."""
@@ -40,13 +51,12 @@ def keep_borough_daily_totals(
 ) -> StreamingQuery:
     """Keep ``trips``, ``revenue`` and ``last_pickup`` per ``pickup_date`` and ``borough`` up to date in ``table``.
 
-    A replayed row counts once, even across batches, which takes one bit of state per position.
+    A replayed row counts once, even across batches, which takes one entry of state per position.
     """
     named = ZoneNames(zones).of_pickup(trips.where(all_known(PICKUP)))
-    narrow = named.select(*POSITION, epoch_micros(F.col(PICKUP)).alias("micros"), "pickup_borough", "total_amount")
+    narrow = named.select(*POSITION, PICKUP, "pickup_borough", "total_amount")
     totals = (
         without_replays(narrow)
-        .withColumn(PICKUP, from_epoch_micros(F.col("micros")))
         .groupBy(pickup_date().alias("pickup_date"), F.col("pickup_borough").alias("borough"))
         .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"), F.max(PICKUP).alias("last_pickup"))
     )
@@ -54,32 +64,59 @@ def keep_borough_daily_totals(
 
 
 def keep_busy_spells(
-    trips: DataFrame, database: Database, table: str, run: StreamRun, gap: str = "30 minutes"
+    trips: DataFrame, database: Database, table: str, run: StreamRun, gap: timedelta = timedelta(minutes=30)
 ) -> StreamingQuery:
-    """Keep each zone's spells of pickups in ``table``, with ``first_pickup``, ``last_pickup`` and ``trips``.
+    """Keep the ``SPELL_COLUMNS`` of each zone's spells of pickups in ``table``.
 
-    A spell ends where the next pickup is more than ``gap`` away. Each task merges its own trips into spells before
-    the shuffle. A late trip can join stored spells and so remove rows, which is why every batch stores all spells; a
-    zone has at most one per ``gap`` of calendar time.
+    A spell ends where the next pickup is more than ``gap`` away, which may be a day at most. Pickups in one slot of
+    that width always belong together, so a batch is first summed up by zone and slot, however busy a zone is. The
+    slots are then merged with the stored spells of the months within their reach. The table itself is the only state.
     """
+    if not timedelta(0) < gap <= timedelta(days=1):
+        raise ValueError("The gap must be positive and at most a day")
+    if run.is_new(database.spark):
+        database.create_empty(table, _SPELL_FIELDS, PARTITION)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        micros, width = epoch_micros(F.col(PICKUP)), gap // timedelta(microseconds=1)
+        slots = batch.groupBy("pulocationid", micros - F.pmod(micros, F.lit(width))).agg(
+            F.min(PICKUP).alias("first_pickup"), F.max(PICKUP).alias("last_pickup"), F.count("*").alias("trips")
+        )
+        reached = batch.select(F.explode(F.array(*(month_label(F.col(PICKUP) + step) for step in (-gap, gap)))))
+        if months := [month for (month,) in reached.distinct().collect()]:
+            touched = [_SPANNING, *months]
+            stored = database.read(table).where(is_one_of(PARTITION, touched))
+            spells = _merged_spells(slots.select(*SPELL_COLUMNS).unionByName(stored, True), batch_id, gap)
+            database.replace_partitions(table, clustered(spells, PARTITION), PARTITION, emptied=touched)
+
+    return run.for_each_batch(trips.where(all_known(PICKUP, "pulocationid")).select("pulocationid", PICKUP), store)
+
+
+def _merged_spells(parts: DataFrame, batch_id: int, gap: timedelta) -> DataFrame:
+    """Join stored spells and new slots, which have no batch number. A zone has at most two of them per ``gap``."""
+    zone = Window.partitionBy("pulocationid")
+    in_order = zone.orderBy("first_pickup", BATCH)
+    # A batch's spells are stored in one commit, so a zone with one of them has this batch's slots counted already.
+    parts = parts.withColumn("is_replay", F.max(BATCH).over(zone).eqNullSafe(batch_id))
+    parts = parts.where(f"{BATCH} IS NOT NULL OR NOT is_replay")
+    reach = F.max("last_pickup").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + gap
     spells = (
-        trips.where(all_known(PICKUP, "pulocationid"))
-        .groupBy("pulocationid", F.session_window(PICKUP, gap))
-        .agg(F.min(PICKUP).alias("first_pickup"), F.max(PICKUP).alias("last_pickup"), F.count("*").alias("trips"))
-        .drop("session_window")
+        parts.withColumn("starts", F.col("first_pickup") > reach)
+        .withColumn("spell", F.count_if("starts").over(in_order))
+        .groupBy("pulocationid", "spell")
+        .agg(F.min("first_pickup"), F.max("last_pickup"), F.sum("trips"))
+        .drop("spell")
+        .toDF(*SPELL_COLUMNS)
     )
-    return run.for_each_batch(spells, lambda batch, _: database.replace(table, batch), "complete")
+    first, last = month_label(F.col("first_pickup")), month_label(F.col("last_pickup"))
+    return with_batch(spells, batch_id).withColumn(PARTITION, F.when(first == last, first).otherwise(_SPANNING))
 
 
 def _upsert_changes(
     totals: DataFrame, keys: Sequence[str], database: Database, table: str, run: StreamRun
 ) -> StreamingQuery:
-    """Store the totals that each batch changed. The first key is a time or date."""
-
-    def store(changed: DataFrame, batch_id: int) -> None:
-        if batch_id == 0:
-            database.replace(table, clustered(changed, PARTITION), PARTITION)
-        else:
-            upsert(database, table, changed, keys, PARTITION)
-
-    return run.for_each_batch(totals.withColumn(PARTITION, month_label(F.col(keys[0]))), store, "update")
+    """Store the totals that each batch changed, as whole values. The first key is a time or date."""
+    totals = totals.withColumn(PARTITION, month_label(F.col(keys[0])))
+    if run.is_new(database.spark):
+        database.create_empty(table, totals.schema, PARTITION)
+    return run.for_each_batch(totals, lambda changed, _: upsert(database, table, changed, keys, PARTITION), "update")

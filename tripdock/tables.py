@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripdock.schema import TRIP_TYPES
 
-_TRIP_FIELDS = ", ".join(f"{name} {data_type}" for name, data_type in TRIP_TYPES.items())
+TRIP_FIELDS = ", ".join(f"{name} {data_type}" for name, data_type in TRIP_TYPES.items())
 
 SCHEMAS = {
     "trip_lines": "line_id bigint, file_path string, line string",
-    "trip_history": f"file_path string, row_index bigint, {_TRIP_FIELDS}",
+    "trip_history": f"file_path string, row_index bigint, {TRIP_FIELDS}",
     "trip_downloads": "download_id bigint, url string, fetched_at timestamp_ntz, http_status int, body binary",
+    "trip_files": "file_path string, content binary",
     "zone_lines": "line_id bigint, line string",
     "zone_lookup": "locationid bigint, borough string, zone_name string, service_zone string",
     "daily_rides": "cab_id bigint, day bigint, num_rides bigint",

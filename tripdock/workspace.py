@@ -3,6 +3,8 @@
 import json
 import re
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,3 +52,10 @@ def stage(rows: DataFrame, folder: ScratchFolder | None = None) -> DataFrame:
     folder = folder or scratch_folder(spark, "stage")
     rows.write.parquet(folder.location)
     return spark.read.schema(rows.schema).parquet(folder.location)
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function like :func:`stage` whose results last only until the end of the ``with`` block."""
+    with scratch_folder(spark, "stages") as parent:
+        yield lambda rows: stage(rows, ScratchFolder(spark, parent.location, "stage"))
