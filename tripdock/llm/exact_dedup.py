@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tripdock.llm.frames import id_and_text, join_notes, join_summary, store, whole_row
+from tripdock.llm.frames import id_and_text, join_notes, store, whole_row
 from tripdock.llm.words import WHITE_SPACE
+from tripdock.operators.joins import join_summary
 from tripdock.session import settings
 from tripdock.storage import escape_glob
 from tripdock.workspace import scratch_folder

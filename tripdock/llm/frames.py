@@ -26,15 +26,6 @@ def store(rows: DataFrame) -> DataFrame:
         return stage(rows)
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to an aggregate with one row per key, in such a way that Spark splits the rows of a hot key.
-
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An aggregate that is
-    already partitioned by the key doesn't, so it is dealt out anew first.
-    """
-    return rows.join(summary.hint("rebalance"), list(keys), how)
-
-
 def join_notes(texts: DataFrame, notes: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join wide rows to narrow ones that have one row per key, by hashing the narrow side, so no text is sorted."""
     return texts.join(notes.hint("shuffle_hash"), list(keys), how)

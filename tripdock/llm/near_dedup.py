@@ -14,10 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripdock.llm.frames import id_and_text, join_notes, join_summary, store, whole_row
+from tripdock.llm.frames import id_and_text, join_notes, store, whole_row
 from tripdock.llm.superminhash import band_keys, shingle_sets, signatures
 from tripdock.llm.tasks import Columns, map_slices
 from tripdock.operators.components import connected_components
+from tripdock.operators.joins import join_summary
 
 
 @dataclass(frozen=True)

@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripdock.llm.fm_index import FmIndex
-from tripdock.llm.frames import id_and_text, join_notes, join_summary, store
+from tripdock.llm.frames import id_and_text, join_notes, store
 from tripdock.llm.ragged import offsets_of, owners, pack_strings, ranges, run_offsets
 from tripdock.llm.tasks import Columns, map_slices, slices
 from tripdock.llm.words import Words, chain, sliding
+from tripdock.operators.joins import join_summary
 
 # Texts that share an id are told apart by their ``edition``, a hash.
 _KEYS = ["doc_id", "edition"]
