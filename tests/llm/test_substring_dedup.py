@@ -12,6 +12,7 @@ from tripdock.llm import queries
 from tripdock.llm.fm_index import FmIndex
 from tripdock.llm.ragged import offsets_of
 from tripdock.llm.substring_dedup import remove_repeated_passages
+from tripdock.session import settings
 
 
 def ragged(sequences: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
@@ -74,7 +75,8 @@ def test_crowded_anchors_and_tiny_shards_do_not_change_the_result(spark):
     texts += [prose(seed, 4) + common[seed % 5 : 20 - seed % 3] + prose(-seed - 99, 3) for seed in range(1, 90)]
     texts += [common] * 50
     dice.shuffle(texts)
-    check(spark, [(number, " ".join(words)) for number, words in enumerate(texts)], 6, crowd=3, shard_bytes=2000)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "8"}):
+        check(spark, [(number, " ".join(words)) for number, words in enumerate(texts)], 6, crowd=3, shard_bytes=2000)
 
 
 def test_what_stays_keeps_its_layout(spark):

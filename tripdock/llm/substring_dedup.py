@@ -5,8 +5,9 @@ Streaming every document through every shard would be quadratic, so text is rout
 1. Each window of words has an *anchor*, the smallest hash of the short phrases in it. Equal windows have equal
    anchors, and neighbouring windows mostly share theirs. Text whose anchors occur in no other document goes nowhere.
 2. The rest goes to the shard of the first document with its anchor, so a copy travels in one piece to its original.
-3. Under an anchor that very many documents share, each window is routed by its own hash. Only its first document is
-   indexed then, in as many shards as it takes to spread the others.
+3. Under an anchor that very many documents share, each window is routed by its own hash. It goes to an earlier
+   document of the same batch if one has it, and otherwise to the very first, which is indexed in as many shards as it
+   takes to spread those.
 4. A shard indexes the passages that later ones may repeat, and streams those through the index. Hashes only decide
    where text meets; what is removed follows from matching statistics over the words themselves.
 """
@@ -82,23 +83,19 @@ def _routes(texts: DataFrame, window: int, crowd: int) -> DataFrame:
     sparse = sparse.withColumns({"indexed": F.expr("doc_id < last_doc"), "salts": F.lit(1)})
 
     crowded = shared.where(F.col("occurrences") > crowd).select(*_KEYS, "start", "stop", "anchor")
-    schema = f"{_RANGE}, anchor bigint, fingerprint bigint"
-    windows = map_slices(_with_ranges(texts, crowded), partial(_fingerprints, window=window), schema)
+    schema = f"{_RANGE}, anchor bigint, fingerprint bigint, first_doc bigint, block int, indexed boolean"
+    windows = store(map_slices(_with_ranges(texts, crowded), partial(_crowded_windows, window=window), schema))
+    within_batch = windows.where("indexed OR doc_id > first_doc").withColumn("salts", F.lit(1))
+    firsts = windows.where("doc_id = first_doc").drop("first_doc", "block")
     # Rounded to a power of four, neighbouring windows mostly get the same number and so stay in one passage.
     wanted_salts = F.pow(4, F.floor(F.log(4.0, F.greatest(F.col("occurrences") / crowd, F.lit(1)))))
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dense = _shared(windows, ["anchor", "fingerprint"]).withColumns(
+    dense = _shared(firsts, ["anchor", "fingerprint"]).withColumns(
         {"indexed": F.expr("doc_id = first_doc"), "salts": F.least(wanted_salts, F.lit(partitions)).cast("int")}
     )
-    return sparse.unionByName(dense.drop("fingerprint")).selectExpr(
-        *_KEYS,
-        f"xxhash64(first_doc, last_start DIV {_BLOCK_WORDS}, salts) AS route",
-        "start",
-        "stop",
-        "salts",
-        "indexed",
-        "doc_id > first_doc AS searched",
-    )
+    route = "xxhash64(first_doc, block, salts) AS route"
+    marks = [*_KEYS, route, "start", "stop", "salts", "indexed", "doc_id > first_doc AS searched"]
+    return sparse.selectExpr(*marks).union(within_batch.selectExpr(*marks)).union(dense.selectExpr(*marks))
 
 
 def _shared(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -106,14 +103,14 @@ def _shared(rows: DataFrame, keys: list[str]) -> DataFrame:
     summary = rows.groupBy(*keys).agg(
         F.min("doc_id").alias("first_doc"),
         F.max("doc_id").alias("last_doc"),
-        F.max("start").alias("last_start"),
+        F.expr(f"int(max(start) DIV {_BLOCK_WORDS}) AS block"),
         F.count("*").alias("occurrences"),
     )
     return join_summary(rows, summary.where("first_doc < last_doc"), keys)
 
 
 def _with_ranges(texts: DataFrame, rows: DataFrame, how: str = "inner") -> DataFrame:
-    """Give each text its own rows as the sorted array ``ranges``. All such joins read one shuffle of the texts."""
+    """Give each text its own rows as the sorted array ``ranges``. Such joins in one plan share their shuffle."""
     fields = [name for name in rows.columns if name not in _KEYS]
     notes = rows.groupBy(*_KEYS).agg(F.sort_array(F.collect_set(F.struct(*fields))).alias("ranges"))
     return join_notes(texts, notes, _KEYS, how)
@@ -143,14 +140,33 @@ def _anchor_runs(part: pa.RecordBatch, window: int) -> Columns:
     return _keys_of(part, row[first]) | {"start": start, "stop": start + np.diff(runs), "anchor": anchors[first]}
 
 
-def _fingerprints(part: pa.RecordBatch, window: int) -> Columns:
+def _crowded_windows(part: pa.RecordBatch, window: int) -> Columns:
+    """The windows in ``ranges``, each with the ``first_doc`` of this batch that has it, and its ``block`` there.
+
+    Copies are joined into runs. An original stays a single window, and is ``indexed`` if the batch has a copy of it.
+    """
     words = Words(part["text"])
-    row, runs = _unpack_ranges(part)
-    n_windows = runs["stop"] - runs["start"]
-    row, start = np.repeat(row, n_windows), ranges(runs["start"], n_windows)
-    fingerprints = sliding(words.hashes(), window, chain)[words.offsets[row] + start].view(np.int64)
-    anchors = np.repeat(runs["anchor"], n_windows)
-    return _keys_of(part, row) | {"start": start, "stop": start + 1, "anchor": anchors, "fingerprint": fingerprints}
+    row, marks = _unpack_ranges(part)
+    n_windows = marks["stop"] - marks["start"]
+    row, start, anchor = np.repeat(row, n_windows), ranges(marks["start"], n_windows), np.repeat(marks["anchor"], n_windows)
+    fingerprint = sliding(words.hashes(), window, chain)[words.offsets[row] + start].view(np.int64)
+    doc_id, number = part["doc_id"].to_numpy()[row], np.arange(len(row))
+
+    order = np.lexsort((doc_id, fingerprint, anchor))
+    equals = run_offsets(anchor[order], fingerprint[order])
+    original = np.repeat(order[equals[:-1]], np.diff(equals))[np.argsort(order)]
+    is_copy, block = doc_id > doc_id[original], start[original] // _BLOCK_WORDS
+    runs = run_offsets(row, start - number, block, np.where(is_copy, row[original], -1 - number))
+    first = runs[:-1]
+    return _keys_of(part, row[first]) | {
+        "start": start[first],
+        "stop": start[first] + np.diff(runs),
+        "anchor": anchor[first],
+        "fingerprint": fingerprint[first],
+        "first_doc": doc_id[original[first]],
+        "block": block[first],
+        "indexed": np.isin(first, original[is_copy]),
+    }
 
 
 def _cut_passages(part: pa.RecordBatch, window: int) -> Columns:
@@ -158,11 +174,10 @@ def _cut_passages(part: pa.RecordBatch, window: int) -> Columns:
     words = Words(part["text"])
     row, marks = _unpack_ranges(part)
     gaps_before = offsets_of(marks["start"][1:] >= marks["stop"][:-1] + window)
-    runs = run_offsets(row, marks["route"], gaps_before)
-    first, last = runs[:-1], runs[1:] - 1
+    first = run_offsets(row, marks["route"], gaps_before)[:-1]
     first_word = words.offsets[row[first]]
     begins = words.starts[first_word + marks["start"][first]]
-    ends = words.ends[first_word + marks["stop"][last] + window - 2]
+    ends = words.ends[first_word + np.maximum.reduceat(marks["stop"], first) + window - 2]
     text = np.concatenate([words.data[begin:end] for begin, end in zip(begins.tolist(), ends.tolist())])
     return {
         **_keys_of(part, row[first]),
