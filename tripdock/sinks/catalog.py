@@ -155,7 +155,7 @@ class CatalogDatabase(Database):
         if GENERATION not in stored.columns:
             return stored, None
         found = self.spark.sql(f"SHOW TBLPROPERTIES {self._qualified(table)} ('{_COMMIT_PROPERTY}')").collect()
-        commit = _Commit(**json.loads(found[0]["value"]))
+        commit = _Commit(**json.loads(bytes.fromhex(found[0]["value"])))
         return commit.counted(stored), commit
 
     def _stage(self, rows: DataFrame, partition_by: Partitioning) -> str:
@@ -202,7 +202,8 @@ class CatalogDatabase(Database):
             self._record(table, commit._replace(replaced=()))
 
     def _record(self, table: str, commit: _Commit) -> None:
-        value = sql_text(json.dumps(commit._asdict()))
+        # In hex, because Spark blanks out a property that mentions a word like "url", as the name of a key may.
+        value = sql_text(json.dumps(commit._asdict()).encode().hex())
         self.spark.sql(f"ALTER TABLE {self._qualified(table)} SET TBLPROPERTIES ('{_COMMIT_PROPERTY}' = {value})")
 
     def _partitions(self, table: str) -> list[tuple[str, int]]:

@@ -28,7 +28,7 @@ MAX_COLUMNS = 1600
 _COLUMN_TYPES = {"bigint": "BIGINT", "double": "DOUBLE PRECISION", "boolean": "BOOLEAN", "timestamp_ntz": "TIMESTAMP"}
 
 _STAGING_ATTEMPTS = 3
-_HISTOGRAM_BARS = 10_000
+_HISTOGRAM_BARS = 50_000
 
 # A parallel read is split on the first of these columns that the table has.
 _SPLIT_COLUMNS = ("index", "row_index")
