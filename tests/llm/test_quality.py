@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import CLASHING, documents, prose
 from tests.support import assert_rows, rows_of
-from tripdock.llm.quality import drop_low_quality, quality_scores
+from tripdock.llm.quality import Draw
 from tripdock.llm.queries import read_corpus_table
 from tripdock.session import local_table
 
@@ -15,7 +15,7 @@ LABELS = "doc_id bigint, quality int"
 
 def test_documents_with_held_out_labels_are_told_apart(spark, sample_dir):
     labels, held_out = read_corpus_table(spark, sample_dir, "labels"), F.col("doc_id") % 3 == 0
-    scores = quality_scores(read_corpus_table(spark, sample_dir, "documents"), labels.where(~held_out))
+    scores = Draw(read_corpus_table(spark, sample_dir, "documents"), labels.where(~held_out)).scores
     kept = dict(scores.join(labels.where(held_out), "doc_id").groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
     assert kept[1] >= 0.99 and kept[0] <= 0.1
 
@@ -23,7 +23,7 @@ def test_documents_with_held_out_labels_are_told_apart(spark, sample_dir):
 def test_exactly_the_largest_keys_are_drawn_and_the_noise_is_gumbel(spark):
     given = documents(spark, [(number, " ".join(prose(number, 8))) for number in range(2000)])
     labels = local_table(spark, [(number, 1) for number in range(500)], LABELS)
-    rows = sorted(rows_of(quality_scores(given, labels, share=0.3)), key=lambda row: -row["sample_key"])
+    rows = sorted(rows_of(Draw(given, labels, share=0.3).scores), key=lambda row: -row["sample_key"])
     assert [row["kept"] for row in rows] == [True] * 600 + [False] * 1400
     uniform = sorted(math.exp(-math.exp(row["log_weight"] - row["sample_key"])) for row in rows)
     assert max(abs(value - rank / 2000) for rank, value in enumerate(uniform)) < 0.04
@@ -33,12 +33,12 @@ def test_odd_rows_stay_and_stuttering_goes(spark):
     good = " ".join(prose(0, 300))
     rows = [(0, good), (1, None), (2, ""), (None, good), (3, good), (3, good), (4, f"{good} " * 300), (5, "buy " * 900)]
     labels = local_table(spark, [(0, 1), (0, 1), (4, 1), (5, 0), (1, None), (None, 1), (77, 1)], LABELS)
-    kept = drop_low_quality(documents(spark, rows), labels, share=7 / 8)
+    kept = Draw(documents(spark, rows), labels, share=7 / 8).kept_documents()
     assert_rows(kept, [(*row, *[number] * len(CLASHING)) for number, row in enumerate(rows[:-1])])
 
 
 def test_without_labels_everything_stays_and_without_documents_nothing(spark):
     labels = local_table(spark, [], LABELS)
-    scores = quality_scores(documents(spark, [(1, "some text"), (2, None)]), labels)
+    scores = Draw(documents(spark, [(1, "some text"), (2, None)]), labels).scores
     assert_rows(scores.select("doc_id", "log_weight", "kept"), [(1, 0.0, True), (2, 0.0, True)])
-    assert quality_scores(documents(spark, []), labels).count() == 0
+    assert Draw(documents(spark, []), labels).scores.count() == 0

@@ -138,9 +138,9 @@ def exact_duplicates(spark: SparkSession, source: str) -> DataFrame:
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     """One row for each distinct text, with all its columns. The rows are first written out, to give them locators."""
     spark = documents.sparkSession
-    home = scratch_folder(spark, "duplicates")
-    documents.select(whole_row()).write.parquet(home.locate("documents"))
-    index = DuplicateIndex(spark, home.locate("documents"), home.location, within="row")
+    landing = scratch_folder(spark, "documents")
+    store(documents.select(whole_row()), landing)
+    index = DuplicateIndex(spark, landing.location, scratch_folder(spark, "duplicates").location, within="row")
     index.catch_up()
     return index.survivors().select("row.*")
 

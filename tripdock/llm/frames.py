@@ -1,12 +1,21 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripdock.session import settings
-from tripdock.workspace import stage
+from tripdock.storage import ScratchFolder
+from tripdock.workspace import scratch_folder, stage
+
+Store = Callable[[DataFrame], DataFrame]
+
+_FRUGAL_WITH_DISK = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def id_and_text(documents: DataFrame, *more: Column) -> DataFrame:
@@ -20,10 +29,17 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, folder: ScratchFolder | None = None) -> DataFrame:
     """Write rows to the shared folder and read them from there, freeing the shuffle files that led to them."""
-    with settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        return stage(rows)
+    with settings(rows.sparkSession, _FRUGAL_WITH_DISK):
+        return stage(rows, folder)
+
+
+@contextmanager
+def temporary_store(spark: SparkSession) -> Iterator[Store]:
+    """Yield a function like :func:`store` whose results last only until the end of the ``with`` block."""
+    with scratch_folder(spark, "steps") as parent:
+        yield lambda rows: store(rows, ScratchFolder(spark, parent.location, "step"))
 
 
 def join_notes(texts: DataFrame, notes: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -38,56 +38,66 @@ _DOUBT = 30
 _SEARCH_BINS = 4096
 
 
-def quality_scores(documents: DataFrame, labels: DataFrame, **options: float | None) -> DataFrame:
-    """``doc_id``, ``log_weight``, ``sample_key`` and ``kept`` for each document; see :func:`resample`."""
-    return resample(id_and_text(documents), labels, **options)
-
-
-def drop_low_quality(documents: DataFrame, labels: DataFrame, **options: float | None) -> DataFrame:
-    """The rows that :func:`resample` keeps, with all their columns."""
-    return resample(id_and_text(documents, whole_row()), labels, **options).where("kept").select("row.*")
-
-
-def resample(
-    texts: DataFrame, labels: DataFrame, *, share: float | None = None, max_labels: int = 200_000, seed: int = 0
-) -> DataFrame:
-    """Weigh every text and draw a share of them. ``text`` is replaced by ``log_weight``, ``sample_key`` and ``kept``.
+class Draw:
+    """The two models, fitted to some documents, and the least key with which one of these is drawn.
 
     The noise is a hash of the seed, id and text, so retries draw alike. Repeated rows tie, and rows that tie with the
     last one drawn are all kept. A text without words has log weight 0, and so have all if no document is labelled
     good. A row without an id has no label but is weighed like any other. Labels with a null, and labels of documents
-    that aren't there, are ignored; without any label all rows are kept.
+    that aren't there, are ignored; without any label all rows are kept. An empty table gives an empty one.
 
     Args:
-        texts: Rows with ``doc_id`` and ``text``. Other columns are handed on.
+        documents: Rows with ``doc_id`` and ``text``.
         labels: ``doc_id`` and ``quality``. Documents with a 1 are the target.
         share: The share to keep. By default it is the share of labels that are good, or that of documents whose
             weight doesn't clearly speak against them, whichever is larger.
         max_labels: The target model is fitted on at most this many labelled documents, chosen by hash, which bounds
             what is broadcast. The model of raw text always counts every document.
         seed: Varies the draw.
+
+    Attributes:
+        scores: ``doc_id``, ``log_weight``, ``sample_key`` and ``kept`` for each input row.
     """
-    known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL")
-    known = known.groupBy("doc_id").agg((F.max("quality").cast("int") == 1).alias("is_good"))
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels)
-    labelled = texts.join(F.broadcast(store(sample)), "doc_id", "left")
-
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / 2**52
-    weighed = labelled.withColumn("log_weight", _log_weight(log_ratios(*_bucket_counts(labelled))))
-    weighed = store(weighed.withColumn("sample_key", F.col("log_weight") - F.log(-F.log(uniform))).drop("text"))
-    totals = weighed.selectExpr(
-        "count(*) AS documents",
-        "zeroifnull(avg(int(is_good))) AS good_share",
-        f"count_if(log_weight >= -{_DOUBT}) AS plausible",
-        "min(sample_key) AS low",
-        "max(sample_key) AS high",
-    ).first()
-    if share is None:
-        k = max(math.ceil(totals.good_share * totals.documents), totals.plausible)
-    else:
-        k = round(share * totals.documents)
-    cut = _kth_largest(weighed, min(k, totals.documents), totals.low, totals.high) if k > 0 else math.inf
-    return weighed.drop("is_good").withColumn("kept", F.col("sample_key") >= cut)
+
+    def __init__(
+        self,
+        documents: DataFrame,
+        labels: DataFrame,
+        *,
+        share: float | None = None,
+        max_labels: int = 200_000,
+        seed: int = 0,
+    ):
+        known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL")
+        known = known.groupBy("doc_id").agg((F.max("quality").cast("int") == 1).alias("is_good"))
+        sample = store(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels))
+        labelled = id_and_text(documents).join(F.broadcast(sample), "doc_id", "left")
+        self._documents, self._seed, self._ratios = documents, seed, log_ratios(*_bucket_counts(labelled))
+
+        weighed = store(self._weighed(labelled).drop("text"))
+        totals = weighed.selectExpr(
+            "count(*) AS documents",
+            "zeroifnull(avg(int(is_good))) AS good_share",
+            f"count_if(log_weight >= -{_DOUBT}) AS plausible",
+            "min(sample_key) AS low",
+            "max(sample_key) AS high",
+        ).first()
+        if share is None:
+            k = max(math.ceil(totals.good_share * totals.documents), totals.plausible)
+        else:
+            k = round(share * totals.documents)
+        cut = _kth_largest(weighed, min(k, totals.documents), totals.low, totals.high) if k > 0 else math.inf
+        self._is_drawn = F.col("sample_key") >= cut
+        self.scores = weighed.drop("is_good").withColumn("kept", self._is_drawn)
+
+    def kept_documents(self) -> DataFrame:
+        """The rows that are drawn, with all their columns. Weighing them again spares shuffling or storing any text."""
+        return self._weighed(id_and_text(self._documents, whole_row())).where(self._is_drawn).select("row.*")
+
+    def _weighed(self, texts: DataFrame) -> DataFrame:
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(self._seed), "doc_id", "text"), 12) + 0.5) / 2**52
+        weighed = texts.withColumn("log_weight", _log_weight(self._ratios))
+        return weighed.withColumn("sample_key", F.col("log_weight") - F.log(-F.log(uniform)))
 
 
 def hashed_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -12,7 +12,7 @@ from tripdock.llm import bpe, packing
 from tripdock.llm.exact_dedup import exact_duplicates
 from tripdock.llm.multi_index import nearest_neighbours
 from tripdock.llm.near_dedup import near_duplicate_groups
-from tripdock.llm.quality import quality_scores
+from tripdock.llm.quality import Draw
 from tripdock.llm.secret_scan import KINDS, find_secrets
 from tripdock.llm.substring_dedup import remove_repeated_passages
 from tripdock.llm.token_counts import count_tokens
@@ -89,7 +89,7 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's importance weight towards those labelled good, and whether it is drawn."""
-    return quality_scores(read_corpus_table(spark, data_dir, "documents"), read_corpus_table(spark, data_dir, "labels"))
+    return Draw(read_corpus_table(spark, data_dir, "documents"), read_corpus_table(spark, data_dir, "labels")).scores
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
