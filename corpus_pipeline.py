@@ -12,14 +12,14 @@ from tripdock.llm.exact_dedup import drop_exact_duplicates
 from tripdock.llm.frames import store
 from tripdock.llm.near_dedup import drop_near_duplicates
 from tripdock.llm.packing import pack_pieces
-from tripdock.llm.quality import drop_low_quality
+from tripdock.llm.quality import Draw
 from tripdock.llm.queries import checksummed_pieces, read_corpus_table
 from tripdock.llm.secret_scan import redact_secrets
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that importance resampling draws towards those that ``labels`` calls good."""
-    return drop_low_quality(docs, read_corpus_table(spark, sf_dir, "labels"))
+    return Draw(docs, read_corpus_table(spark, sf_dir, "labels")).kept_documents()
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
