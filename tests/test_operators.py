@@ -121,5 +121,5 @@ def test_components_are_joined_across_batches(spark):
     edges = [*pairwise(chain), *((star[0], node) for node in star), *batched(pairs, 2)]
     components = [chain, star, *batched(pairs, 2)]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "25"}):
-        labels = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
+        labels = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), edges_per_task=25)
     assert_rows(labels, [(node, min(component)) for component in components for node in component])

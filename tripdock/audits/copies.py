@@ -81,8 +81,7 @@ def resent_trip_groups(trips: DataFrame, drift_seconds: int = 5) -> DataFrame:
 
     cells = points.select("cell").distinct().orderBy("cell").withColumn("node", F.monotonically_increasing_id())
     points = Lookup.computed(cells, ["cell"]).join(points, salted=False)
-    components = Lookup.computed(connected_components(materialize(_linked_cells(points, drift))), ["node"])
-    members = components.join(points, "left", salted=False)
+    members = points.join(connected_components(materialize(_linked_cells(points, drift))), "node", "left")
     members = members.select(*POSITION, F.coalesce("component", "node").alias("component"))
     return _with_first_member(members, ["component"]).where(F.col("group_size") > 1)
 

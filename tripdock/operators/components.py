@@ -1,46 +1,58 @@
 """Connected components of a graph of any size."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripdock.operators.joins import Lookup
 from tripdock.workspace import materialize
 
+_ROOTS = "node bigint, root bigint"
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of the edges ``(a, b)``, both bigint, with the smallest node of its ``component``.
 
-    Tasks contract each batch of edges on its own. Nodes that occur in several batches tie those batches' roots
-    together, and the ties are the much smaller graph of the next pass. Edges are batched in node order, so few passes
-    are needed, however long a chain is, if neighbours have close numbers.
+def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> DataFrame:
+    """Label each ``node`` of the stored edges ``(a, b)``, both bigint, with the smallest node of its ``component``.
+
+    Tasks contract ``edges_per_task`` edges at a time with union-find. Nodes that occur in several such runs tie their
+    roots together, and the ties are the much smaller graph of the next pass, until one run holds it all. Edges are
+    dealt out in node order, so few passes are needed, however long a chain is, if neighbours have close numbers.
     """
-    passes = []
-    while not passes or not edges.isEmpty():
-        # The order is total, so that a retried task cuts the same batches as the lost one.
-        roots = edges.select("a", "b").orderBy("a", "b").mapInArrow(_contract, "node bigint, root bigint")
+    contract, edges, passes = partial(_contract, run_length=edges_per_task), edges.select("a", "b"), []
+    while edges.count() > edges_per_task:
+        # The order is total, so that a retried task cuts the same runs as the lost one.
+        roots = edges.orderBy("a", "b").mapInArrow(contract, _ROOTS)
         labelled = materialize(roots.withColumn("component", F.min("root").over(Window.partitionBy("node"))))
         passes.append(labelled.select("node", "component").distinct())
-        ties = labelled.where(F.col("root") != F.col("component"))
-        edges = ties.select(F.col("root").alias("a"), F.col("component").alias("b"))
+        edges = labelled.where("root != component").selectExpr("root AS a", "component AS b").distinct()
 
-    labels = passes.pop()
+    labels = materialize(edges.repartition(1).mapInArrow(contract, _ROOTS)).toDF("node", "component")
     for earlier in reversed(passes):
-        later = Lookup.computed(labels.toDF("component", "final"), ["component"])
-        labels = later.join(earlier, "left").select("node", F.coalesce("final", "component").alias("component"))
-    return labels
+        later = earlier.join(labels.toDF("component", "final"), "component", "left")
+        labels = later.select("node", F.coalesce("final", "component").alias("component"))
+    return materialize(labels) if passes else labels
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _contract(batches: Iterator[pa.RecordBatch], run_length: int) -> Iterator[pa.RecordBatch]:
+    run = []
     for batch in batches:
-        nodes, ends = np.unique(np.concatenate([batch["a"].to_numpy(), batch["b"].to_numpy()]), return_inverse=True)
-        a, b = np.split(ends, 2)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "root": nodes[root]})
+        run.append(batch)
+        if sum(map(len, run)) >= run_length:
+            yield _union_find(pa.concat_batches(run))
+            run = []
+    if run:
+        yield _union_find(pa.concat_batches(run))
+
+
+def _union_find(edges: pa.RecordBatch) -> pa.RecordBatch:
+    """Hang the larger root of every edge under the smaller, compress all paths, and repeat until no edge has two."""
+    nodes, ends = np.unique(np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()]), return_inverse=True)
+    a, b = np.split(ends, 2)
+    root = np.arange(len(nodes))
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return pa.record_batch({"node": nodes, "root": nodes[root]})
