@@ -57,7 +57,7 @@ def test_odd_rows_chains_and_the_exact_threshold(spark):
 def test_no_link_is_lost_in_buckets_whose_pivots_are_linked_with_nothing(spark):
     """With one value per band nearly all documents share their buckets, so links are left to the exact join."""
     dice = random.Random(0)
-    rows = [(number, " ".join(dice.sample("abcdefghijklmnopqr", dice.randint(5, 10)))) for number in range(200)]
+    rows = [(number, " ".join(dice.sample("abcdefghijklmno", dice.randint(5, 10)))) for number in range(200)]
     expected = all_pairs_groups(rows, width=1)
     assert 10 < sum(not row[3] for row in expected) < 150
     assert_rows(near_duplicate_groups(documents(spark, rows), Similarity(1, bands=16, band_rows=1)), expected)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripdock.llm.frames import id_and_text, join_notes, store, whole_row
+from tripdock.llm.frames import id_and_text, join_notes, store, temporary_store, whole_row
 from tripdock.llm.superminhash import band_keys, shingle_sets, signatures
 from tripdock.llm.tasks import Columns, map_slices
 from tripdock.operators.components import connected_components
@@ -51,19 +51,22 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     """
     texts = id_and_text(documents)
     schema = "doc_id bigint, n_shingles bigint, buckets array<bigint>"
-    sketches = store(map_slices(texts, partial(_sketch, similarity=similarity), schema))
-    members = store(_bucket_members(sketches))
-    candidates = store(join_notes(texts, members.select("doc_id").distinct(), ["doc_id"], "left_semi"))
-
-    pivot_pairs = members.select(F.explode("pivots").alias("a"), F.col("doc_id").alias("b"))
-    groups = store(connected_components(store(_verified(pivot_pairs, candidates, similarity))))
-    unsettled = join_notes(candidates, _open_members(members, groups), ["doc_id"])
-    late_links = store(_verified(_pairs_across_groups(unsettled, similarity), candidates, similarity))
-    if not late_links.isEmpty():
-        groups = connected_components(groups.select("component", "node").toDF("a", "b").union(late_links))
-    return _with_group(sketches, groups).selectExpr(
-        "doc_id", "n_shingles", "component AS component_id", "doc_id <=> component AS kept"
-    )
+    with temporary_store(documents.sparkSession) as hold:
+        sketches = hold(map_slices(texts, partial(_sketch, similarity=similarity), schema))
+        members = hold(_with_pivots(hold(_bucket_members(sketches))))
+        candidates = hold(join_notes(texts, members.select("doc_id").distinct(), ["doc_id"], "left_semi"))
+        pivot_pairs = members.select(F.explode("pivots").alias("a"), F.col("doc_id").alias("b"))
+        groups = connected_components(hold(_verified(pivot_pairs, candidates, similarity)))
+
+        unsettled = join_notes(candidates, _open_members(members, groups), ["doc_id"])
+        schema = "doc_id bigint, component bigint, shingles array<bigint>"
+        sets = hold(map_slices(unsettled, partial(_list_shingles, similarity=similarity), schema))
+        late_pairs = hold(_pairs_across_groups(hold(_prefixes(sets, similarity)), similarity))
+        if not late_pairs.isEmpty():
+            late_links = hold(_verified(late_pairs, candidates, similarity))
+            groups = connected_components(groups.select("component", "node").toDF("a", "b").union(late_links))
+        labelled = store(_with_group(sketches, groups).selectExpr("doc_id", "n_shingles", "component AS component_id"))
+    return labelled.withColumn("kept", F.expr("doc_id <=> component_id"))
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -73,20 +76,19 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
-    """``bucket``, ``doc_id`` and ``pivots`` for buckets with several documents.
+    """``bucket`` and ``doc_id`` for buckets with several members. ``centrality`` sums the sizes of a document's."""
+    entries = sketches.where("doc_id IS NOT NULL AND n_shingles > 0").selectExpr("doc_id", "explode(buckets) AS bucket")
+    shared = join_summary(entries, entries.groupBy("bucket").count().where("count > 1"), ["bucket"])
+    return shared.selectExpr("bucket", "doc_id", "sum(count) OVER (PARTITION BY doc_id) AS centrality")
+
+
+def _with_pivots(members: DataFrame) -> DataFrame:
+    """Add the ``pivots`` of each member's bucket: its first document and its most central one.
 
-    One pivot is the first member, which is the likeliest original of edited copies. The other has the smallest set,
-    and is the likeliest partner for documents that have a passage in common.
+    The latter is the original of edited copies, or the document that is mostly the passage which the others share.
     """
-    entries = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-    entries = entries.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(
-        F.min("doc_id").alias("first"),
-        F.expr("min_by(doc_id, shiftleft(n_shingles, 32) + pmod(doc_id, 4294967296))").alias("smallest"),
-        F.count("*").alias("n_members"),
-    )
-    shared = buckets.where("n_members > 1").select("bucket", F.array_distinct(F.array("first", "smallest")).alias("pivots"))
-    return join_summary(entries.drop("n_shingles"), shared, ["bucket"])
+    pivots = F.expr("array_distinct(array(min(doc_id), max(struct(centrality, doc_id)).doc_id)) AS pivots")
+    return join_summary(members.drop("centrality"), members.groupBy("bucket").agg(pivots), ["bucket"])
 
 
 def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -101,36 +103,29 @@ def _open_members(members: DataFrame, groups: DataFrame) -> DataFrame:
     return join_summary(others, buckets.where("is_open"), ["bucket"]).select("doc_id", "component").distinct()
 
 
-def _pairs_across_groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _pairs_across_groups(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs ``(a, b)`` from different components that include every such link, by prefix filtering (Xiao et al., 2008).
 
-    Documents that hold a shingle are summed up per component first, and pairs are made only where the bounds of two
-    components allow a link. Documents of one component are therefore never paired, however many they are.
+    The documents that hold a shingle are summed up by component and size first, and a document is paired only with
+    cells whose bounds allow a link. Documents of one component are therefore never paired, however many they are.
     """
-    prefixes = store(_prefixes(texts, similarity))
-    cells = prefixes.groupBy("shingle", "component").agg(F.min("size").alias("size"), F.max("rest").alias("rest"))
-    percent = similarity.percent
-    may_link = F.expr(f"{100 + percent} * least(a.rest, b.rest) >= {percent} * (a.size + b.size)")
+    percent, cell = similarity.percent, ["shingle", "component", "size"]
+    may_link = f"{100 + percent} * least(rest, other_rest) >= {percent} * (size + other_size)"
     # The smaller set of a linked pair overlaps the other in even more of its shingles.
     may_be_smaller = f"{100 + percent} * rest >= {2 * percent} * size"
-    meetings = (
-        join_summary(cells.alias("b").hint("rebalance"), cells.where(may_be_smaller).alias("a"), ["shingle"])
-        .where(may_link & F.expr("a.component != b.component"))
-        .selectExpr("shingle", "a.component", "b.component AS other")
-    )
-    smaller = prefixes.where(may_be_smaller).join(meetings, ["shingle", "component"]).alias("a")
-    meets = F.expr("a.shingle = b.shingle AND a.other = b.component AND a.size <= b.size")
-    return smaller.join(prefixes.alias("b"), meets & may_link).selectExpr("a.doc_id AS a", "b.doc_id AS b")
+
+    cells = prefixes.where(may_be_smaller).groupBy(*cell).agg(F.max("rest").alias("rest"))
+    others = prefixes.selectExpr("shingle", "doc_id AS b", "component AS other", "size AS other_size", "rest AS other_rest")
+    meetings = others.join(cells, "shingle").where(f"component != other AND size <= other_size AND {may_link}")
+    return prefixes.join(meetings.drop("rest"), cell).where(may_link).selectExpr("doc_id AS a", "b")
 
 
-def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The shingles of each document that can be the rarest one it shares with a linked document of another component.
 
     ``rest`` counts the shingles from there on that other components have, which bounds the overlap. A document that
     has too many shingles to itself gets no row.
     """
-    schema = "doc_id bigint, component bigint, shingles array<bigint>"
-    sets = store(map_slices(texts, partial(_list_shingles, similarity=similarity), schema))
     held = sets.selectExpr("doc_id", "component", "bigint(size(shingles)) AS size", "shingles")
     held = held.select("doc_id", "component", "size", F.explode("shingles").alias("shingle"))
     spread = held.groupBy("shingle").agg(
