@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Tokenizer
 
 from tripdock.definitions import definition
 
@@ -34,6 +35,11 @@ def prose(seed: int, count: int) -> list[str]:
     return [f"w{dice.randrange(5000)}" for _ in range(count)]
 
 
+def closed_ids(library: Tokenizer, text: str | None) -> list[int]:
+    """A text's token ids, followed by the one that ends a document."""
+    return [*library.encode(text or "", add_special_tokens=False).ids, 1]
+
+
 def document_table(rows: Iterable[Sequence]) -> pa.Table:
     """``doc_id`` and ``text``, followed by extra columns with clashing names that each hold the row's number."""
     rows = list(rows)

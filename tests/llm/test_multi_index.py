@@ -32,7 +32,8 @@ def test_an_exhaustive_search_is_exact_with_ties_crowded_cells_and_odd_rows(spar
     vectors = local_table(spark, [*rows, *enumerate(unusable, 100), (None, [9.0] * 5)], VECTORS)
     vectors = vectors.selectExpr("*", "0 AS cell", "0 AS score", "0 AS rank")
     index = MultiIndex(vectors, shard_entries=16, block_queries=40)
-    assert_rows(index.search(vectors.where("vec_id % 3 = 0"), 7, index.n_entries), brute_force(rows, range(-60, 100, 3), 7))
+    found = index.search(vectors.where("vec_id % 3 = 0"), 7, index.n_entries)
+    assert_rows(found, brute_force(rows, range(-60, 100, 3), 7))
 
 
 def test_fewer_vectors_than_neighbours_and_none_at_all(spark):

@@ -48,9 +48,11 @@ def test_estimates_are_unbiased_and_vary_less_than_with_independent_hashes():
 def test_odd_rows_chains_and_the_exact_threshold(spark):
     chain, exact, long = prose(0, 200), prose(1, 44), prose(2, 40_000)
     texts = [(50 - step, chain[10 * step :][:100]) for step in range(10)]
-    texts += [(1, exact), (2, exact[:34]), (3, exact[11:]), (4, long), (-4, long[:35_000]), (None, exact), (2, exact[:34])]
+    texts += [(1, exact), (2, exact[:34]), (3, exact[11:])]
+    texts += [(4, long), (-4, long[:35_000]), (None, exact), (2, exact[:34])]
     rows = [(doc_id, " ".join(words)) for doc_id, words in texts]
-    rows += [(10, None), (11, ""), (12, " "), (13, "Two Words"), (14, "two\n words"), (15, "É"), (16, "é"), (17, "a " * 99)]
+    rows += [(10, None), (11, ""), (12, " ")]
+    rows += [(13, "Two Words"), (14, "two\n words"), (15, "É"), (16, "é"), (17, "a " * 99)]
     assert_rows(near_duplicate_groups(documents(spark, rows)), all_pairs_groups(rows))
 
 

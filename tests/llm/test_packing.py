@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.llm.support import documents
+from tests.llm.support import closed_ids, documents
 from tests.support import rows_of, table_rows
 from tripdock.llm import queries
 from tripdock.llm.packing import Pattern, assemble_sequences, pack_pieces, plan_packs, token_pieces
@@ -50,11 +50,11 @@ def test_odd_rows_come_back_from_the_assembled_sequences(spark, word_file, libra
         sequences[row["sequence_id"]] = ids = np.frombuffer(row["ids"], "<u4").tolist()
         assert ids[row["n_tokens"] :] == [7] * (0 if row["n_tokens"].bit_count() == 1 else 24 - row["n_tokens"])
     found = Counter(
-        (piece["doc_id"], piece["doc_tokens"], piece["start"] + at, sequences[piece["sequence_id"]][piece["offset"] + at])
+        (piece["doc_id"], piece["doc_tokens"], piece["start"] + at, token)
         for piece in pieces
-        for at in range(piece["length"])
+        for at, token in enumerate(sequences[piece["sequence_id"]][piece["offset"] :][: piece["length"]])
     )
-    encoded = [(doc_id, [*library.encode(text or "", add_special_tokens=False).ids, 1]) for doc_id, text in rows]
+    encoded = [(doc_id, closed_ids(library, text)) for doc_id, text in rows]
     assert found == Counter((doc_id, len(ids), at, token) for doc_id, ids in encoded for at, token in enumerate(ids))
 
 
@@ -66,7 +66,7 @@ def test_no_documents_give_no_pieces_and_overlong_pieces_are_refused(spark, word
 
 def test_the_query_packs_all_tokens_with_little_padding(spark, sample_dir, library):
     texts = {row["doc_id"]: row["text"] for row in table_rows(sample_dir, "documents")}
-    ids = {doc_id: np.array([*library.encode(text, add_special_tokens=False).ids, 1], "<u4") for doc_id, text in texts.items()}
+    ids = {doc_id: np.array(closed_ids(library, text), "<u4") for doc_id, text in texts.items()}
     pieces = rows_of(queries.sequence_packing(spark, sample_dir))
     for piece in pieces:
         assert piece["ids_crc32"] == zlib.crc32(ids[piece["doc_id"]][piece["start"] :][: piece["length"]])

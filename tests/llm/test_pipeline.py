@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from tests.llm.support import document_table, prose
+from tests.llm.support import closed_ids, document_table, prose
 from tests.support import rows_of
 
 
@@ -27,7 +27,7 @@ def test_only_clean_distinct_and_redacted_text_is_packed(spark, tmp_path, librar
     for piece in sorted(run_on(spark, tmp_path, rows, labels), key=lambda piece: piece["start"]):
         packed.setdefault(piece["doc_id"], []).extend(np.frombuffer(piece["ids"], "<u4").tolist())
     expected = clean | {None: leak % "[REDACTED]"}
-    assert packed == {key: [*library.encode(text or "", add_special_tokens=False).ids, 1] for key, text in expected.items()}
+    assert packed == {key: closed_ids(library, text) for key, text in expected.items()}
 
 
 def test_no_documents_give_no_pieces(spark, tmp_path, tokenizer_dir):

@@ -16,7 +16,8 @@ LABELS = "doc_id bigint, quality int"
 def test_documents_with_held_out_labels_are_told_apart(spark, sample_dir):
     labels, held_out = read_corpus_table(spark, sample_dir, "labels"), F.col("doc_id") % 3 == 0
     scores = Draw(read_corpus_table(spark, sample_dir, "documents"), labels.where(~held_out)).scores
-    kept = dict(scores.join(labels.where(held_out), "doc_id").groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
+    judged = scores.join(labels.where(held_out), "doc_id")
+    kept = dict(judged.groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
     assert kept[1] >= 0.99 and kept[0] <= 0.1
 
 

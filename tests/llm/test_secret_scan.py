@@ -33,7 +33,7 @@ def all_spans(text: str, reach: int = 256) -> list[tuple]:
         gaps = [(min(end, other_end), max(start, other_start)) for _, other_start, other_end in others]
         return any(0 <= high - low <= reach and not re.search(r"\n[\t\r ]*\n", text[low:high]) for low, high in gaps)
 
-    spans = [(kind.name, start, end, kind.is_strong) for kind, start, end in parts if kind.is_strong or is_linked(kind, start, end)]
+    spans = [(kind.name, *span, kind.is_strong) for kind, *span in parts if kind.is_strong or is_linked(kind, *span)]
     return sorted(spans, key=lambda span: span[1])
 
 
@@ -54,11 +54,13 @@ def test_weak_parts_are_reported_only_beside_a_complement():
 
 def test_spans_equal_those_of_a_comparison_of_all_parts(spark):
     dice = random.Random(0)
-    bits = [ACCESS, ACCESS[:-1], HEX, HEX[:23], KEY, KEY.lower(), ENDPOINT, ACCOUNT, "Token: ", "API_KEY' = \"", "ſecret="]
-    bits += ["passwd=", "short", "s3cr3t", "😀é", "\n", "\n\n", "\r\n\r\n", " " * 7, *[" "] * 8]
+    bits = [ACCESS, ACCESS[:-1], HEX, HEX[:23], KEY, KEY.lower(), ENDPOINT, ACCOUNT, "Token: ", "API_KEY' = \""]
+    bits += ["ſecret=", "passwd=", "short", "s3cr3t", "😀é", "\n", "\n\n", "\r\n\r\n", " " * 7, *[" "] * 8]
     rows = [(number, "".join(dice.choices(bits, k=dice.randrange(25)))) for number in range(400)]
     rows += [(-1, None), (-2, ""), (None, HEX), (None, ACCESS), (0, HEX), (0, HEX), (-3, f"{'é' * 500} {HEX} " * 2000)]
-    assert found_spans(spark, rows, reach=8) == sorted(((doc_id, all_spans(text or "", 8)) for doc_id, text in rows), key=repr)
+    expected = [(doc_id, all_spans(text or "", reach=8)) for doc_id, text in rows]
+    assert {span[0] for _, spans in expected for span in spans} == {kind.name for kind in KINDS}
+    assert found_spans(spark, rows, reach=8) == sorted(expected, key=repr)
     assert found_spans(spark, []) == []
 
 

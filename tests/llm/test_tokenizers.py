@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from tripdock.llm.merges import MergeTable
 from tripdock.llm.ragged import offsets_of
 from tripdock.llm.token_counts import PieceCounter, count_tokens
 
-ODD_ROWS = [*enumerate(AWKWARD_TEXTS), (3, AWKWARD_TEXTS[3]), (3, "same id"), (None, "no id"), (99, "very long " * 60_000)]
+ODD_ROWS = [*enumerate(AWKWARD_TEXTS), *[(3, "same id")] * 2, (None, "no id"), (99, "very long " * 60_000)]
 
 
 def packed(ids: list[int]) -> bytes:
@@ -30,7 +31,11 @@ def random_texts(count: int) -> list[str]:
 
 def merge_naively(symbols: list[int], merges: list[tuple]) -> list[int]:
     table = {(left, right): (rank, merged) for left, right, rank, merged in merges}
-    while found := [(table[pair][0], at, table[pair][1]) for at, pair in enumerate(zip(symbols, symbols[1:])) if pair in table]:
+
+    def pairs() -> enumerate:
+        return enumerate(pairwise(symbols))
+
+    while found := [(table[pair][0], at, table[pair][1]) for at, pair in pairs() if pair in table]:
         _, at, merged = min(found)
         symbols = [*symbols[:at], merged, *symbols[at + 2 :]]
     return symbols
@@ -49,10 +54,10 @@ def test_both_ways_of_merging_take_the_lowest_rank_leftmost_first(seed):
 
 
 @pytest.mark.parametrize("in_step", [False, True])
-def test_any_characters_are_encoded_as_the_library_does_while_words_are_forgotten(word_file, library, monkeypatch, in_step):
+def test_any_characters_are_encoded_as_the_library_does(word_file, library, monkeypatch, in_step):
     monkeypatch.setattr(bpe, "_MEMO_ENTRIES", 50)
     codec = bpe.WordCodec(word_file, in_step=in_step)
-    each_plain_character = [f"a{chr(point)}1{chr(point)}!'{chr(point)}" for point in [*range(0x250), *range(0x2000, 0x2030)]]
+    each_plain_character = [f"a{c}1{c}!'{c}" for c in map(chr, [*range(0x250), *range(0x2000, 0x2030)])]
     for texts in (AWKWARD_TEXTS, random_texts(400), each_plain_character, AWKWARD_TEXTS, [""], []):
         expected = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
         encoded = codec.encode(pa.array(texts, pa.string()))

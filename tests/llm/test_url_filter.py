@@ -1,6 +1,7 @@
 """URL rules and the model behind them. The URLs are made up."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,7 +40,8 @@ def test_the_model_judges_hosts_that_it_has_not_seen(spark):
         (number, f"https://{dice.getrandbits(16):x}{dice.choice(words[label])}.example/{number}", label)
         for number, label in enumerate(dice.choices([True, False], k=300))
     ]
-    model = fit_url_model(local_table(spark, [*rows[:200], (None, None, True), (None, "x", None)], LABELLED), iterations=10)
+    training = local_table(spark, [*rows[:200], (None, None, True), (None, "x", None)], LABELLED)
+    model = fit_url_model(training, iterations=10)
     judged = judge_urls(local_table(spark, rows[200:], LABELLED), model).select("page_id", "verdict")
     assert_rows(judged, [(number, "block" if label else "allow") for number, _, label in rows[200:]])
 
@@ -52,5 +54,5 @@ def test_one_class_or_none_still_gives_a_model(spark, labels, verdict):
 
 def test_the_query_blocks_unwanted_hosts_that_no_rule_covers(spark, sample_dir):
     unruled = rows_of(queries.url_filter(spark, sample_dir).where("rule IS NULL"))
-    unwanted = [any(word in row["host"] for word in ("adult", "casino", "pills", "bets", "spam", "ads")) for row in unruled]
+    unwanted = [bool(re.search("adult|casino|pills|bets|spam|ads", row["host"])) for row in unruled]
     assert any(unwanted) and [row["verdict"] == "block" for row in unruled] == unwanted

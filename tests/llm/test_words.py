@@ -21,7 +21,7 @@ def test_words_are_runs_of_anything_but_ascii_white_space(texts):
 
 
 def test_every_byte_of_a_word_counts_in_its_hash():
-    distinct = {"x" * before + middle + "x" * after for before in range(80) for middle in "x\0y" for after in (0, 1, 70)}
+    distinct = {"x" * head + middle + "x" * tail for head in range(80) for middle in "x\0y" for tail in (0, 1, 70)}
     hashes = Words(pa.array([" ".join(distinct), "\n".join(distinct)])).hashes().reshape(2, -1)
     assert len(set(hashes[0])) == len(distinct)
     assert (hashes[0] == hashes[1]).all()

@@ -145,7 +145,8 @@ class WordCodec:
     def _split_any(self, word: str) -> list[str]:
         """Pre-tokens by the Unicode tables of the ``tokenizers`` library, which differ from Python's in places."""
         normalized = self._text_tools.normalizer.normalize_str(word)
-        return [normalized[start:end] for _, (start, end) in self._text_tools.pre_tokenizer.pre_tokenize_str(normalized)]
+        found = self._text_tools.pre_tokenizer.pre_tokenize_str(normalized)
+        return [normalized[start:end] for _, (start, end) in found]
 
     @cached_property
     def _text_tools(self) -> Tokenizer:

@@ -21,6 +21,7 @@ from tripdock.workspace import scratch_folder
 
 _LOCATOR = ["file", "position"]
 _LEDGER = "digest string, doc_id bigint, n_chars int, file string, position bigint"
+_IS_KEEPER = "file = keeper.file AND position = keeper.position"
 
 _DISK_BACKED_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -76,10 +77,10 @@ class DuplicateIndex:
         """Stream the files that haven't been seen into the ledger and the state. A run that failed can be repeated."""
         # As a pattern with one choice, a single file can be streamed like a folder.
         parent, name = posixpath.split(self._source)
-        reader = self._spark.readStream.schema(self._schema).options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
-        entries = self._located(reader.parquet(posixpath.join(parent, f"{{{name}}}"))).select(
-            self._digest(squeezed(F.col("text"))).alias("digest"), "doc_id", F.length("text").alias("n_chars"), *_LOCATOR
-        )
+        reader = self._spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
+        texts = self._located(reader.schema(self._schema).parquet(posixpath.join(parent, f"{{{name}}}")))
+        digest = self._digest(squeezed(F.col("text")))
+        entries = texts.select(digest.alias("digest"), "doc_id", F.length("text").alias("n_chars"), *_LOCATOR)
         self._run(entries.writeStream.format("parquet").option("path", f"{self._home}/ledger"), "arrivals")
 
         ledger = self._spark.readStream.schema(_LEDGER).parquet(f"{self._home}/ledger")
@@ -93,17 +94,18 @@ class DuplicateIndex:
         from it are grouped among themselves by their whole texts.
         """
         ledger = self._spark.read.schema(_LEDGER).parquet(f"{self._home}/ledger")
+        # Before the first row has arrived there may be no state to read.
         entries = ledger.join(_groups(ledger, "digest") if ledger.isEmpty() else self._state(), "digest")
         texts = self._located(self._spark.read.schema(self._schema).parquet(self._source)).drop("doc_id")
         hits = join_notes(texts, entries.where("group_size > 1").drop("group_size"), _LOCATOR)
         hits = store(hits.withColumn("text", squeezed(F.col("text"))))
-        originals = hits.where(_is_keeper()).select("digest", F.col("text").alias("original"))
+        originals = hits.where(_IS_KEEPER).select("digest", F.col("text").alias("original"))
         differing = F.when(F.col("text") != F.col("original"), F.col("text"))
-        checked = hits.join(originals, "digest").select(*ledger.columns, F.struct("digest", differing).alias("content"))
-        checked = store(checked)
+        content = F.struct("digest", differing).alias("content")
+        checked = store(hits.join(originals, "digest").select(*ledger.columns, content))
         confirmed = join_summary(checked, _groups(checked, "content"), ["content"]).drop("content")
-        return confirmed.unionByName(entries.where("group_size = 1")).select(
-            "doc_id", F.col("keeper.doc_id").alias("keep_id"), "group_size", _is_keeper().alias("kept"), "digest", *_LOCATOR
+        return confirmed.unionByName(entries.where("group_size = 1")).selectExpr(
+            "doc_id", "keeper.doc_id AS keep_id", "group_size", f"{_IS_KEEPER} AS kept", "digest", *_LOCATOR
         )
 
     def survivors(self) -> DataFrame:
@@ -154,7 +156,3 @@ def _groups(entries: DataFrame, key: str) -> DataFrame:
     """The ``keeper`` and ``group_size`` of the ledger entries with each key."""
     merit = F.expr("struct(-n_chars AS shortness, doc_id IS NULL AS lacks_id, doc_id, file, position)")
     return entries.groupBy(key).agg(F.min(merit).alias("keeper"), F.count("*").alias("group_size"))
-
-
-def _is_keeper() -> Column:
-    return F.expr("file = keeper.file AND position = keeper.position")

@@ -76,7 +76,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
-    """``bucket`` and ``doc_id`` for buckets with several members. ``centrality`` sums the sizes of a document's."""
+    """The members of shared buckets. A document's ``centrality`` is the total size of its shared buckets."""
     entries = sketches.where("doc_id IS NOT NULL AND n_shingles > 0").selectExpr("doc_id", "explode(buckets) AS bucket")
     shared = join_summary(entries, entries.groupBy("bucket").count().where("count > 1"), ["bucket"])
     return shared.selectExpr("bucket", "doc_id", "sum(count) OVER (PARTITION BY doc_id) AS centrality")
@@ -115,7 +115,7 @@ def _pairs_across_groups(prefixes: DataFrame, similarity: Similarity) -> DataFra
     may_be_smaller = f"{100 + percent} * rest >= {2 * percent} * size"
 
     cells = prefixes.where(may_be_smaller).groupBy(*cell).agg(F.max("rest").alias("rest"))
-    others = prefixes.selectExpr("shingle", "doc_id AS b", "component AS other", "size AS other_size", "rest AS other_rest")
+    others = prefixes.select(*cell, "rest", "doc_id").toDF("shingle", "other", "other_size", "other_rest", "b")
     meetings = others.join(cells, "shingle").where(f"component != other AND size <= other_size AND {may_link}")
     return prefixes.join(meetings.drop("rest"), cell).where(may_link).selectExpr("doc_id AS a", "b")
 

@@ -5,8 +5,9 @@ WITH RECURSIVE split AS (
     FROM documents
 ),
 shingles AS (
-    SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[place:place + 4], ' ') FOR place IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+    SELECT DISTINCT doc_id, unnest([
+        array_to_string(words[place:place + 4], ' ') FOR place IN range(1, greatest(len(words) - 3, 2))
+    ]) AS shingle
     FROM split
     WHERE len(words) > 0
 ),
@@ -15,7 +16,11 @@ sizes AS (
 ),
 links AS (
     SELECT a, b
-    FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL)
+    FROM (
+        SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common
+        FROM shingles x JOIN shingles y USING (shingle)
+        GROUP BY ALL
+    )
     JOIN sizes x ON x.doc_id = a
     JOIN sizes y ON y.doc_id = b
     WHERE 100 * common >= 75 * (x.n_shingles + y.n_shingles - common)

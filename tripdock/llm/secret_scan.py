@@ -135,7 +135,9 @@ def _reported(parts: DataFrame, reach: int) -> DataFrame:
     """
     width = reach + 1
     parts = parts.withColumn("is_secret", F.col("role") == "secret")
-    edges = parts.selectExpr("suspect", "scope", "NOT is_secret AS is_secret", "stack(2, 0, end, 1, start) AS (side, at)")
+    # Each part offers its end and its start to the parts of the complementary roles.
+    offers = parts.withColumn("is_secret", ~F.col("is_secret"))
+    edges = offers.selectExpr("*", "stack(2, 0, end, 1, start) AS (side, at)")
     cells = edges.groupBy("suspect", "scope", "is_secret", "side", F.floor(F.col("at") / width).alias("cell"))
     cells = cells.agg(F.min("at").alias("first_edge"), F.max("at").alias("last_edge"))
     probes = (

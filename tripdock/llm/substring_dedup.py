@@ -30,7 +30,9 @@ from tripdock.operators.joins import join_summary
 
 # Texts that share an id are told apart by their ``edition``, a hash.
 _KEYS = ["doc_id", "edition"]
-_RANGE = "doc_id bigint, edition int, start int, stop int"
+_PLACE = "doc_id bigint, edition int, start int"
+_RANGE = f"{_PLACE}, stop int"
+_PASSAGE = f"{_PLACE}, route bigint, salts int, indexed boolean, searched boolean, text string"
 _RESULT = "doc_id bigint, n_words bigint, n_removed bigint, removed array<struct<start: int, stop: int>>, text string"
 
 # The parts of a long document, this many words each, may lie in different shards.
@@ -44,7 +46,7 @@ def remove_repeated_passages(
 
     Windows are judged on the input, and repeats within one document stay. A null text is empty, and texts shorter
     than a window are unchanged. Every input row gives one output row. Rows that share an id are judged one by one and
-    aren't earlier than each other; rows without an id lose nothing and cause no removal.
+    aren't earlier than each other; rows without an id lose nothing and cause no removal. An empty table stays empty.
 
     Args:
         documents: Rows with ``doc_id`` and ``text``.
@@ -58,12 +60,8 @@ def remove_repeated_passages(
     """
     everything = id_and_text(documents).withColumn("edition", F.hash("text"))
     texts = everything.where("doc_id IS NOT NULL")
-    routes = _routes(texts, window, crowd)
-    passages = map_slices(
-        _with_ranges(texts, routes),
-        partial(_cut_passages, window=window),
-        "doc_id bigint, edition int, start int, route bigint, salts int, indexed boolean, searched boolean, text string",
-    )
+    routed = _with_ranges(texts, _routes(texts, window, crowd))
+    passages = map_slices(routed, partial(_cut_passages, window=window), _PASSAGE)
     salt = F.explode(F.expr("if(indexed, sequence(0, salts - 1), array(pmod(hash(doc_id), salts)))"))
     sharded = passages.withColumn("salt", salt).withColumn("route", F.xxhash64("route", "salt")).drop("salt", "salts")
     repeats = (
@@ -148,7 +146,8 @@ def _crowded_windows(part: pa.RecordBatch, window: int) -> Columns:
     words = Words(part["text"])
     row, marks = _unpack_ranges(part)
     n_windows = marks["stop"] - marks["start"]
-    row, start, anchor = np.repeat(row, n_windows), ranges(marks["start"], n_windows), np.repeat(marks["anchor"], n_windows)
+    row, anchor = np.repeat(row, n_windows), np.repeat(marks["anchor"], n_windows)
+    start = ranges(marks["start"], n_windows)
     fingerprint = sliding(words.hashes(), window, chain)[words.offsets[row] + start].view(np.int64)
     doc_id, number = part["doc_id"].to_numpy()[row], np.arange(len(row))
 

@@ -100,7 +100,8 @@ class PieceCounter:
         distinct = pre_tokens.dictionary_encode()
         spelled = unpack_bytes(distinct.dictionary)[0].tobytes().decode()
         symbols = self._symbol_of[np.frombuffer(spelled.encode("utf-32-le"), "<u4")]
-        survivors, bounds = self._table.merge_in_step(symbols, offsets_of(pc.utf8_length(distinct.dictionary).to_numpy()))
+        lengths = pc.utf8_length(distinct.dictionary).to_numpy()
+        survivors, bounds = self._table.merge_in_step(symbols, offsets_of(lengths))
         tokens_each = np.diff(offsets_of(self._tokens[survivors])[bounds])
         return np.diff(offsets_of(tokens_each[distinct.indices.to_numpy()])[offsets])
 
