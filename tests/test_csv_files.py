@@ -175,7 +175,8 @@ def test_loader_and_audits_drop_a_byte_order_mark_only_at_the_very_start(spark,
         "late": ["", f"\ufeff{TIMES_HEADER}", TIMES],
     }
     folder = write_files(tmp_path, contents)
-    lines, verdicts = read_lines(spark, folder), [("marked", 1, "sound"), ("alone", 2, "bad_records"), ("late", 1, "bad_header")]
+    lines = read_lines(spark, folder)
+    verdicts = [("marked", 1, "sound"), ("alone", 2, "bad_records"), ("late", 1, "bad_header")]
     for files in (scan_csv(spark, folder, schema=TRIP_FILE).files, validate_files(lines)):
         assert_rows(files.select("file_path", "records", "verdict"), verdicts)
     positions = [("marked", 0), ("alone", 0), ("alone", 1), ("late", 0)]
@@ -189,4 +190,5 @@ def test_records_that_span_lines_are_whole_across_blocks(spark, tmp_path):
     notes = [f'line\r\n\n"{number}", 1\n' * (50_000 if number == 7 else number % 40) + "." for number in range(3000)]
     records = (f"""{number},"{note.replace('"', '""')}"\r""" for number, note in enumerate(notes))
     folder = write_files(tmp_path, {"a.csv.gz": ['\ufeff"n","note"\r', *records]})
-    assert_rows(scan_csv(spark, folder, multiline=True).table().drop("file_path"), [(n, n, note) for n, note in enumerate(notes)])
+    table = scan_csv(spark, folder, multiline=True).table()
+    assert_rows(table.drop("file_path"), [(n, n, note) for n, note in enumerate(notes)])

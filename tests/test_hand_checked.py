@@ -11,6 +11,8 @@ from tripdock.reports import queries as reports
 from tripdock.schema import DROPOFF, PICKUP
 
 DAY, JULY = date(2020, 7, 1), monthly("a", "2020-07")
+FARES = [0.0, 3.5, 4.0, 10.0, 10.0, 11.0, 12.0, 12.0, 18.0, 18.5]
+MILES = [-1.0, 1.0, 10.0, 10.5, None]
 ZONES = [(1, "North", "Quay", None), (2, None, None, None)]
 
 
@@ -45,7 +47,7 @@ CASES = {
         [("pickup", 9, 2, 1, at(5), at(5)), ("dropoff", 9, 2, 1, at(5), at(5)), ("pickup", 8, 1, 1, None, None)],
     ),
     audits.fare_outliers: (
-        [routed(index, 1, 2, fare_amount=fare) for index, fare in enumerate([0.0, 3.5, 4.0, 10.0, 10.0, 11.0, 12.0, 12.0, 18.0, 18.5])]
+        [routed(index, 1, 2, fare_amount=fare) for index, fare in enumerate(FARES)]
         + [routed(20 + index, 2, 1, fare_amount=fare) for index, fare in enumerate([1.0, 1.0, 500.0])],
         [("f", 1, 1, 2, 3.5, 10.0, 12.0), ("f", 9, 1, 2, 18.5, 10.0, 12.0)],
     ),
@@ -69,7 +71,8 @@ CASES = {
         [("f", 0, -5.0, "f", 1), ("f", 2, -5.0, "f", 4), ("f", 3, -5.0, None, None)],
     ),
     audits.resent_trip_groups: (
-        [timed(0, 0, 60), timed(1, 5, 55), timed(2, 10, 50), timed(3, 15.000001, 50), timed(4, 0, 65.000001), timed(5, 0)],
+        [timed(0, 0, 60), timed(1, 5, 55), timed(2, 10, 50)]
+        + [timed(3, 15.000001, 50), timed(4, 0, 65.000001), timed(5, 0)],
         [("f", index, "f", 0, 3) for index in range(3)],
     ),
     reports.top_destinations: (
@@ -85,7 +88,7 @@ CASES = {
         [(date(2020, 6, 30), 1, at(-60)), (DAY, 2, at(10))],
     ),
     reports.distance_band_summary: (
-        [trip("f", index, trip_distance=miles, tip_amount=miles) for index, miles in enumerate([-1.0, 1.0, 10.0, 10.5, None])],
+        [trip("f", index, trip_distance=miles, tip_amount=miles) for index, miles in enumerate(MILES)],
         [("up_to_1", None, 2, 1, None, 0.0), ("7_to_10", None, 1, 1, None, 10.0), ("over_10", None, 1, 1, None, 10.5)]
         + [("unknown", None, 1, 0, None, None)],
     ),

@@ -274,9 +274,10 @@ def test_a_merge_or_repair_that_fails_at_any_step_changes_nothing(spark, catalog
     for step in ("_sweep", "_write", "_record"):
         with monkeypatch.context() as patch:
             patch.setattr(CatalogDatabase, step, crash)
-            for job in (lambda: history.merge_republished(catalog, deliveries), lambda: history.remove_replayed_rows(catalog)):
-                with pytest.raises(SystemError):
-                    job()
+            with pytest.raises(SystemError):
+                history.merge_republished(catalog, deliveries)
+            with pytest.raises(SystemError):
+                history.remove_replayed_rows(catalog)
         assert_rows(catalog.read(history.HISTORY_TABLE), old)
     changes = history.merge_republished(catalog, deliveries)
     assert_rows(changes.select("file_path", "action"), [(long, "update"), (A_MARCH, "delete")])
@@ -296,6 +297,6 @@ def test_flat_and_nested_folders_with_line_breaks_in_fields(spark, tmp_path):
     top, nested = A_JANUARY.removeprefix("a/"), monthly("a/b", "2021-01")
     lines = [f"{TIMES_HEADER},store_and_fwd_flag", f'{TIMES},"two', 'lines"']
     base = write_files(tmp_path, dict.fromkeys([top, nested, A_JANUARY, A_MARCH, f"old_{top}"], lines))
-    for options, paths in (({"any_depth": True}, [top, nested, A_JANUARY]), ({"fleets": ["", "a/b", "absent"]}, [top, nested])):
-        trips = Deliveries(base, multiline=True, **options).scan(spark, ["2021-01"]).trips()
+    for fleets, paths in (([], [top, nested, A_JANUARY]), (["", "a/b", "absent"], [top, nested])):
+        trips = Deliveries(base, fleets, any_depth=True, multiline=True).scan(spark, ["2021-01"]).trips()
         assert_rows(trips.select("file_path", "store_and_fwd_flag"), [(path, "two\nlines") for path in paths])

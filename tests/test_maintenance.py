@@ -65,5 +65,6 @@ def test_each_trip_is_published_with_the_first_status_that_applies(spark, catalo
     zones = local_table(spark, [(1, "North", "Quay", None)], SCHEMAS["zone_lookup"])
     done = publish_clean_trips(catalog, history, Deliveries(write_files(tmp_path / "trips", files)), zones)
     expected = [(*row[:2], status, "Quay" if status == "clean" else None) for row, status in stored.items()]
-    assert_rows(published_trips(catalog).select(*POSITION, "status", "pickup_zone"), [*expected, (A, 0, "cancelled", None)])
+    published = published_trips(catalog).select(*POSITION, "status", "pickup_zone")
+    assert_rows(published, [*expected, (A, 0, "cancelled", None)])
     assert done.trips_by_status == {"duplicate": 2, "refund": 1, "cancelled": 1, "clean": 1, "bad_time": 2}

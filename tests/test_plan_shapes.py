@@ -69,9 +69,16 @@ def test_reports_read_only_their_columns_and_push_filters_down(spark, sample_dir
 def stored_plans(spark, monkeypatch):
     """The plans of everything that is checkpointed or staged during a test."""
     plans, frame_type = [], type(spark.range(0))
-    checkpoint, write = frame_type.checkpoint, frame_type.write.fget
-    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: plans.append(plan_of(rows, "simple")) or checkpoint(rows))
-    monkeypatch.setattr(frame_type, "write", property(lambda rows: plans.append(plan_of(rows, "simple")) or write(rows)))
+
+    def recording(method):
+        def record(rows):
+            plans.append(plan_of(rows, "simple"))
+            return method(rows)
+
+        return record
+
+    monkeypatch.setattr(frame_type, "checkpoint", recording(frame_type.checkpoint))
+    monkeypatch.setattr(frame_type, "write", property(recording(frame_type.write.fget)))
     return plans
 
 

@@ -185,7 +185,8 @@ def test_a_batch_of_one_row_leaves_other_partitions_alone_and_nothing_behind(spa
     attempts = [(number, url, at(number), 500, None) for number, url in enumerate("abca")]
     shared = Path(shared_folder(spark).removeprefix("file:"))
     shared_before = set(shared.iterdir())
-    for job, table, rows in ((summaries.keep_busy_spells, "trip_history", rides), (keep_download_status, "trip_downloads", attempts)):
+    jobs = [(summaries.keep_busy_spells, "trip_history", rides), (keep_download_status, "trip_downloads", attempts)]
+    for job, table, rows in jobs:
         inbox, run, files = str(tmp_path / table), StreamRun(str(tmp_path / f"{table}-progress")), []
         for batch in (rows[:-1], rows[-1:]):
             spark.createDataFrame(batch, SCHEMAS[table]).coalesce(1).write.parquet(inbox, mode="append")
@@ -201,7 +202,8 @@ def test_a_new_run_empties_its_table_even_if_nothing_arrives(spark, catalog, tmp
     jobs = [
         partial(load_arriving_files, catalog, Deliveries(inbox)),
         partial(summaries.keep_borough_daily_totals, trips, zones, catalog),
-        *(partial(job, trips, catalog) for job in (store_distinct_trips, summaries.keep_hourly_zone_counts, summaries.keep_busy_spells)),
+        partial(summaries.keep_hourly_zone_counts, trips, catalog),
+        *(partial(job, trips, catalog) for job in (store_distinct_trips, summaries.keep_busy_spells)),
         *(partial(job, attempts, catalog) for job in (keep_download_status, keep_latest_editions)),
     ]
     for number, job in enumerate(jobs):

@@ -35,8 +35,3 @@ def epoch_micros(time: Column) -> Column:
     """Microseconds on the wall clock since the start of 1970."""
     seconds = (time - F.lit("1970-01-01").cast("timestamp_ntz")).cast("decimal(18,6)")
     return (seconds * 1_000_000).cast("bigint")
-
-
-def from_epoch_micros(micros: Column) -> Column:
-    """The inverse of :func:`epoch_micros`."""
-    return F.lit("1970-01-01").cast("timestamp_ntz") + F.expr("INTERVAL 1 MICROSECOND") * micros

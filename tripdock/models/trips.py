@@ -54,7 +54,7 @@ def predict_tipping(trips: DataFrame, cutoff: date, iterations: int = MAX_ITERAT
 def impute_payment_types(trips: DataFrame, held_out: Column, iterations: int = MAX_ITERATIONS) -> DataFrame:
     """Give a ``predicted_type`` to trips without a payment type, and to the ``held_out`` ones to check it by.
 
-    Every code seen in training is a class of its own. The prediction is one of them, and null only if there are no training rows.
+    Every code seen in training is a class of its own. The prediction is null only if there are no training rows.
     """
     # Meters record tips only for card payments, which makes the tip the strongest hint.
     features = circumstances() | {"tip": F.col("tip_amount") != 0}

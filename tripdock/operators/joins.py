@@ -1,7 +1,7 @@
 """Joins of many rows to a lookup that has one row per key."""
 
 from collections.abc import Sequence
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -105,8 +105,8 @@ def sieve(rows: DataFrame, digest: Column, digests: DataFrame) -> DataFrame:
 
     def probe(value: Column) -> dict[str, Column]:
         one = F.lit(1).cast("bigint")
-        bits = [F.call_function("shiftleft", one, (F.shiftright(value, at) % 64).cast("int")) for at in (0, 6, 12)]
-        return {"_word": F.shiftrightunsigned(value, 64 - _SIEVE_WORD_BITS), "_bits": reduce(lambda a, b: a.bitwiseOR(b), bits)}
+        a, b, c = (F.call_function("shiftleft", one, (F.shiftright(value, at) % 64).cast("int")) for at in (0, 6, 12))
+        return {"_word": F.shiftrightunsigned(value, 64 - _SIEVE_WORD_BITS), "_bits": a.bitwiseOR(b).bitwiseOR(c)}
 
     words = digests.withColumns(probe(digests[0])).groupBy("_word").agg(F.bit_or("_bits").alias("_mask"))
     probed = rows.withColumns(probe(digest)).join(F.broadcast(materialize(words)), "_word")

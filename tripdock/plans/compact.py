@@ -33,8 +33,8 @@ def compact(database: CatalogDatabase, table: str, partition_by: str = "period",
         with settings(database.spark, {"spark.sql.files.maxRecordsPerFile": str(limit)}):
             database.replace_partitions(table, _in_pickup_order(rows, partition_by, limit), partition_by)
     after = _survey(database.read(table), partition_by, limit).selectExpr(partition_by, "files AS files_after")
-    report = before.selectExpr(partition_by, "files AS files_before", "is_untidy AS compacted").join(after, partition_by)
-    return materialize(report.select(partition_by, "files_before", "files_after", "compacted"))
+    both = before.join(after, partition_by)
+    return materialize(both.selectExpr(partition_by, "files AS files_before", "files_after", "is_untidy AS compacted"))
 
 
 def with_data_file(stored: DataFrame) -> DataFrame:

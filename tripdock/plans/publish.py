@@ -65,9 +65,12 @@ def publish_clean_trips(
         return Publication(LoadReport.of(scan), dict(judged.groupBy("status").count().collect()))
 
 
-def published_trips(database: Database, clean_table: str = CLEAN_TABLE, rejected_table: str = REJECTED_TABLE) -> DataFrame:
+def published_trips(
+    database: Database, clean_table: str = CLEAN_TABLE, rejected_table: str = REJECTED_TABLE
+) -> DataFrame:
     """Both tables as one: every trip with its ``status`` and, if it is clean, its zone names."""
-    return database.read(rejected_table).unionByName(database.read(clean_table).withColumn("status", F.lit("clean")), True)
+    clean = database.read(clean_table).withColumn("status", F.lit("clean"))
+    return database.read(rejected_table).unionByName(clean, allowMissingColumns=True)
 
 
 def _with_status(trips: DataFrame) -> DataFrame:

@@ -139,7 +139,8 @@ class CatalogDatabase(Database):
             return
         nearby, replaced = _in_buckets_of(stored, commit, keys)
         # Only buckets that lose rows are rewritten. The others just gain a generation.
-        losing = [row[0] for row in replaced.join(nearby, "left_semi", salted=False).select(BUCKET).distinct().collect()]
+        retired = replaced.join(nearby, "left_semi", salted=False)
+        losing = [row[BUCKET] for row in retired.select(BUCKET).distinct().collect()]
         if losing:
             others = replaced.join(stored.where(is_one_of(BUCKET, losing)), "left_anti", salted=False)
             rows = rows.unionByName(others.drop(BUCKET))

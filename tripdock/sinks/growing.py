@@ -19,7 +19,7 @@ _COLUMN_FIELDS = "column_name string, stored_as string, fitting int, inferred_ty
 
 
 class UndeclaredColumn(NamedTuple):
-    """A header name, the column that it is ``stored_as``, the types ``fitting`` all its values, and the best of them."""
+    """A header name, the column that it is ``stored_as``, the types ``fitting`` all its values, and the best one."""
 
     column_name: str
     stored_as: str
@@ -73,7 +73,8 @@ class GrowingTable:
         stored = self._database.read(self._table)
         stored_types = dict(stored.dtypes)
         if any(stored_types.get(name, data_type) != data_type for name, data_type in rows.dtypes):
-            texts = stored.selectExpr(*self._fixed, ORIGINALS, f"from_json({ORIGINALS}, 'map<string, string>') AS texts")
+            parsed = f"from_json({ORIGINALS}, 'map<string, string>') AS texts"
+            texts = stored.selectExpr(*self._fixed, ORIGINALS, parsed)
             retyped = texts.selectExpr(*self._fixed, ORIGINALS, *(column.typed("texts") for column in columns))
             self._database.replace(self._table, retyped, self._partition_by)
         elif added := rows.drop(*stored_types).schema:
@@ -94,7 +95,8 @@ class GrowingTable:
             named = ", ".join(f"{slot} AS {name}" for slot, name in zip(slots, VALUE_COLUMNS.values(), strict=True))
             cells.append(f"struct({sql_text(column.column_name)}, '{data_type}', {named})")
         value_fields = ", ".join(f"{name}: {kind}" for kind, name in VALUE_COLUMNS.items())
-        listed = f"cast(array({', '.join(cells)}) AS array<struct<column_name: string, inferred_type: string, {value_fields}>>)"
+        cell_type = f"struct<column_name: string, inferred_type: string, {value_fields}>"
+        listed = f"cast(array({', '.join(cells)}) AS array<{cell_type}>)"
         is_filled = " OR ".join(f"cell.{name} IS NOT NULL" for name in VALUE_COLUMNS.values())
         filled = stored.selectExpr(*self._fixed, f"filter({listed}, cell -> {is_filled}) AS cells")
         return filled.selectExpr(*self._fixed, "inline_outer(cells)")

@@ -1,6 +1,8 @@
 -- Common table expressions that read `lines` (file_path, line_id, line) as CSV files.
 unmarked AS (
-    SELECT * REPLACE (if(line_id = min(line_id) OVER (PARTITION BY file_path) AND line[1] = chr(65279), line[2:], line) AS line)
+    SELECT * REPLACE (
+        if(line_id = min(line_id) OVER (PARTITION BY file_path) AND line[1] = chr(65279), line[2:], line) AS line
+    )
     FROM lines
 ),
 numbered AS (

@@ -112,7 +112,8 @@ class CsvScan:
         named = named.selectExpr("file_path", "posexplode(undeclared_names) AS (place, column_name)")
         names = named.groupBy("column_name").agg(F.min(F.struct("file_path", "place")).alias("first_seen"))
         fitting = F.expr(f"bit_and({fitting_types('text')}) AS fitting")
-        return names.join(self._undeclared_fields(whole_files).groupBy("column_name").agg(fitting), "column_name", "left")
+        values = self._undeclared_fields(whole_files).groupBy("column_name").agg(fitting)
+        return names.join(values, "column_name", "left")
 
     def undeclared_columns(self, *, whole_files: bool = True) -> dict[str, str]:
         """The undeclared names of the accepted files, with the type that all accepted values suggest."""
@@ -215,7 +216,7 @@ def scan_csv(
 
 
 def _parse(blocks: DataFrame, schema: CsvSchema) -> DataFrame:
-    """One row per record, and one without a ``row_index`` that describes each file.
+    """One row per record, and for each file one with its number of ``records``, its header line and header fault.
 
     Undeclared fields stay text, in one map, so the plan is the same whatever the headers add.
     """
@@ -247,7 +248,11 @@ def _parse(blocks: DataFrame, schema: CsvSchema) -> DataFrame:
 def _summarize_files(staged: DataFrame) -> DataFrame:
     """One row per file, with its header, its counts and its verdict. A damaged file counts as having no records."""
     described = staged.where("records IS NOT NULL").selectExpr(
-        "file_path", "records", "raw_line AS header", "fault AS header_fault", "map_keys(undeclared) AS undeclared_names"
+        "file_path",
+        "records",
+        "raw_line AS header",
+        "fault AS header_fault",
+        "map_keys(undeclared) AS undeclared_names",
     )
     is_whole = f"NOT header_fault <=> '{parsing.DAMAGED}'"
     return (

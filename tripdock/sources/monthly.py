@@ -86,7 +86,8 @@ class Deliveries:
         """
         names = None if periods is None else [FILE_NAME % period for period in set(periods)]
         if self.fleets:
-            files = files_in(folder, local_table(spark, [(fleet,) for fleet in set(self.fleets)], "fleet string"), names)
+            fleets = local_table(spark, [(fleet,) for fleet in set(self.fleets)], "fleet string")
+            files = files_in(folder, fleets, names)
         elif self.any_depth:
             files = files_below(spark, folder)
         else:

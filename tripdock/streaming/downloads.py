@@ -87,9 +87,9 @@ def keep_latest_editions(
 def _still_open(attempts: DataFrame) -> DataFrame:
     """Fold the ``attempts`` of each URL that precede its latest success into that one."""
     successes = attempts.where("succeeded").groupBy("url").agg(F.max(attempt_order()).alias("success"))
-    places = join_summary(attempts, successes, ["url"], "left").withColumn("place", F.greatest("success", attempt_order()))
     return (
-        places.groupBy("url", "place")
+        join_summary(attempts, successes, ["url"], "left")
+        .groupBy("url", F.greatest("success", attempt_order()).alias("place"))
         .agg(
             F.max_by("http_status", attempt_order()).alias("http_status"),
             F.bool_or("succeeded").alias("succeeded"),

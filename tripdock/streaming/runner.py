@@ -51,7 +51,7 @@ class StreamRun:
     state_partitions: int | None = None
 
     def is_new(self, spark: SparkSession) -> bool:
-        """Whether no batch has begun yet. A job then empties its tables before it starts, whether or not rows arrive."""
+        """Whether no batch has begun yet. A job then empties its tables at once, whether or not rows arrive."""
         folder = Folder(spark, self.checkpoint)
         return not (folder.has("offsets") and any(name.isdigit() for name, _ in folder.entries("offsets")))
 
