@@ -27,6 +27,9 @@ _GZIP_ONLY = 16 + zlib.MAX_WBITS
 _MIN_TASK_BYTES = 1 << 18
 _MAX_TASK_BYTES = 64 << 20
 
+# A file of more than this many shares is oversized.
+_OVERSIZE = 1.5
+
 # A record with its line end, where quoted fields may hold line breaks. A quote that is still open doesn't match.
 _FIELD = rb'(?:"[^"]*+")*+(?!")[^,\n]*+'
 _WHOLE_RECORD = re.compile(rb'[^"\n]*+\n|%s(?:,%s)*+\n' % (_FIELD, _FIELD))
@@ -113,9 +116,9 @@ def _read_files(listing: Listing, blocks: Callable[[str], Iterator[tuple]], *mor
     def read(some: DataFrame) -> DataFrame:
         return some.repartition(tasks, "file_path").mapInArrow(read_all, schema)
 
-    if listing.totals["largest"] <= 2 * task_bytes:
+    if listing.totals["largest"] <= _OVERSIZE * task_bytes:
         return read(files)
-    is_oversized = files["size"] > 2 * task_bytes
+    is_oversized = files["size"] > _OVERSIZE * task_bytes
     dealt = read(files.where(is_oversized)).repartition(tasks, "file_path", "first_index")
     return read(files.where(~is_oversized)).union(dealt)
 
