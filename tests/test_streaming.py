@@ -210,3 +210,16 @@ def test_a_new_run_empties_its_table_even_if_nothing_arrives(spark, catalog, tmp
         catalog.replace("target", spark.range(0, 3, numPartitions=1))
         job("target", StreamRun(str(tmp_path / f"progress-{number}"))).awaitTermination()
         assert catalog.read("target").isEmpty()
+
+
+def test_a_running_stream_notices_files_that_come_later(catalog, tmp_path):
+    base = write_files(tmp_path / "trips", {})
+    query = load_arriving_files(catalog, Deliveries(base), "trips", StreamRun(str(tmp_path / "progress"), "1 second"))
+    try:
+        write_files(tmp_path / "upload", {monthly("a", "2021-01"): [TIMES_HEADER, TIMES]})
+        (tmp_path / "upload" / "a").rename(Path(base, "a"))
+        while len(query.recentProgress) < 3:
+            query.awaitTermination(1)
+    finally:
+        query.stop()
+    assert catalog.read("trips").count() == 1
