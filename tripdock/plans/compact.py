@@ -27,12 +27,12 @@ def compact(database: CatalogDatabase, table: str, partition_by: str = "period",
     Returns:
         Per partition, the number of its ``files_before`` and ``files_after``, and whether it was ``compacted``.
     """
-    before = materialize(_survey(database.read(table), partition_by, limit))
+    before = materialize(_tidiness(database.read(table), partition_by, limit))
     if untidy := [row[partition_by] for row in before.where("is_untidy").collect()]:
         rows = database.read(table).where(is_one_of(partition_by, untidy))
         with settings(database.spark, {"spark.sql.files.maxRecordsPerFile": str(limit)}):
             database.replace_partitions(table, _in_pickup_order(rows, partition_by, limit), partition_by)
-    after = _survey(database.read(table), partition_by, limit).selectExpr(partition_by, "files AS files_after")
+    after = _tidiness(database.read(table), partition_by, limit).selectExpr(partition_by, "files AS files_after")
     both = before.join(after, partition_by)
     return materialize(both.selectExpr(partition_by, "files AS files_before", "files_after", "is_untidy AS compacted"))
 
@@ -42,7 +42,7 @@ def with_data_file(stored: DataFrame) -> DataFrame:
     return stored.withColumn("data_file", F.input_file_name())
 
 
-def _survey(stored: DataFrame, partition_by: str, limit: int) -> DataFrame:
+def _tidiness(stored: DataFrame, partition_by: str, limit: int) -> DataFrame:
     """Per partition: its number of ``files``, and whether it ``is_untidy``. Only the pickups are read."""
     files = with_data_file(stored).groupBy(partition_by, "data_file")
     spans = files.agg(F.count("*").alias("row_count"), F.min(PICKUP).alias("earliest"), F.max(PICKUP).alias("latest"))
