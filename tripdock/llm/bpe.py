@@ -36,7 +36,7 @@ _NORMALIZERS = [
     {"type": "Lowercase"},
 ]
 
-_MEMO_ENTRIES = 500_000
+_MEMO_ENTRIES = 250_000
 _MEMO_KEY_LENGTH = 48
 
 

@@ -21,7 +21,7 @@ Columns = Mapping[str, Any]
 SLICE_BYTES = 1 << 20
 
 # Work that is done once per distinct word gains from larger slices.
-VOCABULARY_SLICE_BYTES = 4 << 20
+VOCABULARY_SLICE_BYTES = 2 << 20
 
 _SIZED_TYPES = (pa.string(), pa.large_string(), pa.binary(), pa.large_binary())
 
