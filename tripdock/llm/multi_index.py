@@ -31,6 +31,7 @@ _ROWS_AT_ONCE = 256
 # Matrix products only shortlist entries. This relative slack is far more than their rounding can cost a true neighbour.
 _SLACK = 1e-12
 
+_PROBE = "query_id bigint, query array<double>, shard bigint, cells array<int>"
 _FOUND = "query_id bigint, vec_id bigint, cell bigint, score double"
 
 
@@ -140,7 +141,6 @@ class MultiIndex:
         return usable_vectors(rows).where(F.size("embedding") == self._dimensions)
 
     def _search(self, queries: DataFrame, k: int, candidates: int) -> DataFrame:
-        blocks = max(1, math.ceil(queries.count() / self._block_queries))
         layout = self._layout
 
         @F.arrow_udf("bigint")
@@ -148,13 +148,12 @@ class MultiIndex:
             return pa.array(layout.get().shards_of_entries(cells.to_numpy(), hashes.to_numpy()))
 
         entries = self._entries.withColumn("shard", shard_of("cell", F.xxhash64("vec_id", F.spark_partition_id())))
-        entries = entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        probes = map_slices(
-            queries,
-            lambda part: layout.get().probes(part, candidates),
-            "query_id bigint, query array<double>, shard bigint, cells array<int>",
-            slice_bytes=_ROWS_AT_ONCE,
-        ).withColumn("block", F.pmod(F.hash("query_id"), F.lit(blocks)))
+        probes = store(map_slices(queries, lambda part: layout.get().probes(part, candidates), _PROBE, _ROWS_AT_ONCE))
+        # A shard is copied once for each block of the queries that need it, and not at all if none does.
+        demand = store(probes.groupBy("shard").agg(F.ceil(F.count("*") / self._block_queries).alias("blocks")))
+        every_block, own_block = F.expr("explode(sequence(0, blocks - 1))"), F.expr("pmod(xxhash64(query_id), blocks)")
+        entries = entries.join(demand, "shard").withColumn("block", every_block).drop("blocks")
+        probes = probes.join(demand, "shard").withColumn("block", own_block).drop("blocks")
         found = (
             probes.groupBy("shard", "block")
             .cogroup(entries.groupBy("shard", "block"))
