@@ -107,9 +107,9 @@ def label_by_host_words(
     host_words = F.split(_host_and_path()[0], "[^a-z]+")
     urls = pages.where("url IS NOT NULL").select("url").distinct()
     urls = urls.withColumn("blocked", F.arrays_overlap(host_words, F.lit(list(words))))
-    blocked, allowed = (
-        urls.where(F.col("blocked") == label).orderBy(F.xxhash64("url"), "url").limit(per_class) for label in (True, False)
-    )
+    # Stored on its own, a sample is planned as a top-k in each task. Inside a union it would be a full sort.
+    classes = (urls.where(F.col("blocked") == label) for label in (True, False))
+    blocked, allowed = (store(rows.orderBy(F.xxhash64("url"), "url").limit(per_class)) for rows in classes)
     return blocked.union(allowed)
 
 
@@ -119,7 +119,7 @@ def _host_and_path() -> tuple[Column, Column]:
 
 
 def _ngram_hashes() -> Column:
-    """A hash of every character n-gram of ``host`` and ``path``, each with its ends marked and its own hash function."""
+    """A hash of every character n-gram of ``host`` and ``path``, which have their ends marked and hash apart."""
 
     def of(part: str) -> Column:
         marked = F.concat(F.lit("^"), F.col(part), F.lit("$"))
