@@ -1,5 +1,6 @@
 """The FM-index and the removal of repeated passages, against brute force."""
 
+import heapq
 import random
 import re
 
@@ -9,7 +10,7 @@ import pytest
 from tests.llm.support import WORD, documents, prose, run_definition
 from tests.support import assert_rows, rows_of
 from tripdock.llm import queries
-from tripdock.llm.fm_index import FmIndex
+from tripdock.llm.fm_index import FmIndex, WaveletTree, huffman_lengths
 from tripdock.llm.ragged import offsets_of
 from tripdock.llm.substring_dedup import remove_repeated_passages
 from tripdock.session import settings
@@ -53,6 +54,34 @@ def test_matching_statistics_equal_a_search_of_all_substrings(alphabet, depth):
     assert all(label == holders[tail] for tail, length, label in zip(tails, lengths, smallest) if length == depth)
 
 
+@pytest.mark.parametrize("weights", [[7], [1, 1], [1] * 13, [2**n for n in range(40)], [*range(1, 500), 3, 3, 10**6]])
+def test_code_lengths_cost_as_little_as_merging_one_pair_at_a_time(weights):
+    lengths = huffman_lengths(np.array(weights)).tolist()
+    heap, cost = sorted(weights), 0
+    while len(heap) > 1:
+        merged = heapq.heappop(heap) + heapq.heappop(heap)
+        heapq.heappush(heap, merged)
+        cost += merged
+    assert np.dot(weights, lengths) == cost
+    assert sum(2.0**-length for length in lengths) == 1
+
+
+@pytest.mark.parametrize("size", [1, 63, 64, 65, 1000])
+def test_the_wavelet_tree_counts_every_symbol_before_every_position(size):
+    symbols = np.minimum(np.random.default_rng(size).zipf(1.3, size) - 1, 80)
+    tree, positions = WaveletTree(symbols), np.arange(size + 1)
+    for symbol in range(symbols.max() + 1):
+        leaves = tree.descend(positions, np.full(size + 1, symbol))
+        assert (leaves - leaves[0]).tolist() == offsets_of(symbols == symbol).tolist()
+
+
+def test_the_size_of_the_wavelet_tree_follows_the_entropy_and_not_the_alphabet():
+    symbols = np.concatenate([np.random.default_rng(0).geometric(0.5, 500_000), np.arange(4096)])
+    shares = np.bincount(symbols) / len(symbols)
+    entropy = -np.dot(shares, np.log2(shares))
+    assert 8 * WaveletTree(symbols).nbytes / len(symbols) < 1.5 * (entropy + 1) < np.log2(4096) / 2
+
+
 def test_odd_rows_long_texts_and_passages_at_the_threshold(spark):
     passage, long = prose(0, 50), prose(1, 30_000)
     texts = [

@@ -1,7 +1,8 @@
 """A compressed full-text index over integer symbols that computes matching statistics for many sequences at once.
 
-The Burrows-Wheeler transform is held in a wavelet tree (Ferragina and Manzini, 2000). Where backward search fails,
-the match is shortened to the enclosing interval of common prefixes (Ohlebusch, Gog and Kügel, 2010).
+The Burrows-Wheeler transform (Ferragina and Manzini, 2000) is held in a Huffman-shaped wavelet tree, whose size follows
+the entropy of the text (Claude, Navarro and Ordóñez, 2015). Where backward search fails, the match is shortened to the
+enclosing interval of common prefixes (Ohlebusch, Gog and Kügel, 2010).
 """
 
 import numpy as np
@@ -33,7 +34,8 @@ class FmIndex:
         self._occurs = frequencies > 0
         self._occurs[self._separator] = False
         alphabet = np.arange(len(frequencies))
-        self._leaf_to_row = offsets_of(frequencies)[:-1] - self._transform.descend(np.zeros_like(alphabet), alphabet)
+        leaves = self._transform.descend(np.zeros_like(alphabet), alphabet)
+        self._leaf_to_row = (offsets_of(frequencies)[:-1] - leaves).astype(np.int32)
         self._common = common
         self._smaller_after, self._smaller_before = _SmallerValues(common), _SmallerValues(common[::-1])
 
@@ -84,27 +86,81 @@ class FmIndex:
 
 
 class WaveletTree:
-    """A sequence as one bit vector with rank samples per level, each level's zeros sorted before its ones."""
+    """A sequence as the bits of its symbols' Huffman codes: one bit vector with rank samples per level.
+
+    Each level's zeros are sorted before its ones. Codes that end there come last, so the next level just omits them.
+    """
 
     def __init__(self, symbols: np.ndarray):
+        self._lengths = huffman_lengths(np.maximum(np.bincount(symbols), 1))
+        self._codes = _leaf_codes(self._lengths)
         self._levels = []
-        for level in range(max(1, int(symbols.max()).bit_length())):
-            bits = np.zeros((len(symbols) // 32 + 1) * 32, bool)
-            is_one = np.not_equal(symbols & (1 << level), 0, out=bits[: len(symbols)])
-            blocks = np.packbits(bits, bitorder="little").view("<u4").astype(np.int64)
-            ones = offsets_of(np.bitwise_count(blocks))
-            # A block's bits share a word with the number of ones before them, so a rank takes one memory access.
-            self._levels.append((ones[:-1] << 32 | blocks, len(symbols) - ones[-1]))
-            symbols = symbols[np.concatenate([np.flatnonzero(~is_one), np.flatnonzero(is_one)])]
+        codes = self._codes[symbols]
+        for level, n_ending in enumerate(np.bincount(self._lengths[symbols])[1:]):
+            bits = np.zeros((len(codes) // 64 + 1) * 64, bool)
+            is_one = np.not_equal(codes & (1 << level), 0, out=bits[: len(codes)])
+            blocks = np.packbits(bits, bitorder="little").view("<i8")
+            ones = offsets_of(np.bitwise_count(blocks.view(np.uint64))).astype(np.int32)
+            self._levels.append((blocks, ones, len(codes) - int(ones[-1])))
+            order = np.concatenate([np.flatnonzero(~is_one), np.flatnonzero(is_one)])
+            codes = codes[order[: len(codes) - n_ending]]
+
+    @property
+    def nbytes(self) -> int:
+        """The size of the bit vectors, their rank samples and the code table."""
+        levels = sum(blocks.nbytes + ones.nbytes for blocks, ones, _ in self._levels)
+        return levels + self._codes.nbytes + self._lengths.nbytes
 
     def descend(self, positions: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """Follow positions to the leaves of symbols: the leaf's start plus the symbol's count before the position."""
-        for level, (blocks, n_zeros) in enumerate(self._levels):
-            block = blocks[positions >> 5]
-            ones = (block >> 32) + np.bitwise_count(block & ((1 << (positions & 31)) - 1))
-            zeros = positions - ones
-            positions = zeros + (symbols >> level & 1) * (n_zeros + ones - zeros)
-        return positions
+        """Follow positions to the leaves of symbols: the leaf's start plus the symbol's count before the position.
+
+        The last axis of ``positions`` runs along ``symbols``.
+        """
+        lengths = self._lengths[symbols]
+        order = np.argsort(lengths, kind="stable")
+        codes, moving = self._codes[symbols[order]], positions.take(order, axis=-1)
+        arrived = np.cumsum(np.bincount(lengths))[:-1]
+        for level, (done, (blocks, ones_before, n_zeros)) in enumerate(zip(arrived, self._levels)):
+            at = moving[..., done:]
+            block = at >> 6
+            ones = ones_before[block] + np.bitwise_count(blocks[block] & ~(-1 << (at & 63)))
+            at -= ones
+            at += (codes[done:] >> level & 1).astype(bool) * (n_zeros + ones - at)
+        leaves = np.empty_like(moving)
+        leaves[..., order] = moving
+        return leaves
+
+
+def huffman_lengths(weights: np.ndarray) -> np.ndarray:
+    """The length of each symbol's code in an optimal prefix code.
+
+    No new node is lighter than the two lightest together, so all nodes up to that weight are paired in one step.
+    """
+    steps = []
+    while len(weights) > 1:
+        order = np.argsort(weights, kind="stable")
+        weights = weights[order]
+        n_pairs = np.searchsorted(weights, weights[0] + weights[1], "right") // 2
+        weights = np.concatenate([weights[: 2 * n_pairs].reshape(-1, 2).sum(axis=1), weights[2 * n_pairs :]])
+        steps.append((order, n_pairs))
+    lengths = np.zeros(1, np.uint8)
+    for order, n_pairs in reversed(steps):
+        by_weight = np.concatenate([np.repeat(lengths[:n_pairs] + 1, 2), lengths[n_pairs:]])
+        lengths = np.empty_like(by_weight)
+        lengths[order] = by_weight
+    return lengths
+
+
+def _leaf_codes(lengths: np.ndarray) -> np.ndarray:
+    """Prefix codes of these lengths, read from the lowest bit. On each level the leaves get the largest values."""
+    height = int(lengths.max())
+    codes = np.zeros(len(lengths), np.min_scalar_type((1 << height) - 1))
+    inner = np.zeros(1, np.int64)
+    for level in range(height):
+        leaves = np.flatnonzero(lengths == level + 1)
+        nodes = np.concatenate([inner, inner | 1 << level])
+        inner, codes[leaves] = np.split(nodes, [len(nodes) - len(leaves)])
+    return codes
 
 
 class _SmallerValues:
