@@ -68,6 +68,10 @@ def test_redaction_joins_overlapping_spans_and_leaves_the_rest(spark):
     texts = {
         f"😀 token={HEX}, {ACCOUNT} é": "😀 [REDACTED], [REDACTED] é",
         ACCESS: "[REDACTED]",
+        HEX + ACCESS: "[REDACTED][REDACTED]",
+        f"secret=x{HEX}x{HEX}x.": "[REDACTED]",
+        f"\ufeffx {HEX}\ufeff\ufffe y": "\ufeffx [REDACTED]\ufeff\ufffe y",
+        f"é😀 {HEX} " * 20_000: "é😀 [REDACTED] " * 20_000,
         f"see {ENDPOINT}": f"see {ENDPOINT}",
         "": "",
         None: None,

@@ -8,6 +8,7 @@ Offsets count code points from 0, and ends are exclusive. A null text is scanned
 one output row and is scanned on its own, also where ``doc_id`` is null or repeated.
 """
 
+import codecs
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -151,10 +152,21 @@ def _reported(parts: DataFrame, reach: int) -> DataFrame:
 
 
 def _replace_spans(text: Column, spans: Column, placeholder: str) -> Column:
-    def step(done: Column, span: Column) -> Column:
-        addition = F.concat(F.substring(text, done.upto + 1, span.start - done.upto), F.lit(placeholder))
-        grown = F.when(span.start >= done.upto, F.concat(done.text, addition)).otherwise(done.text)
-        return F.struct(grown.alias("text"), F.greatest(done.upto, span.end).alias("upto"))
+    """Join what lies between the spans by the placeholder, in time that is linear in the text however many there are.
 
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("bigint").alias("upto"))
-    return F.aggregate(spans, nothing, step, lambda done: F.concat(done.text, F.substr(text, done.upto + 1)))
+    With starts and ends sorted apart, a stretch is uncovered just if the n-th end isn't beyond the next start. It is
+    cut from the text in UTF-32, where an offset is found without counting the characters before it.
+    """
+    lows = F.array_prepend(F.sort_array(spans["end"]), F.lit(0).cast("bigint"))
+    highs = F.array_append(spans["start"], F.length(text).cast("bigint"))
+
+    def stretches(encoded: Column) -> Column:
+        def between(low: Column, high: Column) -> Column:
+            # Decoding drops a leading byte-order mark, which must not be one of the text's own.
+            marked = F.concat(F.lit(codecs.BOM_UTF32_BE), F.substring(encoded, 4 * low + 1, 4 * (high - low)))
+            return F.when(low <= high, F.decode(marked, "UTF-32"))
+
+        return F.zip_with(lows, highs, between)
+
+    # As the argument of a function, the text is encoded once and not for each stretch.
+    return F.array_join(F.transform(F.array(F.encode(text, "UTF-32")), stretches)[0], placeholder)
