@@ -13,6 +13,7 @@ from tripdock.schema import PICKUP, POSITION, TRIP_FILE
 from tripdock.sinks.changes import refusals_table
 from tripdock.sinks.growing import GrowingTable
 from tripdock.sources.monthly import Deliveries
+from tripdock.storage import Folder
 from tripdock.streaming import summaries
 from tripdock.streaming.distinct import store_distinct_trips, without_replays
 from tripdock.streaming.downloads import STATUS_COLUMNS, keep_download_status, keep_latest_editions
@@ -64,6 +65,19 @@ def feed(spark, tmp_path, run):
     return feed_batches
 
 
+def test_batches_of_files_leave_nothing_in_the_shared_folder(catalog, tmp_path, run):
+    contents = {
+        monthly("a", "2021-01"): [f"{TIMES_HEADER},note", f"{TIMES},1"],
+        monthly("a", "2021-02"): [TIMES_HEADER, "never,ever"],
+    }
+    deliveries, shared = Deliveries(write_files(tmp_path / "trips", contents)), shared_folder(catalog.spark)
+    before = set(Folder(catalog.spark, shared).entries(""))
+    load_arriving_files(catalog, deliveries, "trips", run, files_per_batch=1).awaitTermination()
+    assert set(Folder(catalog.spark, shared).entries("")) <= before
+    assert_rows(catalog.read("trips").select("note"), [(1,)])
+    assert_rows(catalog.read("trips_refused").select("file_path"), [(monthly("a", "2021-02"),)])
+
+
 def test_files_are_loaded_once_across_restarts(database, tmp_path, run):
     first, second, third, unsound = (monthly(fleet, "2021-01") for fleet in ("a:b", "_" * 220, "c [1]", "d"))
     base = write_files(tmp_path / "trips", {first: [TIMES_HEADER, TIMES, TIMES], second: [TIMES_HEADER, TIMES]})

@@ -52,6 +52,7 @@ class CsvScan:
             files = _summarize_files(self._staged)
             self._files, totals = materialize_with_totals(
                 files,
+                listing.within,
                 refused=f"count_if(NOT {_IS_SOUND})",
                 refused_bytes=total_bytes(files.select("file_path"), where=f"NOT {_IS_SOUND}"),
                 first_damaged=f"min(if(verdict = '{parsing.DAMAGED}', file_path, NULL))",

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tripdock.operators.partitions import dealt_out
-from tripdock.storage import Folder
+from tripdock.storage import Folder, ScratchFolder
 from tripdock.workspace import materialize_with_totals
 
 FILE_FIELDS = "file_path string, size bigint"
@@ -22,20 +22,21 @@ class Listing:
     Args:
         folder: Where the files lie.
         files: The ``file_path`` of each in that folder, and its ``size`` in bytes.
+        within: A scratch folder with which the listing and the verdicts of its scans are to go.
         totals: SQL aggregates over the files, by name, whose values are wanted too.
 
     Attributes:
         totals: Those values, with the ``bytes`` of all files and of the ``largest``.
     """
 
-    def __init__(self, folder: Folder, files: DataFrame, **totals: str):
-        self.folder, self._wanted = folder, totals
+    def __init__(self, folder: Folder, files: DataFrame, within: ScratchFolder | None = None, **totals: str):
+        self.folder, self.within, self._wanted = folder, within, totals
         sizes = {"bytes": "zeroifnull(sum(size))", "largest": "zeroifnull(max(size))"}
-        self.files, self.totals = materialize_with_totals(files.select("file_path", "size"), **sizes, **totals)
+        self.files, self.totals = materialize_with_totals(files.select("file_path", "size"), within, **sizes, **totals)
 
     def only(self, paths: DataFrame) -> "Listing":
         """Those of the files whose ``file_path`` is among these."""
-        return Listing(self.folder, self.files.join(paths, "file_path", "left_semi"), **self._wanted)
+        return Listing(self.folder, self.files.join(paths, "file_path", "left_semi"), self.within, **self._wanted)
 
 
 def subfolders(spark: SparkSession, folder: Folder) -> DataFrame:

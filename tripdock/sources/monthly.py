@@ -17,16 +17,16 @@ from tripdock.sources.csv_files import CsvScan
 from tripdock.sources.listing import Listing, files_below, files_in, subfolders
 from tripdock.sources.refusals import report_refusals
 from tripdock.sources.remote import is_web_url, mirror
-from tripdock.storage import Folder
+from tripdock.storage import Folder, ScratchFolder
 
 log = logging.getLogger(__name__)
 
 FILE_PERIOD = period_in_name("file_path")
 
 
-def monthly_listing(folder: Folder, files: DataFrame) -> Listing:
+def monthly_listing(folder: Folder, files: DataFrame, within: ScratchFolder | None = None) -> Listing:
     """A listing whose totals include the ``periods`` that its files are named for."""
-    return Listing(folder, files, periods=f"collect_set({FILE_PERIOD})")
+    return Listing(folder, files, within, periods=f"collect_set({FILE_PERIOD})")
 
 
 class TripScan(CsvScan):

@@ -7,10 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tripdock.sinks.changes import append_missing, refusals_table
 from tripdock.sinks.database import Buckets, Database
 from tripdock.sinks.growing import GrowingTable
-from tripdock.sources.listing import FILE_FIELDS
+from tripdock.sources.listing import FILE_FIELDS, Listing
 from tripdock.sources.monthly import FILE_PERIOD, Deliveries, monthly_listing
 from tripdock.storage import Folder, escape_glob
 from tripdock.streaming.runner import StreamRun, read_arrivals
+from tripdock.workspace import scratch_folder
 
 # Every batch adds a generation to each bucket that it touches, so a streamed table has fewer than a backfilled one.
 _BUCKETS = Buckets.hashed("file_path", 16, within=FILE_PERIOD)
@@ -38,18 +39,22 @@ def load_arriving_files(
         target.create()
         database.create_empty(refusals_table(table), _REFUSAL_FIELDS)
 
+    def load_files(listing: Listing) -> None:
+        with deliveries.read(listing) as scan:
+            rows = target.make_room_for(scan)
+            if may_be_replay:
+                database.replace_groups(table, rows, _BUCKETS, scan.sound)
+            else:
+                database.append(table, rows)
+            if scan.refused_count:
+                append_missing(database, refusals_table(table), scan.refused, ["file_path"])
+
     def load_batch(batch: DataFrame, _: int) -> None:
         nonlocal may_be_replay
-        listing = monthly_listing(folder, batch)
-        if listing.totals["periods"]:
-            with deliveries.read(listing) as scan:
-                rows = target.make_room_for(scan)
-                if may_be_replay:
-                    database.replace_groups(table, rows, _BUCKETS, scan.sound)
-                else:
-                    database.append(table, rows)
-                if scan.refused_count:
-                    append_missing(database, refusals_table(table), scan.refused, ["file_path"])
+        with scratch_folder(spark, "batch") as scratch:
+            listing = monthly_listing(folder, batch, scratch)
+            if listing.totals["periods"]:
+                load_files(listing)
         may_be_replay = False
         if run.interval:
             _announce(spark, deliveries.find(spark, folder), progress, files_per_batch)

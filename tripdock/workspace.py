@@ -37,9 +37,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_with_totals(rows: DataFrame, **totals: str) -> tuple[DataFrame, dict[str, Any]]:
-    """:func:`materialize`, with the values of some SQL aggregates over all rows, taken in the same pass."""
-    observed = rows.observe("totals", *(F.expr(total).alias(name) for name, total in totals.items()))
+def materialize_with_totals(
+    rows: DataFrame, within: ScratchFolder | None = None, **totals: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`materialize`, with the values of some SQL aggregates over all rows, which are computed only once.
+
+    Rows that are stored ``within`` a scratch folder go when that folder does.
+    """
+    aggregates = [F.expr(total).alias(name) for name, total in totals.items()]
+    if within:
+        stored = stage(rows, ScratchFolder(rows.sparkSession, within.location, "stage"))
+        return stored, stored.agg(*aggregates).first().asDict()
+    observed = rows.observe("totals", *aggregates)
     stored = materialize(observed)
     # In Spark 4.1 an Observation object leaves the session unserializable, which breaks MLlib models afterwards.
     values = observed._jdf.queryExecution().observedMetrics().apply("totals")
