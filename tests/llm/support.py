@@ -51,8 +51,8 @@ def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     return spark.createDataFrame(document_table(rows)).coalesce(2)
 
 
-def run_definition(data_dir: str, name: str) -> list[dict]:
+def run_definition(data_dir: str, name: str, table: str = "documents") -> list[dict]:
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+        connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         result = connection.sql(definition("tripdock.llm", name))
         return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]

@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm.support import run_definition
 from tests.support import assert_rows, rows_of
 from tripdock.llm import queries
 from tripdock.llm.url_filter import UrlModel, fit_url_model, judge_urls
@@ -52,6 +53,12 @@ def test_one_class_or_none_still_gives_a_model(spark, labels, verdict):
     assert_rows(judge_urls(pages, fit_url_model(pages)).select("verdict"), [(verdict,)] * len(labels))
 
 
+def test_the_rules_of_the_query_match_their_sql(spark, sample_dir):
+    by_rule = F.when(F.col("rule").isNotNull(), F.col("verdict")).alias("verdict")
+    judged = queries.url_filter(spark, sample_dir).select("page_id", "host", "path", "rule", by_rule)
+    assert_rows(judged, run_definition(sample_dir, "url_rules", "pages"))
+
+
 def test_the_query_blocks_unwanted_hosts_that_no_rule_covers(spark, sample_dir):
     unruled = rows_of(queries.url_filter(spark, sample_dir).where("rule IS NULL"))
     unwanted = [bool(re.search("adult|casino|pills|bets|spam|ads", row["host"])) for row in unruled]
