@@ -117,6 +117,34 @@ def test_groups_are_replaced_without_touching_their_neighbours(database, pairs):
     assert_rows(database.read_groups("t", buckets, keys).select("n"), [(7,), (8,)])
 
 
+@pytest.mark.parametrize("partition_by", [None, "part", Buckets.hashed("part", 2)])
+def test_a_table_is_rebuilt_with_columns_that_its_rows_lack_or_not_at_all(spark, database, pairs, partition_by):
+    database.create("t", pairs((1, "a"), (2, "b")), partition_by)
+    schema = spark.createDataFrame([], "n double, note string, part string").schema
+    with pytest.raises(Exception, match="bad row"):
+        database.rebuild("t", pairs((3, "c")).selectExpr("raise_error('bad row') AS n", "part"), schema, partition_by)
+    database.rebuild("t", database.read("t").selectExpr("part", "n / 2 AS n"), schema, partition_by)
+    assert_rows(database.read("t"), [(0.5, None, "a"), (1.0, None, "b")])
+
+
+def test_an_append_of_some_columns_counts_only_once_it_is_complete(spark, catalog, tmp_path, pairs, monkeypatch):
+    database = CatalogDatabase(spark, f"{catalog.name}_odd", str(tmp_path / "odd %20 place"))
+    write = DataFrameWriter.parquet
+
+    def write_and_fail(writer, *arguments, **options):
+        write(writer, *arguments, **options)
+        raise OSError("no answer")
+
+    database.create("t", pairs((1, "a")), Buckets.hashed("part", 1, within="'x/y=z'"))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="no answer"):
+        patch.setattr(DataFrameWriter, "parquet", write_and_fail)
+        database.append("t", pairs((2, "b")).select("part"))
+    for rows in (pairs(), pairs((3, "c"))):
+        database.append("t", rows.select("part"))
+    assert_rows(database.read("t"), [(1, "a"), (None, "c")])
+    assert_rows(spark.table(f"{database.name}.t").select("n", "part"), [(1, "a"), (None, "c")])
+
+
 def test_retired_rows_that_could_not_be_dropped_never_come_back(spark, catalog, pairs, monkeypatch):
     drop = CatalogDatabase._drop_partitions
 

@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.odd_tables import TIMES, TIMES_HEADER, monthly, trip
@@ -177,6 +178,44 @@ def test_columns_appear_and_change_their_type_from_batch_to_batch(database, tmp_
     assert_rows(values.select(*values.columns[-6:]), [*expected, ("Code", "boolean", None, None, True, None)])
 
 
+def test_columns_without_values_are_in_the_table_but_neither_written_nor_read(catalog, tmp_path, run):
+    waves = [("code,idle", "007,"), ("code,texts", "A1,5"), ("fee,unused", "2.5,")]
+    for number, (names, fields) in enumerate(waves, 1):
+        lines = [f"{TIMES_HEADER},{names}", f"{TIMES},{fields}"]
+        base = write_files(tmp_path / "trips", {monthly("a", f"2021-0{number}"): lines})
+        load_arriving_files(catalog, Deliveries(base), "trips", run).awaitTermination()
+    undeclared = ["code", "texts", "fee", "idle", "unused"]
+    expected = [("007", None, None, None, None), ("A1", 5, None, None, None), (None, None, 2.5, None, None)]
+    assert_rows(catalog.read("trips").select(*undeclared), expected)
+
+    files = sorted((tmp_path / "database" / "trips").rglob("*.parquet"))
+    written = [[name for name in undeclared if name in pq.read_schema(file).names] for file in files]
+    assert written == [["code"], ["code", "texts"], ["fee"]]
+    plan = GrowingTable(catalog, "trips", TRIP_FILE).values()._jdf.queryExecution().sparkPlan()
+    scanned = list(plan.collectLeaves().head().schema().fieldNames())
+    assert [name for name in undeclared if name in scanned] == ["code", "texts", "fee"]
+
+
+def test_a_replayed_batch_that_fills_an_empty_column_keeps_the_other_columns(database, tmp_path, run):
+    for fleets, names, fields in [("abcdefgh", "code,late", "007,"), ("ijklmnop", "late", "true")]:
+        lines = [f"{TIMES_HEADER},{names}", f"{TIMES},{fields}"]
+        base = write_files(tmp_path / "trips", {monthly(fleet, "2021-01"): lines for fleet in fleets})
+        load_arriving_files(database, Deliveries(base), "trips", run).awaitTermination()
+    forget_last_commit(run)
+    load_arriving_files(database, Deliveries(base), "trips", run).awaitTermination()
+    assert_rows(database.read("trips").select("code", "late"), [(7, None), (None, True)] * 8)
+
+
+def test_a_column_whose_name_looks_like_a_variable_changes_its_type(catalog, tmp_path, run):
+    name = "a.b `c` ${d}"
+    for period, field in [("2021-01", "007"), ("2021-02", "A1")]:
+        lines = [f"{TIMES_HEADER},{name}", f"{TIMES},{field}"]
+        base = write_files(tmp_path / "trips", {monthly("a", period): lines})
+        load_arriving_files(catalog, Deliveries(base), "trips", run).awaitTermination()
+    values = GrowingTable(catalog, "trips", TRIP_FILE).values()
+    assert_rows(values.select("column_name", "text_value"), [(name, "007"), (name, "A1")])
+
+
 def test_only_a_later_loadable_edition_replaces_the_rows_of_a_url(catalog, feed, run):
     def body(records: int) -> bytes:
         return "\n".join([TIMES_HEADER, *[TIMES] * records]).encode()

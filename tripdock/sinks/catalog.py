@@ -3,7 +3,7 @@
 import json
 import logging
 import time
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -16,6 +16,7 @@ from tripdock.functions.names import backquoted, is_one_of, sql_text
 from tripdock.operators.joins import Lookup, total_bytes
 from tripdock.operators.partitions import clustered
 from tripdock.sinks.database import Buckets, Database, Partitioning, checked_name, staging_name
+from tripdock.storage import Folder
 
 log = logging.getLogger(__name__)
 
@@ -69,6 +70,9 @@ class CatalogDatabase(Database):
 
     Rows are written by the tasks that hold them, without a shuffle. If those of a partition are scattered over many
     tasks, pass them through :func:`~tripdock.operators.partitions.clustered` first.
+
+    Columns that appended rows lack are left out of a bucketed table's files, and are read as null. So an append
+    costs what its rows hold, however wide the table is.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
@@ -104,8 +108,31 @@ class CatalogDatabase(Database):
         self.spark.sql(f"ALTER TABLE {self._qualified(table)} ADD COLUMNS ({added})")
 
     def replace(self, table: str, rows: DataFrame, partition_by: Partitioning = None) -> None:
-        had_table, staging = self.exists(table), self._stage(rows, partition_by)
-        if not had_table:
+        self._take_over(self._stage(rows, partition_by), table)
+
+    def rebuild(self, table: str, rows: DataFrame, schema: StructType, partition_by: Partitioning = None) -> None:
+        staging = self._stage(self._fitted(table, rows.limit(0), schema), partition_by)
+        try:
+            self.append(staging, rows)
+        except Exception:
+            self._drop(staging)
+            raise
+        self._take_over(staging, table)
+
+    def append(self, table: str, rows: DataFrame, partition_by: Partitioning = None) -> None:
+        if not self.exists(table):
+            self.replace(table, rows, partition_by)
+            return
+        fitted, given = self._fitted(table, rows), {name.lower() for name in rows.columns}
+        lacking = [name for name in fitted.columns if name.lower() not in given]
+        commit = self._open(table)[1] if lacking else None
+        if commit and commit.bucket and commit.key not in lacking:
+            self._publish(table, self._write_narrow_generation(table, commit, fitted.drop(*lacking)))
+        else:
+            self._insert(table, fitted)
+
+    def _take_over(self, staging: str, table: str) -> None:
+        if not self.exists(table):
             self._rename(staging, table)
             return
         self._drop(_set_aside(table))
@@ -178,6 +205,20 @@ class CatalogDatabase(Database):
         self._write(table, commit.labelled(rows))
         return commit
 
+    def _write_narrow_generation(self, table: str, last: _Commit, rows: DataFrame) -> _Commit:
+        """:meth:`_write_generation` for some of the columns. An insert would write a null for each of the others."""
+        self._sweep(table, last)
+        commit, folder = last.following(), Folder(self.spark, self._description(table)["location"])
+        commit.labelled(rows).write.partitionBy(commit.partition, GENERATION).parquet(folder.location, mode="append")
+        written = [
+            (_partition_value(name), commit.generation)
+            for name, is_file in folder.entries("")
+            if not is_file and folder.has(f"{name}/{GENERATION}={commit.generation}")
+        ]
+        for specs in _partition_specs(commit.partition, written):
+            self.spark.sql(f"ALTER TABLE {self._qualified(table)} ADD {' '.join(specs)}")
+        return commit
+
     def _write(self, table: str, rows: DataFrame) -> None:
         rows.sparkSession.catalog.refreshTable(self._qualified(table))
         rows.write.insertInto(self._qualified(table))
@@ -210,17 +251,18 @@ class CatalogDatabase(Database):
     def _partitions(self, table: str) -> list[tuple[str, int]]:
         """The value and generation of each partition."""
         found = self.spark.sql(f"SHOW PARTITIONS {self._qualified(table)}").collect()
-        levels = ([unquote(level.partition("=")[2]) for level in row[0].split("/")] for row in found)
+        levels = (map(_partition_value, row[0].split("/")) for row in found)
         return [(value, int(generation)) for value, generation in levels]
 
     def _drop_partitions(self, table: str, column: str, partitions: Iterable[tuple[str, int]]) -> None:
-        for some in batched(partitions, _PARTITIONS_PER_STATEMENT):
-            specs = (f"PARTITION ({backquoted(column)} = {sql_text(v)}, {GENERATION} = {g})" for v, g in some)
+        for specs in _partition_specs(column, partitions):
             self.spark.sql(f"ALTER TABLE {self._qualified(table)} DROP IF EXISTS {', '.join(specs)}")
 
+    def _description(self, table: str) -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._qualified(table)} AS JSON").collect()[0][0])
+
     def _partition_columns(self, table: str) -> list[str]:
-        description = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._qualified(table)} AS JSON").collect()[0][0]
-        return json.loads(description).get("partition_columns", [])
+        return self._description(table).get("partition_columns", [])
 
     def _has(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self._qualified(table))
@@ -243,6 +285,16 @@ def _set_aside(table: str) -> str:
     return f"{table}__replaced"
 
 
+def _partition_value(folder_name: str) -> str:
+    return unquote(folder_name.partition("=")[2])
+
+
+def _partition_specs(column: str, partitions: Iterable[tuple[str, int]]) -> Iterator[tuple[str, ...]]:
+    """SQL for partitions given by value and generation, as many at a time as one statement takes."""
+    specs = (f"PARTITION ({backquoted(column)} = {sql_text(v)}, {GENERATION} = {g})" for v, g in partitions)
+    return batched(specs, _PARTITIONS_PER_STATEMENT)
+
+
 def _is_bucketed(commit: _Commit | None, buckets: Buckets) -> bool:
     return commit is not None and commit.bucket is not None and commit.key == buckets.key
 

@@ -109,6 +109,10 @@ class Database(ABC):
         columns = [f"cast(NULL AS {field.dataType.simpleString()}) AS {backquoted(field.name)}" for field in schema]
         self.replace(table, self.spark.range(0).selectExpr(*columns), partition_by)
 
+    def rebuild(self, table: str, rows: DataFrame, schema: StructType, partition_by: Partitioning = None) -> None:
+        """Like :meth:`replace`, but the table gets this schema, to which the rows are fitted as in :meth:`append`."""
+        self.replace(table, self._fitted(table, rows, schema), partition_by)
+
     def append(self, table: str, rows: DataFrame, partition_by: Partitioning = None) -> None:
         """Add rows, repeated or not, creating the table if needed.
 
@@ -164,8 +168,8 @@ class Database(ABC):
         """The table's columns."""
         return self.read(table).schema
 
-    def _fitted(self, table: str, rows: DataFrame) -> DataFrame:
-        stored = self.schema(table)
+    def _fitted(self, table: str, rows: DataFrame, schema: StructType | None = None) -> DataFrame:
+        stored = schema or self.schema(table)
         given = {name.lower(): name for name in rows.columns}
         if unknown := given.keys() - {field.name.lower() for field in stored}:
             raise ValueError(f"Table {table} has no column {', '.join(sorted(given[name] for name in unknown))}")

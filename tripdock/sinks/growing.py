@@ -4,7 +4,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tripdock.functions.codegen import unfused
 from tripdock.functions.names import backquoted, free_names, sql_text
 from tripdock.functions.values import best_type, parse_as
 from tripdock.schema import POSITION, CsvSchema
@@ -19,7 +21,10 @@ _COLUMN_FIELDS = "column_name string, stored_as string, fitting int, inferred_ty
 
 
 class UndeclaredColumn(NamedTuple):
-    """A header name, the column that it is ``stored_as``, the types ``fitting`` all its values, and the best one."""
+    """A header name, the column that it is ``stored_as``, the types ``fitting`` all its values, and the best one.
+
+    ``fitting`` is None as long as the column has no value.
+    """
 
     column_name: str
     stored_as: str
@@ -29,7 +34,7 @@ class UndeclaredColumn(NamedTuple):
     def typed(self, texts: str) -> str:
         """SQL for this column, from a map of undeclared fields."""
         value = parse_as(f"{texts}[{sql_text(self.column_name)}]", self.inferred_type)
-        return f"{value} AS {backquoted(self.stored_as)}"
+        return f"{unfused(value)} AS {backquoted(self.stored_as)}"
 
 
 class GrowingTable:
@@ -62,24 +67,15 @@ class GrowingTable:
         """Give the table the columns and types that the sound files of a scan call for; return their rows to store.
 
         Adding a column rewrites nothing. Changing a type rewrites the table, at most three times for a column.
+        Of the undeclared columns, the rows have only those that these files fill, however many the table has gathered.
         """
-        columns = self._learn(scan)
+        columns, filled = self._learn(scan)
         rows = scan.rows(list(self._declared), texts=True)
         if not columns:
             return rows.drop("undeclared")
-        typed = (column.typed("undeclared") for column in columns)
-        rows = rows.selectExpr(*self._fixed, f"to_json(undeclared) AS {ORIGINALS}", *typed)
-
-        stored = self._database.read(self._table)
-        stored_types = dict(stored.dtypes)
-        if any(stored_types.get(name, data_type) != data_type for name, data_type in rows.dtypes):
-            parsed = f"from_json({ORIGINALS}, 'map<string, string>') AS texts"
-            texts = stored.selectExpr(*self._fixed, ORIGINALS, parsed)
-            retyped = texts.selectExpr(*self._fixed, ORIGINALS, *(column.typed("texts") for column in columns))
-            self._database.replace(self._table, retyped, self._partition_by)
-        elif added := rows.drop(*stored_types).schema:
-            self._database.add_columns(self._table, added)
-        return rows
+        self._adapt_to(columns)
+        typed = (column.typed("undeclared") for column in columns if column.column_name in filled)
+        return rows.selectExpr(*self._fixed, f"to_json(undeclared) AS {ORIGINALS}", *typed)
 
     def values(self) -> DataFrame:
         """The stored records, once for each undeclared value that isn't null, or just once if they have none.
@@ -88,31 +84,59 @@ class GrowingTable:
         ``long_value``, ``double_value``, ``bool_value`` and ``text_value`` that fits this type.
         """
         stored = self._database.read(self._table)
-        stored_types, cells = dict(stored.dtypes), []
-        for column in self.undeclared_columns():
-            data_type = stored_types[column.stored_as]
-            slots = (backquoted(column.stored_as) if kind == data_type else f"{kind}(NULL)" for kind in VALUE_COLUMNS)
-            named = ", ".join(f"{slot} AS {name}" for slot, name in zip(slots, VALUE_COLUMNS.values(), strict=True))
-            cells.append(f"struct({sql_text(column.column_name)}, '{data_type}', {named})")
         value_fields = ", ".join(f"{name}: {kind}" for kind, name in VALUE_COLUMNS.items())
-        cell_type = f"struct<column_name: string, inferred_type: string, {value_fields}>"
-        listed = f"cast(array({', '.join(cells)}) AS array<{cell_type}>)"
-        is_filled = " OR ".join(f"cell.{name} IS NOT NULL" for name in VALUE_COLUMNS.values())
-        filled = stored.selectExpr(*self._fixed, f"filter({listed}, cell -> {is_filled}) AS cells")
-        return filled.selectExpr(*self._fixed, "inline_outer(cells)")
+        cells_type = f"array<struct<column_name: string, inferred_type: string, {value_fields}>>"
+        no_cell = f"cast(array() AS {cells_type})"
+        columns, cells = _with_values(self.undeclared_columns()), [no_cell]
+        values = [backquoted(column.stored_as) for column in columns]
+        for column, value, (_, data_type) in zip(columns, values, stored.selectExpr(*values).dtypes, strict=True):
+            slots = (value if kind == data_type else f"{kind}(NULL)" for kind in VALUE_COLUMNS)
+            named = ", ".join(f"{slot} AS {name}" for slot, name in zip(slots, VALUE_COLUMNS.values(), strict=True))
+            cell = f"struct({sql_text(column.column_name)} AS column_name, '{data_type}' AS inferred_type, {named})"
+            cells.append(f"if({value} IS NULL, {no_cell}, array({cell}))")
+        listed = unfused(f"concat({', '.join(cells)})")
+        return stored.selectExpr(*self._fixed, f"{listed} AS cells").selectExpr(*self._fixed, "inline_outer(cells)")
 
-    def _learn(self, scan: CsvScan) -> list[UndeclaredColumn]:
+    def _adapt_to(self, columns: list[UndeclaredColumn]) -> None:
+        """Add the columns that the table lacks. Those of another type are parsed anew; the others are copied."""
+        stored = self._database.read(self._table)
+        stored_types = dict(stored.dtypes)
+        nulls = (f"{column.inferred_type}(NULL) AS {backquoted(column.stored_as)}" for column in columns)
+        wanted = stored.selectExpr(f"string(NULL) AS {ORIGINALS}", *nulls).schema
+        # Spark substitutes ${...} even in a quoted name, so the table knows such a column by another one.
+        columns = [column._replace(stored_as=name) for column, name in zip(columns, wanted.names[1:], strict=True)]
+        held = [column for column in _with_values(columns) if column.stored_as in stored_types]
+        if changed := [column for column in held if stored_types[column.stored_as] != column.inferred_type]:
+            copied = (backquoted(column.stored_as) for column in held if column not in changed)
+            kept = [*self._fixed, ORIGINALS, *copied]
+            old_values = ", ".join(f"string({backquoted(column.stored_as)})" for column in changed)
+            parsed = f"if(coalesce({old_values}) IS NULL, NULL, from_json({ORIGINALS}, 'map<string, string>'))"
+            (texts,) = free_names(["texts"], taken=stored_types).values()
+            retyped = stored.selectExpr(*kept, f"{parsed} AS {texts}")
+            retyped = retyped.selectExpr(*kept, *(column.typed(texts) for column in changed))
+            schema = StructType([*stored.selectExpr(*self._fixed).schema, *wanted])
+            self._database.rebuild(self._table, retyped, schema, self._partition_by)
+        elif added := [field for field in wanted if field.name not in stored_types]:
+            self._database.add_columns(self._table, StructType(added))
+
+    def _learn(self, scan: CsvScan) -> tuple[list[UndeclaredColumn], set[str]]:
+        """All undeclared columns, those of a scan included, and the names of the ones that have a value in it."""
         known = self.undeclared_columns()
         if not scan.has_undeclared:
-            return known
+            return known, set()
         spark = self._database.spark
-        seen = scan.undeclared_profile().unionByName(local_table(spark, known, _COLUMN_FIELDS), True)
-        merged = seen.groupBy("column_name").agg(F.bit_and("fitting").alias("fitting"))
-        profiles = sorted(merged.selectExpr("column_name", "fitting", best_type("fitting")).collect())
+        seen = scan.undeclared_profile().selectExpr("*", "fitting IS NOT NULL AS is_filled")
+        seen = seen.unionByName(local_table(spark, known, _COLUMN_FIELDS), True).groupBy("column_name")
+        merged = seen.agg(F.bit_and("fitting").alias("fitting"), F.bool_or("is_filled").alias("is_filled"))
+        profiles = sorted(merged.selectExpr("column_name", "is_filled", "fitting", best_type("fitting")).collect())
         stored_as = {column.column_name: column.stored_as for column in known}
         new_names = [name for name, *_ in profiles if name not in stored_as]
         stored_as |= free_names(new_names, taken=[*POSITION, *self._declared, ORIGINALS, *stored_as.values()])
-        columns = [UndeclaredColumn(name, stored_as[name], *types) for name, *types in profiles]
+        columns = [UndeclaredColumn(name, stored_as[name], *types) for name, _, *types in profiles]
         if columns != known:
             self._database.replace(self._columns_table, local_table(spark, columns, _COLUMN_FIELDS).coalesce(1))
-        return columns
+        return columns, {name for name, is_filled, *_ in profiles if is_filled}
+
+
+def _with_values(columns: list[UndeclaredColumn]) -> list[UndeclaredColumn]:
+    return [column for column in columns if column.fitting is not None]

@@ -41,8 +41,8 @@ def load_arriving_files(
 
     def load_files(listing: Listing) -> None:
         with deliveries.read(listing) as scan:
-            rows = target.make_room_for(scan)
-            if may_be_replay:
+            rows = _BUCKETS.clustered(target.make_room_for(scan))
+            if may_be_replay and not database.read_groups(table, _BUCKETS, scan.sound).isEmpty():
                 database.replace_groups(table, rows, _BUCKETS, scan.sound)
             else:
                 database.append(table, rows)
