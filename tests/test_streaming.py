@@ -1,6 +1,7 @@
 """Streams give the same tables whatever the batches, also when a batch is delivered again after a crash."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from functools import partial
 from pathlib import Path
@@ -144,6 +145,35 @@ def test_borough_totals_with_a_lookup_too_large_to_broadcast(spark, catalog, fee
     check_borough_totals(spark, catalog, feed, run)
 
 
+def test_a_batch_opens_each_state_store_once_and_looks_each_position_up_once(spark, catalog, feed, run):
+    zones, queries = spark.createDataFrame([(1, "North", None, None)], SCHEMAS["zone_lookup"]), []
+
+    def start(trips):
+        queries.append(summaries.keep_borough_daily_totals(trips, zones, catalog, "days", run))
+        return queries[-1]
+
+    feed(start, [ride(index, at(index)) for index in range(50)])
+    totals, positions = queries[0].recentProgress[0]["stateOperators"]
+    assert totals["numStateStoreInstances"] == positions["numStateStoreInstances"] == run.state_partitions
+    assert positions["customMetrics"]["rocksdbGetCount"] == 50
+    assert not list(Path(run.checkpoint).rglob("*.changelog"))
+
+
+def test_state_with_null_keys_passes_between_runs_with_and_without_an_interval(spark, catalog, run, tmp_path):
+    zones, inbox = spark.createDataFrame([(1, "North", None, None)], SCHEMAS["zone_lookup"]), str(tmp_path / "inbox")
+    replayed = [ride(0, at(0), 1, 2.0), ride(None, at(1), None), trip(None, 0, **{PICKUP: at(2)}), ride(1, None)]
+    for number, interval in enumerate(["1 second", None, "1 second"]):
+        rows = [*replayed, *replayed, ride(10 + number, at(number), 1, 1.0)]
+        spark.createDataFrame(rows, SCHEMAS["trip_history"]).coalesce(2).write.parquet(inbox, mode="append")
+        trips = read_arrivals(spark, inbox, SCHEMAS["trip_history"])
+        query = summaries.keep_borough_daily_totals(trips, zones, catalog, "days", replace(run, interval=interval))
+        query.processAllAvailable()
+        query.stop()
+    assert {path.stem for path in Path(run.checkpoint).rglob("*.changelog")} == {"1", "3"}
+    expected = [(date(2021, 3, 14), "North", 4, 5.0, at(2)), (date(2021, 3, 14), None, 2, None, at(2))]
+    assert_rows(catalog.read("days").drop(summaries.PARTITION), expected)
+
+
 def test_a_late_trip_joins_two_spells(catalog, feed, run):
     feed(
         lambda trips: summaries.keep_busy_spells(trips, catalog, "spells", run),

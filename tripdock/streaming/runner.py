stream_borough_daily_totals: stop redoing state store work

Symptom: The stream spent most of its CPU in the state store that drops replayed rows, and each restart cost more than the last.
Evidence: On 2.0 million trips that stage took 10, 15 and 21 CPU s for three equal batches: each start replayed the whole changelog, and each write made a second lookup just to count entries. The totals were committed twice per batch, and the stores reserved about 0.3 GB of disk on a tiny input.
Fix: Runs without an interval save RocksDB's files instead of a changelog, entries aren't counted, no disk is reserved, and changed totals are staged once before the upsert. Existing checkpoints still resume; progress reports lose numRowsTotal.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 661 -> 422 s, shuffle 0.46 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 3214 -> 2044 s, shuffle 2.68 -> 2.68 GB, spill 0.82 -> 0.82 GB, read 4.35 -> 4.35 GB, longest task 111 -> 50 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 606 -> 408 s, shuffle 0.46 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -14,13 +14,17 @@ from tripdock.storage import Folder, escape_glob
 BATCH = "batch_id"
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 # No row is ever too late here, so state can't be aged out. RocksDB keeps it on disk and uploads only its changes.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the entries, which only progress reports show, takes a further lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise every store reserves megabytes of local disk at each start, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
@@ -60,8 +64,11 @@ class StreamRun:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         partitions = self.state_partitions or spark.conf.get(_SHUFFLE_PARTITIONS, None)
         partitions = partitions or spark.sparkContext.defaultParallelism
+        # A changelog makes commits quick, but each start replays it entry by entry. A job that ends whenever it has
+        # caught up saves RocksDB's new files instead, which the next start only has to open.
+        changelog = "true" if self.interval else "false"
         # A query copies the session's settings when it starts, so they needn't stay changed.
-        with settings(spark, {**_STATE_SETTINGS, _SHUFFLE_PARTITIONS: str(partitions)}):
+        with settings(spark, {**_STATE_SETTINGS, _CHANGELOG: changelog, _SHUFFLE_PARTITIONS: str(partitions)}):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def for_each_batch(

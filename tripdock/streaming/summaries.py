@@ -22,6 +22,7 @@ from tripdock.sinks.changes import upsert
 from tripdock.sinks.database import Database
 from tripdock.streaming.distinct import without_replays
 from tripdock.streaming.runner import BATCH, StreamRun, with_batch
+from tripdock.workspace import staging
 
 # The totals are partitioned by this extra column, so that a batch rewrites only the months that it touches.
 PARTITION = "pickup_month"
@@ -119,4 +120,10 @@ def _upsert_changes(
     totals = totals.withColumn(PARTITION, month_label(F.col(keys[0])))
     if run.is_new(database.spark):
         database.create_empty(table, totals.schema, PARTITION)
-    return run.for_each_batch(totals, lambda changed, _: upsert(database, table, changed, keys, PARTITION), "update")
+
+    def store(changed: DataFrame, _: int) -> None:
+        # An upsert uses its rows twice in one plan. The second use would miss the cache and update the state again.
+        with staging(changed.sparkSession) as stage:
+            upsert(database, table, stage(clustered(changed, PARTITION)), keys, PARTITION)
+
+    return run.for_each_batch(totals, store, "update")
