@@ -68,3 +68,36 @@ def test_each_trip_is_published_with_the_first_status_that_applies(spark, catalo
     published = published_trips(catalog).select(*POSITION, "status", "pickup_zone")
     assert_rows(published, [*expected, (A, 0, "cancelled", None)])
     assert done.trips_by_status == {"duplicate": 2, "refund": 1, "cancelled": 1, "clean": 1, "bad_time": 2}
+
+
+def test_publishing_keeps_nulls_and_zeros_also_from_its_own_tables(spark, catalog, tmp_path):
+    times = {PICKUP: START, DROPOFF: START + timedelta(minutes=5)}
+    stored = [
+        *[trip(B, 0, **times)] * 3,
+        trip(B, 1, total_amount=1.0, extra=-0.0, **times),
+        trip(B, 2, total_amount=-2.0, **times),
+        trip(B, 3, total_amount=0.0, **times),
+        trip(B, 4, total_amount=-0.0, **times),
+        trip(B, 5),
+        trip(B, 6),
+        trip(B, 7, vendorid=1, **times),
+        *[trip(None, None, vendorid=2, **times)] * 2,
+    ]
+    files = {A: [f"{TIMES_HEADER},total_amount,extra", f"{TIMES},-3,-0.0", f"{TIMES},4,-0.0"]}
+    deliveries = Deliveries(write_files(tmp_path / "trips", files))
+    history, zones = local_table(spark, stored, HISTORY), local_table(spark, [], SCHEMAS["zone_lookup"])
+    statuses = ["clean", "clean", "refund", "clean", "duplicate", "bad_time", "duplicate", "clean"]
+    expected = [(B, index, status, "0.0" if index == 1 else None) for index, status in enumerate(statuses)]
+    expected += [(None, None, "clean", None), (A, 0, "refund", "-0.0"), (A, 1, "clean", "-0.0")]
+    for _ in range(2):
+        done = publish_clean_trips(catalog, history, deliveries, zones)
+        history = published_trips(catalog)
+        assert_rows(history.selectExpr(*POSITION, "status", "string(extra)"), expected)
+        assert done.trips_by_status == {"clean": 6, "refund": 2, "duplicate": 2, "bad_time": 1}
+
+
+def test_publishing_no_trips_reports_no_status(spark, catalog, tmp_path, no_broadcasts):
+    deliveries = Deliveries(write_files(tmp_path / "trips", {A: [TIMES_HEADER]}))
+    history, zones = local_table(spark, [trip(A, 0)], HISTORY), local_table(spark, [], SCHEMAS["zone_lookup"])
+    assert publish_clean_trips(catalog, history, deliveries, zones).trips_by_status == {}
+    assert published_trips(catalog).isEmpty()

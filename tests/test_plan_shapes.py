@@ -9,11 +9,14 @@ import pytest
 from tests.odd_tables import TIMES, TIMES_HEADER, monthly
 from tests.support import write_files
 from tripdock.audits import queries as audits
+from tripdock.audits.copies import duplicate_trips
 from tripdock.operators.replays import without_positions
+from tripdock.plans import publish
 from tripdock.reports import queries as reports
+from tripdock.session import local_table
 from tripdock.sources import queries as sources
 from tripdock.sources.monthly import Deliveries
-from tripdock.tables import read_table
+from tripdock.tables import SCHEMAS, read_table
 
 
 def plan_of(frame, mode: str = "formatted") -> str:
@@ -90,6 +93,22 @@ def test_copy_audits_scan_twice_and_sift_trips_before_any_shuffle(spark, odd_dir
     assert "BroadcastHashJoin" in sifting and "SortMergeJoin" not in sifting
 
 
+def test_plainly_clean_trips_are_published_without_being_compared(spark, catalog, tmp_path, monkeypatch):
+    lines = [f"{TIMES_HEADER},total_amount", *(f"{TIMES},{total}" for total in [*range(100), 7, -8])]
+    deliveries = Deliveries(write_files(tmp_path / "trips", {monthly("a", "2021-01"): lines}))
+    stored, zones = (local_table(spark, [], SCHEMAS[name]) for name in ("trip_history", "zone_lookup"))
+    compared = []
+
+    def recording(trips):
+        compared.extend(row["total_amount"] for row in trips.collect())
+        return duplicate_trips(trips)
+
+    monkeypatch.setattr(publish, "duplicate_trips", recording)
+    done = publish.publish_clean_trips(catalog, stored, deliveries, zones)
+    assert done.trips_by_status == {"clean": 99, "duplicate": 1, "refund": 1, "cancelled": 1}
+    assert sorted(compared) == [-8, 7, 7, 8]
+
+
 def test_lacking_positions_are_found_without_a_pass_for_hot_keys(spark, odd_dir, no_broadcasts, stored_plans):
     trips = read_table(spark, odd_dir, "trip_history")
     without_positions(trips, trips)

publish_clean_trips: compare only the trips that are in doubt

Symptom: Publishing passed over all trips nine times and wrote them three times, although about 2% are rejected.
Evidence: 31.8 million rows were read for 2.96 million trips: one pass to drop replays, two each for copies and refunds, one to label, and three to write and count.
Fix: One pass over six columns finds the rows that may have a replay, copy or refund. Only these, refunds and mistimed trips are staged and go through the same audits; the rest go straight to the clean table, which is now written first. The filter that sifts them has a fixed largest size.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1393 -> 1208 s, shuffle 2.82 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 7.20 -> 3.53 GB, longest task 24 -> 30 s, peak JVM execution memory of a task 503 -> 302 MB; at 6 GB of input CPU 5662 -> 4110 s, shuffle 16.91 -> 10.39 GB, spill 0.79 -> 0.00 GB, read 43.67 -> 21.26 GB, longest task 47 -> 50 s, peak JVM execution memory of a task 973 -> 571 MB; with hot keys, at 1 GB of input CPU 1427 -> 1052 s, shuffle 2.76 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 7.22 -> 3.50 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 503 -> 302 MB.

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from tripdock.functions.nulls import all_known
 from tripdock.functions.times import epoch_micros
 from tripdock.operators.components import connected_components
-from tripdock.operators.joins import Lookup, sieve
+from tripdock.operators.joins import Lookup, sieve, with_sieve_flag
 from tripdock.operators.replays import distinct_rows
 from tripdock.operators.windows import BandedWindow
 from tripdock.schema import DROPOFF, PICKUP, POSITION, ROUTE, TRIP_COLUMNS
-from tripdock.workspace import materialize
+from tripdock.workspace import materialize, materialize_with_totals
 
 REFUND_KEY = ("vendorid", PICKUP, DROPOFF, *ROUTE)
 RESEND_KEY = ("vendorid", *ROUTE, "trip_distance", "total_amount")
@@ -61,6 +61,20 @@ def match_refunds(trips: DataFrame) -> DataFrame:
     return refunds.select(*POSITION, total, "charge_path", "charge_index")
 
 
+def with_partner_flag(trips: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Add whether each row may have a partner: a replay, an exact copy, or a refund or charge that fits it.
+
+    All of these share vendor, times, route and the size of the total, so one pass over those columns finds them, and a
+    few others. Returns the flagged rows and their number, which that pass gives too.
+    """
+    deal = F.xxhash64(*REFUND_KEY, F.abs("total_amount"))
+    sizes = trips.groupBy(deal.alias("digest")).count()
+    # Rows that stand alone only have to be counted, so they are added up under a null digest.
+    shared = sizes.groupBy(F.expr("if(count > 1, digest, NULL) AS shared")).agg(F.sum("count").alias("size"))
+    shared, totals = materialize_with_totals(shared, row_count="zeroifnull(sum(size))")
+    return with_sieve_flag(trips, deal, shared.select("shared").dropna(), name), totals["row_count"]
+
+
 def resent_trip_groups(trips: DataFrame, drift_seconds: int = 5) -> DataFrame:
     """The members of each group of two or more linked rows, with ``first_path``, ``first_index`` and ``group_size``.
 

@@ -102,6 +102,16 @@ def sieve(rows: DataFrame, digest: Column, digests: DataFrame) -> DataFrame:
     The digests are folded into a Bloom filter of at most 2**22 words, each setting three bits of one word. However
     many there are, that is all that is broadcast. One in a hundred other rows gets through at 20 million digests.
     """
+    return _probed(rows, digest, digests, "inner").where("_mask & _bits = _bits").select(*rows.columns)
+
+
+def with_sieve_flag(rows: DataFrame, digest: Column, digests: DataFrame, name: str) -> DataFrame:
+    """Add whether :func:`sieve` would let each row through."""
+    return _probed(rows, digest, digests, "left").select(*rows.columns, F.expr("_mask & _bits <=> _bits").alias(name))
+
+
+def _probed(rows: DataFrame, digest: Column, digests: DataFrame, how: str) -> DataFrame:
+    """Join the ``_bits`` of each row's digest to the ``_mask`` of its word in the Bloom filter."""
 
     def probe(value: Column) -> dict[str, Column]:
         one = F.lit(1).cast("bigint")
@@ -109,8 +119,7 @@ def sieve(rows: DataFrame, digest: Column, digests: DataFrame) -> DataFrame:
         return {"_word": F.shiftrightunsigned(value, 64 - _SIEVE_WORD_BITS), "_bits": a.bitwiseOR(b).bitwiseOR(c)}
 
     words = digests.withColumns(probe(digests[0])).groupBy("_word").agg(F.bit_or("_bits").alias("_mask"))
-    probed = rows.withColumns(probe(digest)).join(F.broadcast(materialize(words)), "_word")
-    return probed.where("_mask & _bits = _bits").select(*rows.columns)
+    return rows.withColumns(probe(digest)).join(F.broadcast(materialize(words)), "_word", how)
 
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:

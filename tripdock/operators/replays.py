@@ -17,6 +17,11 @@ def distinct_rows(trips: DataFrame, *columns: str) -> DataFrame:
     return trips.select(*POSITION, *columns).distinct()
 
 
+def with_unsigned_zeros(trips: DataFrame) -> DataFrame:
+    """Turn -0.0 into 0.0 as :func:`distinct_rows` does, so that a row looks the same whether or not it needs that."""
+    return trips.withColumns({name: F.col(name) + 0.0 for name, data_type in trips.dtypes if data_type == "double"})
+
+
 def count_distinct_rows(trips: DataFrame, *by: str) -> DataFrame:
     """The ``count`` of distinct positions per group."""
     return _masks(trips, *by).groupBy(*by).agg(F.sum(F.bit_count("mask")).alias("count"))

@@ -1,13 +1,14 @@
 """From the stored history and newly delivered files to one table that is fit for analysis."""
 
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripdock.audits.copies import duplicate_trips, match_refunds
+from tripdock.audits.copies import duplicate_trips, match_refunds, with_partner_flag
 from tripdock.operators.joins import Lookup
-from tripdock.operators.replays import distinct_rows, with_position_flag, without_positions
+from tripdock.operators.replays import distinct_rows, with_position_flag, with_unsigned_zeros, without_positions
 from tripdock.plans.load import LoadReport
 from tripdock.reports.zones import ZoneNames
 from tripdock.schema import DROPOFF, PICKUP, POSITION, TRIP_COLUMNS
@@ -18,15 +19,20 @@ from tripdock.workspace import materialize, staging
 CLEAN_TABLE = "clean_trips"
 REJECTED_TABLE = "rejected_trips"
 
+_IS_WELL_TIMED = f"({DROPOFF} > {PICKUP}) IS TRUE"
+
 # The first of these that applies is a trip's status.
 _STATUS = f"""
     CASE WHEN is_duplicate THEN 'duplicate'
          WHEN total_amount < 0 THEN 'refund'
          WHEN is_cancelled THEN 'cancelled'
-         WHEN {DROPOFF} > {PICKUP} THEN 'clean'
+         WHEN {_IS_WELL_TIMED} THEN 'clean'
          ELSE 'bad_time'
     END"""
 
+# Nearly all trips are known to be clean without a look at any other. Never null.
+_IS_PLAINLY_CLEAN = f"NOT may_have_partner AND (total_amount < 0) IS NOT TRUE AND {_IS_WELL_TIMED}"
+
 
 @dataclass(frozen=True)
 class Publication:
@@ -54,15 +60,29 @@ def publish_clean_trips(
     The trips are the records of all sound monthly files, and the distinct stored rows of every other path. Set aside
     are a ``duplicate`` of an earlier trip, a ``refund``, the charge that a refund has ``cancelled``, and a trip with a
     ``bad_time``, whose dropoff isn't known to follow its pickup.
+
+    The trips are read three times, so ``history`` should be a stored table: to find those that may have a partner, to
+    take out the few that aren't plainly clean, and to write the rest. Only those few are shuffled and compared.
     """
     with deliveries.scan(database.spark) as scan, staging(database.spark) as stage:
         superseded = Lookup(scan.sound.select("file_path"), ["file_path"])
-        stored = distinct_rows(superseded.join(history, "left_anti", salted=False), *TRIP_COLUMNS)
-        judged = stage(_with_status(stage(scan.trips().unionByName(stored))))
-        clean = ZoneNames(zones).of_route(judged.where("status = 'clean'"))
-        database.replace(rejected_table, judged.where("status != 'clean'"))
+        stored = superseded.join(history.select(*POSITION, *TRIP_COLUMNS), "left_anti", salted=False)
+        # With too many paths to broadcast, that join shuffles the history, which is better done only once.
+        stored = with_unsigned_zeros(stored if superseded.is_small else stage(stored))
+        delivered = scan.trips().withColumn("is_stored", F.lit(False))
+        trips = delivered.unionByName(stored.withColumn("is_stored", F.lit(True)))
+        trips, row_count = with_partner_flag(trips, "may_have_partner")
+
+        doubtful = stage(trips.where(f"NOT ({_IS_PLAINLY_CLEAN})"))
+        judged = stage(_once_per_position(_with_status(doubtful)))
+        counts = Counter(dict(judged.groupBy("status").count().collect())) + Counter(clean=row_count - doubtful.count())
+
+        plain = trips.where(_IS_PLAINLY_CLEAN).select(*POSITION, *TRIP_COLUMNS)
+        clean = ZoneNames(zones).of_route(plain.unionByName(judged.where("status = 'clean'").drop("status")))
+        # This write is the last to read the history, which may itself come from either table, so it goes first.
         database.replace(clean_table, clean.select(*POSITION, *TRIP_COLUMNS, "pickup_zone", "dropoff_zone"))
-        return Publication(LoadReport.of(scan), dict(judged.groupBy("status").count().collect()))
+        database.replace(rejected_table, judged.where("status != 'clean'"))
+        return Publication(LoadReport.of(scan), dict(counts))
 
 
 def published_trips(
@@ -78,4 +98,10 @@ def _with_status(trips: DataFrame) -> DataFrame:
     refunds = match_refunds(without_positions(trips, duplicates))
     cancelled = refunds.where("charge_path IS NOT NULL").select("charge_path", "charge_index").toDF(*POSITION)
     flagged = with_position_flag(with_position_flag(trips, duplicates, "is_duplicate"), cancelled, "is_cancelled")
-    return flagged.selectExpr(*POSITION, *TRIP_COLUMNS, f"{_STATUS} AS status")
+    return flagged.selectExpr(*POSITION, *TRIP_COLUMNS, f"{_STATUS} AS status", "is_stored")
+
+
+def _once_per_position(judged: DataFrame) -> DataFrame:
+    """Only stored rows can be replays; the records of files stay exactly as they were read."""
+    stored = distinct_rows(judged.where("is_stored"), *TRIP_COLUMNS, "status")
+    return judged.where("NOT is_stored").drop("is_stored").unionByName(stored)
