@@ -12,9 +12,9 @@ from tests.support import assert_rows
 from tripdock.operators.components import connected_components
 from tripdock.operators.joins import BROADCAST_BYTES_SETTING, Lookup
 from tripdock.operators.quantiles import exact_percentiles
-from tripdock.operators.replays import Replays, count_distinct_rows, without_positions
+from tripdock.operators.replays import Replays, count_distinct_rows, distinct_rows, without_positions
 from tripdock.operators.windows import BandedWindow
-from tripdock.session import settings
+from tripdock.session import local_table, settings
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -100,6 +100,17 @@ def test_masks_tell_positions_apart_at_word_borders(spark):
     assert_rows(lacking, [row for row in rows if row[:2] not in stored])
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_removing_replays_gives_exactly_the_distinct_rows(spark, broadcast_bytes):
+    repeated = [("a", 0, None), ("a", 1, -0.0), ("a", None, 1.0), (None, 0, 1.0), ("", 2**63 - 1, 2.0)]
+    single = [("a", 2, 3.0), ("a", 64, -0.0), ("b", 0, None), ("b", 64, 4.0), ("b", 64, 5.0), ("b", None, None)]
+    for rows in ([*repeated, *single, *repeated], []):
+        frame = local_table(spark, rows, "file_path string, row_index bigint, extra double")
+        with settings(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes}):
+            found = Replays(frame).removed_from(frame, "extra").collect()
+        assert sorted(map(repr, found)) == sorted(map(repr, distinct_rows(frame, "extra").collect()))
+
+
 def test_percentiles_are_values_at_exact_ranks(spark):
     dice = random.Random(0)
     choices = [-1e300, -2.5, -1e-300, 0.0, 1e-300, 1.0, 1.0, 1.01, 1e300]

@@ -6,12 +6,12 @@ import re
 
 import pytest
 
-from tests.odd_tables import TIMES, TIMES_HEADER, monthly
+from tests.odd_tables import TIMES, TIMES_HEADER, monthly, trip
 from tests.support import write_files
 from tripdock.audits import queries as audits
 from tripdock.audits.copies import duplicate_trips
 from tripdock.operators.replays import without_positions
-from tripdock.plans import publish
+from tripdock.plans import history, publish
 from tripdock.reports import queries as reports
 from tripdock.session import local_table
 from tripdock.sources import queries as sources
@@ -109,6 +109,23 @@ def test_plainly_clean_trips_are_published_without_being_compared(spark, catalog
     assert sorted(compared) == [-8, 7, 7, 8]
 
 
+def test_a_merge_groups_only_the_stored_rows_near_a_replay(spark, catalog, tmp_path, monkeypatch):
+    path, grouped = monthly("a", "2021-01"), []
+    stored = local_table(spark, [trip(path, index) for index in [*range(130), 129]], SCHEMAS["trip_history"])
+    catalog.create(history.HISTORY_TABLE, stored, history.FILE_BUCKETS)
+    distinct = type(stored).distinct
+
+    def recording(rows):
+        if "row_index" in rows.columns:
+            grouped.extend(row["row_index"] for row in rows.collect())
+        return distinct(rows)
+
+    monkeypatch.setattr(type(stored), "distinct", recording)
+    changes = history.merge_republished(catalog, Deliveries(write_files(tmp_path / "trips", {path: [TIMES_HEADER]})))
+    assert changes.count() == 130
+    assert sorted(grouped) == [128, 129, 129]
+
+
 def test_lacking_positions_are_found_without_a_pass_for_hot_keys(spark, odd_dir, no_broadcasts, stored_plans):
     trips = read_table(spark, odd_dir, "trip_history")
     without_positions(trips, trips)

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripdock.functions.nulls import all_known
 from tripdock.operators.joins import Lookup
 from tripdock.schema import POSITION
 
@@ -54,6 +55,16 @@ class Replays:
         """The rows that aren't :meth:`suspects`."""
         return self._select(trips, "left_anti")
 
+    def removed_from(self, trips: DataFrame, *columns: str) -> DataFrame:
+        """The :func:`distinct_rows` of the trips. If the replays :attr:`are_few`, only the suspects are shuffled."""
+        if not self.are_few:
+            return distinct_rows(trips, *columns)
+        # The masks say nothing about a row that lacks part of its position.
+        is_placed = all_known(*POSITION)
+        suspects = self.suspects(trips).unionByName(trips.where(f"NOT ({is_placed})"))
+        others = self.others(trips.where(is_placed)).select(*POSITION, *columns)
+        return with_unsigned_zeros(others).unionByName(distinct_rows(suspects, *columns))
+
     def _select(self, trips: DataFrame, how: str) -> DataFrame:
         placed = trips.withColumn("_word", _word("row_index"))
         return self._words.join(placed, how, names={"word": "_word"}, salted=False).drop("_word")

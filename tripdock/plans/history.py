@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tripdock.functions.names import column
 from tripdock.operators.joins import Lookup
 from tripdock.operators.partitions import clustered
-from tripdock.operators.replays import Replays, distinct_rows
+from tripdock.operators.replays import Replays
 from tripdock.plans.load import LoadReport
 from tripdock.schema import POSITION, TRIP_COLUMNS, TRIP_TYPES
 from tripdock.sinks.database import Buckets, Database
@@ -69,8 +69,8 @@ def merge_republished(database: Database, deliveries: Deliveries, table: str = H
     with deliveries.files(database.spark) as listing:
         republished = listing.only(_stored_files(database, table, listing.files))
         with deliveries.read(republished) as scan:
-            stored = distinct_rows(database.read_groups(table, FILE_BUCKETS, scan.sound), *TRIP_COLUMNS)
-            changes = stage(row_changes(stored, scan.trips()))
+            stored = database.read_groups(table, FILE_BUCKETS, scan.sound)
+            changes = stage(row_changes(Replays(stored).removed_from(stored, *TRIP_COLUMNS), scan.trips()))
             changed = Lookup.computed(changes.select("file_path").distinct(), ["file_path"])
             # With all of its changes applied, a file's stored rows are exactly its new records.
             merged = changed.join(scan.trips(), "left_semi", salted=False)
