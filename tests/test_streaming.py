@@ -5,6 +5,7 @@ from dataclasses import replace
 from datetime import date, datetime, timedelta
 from functools import partial
 from pathlib import Path
+from zipfile import ZipFile
 
 import pyarrow.parquet as pq
 import pytest
@@ -159,6 +160,13 @@ def test_a_batch_opens_each_state_store_once_and_looks_each_position_up_once(spa
     assert not list(Path(run.checkpoint).rglob("*.changelog"))
 
 
+def test_state_files_are_compressed_and_reserve_no_disk(catalog, feed, run):
+    feed(lambda trips: summaries.keep_hourly_zone_counts(trips, catalog, "hours", run), [ride(0, at(0))])
+    with ZipFile(next(Path(run.checkpoint).rglob("1.zip"))) as saved:
+        (options,) = (saved.read(name).decode() for name in saved.namelist() if name.startswith("OPTIONS"))
+    assert {"compression=kZSTD", "allow_fallocate=false"} <= set(options.split())
+
+
 def test_state_with_null_keys_passes_between_runs_with_and_without_an_interval(spark, catalog, run, tmp_path):
     zones, inbox = spark.createDataFrame([(1, "North", None, None)], SCHEMAS["zone_lookup"]), str(tmp_path / "inbox")
     replayed = [ride(0, at(0), 1, 2.0), ride(None, at(1), None), trip(None, 0, **{PICKUP: at(2)}), ride(1, None)]

stream_borough_daily_totals: compress state files with zstd

Symptom: Saving the state as RocksDB's files took several times the input's size in disk.
Evidence: Peak disk was 0.25 GB for 0.05 GB of trips. Every key repeats its file's path, and each state file lies both on an executor and in the checkpoint.
Fix: State files are compressed with zstd instead of lz4.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 661 -> 422 s, shuffle 0.46 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 3214 -> 2044 s, shuffle 2.68 -> 2.68 GB, spill 0.82 -> 0.82 GB, read 4.35 -> 4.35 GB, longest task 111 -> 50 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 606 -> 408 s, shuffle 0.46 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -25,6 +25,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Otherwise every store reserves megabytes of local disk at each start, however little it holds.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    # Keys repeat long paths, and every file of state is kept both on an executor and in the checkpoint.
+    "spark.sql.streaming.stateStore.rocksdb.compression": "zstd",
 }
 
 
